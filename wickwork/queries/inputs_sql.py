@@ -60,8 +60,9 @@ DAILY_FIGURES = """
     try_cast(sum(volume) AS DECIMAL(24, 8)) AS volume,
     try_cast(sum(quote_asset_volume) AS DECIMAL(24, 8)) AS quote_asset_volume"""
 
+# NaN is matched as text: Parquet statistics leave it out, and DuckDB may then fold isnan() to false.
 WITHOUT_NAN = f"""without_nan AS (
-    SELECT * REPLACE ({each("CASE WHEN NOT isnan($) THEN $ END AS $")}) FROM candles
+    SELECT * REPLACE ({each("CASE WHEN $::VARCHAR NOT LIKE '%nan' THEN $ END AS $")}) FROM candles
 )"""
 
 ALL_SERIES = """all_series AS (
