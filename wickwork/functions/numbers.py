@@ -19,7 +19,9 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite double that the text spells, else null."""
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double"))
+    number = F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double")
+    # The remainder is the number itself, or NaN for an infinity. Unlike a test, it parses the text only once.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -13,7 +13,7 @@ DEGREES_OF_FREEDOM = 8.0
 PRIOR_STAYS, PRIOR_SWITCHES = 19.0, 1.0
 LEAST_SCALE_SHARE = 1e-3
 MAX_ITERATIONS = 200
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 def _smooth(odds: np.ndarray, enter: float, leave: float) -> tuple[np.ndarray, np.ndarray]:

@@ -46,8 +46,8 @@ def candles_as_partial_bars(panel: DataFrame) -> DataFrame:
     )
 
 
-def condense(panel: DataFrame, period: Column | None = None) -> DataFrame:
-    """Reduce candles to a few partial bars per symbol and date ``d``, or per named part of a day.
+def condense(panel: DataFrame) -> DataFrame:
+    """Reduce candles to a few partial bars per symbol and date ``d``.
 
     Ordering by the pair (open_time, row_id) would make Spark sort every candle. Among rows whose ids
     share their high bits the pair fits one long, so this first pass is a plain hash aggregation.
@@ -59,7 +59,7 @@ def condense(panel: DataFrame, period: Column | None = None) -> DataFrame:
     )
     id_block = F.shiftright("row_id", ROW_ID_BITS).alias("id_block")
     return (
-        placed.groupBy("symbol", _day().alias("d") if period is None else period, id_block)
+        placed.groupBy("symbol", _day().alias("d"), id_block)
         .agg(
             F.count("*").alias("row_count"),
             _quote("open", lambda name: F.min_by(name, "open_place")).alias("opening"),
@@ -71,9 +71,9 @@ def condense(panel: DataFrame, period: Column | None = None) -> DataFrame:
     )
 
 
-def merge_partial_bars(partial_bars: DataFrame, period: str = "d") -> DataFrame:
-    """One partial bar per symbol and period."""
-    return partial_bars.groupBy("symbol", period).agg(
+def merge_partial_bars(partial_bars: DataFrame) -> DataFrame:
+    """One partial bar per symbol and date."""
+    return partial_bars.groupBy("symbol", "d").agg(
         F.sum("row_count").alias("row_count"),
         F.min("opening").alias("opening"),
         F.max("high").alias("high"),

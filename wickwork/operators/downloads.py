@@ -1,12 +1,12 @@
 """Following download requests through their pages, and judging what they brought."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.faults import first_reason
 from wickwork.functions.numbers import quotient
 from wickwork.functions.times import EARLIEST_MS, LATEST_MS, interval_micros, midnight_millis
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import lookup_join, split_crowded
 from wickwork.operators.ordering import latest_rows
 from wickwork.operators.quality import COVERAGE, fault_counts
 from wickwork.schemas import SERIES_KEY
@@ -15,6 +15,7 @@ from wickwork.sources.scratch import pin
 
 CURSOR = ["request_id", "cursor_ms"]
 SLICE_KEY = ["request_id", *SERIES_KEY, "from_ms", "until_ms"]
+PAGES_PER_TASK = 1000
 
 
 def download_windows(requests: DataFrame) -> DataFrame:
@@ -33,25 +34,34 @@ def final_answers(pages: DataFrame) -> DataFrame:
     return parse_pages(latest_rows(pages, CURSOR, ["page_id"], ["http_status", "payload"]))
 
 
-def _reachable(starts: DataFrame, hops: DataFrame) -> DataFrame:
-    """The cursors that ``hops`` from a cursor to its ``target`` lead to from the starts, starts included.
+def _reached_in_one_pass(steps: DataFrame) -> DataFrame:
+    """Walk each request's steps in cursor order, taking those that start where the last one led."""
 
-    Every pass doubles both the length of a hop and the known part of each chain. So n pages take log n
-    joins, and no task ever holds the pages of a whole request.
+    def take(path: Column, step: Column) -> Column:
+        follows = F.element_at(path, -1) == step["cursor_ms"]
+        return F.when(follows, F.array_append(path, step["target"])).otherwise(path)
+
+    in_order = F.sort_array(F.collect_list(F.struct("cursor_ms", "target")))
+    paths = steps.groupBy("request_id", "start_ms").agg(F.aggregate(in_order, F.array("start_ms"), take).alias("path"))
+    return paths.select("request_id", F.explode("path").alias("cursor_ms"))
+
+
+def _reached_by_doubling(steps: DataFrame) -> DataFrame:
+    """The same for requests that are too long for one task.
+
+    Every pass doubles both the length of a hop and the known part of each chain, so n pages take log n joins.
     """
-    reached = starts
-    while True:
+    reached = steps.where("cursor_ms = start_ms").select(*CURSOR)
+    hops = steps.where(F.isnotnull("target")).select(*CURSOR, "target")
+    while not hops.isEmpty():
         further = reached.join(hops, CURSOR).select("request_id", F.col("target").alias("cursor_ms"))
+        reached = pin(reached.unionByName(further))
         onward = hops.toDF("request_id", "target", "beyond")
-        longer = hops.join(onward, ["request_id", "target"]).select(*CURSOR, F.col("beyond").alias("target"))
-        found = pin(further.unionByName(longer, allowMissingColumns=True))
-        reached = reached.unionByName(found.where(F.isnull("target")).select(*CURSOR))
-        hops = found.where(F.isnotnull("target"))
-        if hops.isEmpty():
-            return reached
+        hops = pin(hops.join(onward, ["request_id", "target"]).select(*CURSOR, F.col("beyond").alias("target")))
+    return reached
 
 
-def visited_answers(windows: DataFrame, answers: DataFrame) -> DataFrame:
+def visited_answers(windows: DataFrame, answers: DataFrame, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
     """The answers that each request meets as its cursor moves on from the start, with their ``outcome``.
 
     An answer is 'kept' and moves the cursor to ``next_ms``, just after its last row, or it ends the
@@ -71,8 +81,11 @@ def visited_answers(windows: DataFrame, answers: DataFrame) -> DataFrame:
     candidates = pin(
         lookup_join(summaries, windows, ["request_id"]).where((cursor >= F.col("start_ms")) & (cursor < F.col("end_ms")))
     )
-    hops = candidates.where("outcome = 'kept'").select(*CURSOR, F.col("next_ms").alias("target"))
-    reached = _reachable(candidates.where(cursor == F.col("start_ms")).select(*CURSOR), hops)
+    steps = candidates.select(*CURSOR, "start_ms", F.when(F.col("outcome") == "kept", F.col("next_ms")).alias("target"))
+    short, long = split_crowded(steps, ["request_id"], pages_per_task)
+    reached = _reached_in_one_pass(short)
+    if long is not None:
+        reached = reached.unionByName(_reached_by_doubling(long))
     return candidates.join(reached, CURSOR, "left_semi")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.calendar import season_id
 from wickwork.functions.faults import count_true, first_reason
-from wickwork.functions.prices import as_stored, stored_sum
+from wickwork.functions.prices import stored_sum
 from wickwork.functions.times import datetime_key
 from wickwork.operators.joins import lookup_join
 from wickwork.operators.ordering import latest_rows, with_new_ids
@@ -25,16 +25,10 @@ def with_symbol_ids(rows: DataFrame, dim_symbol: DataFrame) -> DataFrame:
     return lookup_join(rows, ids, ["symbol"])
 
 
-def fact_candles(candles: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The last arrival per upper-cased symbol, candle size and millisecond, in the warehouse's types.
-
-    ``arrival`` orders rows by their source, then within it. ``first_source`` is the earliest source that
-    held the key, and ``open_time`` the earliest time in the millisecond.
-    """
+def with_fact_keys(candles: DataFrame, dim_symbol: DataFrame) -> DataFrame:
+    """Give candles the ``symbol_id`` of their upper-cased symbol and the ``datetime_id`` of their millisecond."""
     keyed = candles.withColumns({"symbol": F.upper("symbol"), "datetime_id": datetime_key(F.col("open_time"))})
-    earliest = {"first_source": F.min(arrival[0]), "open_time": F.min("open_time")}
-    latest = latest_rows(keyed, ["datetime_id", "symbol", "bar_interval"], arrival, MEASURES, earliest)
-    return latest.withColumns({name: as_stored(name) for name in MEASURES})
+    return with_symbol_ids(keyed, dim_symbol).where(F.isnotnull("symbol_id") & F.isnotnull("datetime_id"))
 
 
 def merge_rows(
@@ -43,21 +37,25 @@ def merge_rows(
     key: Sequence[str],
     last_id: int,
     version: str | None = None,
+    insert_only: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert rows with distinct keys into a table whose first column is its id. Nothing is deleted.
 
-    A stored row keeps its id and takes the incoming columns, unless it holds a greater ``version``.
-    New rows get ids above ``last_id``.
+    A stored row keeps its id and its ``insert_only`` columns and takes the other incoming ones, unless it
+    holds a greater ``version``. New rows get ids above ``last_id``. Values take the stored types only
+    after the shuffles, because wide decimals are slow to move; doubles round half up as they are printed.
     """
-    values = [name for name in incoming.columns if name not in key]
+    types = dict(stored.dtypes)
+    values = [name for name in incoming.columns if name not in (*key, *insert_only)]
     applies = F.isnotnull("change")
     if version is not None:
         applies &= F.isnull(version) | (F.col(f"change.{version}") >= F.col(version))
-    updated = stored.join(incoming.select(*key, F.struct(*values).alias("change")), list(key), "left").withColumns(
-        {name: F.when(applies, F.col(f"change.{name}")).otherwise(F.col(name)) for name in values}
+    updated = stored.join(incoming.select(*key, F.struct("*").alias("change")), list(key), "left").withColumns(
+        {name: F.when(applies, F.col(f"change.{name}").cast(types[name])).otherwise(F.col(name)) for name in values}
     )
     added = with_new_ids(incoming.join(stored, list(key), "left_anti"), key, stored.columns[0], last_id)
-    return updated.select(*stored.columns).unionByName(added, allowMissingColumns=True)
+    typed = added.withColumns({name: F.col(name).cast(types[name]) for name in values})
+    return updated.select(*stored.columns).unionByName(typed, allowMissingColumns=True)
 
 
 def judge_changes(staged: DataFrame, dim_symbol: DataFrame, dim_datetime: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import quotient, round_down
+from wickwork.functions.slots import MASK_SLOTS, mask_bit, mask_origin, run_length
 from wickwork.functions.times import (
     DAY_US,
-    MINUTE_US,
     epoch_micros,
     from_epoch_micros,
     interval_micros,
@@ -17,27 +17,44 @@ from wickwork.functions.times import (
 )
 from wickwork.operators.ordering import with_previous
 from wickwork.schemas import BASE_INTERVAL, CANDLE_KEY, SERIES_KEY
-from wickwork.session import shuffle_partitions
 from wickwork.sources.scratch import pin
 
 GAP_COLUMNS = ("gap_start", "gap_end", "missing_candles")
 
-# One task sorts at most this much of a series at a time.
-STRETCH_US = 7 * DAY_US
-MASK_BITS = 64
+# A series is sorted in stretches of this many steps. They hold whole masks, so no span leaves its stretch.
+STRETCH_STEPS = 16 * MASK_SLOTS
+WEEK_US = 7 * DAY_US
 
 
-def covered_spans(candles: DataFrame, series: Sequence[str], width_us: int) -> DataFrame:
-    """Shrink open times to the first and last (``from_us``, ``to_us``) of each slot of ``width_us``.
+def _timed(candles: DataFrame, *columns: Column | str) -> DataFrame:
+    return candles.where(F.isnotnull("open_time")).select(*columns, epoch_micros(F.col("open_time")).alias("at"))
 
-    No gap fits inside a slot that is at most one step wide. So nothing is lost, and repeats and dense
-    off-grid times collapse before the shuffle.
+
+def covered_spans(candles: DataFrame, series: Sequence[str], step_us: Column | int) -> DataFrame:
+    """Shrink open times to spans (``from_us``, ``to_us``) that have no gap inside. Spans may overlap.
+
+    Times on the step's grid travel as bit masks, and others as the first and last within their step. So a
+    series gives at most two spans per step of its life, however many rows it has, and usually far fewer.
     """
-    timed = candles.where(F.isnotnull("open_time")).select(*series, epoch_micros(F.col("open_time")).alias("at"))
+    at, step, slot = F.col("at"), F.col("step_us"), F.col("slot")
+    on_grid = at % step == 0
+    place = [F.when(on_grid, mask_origin(at, step)).alias("origin"), F.when(~on_grid, round_down(at, step))]
+    cells = (
+        _timed(candles, *series, F.lit(step_us).cast("bigint").alias("step_us"))
+        .groupBy(*series, step, *place)
+        .agg(F.bit_or(mask_bit(at, step)).alias("mask"), F.min(at).alias("first"), F.max(at).alias("last"))
+    )
+    slots = F.when(F.isnull("origin"), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(MASK_SLOTS - 1)))
+    length = run_length(F.col("mask"), slot)
+    run_start = F.col("origin") + slot * step
     return (
-        timed.groupBy(*series, round_down(F.col("at"), width_us).alias("slot"))
-        .agg(F.min("at").alias("from_us"), F.max("at").alias("to_us"))
-        .drop("slot")
+        cells.withColumn("slot", F.explode(slots))
+        .where(F.isnull("origin") | length.isNotNull())
+        .select(
+            *series,
+            F.coalesce(run_start, "first").alias("from_us"),
+            F.coalesce(run_start + (length - 1) * step, "last").alias("to_us"),
+        )
     )
 
 
@@ -58,9 +75,19 @@ def find_gaps(candles: DataFrame, series: Sequence[str], interval: str | None =
     ``series`` columns. A series whose size has no fixed length gives no rows.
     """
     step = interval_micros(F.col("bar_interval")) if interval is None else step_micros(interval)
-    spans = covered_spans(candles, series, MINUTE_US if interval is None else step)
-    linked = with_previous(spans, series, ["from_us"], quotient(F.col("from_us"), STRETCH_US), ["to_us"])
-    return _gaps_after(linked, series, F.col("previous.to_us"), step)
+    start, stretch = F.col("from_us"), F.col("stretch")
+    within = Window.partitionBy(*series, stretch).orderBy(start)
+    earlier, whole = (within.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    spans = (
+        covered_spans(candles, series, step)
+        .withColumn("stretch", round_down(quotient(round_down(start, step), step), STRETCH_STEPS))
+        .withColumns({"covered_to": F.max("to_us").over(earlier), "stretch_end": F.max("to_us").over(whole)})
+    )
+    # Only the first span of each stretch must look further back, so only those meet per series.
+    opens = F.isnull("covered_to")
+    handed_over = F.lag("stretch_end").over(Window.partitionBy(*series, F.when(~opens, stretch)).orderBy(start))
+    linked = spans.withColumn("covered_to", F.coalesce("covered_to", handed_over))
+    return _gaps_after(linked, series, F.col("covered_to"), step)
 
 
 def unbroken_runs(spans: DataFrame, series: Sequence[str], step_us: int) -> DataFrame:
@@ -98,20 +125,20 @@ def unsupported_series(panel: DataFrame) -> DataFrame:
 def candle_spacing(panel: DataFrame) -> DataFrame:
     """Give every row the open time of the row before it in its series, and the distance to it.
 
-    A repeat follows its own open time wherever it stands, so repeats are spotted in salted groups first.
-    At most one row per salt and time is left to be ordered within the series.
+    Each week of a series is sorted on its own, behind a stand-in row with the last time before that week.
     """
-    rows = panel.select("row_id", *CANDLE_KEY)
     time = F.col("open_time")
-    salt = F.pmod(F.xxhash64("row_id"), F.lit(4 * shuffle_partitions(panel.sparkSession)))
-    copies = Window.partitionBy("open_time", *SERIES_KEY, salt).orderBy("row_id")
-    marked = rows.withColumn("previous_open_time", F.lag(time).over(copies))
-    is_repeat = F.isnotnull("previous_open_time")
-    stretch = quotient(epoch_micros(time), STRETCH_US)
-    leaders = with_previous(marked.where(~is_repeat), SERIES_KEY, ["open_time", "row_id"], stretch, ["open_time"])
-    spaced = leaders.withColumn("previous_open_time", F.col("previous.open_time")).drop("previous")
-    return spaced.unionByName(marked.where(is_repeat)).withColumn(
-        "spacing_us", micros_between(F.col("previous_open_time"), time)
+    week = ["week", *SERIES_KEY]
+    rows = panel.select("row_id", *CANDLE_KEY, round_down(epoch_micros(time), WEEK_US).alias("week"))
+    last_before = F.lag(F.max(time)).over(Window.partitionBy(*SERIES_KEY).orderBy("week"))
+    stand_ins = pin(rows.groupBy(*week).agg(last_before.alias("open_time")))
+    padded = rows.unionByName(stand_ins, allowMissingColumns=True)
+    previous = F.col("previous.open_time")
+    return (
+        with_previous(padded, week, ["open_time", "row_id"], ["open_time"])
+        .where(F.isnotnull("row_id"))
+        .withColumns({"previous_open_time": previous, "spacing_us": micros_between(previous, time)})
+        .select("row_id", *CANDLE_KEY, "previous_open_time", "spacing_us")
     )
 
 
@@ -160,14 +187,14 @@ def _listings_by_day(panel: DataFrame, outages: DataFrame) -> DataFrame:
 
 
 def _slots_per_day(panel: DataFrame, step: int) -> DataFrame:
-    """Count each day's distinct on-grid slots. They are gathered as bit masks, so repeats cost nothing."""
-    timed = panel.select("symbol", "open_time", F.pmod(epoch_micros(F.col("open_time")), F.lit(DAY_US)).alias("at"))
-    slot = quotient(F.col("at"), step)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % MASK_BITS).cast("int"))
+    """The number of distinct on-grid times of each symbol and day, and the first and last of them."""
+    at = F.col("at")
+    time_of_day = F.pmod(at, F.lit(DAY_US))
     return (
-        timed.where(F.col("at") % step == 0)
-        .groupBy("symbol", F.col("open_time").cast("date").alias("d"), quotient(slot, MASK_BITS))
-        .agg(F.bit_or(bit).alias("mask"), F.min("open_time").alias("first"), F.max("open_time").alias("last"))
+        _timed(panel, "symbol", F.col("open_time").cast("date").alias("d"))
+        .where(at % step == 0)
+        .groupBy("symbol", "d", mask_origin(time_of_day, step))
+        .agg(F.bit_or(mask_bit(time_of_day, step)).alias("mask"), F.min(at).alias("first"), F.max(at).alias("last"))
         .groupBy("symbol", "d")
         .agg(F.sum(F.bit_count("mask")).alias("slots"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
@@ -191,8 +218,8 @@ def monthly_completeness(panel: DataFrame, interval: str = BASE_INTERVAL) -> Dat
         )
         .withColumns(
             {
-                "from_us": epoch_micros(F.min("first").over(whole)),
-                "until_us": epoch_micros(F.max("last").over(whole)) + step,
+                "from_us": F.min("first").over(whole),
+                "until_us": F.max("last").over(whole) + step,
                 "months": F.round(F.months_between(F.lead("held_month").over(in_time), "held_month")),
             }
         )

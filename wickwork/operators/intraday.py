@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wickwork.functions.numbers import is_finite, round_down
 from wickwork.functions.prices import annualized, intraday_return, log_return, simple_return
 from wickwork.functions.times import DAY_US, HOUR_US, epoch_micros, from_epoch_micros, step_micros
-from wickwork.operators.bars import condense, merge_partial_bars
 from wickwork.operators.ordering import latest_rows
 from wickwork.schemas import BASE_INTERVAL
 
@@ -55,8 +54,9 @@ def realized_volatility(panel: DataFrame, interval: str = BASE_INTERVAL) -> Data
 def hour_of_day_profile(panel: DataFrame) -> DataFrame:
     """Mean and volatility of the returns from one clock hour's close to the next, by hour of the day."""
     clock_hour = round_down(epoch_micros(F.col("open_time")), HOUR_US).alias("at")
-    hours = merge_partial_bars(condense(panel.where(is_finite("close")), clock_hour), "at")
-    steps = _steps_between_closes(hours.withColumn("close", F.col("closing.price")), HOUR_US)
+    last_close = F.max_by("close", F.struct("open_time", "row_id")).alias("close")
+    hours = panel.where(is_finite("close")).groupBy(clock_hour, "symbol").agg(last_close)
+    steps = _steps_between_closes(hours, HOUR_US)
     move = simple_return(F.col("previous_close"), F.col("close"))
     return steps.groupBy("symbol", F.hour(from_epoch_micros(F.col("at"))).alias("hour")).agg(
         F.count("*").alias("return_count"),

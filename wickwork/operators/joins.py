@@ -1,8 +1,8 @@
-"""Joining candle-level rows to a per-file or per-symbol table when one key may hold most of them."""
+"""Joining and splitting candle-level rows when one key may hold most of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.sources.scratch import pin
@@ -36,29 +36,43 @@ def lookup_join(
     return salted_join(rows, lookup, key, how)
 
 
+def _crowded_groups(rows: DataFrame, group_hash: Column, limit: int) -> DataFrame:
+    """The ``_group`` hashes with more than ``limit`` rows, and into how many ``_pieces`` each must be cut.
+
+    At most one group per ``limit`` rows can be crowded, so the list is short.
+    """
+    pieces = F.ceil(F.count("*") / limit).alias("_pieces")
+    return pin(rows.groupBy(group_hash.alias("_group")).agg(pieces).where("_pieces > 1"))
+
+
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """A shuffle join that cuts each crowded key into task-sized pieces and gives each its lookup rows.
 
-    At most one key per ``rows_per_task`` rows can be crowded, so their list is short; it is measured
-    like any other before it is broadcast. The salt is a hash of the row, so a retried task repeats it.
+    The salt is a hash of the row, so a retried task repeats it. Rows that are exact copies of each other
+    share a piece, so collapse those first.
     """
-    key = list(key)
-    pieces = F.ceil(F.count("*") / rows_per_task).alias("_pieces")
-    crowded = pin(rows.groupBy(F.xxhash64(*key).alias("_key_hash")).agg(pieces).where("_pieces > 1"))
+    group_hash = F.xxhash64(*key)
+    crowded = _crowded_groups(rows, group_hash, rows_per_task)
     if fits_broadcast(crowded):
         crowded = F.broadcast(crowded)
 
     def with_pieces(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*key))
-        return hashed.join(crowded, "_key_hash", "left").fillna({"_pieces": 1}).drop("_key_hash")
+        return side.withColumn("_group", group_hash).join(crowded, "_group", "left").fillna({"_pieces": 1})
 
     lookup = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
-    salted = with_pieces(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_pieces")))
-    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return salted.drop("_pieces").join(copied.drop("_pieces"), [*key, "_salt"], how).drop("_salt")
+    salted = with_pieces(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_pieces").alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_salt")
+    return salted.join(with_pieces(lookup).select(*lookup.columns, every_salt), [*key, "_salt"], how).drop("_salt")
+
+
+def split_crowded(rows: DataFrame, group: Sequence[Column | str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups of at most ``limit`` rows, and those of larger groups, or None if there are none."""
+    group_hash = F.xxhash64(*group)
+    crowded = _crowded_groups(rows, group_hash, limit)
+    if crowded.isEmpty():
+        return rows, None
+    marked = lookup_join(rows.withColumn("_group", group_hash), crowded, ["_group"], "left")
+    is_small = F.isnull("_pieces")
+    return marked.where(is_small).select(*rows.columns), marked.where(~is_small).select(*rows.columns)

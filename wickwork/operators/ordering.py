@@ -6,12 +6,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.operators.joins import split_crowded
 from wickwork.sources.scratch import pin
 from wickwork.sources.tables import small_table
 
 # monotonically_increasing_id() holds the partition above this many bits of row counter.
 ROW_BITS = 33
 ID_LANES = 2**16
+CROWD_ROWS = 50_000
 
 
 def latest_rows(
@@ -40,72 +42,77 @@ def with_previous(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    piece: Column,
     carried: Sequence[str],
+    neighbourhood: Sequence[Column | str] | None = None,
+    crowd: int = CROWD_ROWS,
 ) -> DataFrame:
     """Add ``previous``: a struct of the ``carried`` columns of the row before, null for a key's first row.
 
-    ``piece`` cuts each key into consecutive stretches of ``order``, which are sorted in different tasks.
-    Only the two end rows of each stretch meet again, to hand the last row over to the next stretch.
+    Keys of up to ``crowd`` rows take a plain window. Larger ones are cut into ranges that are sorted in
+    different tasks, and only the two end rows of each range meet again to hand the last row over.
+    Counting is cheaper by a ``neighbourhood``, which is any coarser grouping that keeps a key together.
     """
     current = F.struct(*carried)
-    within = Window.partitionBy(*key, "_piece").orderBy(*order)
-    marked = rows.withColumn("_piece", piece).withColumns(
-        {"previous": F.lag(current).over(within), "_closes": F.lead("_piece").over(within).isNull()}
+    by_key = Window.partitionBy(*key).orderBy(*order)
+    ordinary, crowded = split_crowded(rows, neighbourhood or key, crowd)
+    linked = ordinary.withColumn("previous", F.lag(current).over(by_key))
+    if crowded is None:
+        return linked
+
+    by_range = Window.partitionBy(*key, "_range").orderBy("_index")
+    marked = _sorted_ranges(crowded, [*key, *order]).withColumns(
+        {"previous": F.lag(current).over(by_range), "_closes": F.lead("_index").over(by_range).isNull()}
     )
     opens = F.isnull("previous")
-    handed_over = F.lag(current).over(Window.partitionBy(*key).orderBy(*order))
-    ends = marked.where(opens | F.col("_closes")).withColumn("_handed_over", handed_over)
-    openers = ends.where(opens).select(*rows.columns, F.col("_handed_over").alias("previous"))
-    return marked.where(~opens).select(*rows.columns, "previous").unionByName(openers)
-
-
-def cut_points(rows: DataFrame, value: Column, parts: int) -> list:
-    """Ascending values that cut the rows into at most ``parts`` ranges of about equal size."""
-    if parts < 2:
-        return []
-    shares = [index / parts for index in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(value, shares, max(10 * parts, 100))).first()[0]
-    return sorted(set(cuts or ()))
+    ends = marked.where(opens | F.col("_closes")).withColumn("_handed_over", F.lag(current).over(by_key))
+    openers = ends.where(opens).withColumn("previous", F.col("_handed_over")).drop("_handed_over")
+    return linked.unionByName(marked.where(~opens).unionByName(openers).select(*linked.columns))
 
 
 def consecutive_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """All rows in at most ``parts`` ascending ranges of a non-null column. Equal values stay together."""
+    """All rows in at most ``parts`` ascending, about equal ranges of a non-null column."""
+    if parts < 2:
+        return [rows]
     value = F.col(column)
-    cuts = [F.lit(str(cut)).cast(rows.schema[column].dataType) for cut in cut_points(rows, value, parts)]
+    quantiles = F.percentile_approx(value, [index / parts for index in range(1, parts)], 100 * parts)
+    as_text = rows.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
+    cuts = [F.lit(text).cast(rows.schema[column].dataType) for text in as_text]
     above = [F.lit(True), *(value > cut for cut in cuts)]
     up_to = [*(value <= cut for cut in cuts), F.lit(True)]
     return [rows.where(lower & upper) for lower, upper in zip(above, up_to)]
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
-    """Sort rows into ranges, adding ``_range``, ``_index`` in it and the ``_offset`` weight before it.
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into ranges of about equal size, adding their ``_range`` and their ``_index`` in it.
 
-    Range bounds come from a sample, so the ranges are pinned: a retried task must find the same rows.
-    The offsets are one number per shuffle partition.
+    The bounds come from a sample, so the ranges are pinned: a retried task must find the same rows.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     serial = F.col("_serial")
-    ranges = pin(ordered.withColumn("_serial", F.monotonically_increasing_id())).withColumns(
+    return pin(ordered.withColumn("_serial", F.monotonically_increasing_id())).withColumns(
         {"_range": F.shiftright(serial, ROW_BITS), "_index": serial.bitwiseAND(2**ROW_BITS - 1)}
     )
+
+
+def _with_offsets(ranges: DataFrame, weight: Column) -> DataFrame:
+    """Add the total weight of all earlier ranges as ``_offset``: one number per shuffle partition."""
     weights = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
     offsets = list(zip(weights, accumulate(weights.values(), initial=0)))
-    table = small_table(rows.sparkSession, {"_range": "bigint", "_offset": "bigint"}, offsets)
+    table = small_table(ranges.sparkSession, {"_range": "bigint", "_offset": "bigint"}, offsets)
     return ranges.join(F.broadcast(table), "_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without holes. The result's partitions and rows are in that order."""
     position = F.col("_offset") + F.col("_index") + 1
-    return _sorted_ranges(rows, order, F.lit(1)).select(position.alias(name), *rows.columns)
+    return _with_offsets(_sorted_ranges(rows, order), F.lit(1)).select(position.alias(name), *rows.columns)
 
 
 def total_before(rows: DataFrame, order: Sequence[Column | str], weight: str, name: str) -> DataFrame:
     """Add the sum of a whole-number ``weight`` over all earlier rows."""
     up_to_here = F.sum(weight).over(Window.partitionBy("_range").orderBy("_index"))
     before = F.col("_offset") + up_to_here - F.col(weight)
-    return _sorted_ranges(rows, order, F.col(weight)).select(*rows.columns, before.alias(name))
+    return _with_offsets(_sorted_ranges(rows, order), F.col(weight)).select(*rows.columns, before.alias(name))
 
 
 def descending_ranks(rows: DataFrame, value: str, name: str) -> DataFrame:

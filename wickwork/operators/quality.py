@@ -17,10 +17,14 @@ from wickwork.functions.faults import (
     overflows_warehouse,
 )
 from wickwork.functions.names import configured_symbol
+from wickwork.functions.slots import mask_bit, mask_origin
+from wickwork.functions.times import epoch_micros
 from wickwork.operators.gaps import GAP_COLUMNS, find_gaps
+from wickwork.operators.joins import lookup_join
 from wickwork.operators.panel import union_cell_types
 from wickwork.operators.text import parse_cells
 from wickwork.schemas import BASE_INTERVAL, MEASURES, PAGE_FIELDS, REQUIRED_COLUMNS, SERIES_KEY, TEXT_LIMITS
+from wickwork.sources.scratch import pin
 
 COVERAGE = ("row_count", "first_open", "last_open")
 FAULTS = ("duplicates", "missing_values", "numeric_parse_errors", "negative_rows", "invalid_ohlc_rows")
@@ -42,23 +46,35 @@ def row_faults() -> dict[str, Column]:
     }
 
 
+def _count_in_blocks(candles: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
+    """``row_count``, ``duplicates`` of an open time and further totals, per group and block of times.
+
+    A time belongs to one block, so duplicates add up over blocks. Null times form a block and are equal.
+    """
+    at = F.col("at")
+    distinct_times = F.greatest(F.bit_count(F.bit_or(mask_bit(at))), F.lit(1))
+    return (
+        candles.withColumn("at", epoch_micros(F.col("open_time")))
+        .groupBy(*group, mask_origin(at).alias("block"))
+        .agg(F.count("*").alias("row_count"), (F.count("*") - distinct_times).alias("duplicates"), *totals)
+    )
+
+
 def fault_counts(candles: DataFrame, group: str, counters: Mapping[str, Column] | None = None) -> DataFrame:
     """Coverage, the five fault counters and ``mixed_symbols`` per file or symbol, in one scan.
 
     ``counters`` adds or overrides per-row amounts to sum. Duplicates are rows beyond the first per
-    symbol and open time, nulls being equal. The first shuffle includes the time, so no group is hot.
+    symbol and open time, nulls being equal.
     """
     counters = {**row_faults(), **(counters or {})}
-    parts = list(dict.fromkeys([group, "symbol"]))
-    distinct_times = F.count_distinct("open_time") + F.max(F.isnull("open_time").cast("int"))
-    per_symbol = candles.groupBy(*parts).agg(
-        F.count("*").alias("row_count"),
+    blocks = _count_in_blocks(
+        candles,
+        list(dict.fromkeys([group, "symbol"])),
         F.min("open_time").alias("first_open"),
         F.max("open_time").alias("last_open"),
-        (F.count("*") - distinct_times).alias("duplicates"),
         *[F.sum(amount.cast("int")).alias(name) for name, amount in counters.items()],
     )
-    return per_symbol.groupBy(group).agg(
+    return blocks.groupBy(group).agg(
         F.min("first_open").alias("first_open"),
         F.max("last_open").alias("last_open"),
         *[F.sum(name).alias(name) for name in ("row_count", "duplicates", *counters)],
@@ -131,10 +147,10 @@ def gate_verdicts(files: DataFrame, candles: DataFrame) -> DataFrame:
     accepts empty and mixed files. A load skips empty files and refuses mixed ones.
     """
     counts = fault_counts(candles, "file_id", {"missing_times": missing_cells(["open_time", "close_time"])})
-    times = candles.groupBy("file_id").agg(F.count_distinct("open_time").alias("distinct_times"))
+    times = _count_in_blocks(candles, ["file_id"]).groupBy("file_id").agg(F.sum("duplicates").alias("repeated_times"))
     judged = files.select("file_id").join(counts, "file_id", "left").join(times, "file_id", "left")
     is_empty = F.isnull("row_count")
-    repeats_a_time = F.col("distinct_times") < F.col("row_count")
+    repeats_a_time = F.col("repeated_times") > 0
     bad_download = _any_fault(["missing_times", "numeric_parse_errors", "negative_rows", "invalid_ohlc_rows"])
     verdicts = {
         "download": F.when(is_empty | repeats_a_time | bad_download, "fail"),
@@ -189,11 +205,16 @@ def split_by_faults(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def duplicate_keys(candles: DataFrame) -> DataFrame:
-    """Keys that repeat within a file, and whether their rows disagree on any measure."""
+    """Keys that repeat within a file, and whether their rows disagree on any measure.
+
+    A first pass over the keys alone finds the files with repeats, and only their measures are shuffled.
+    """
     key = ("file_id", "symbol", "open_time")
+    affected = pin(_count_in_blocks(candles, key[:2]).where("duplicates > 0").select("file_id").distinct())
     rows = candles.select(*key, "row_id", F.struct(*[cell(name).alias(name) for name in MEASURES]).alias("values"))
     return (
-        rows.groupBy(*reversed(key))
+        lookup_join(rows, affected, ["file_id"], "left_semi")
+        .groupBy(*key)
         .agg(
             (F.count("*") - 1).alias("duplicates"),
             F.min("row_id").alias("first_row_id"),

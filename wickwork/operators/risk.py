@@ -124,8 +124,10 @@ def return_histogram(returns: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
     def edge(index: Column) -> Column:
         return F.when(index == bins, high).otherwise(low + index * ((high - low) / bins))
 
-    # Counting the edges at or below a return keeps the bins true to the edges as they are reported.
-    own_bin = F.size(F.filter(F.sequence(F.lit(0), F.lit(bins - 1)), lambda index: edge(index) <= value))
+    # Division can miss by one right at an edge, so the guess is checked against the edges as reported.
+    guess = F.least(F.floor((value - low) / (high - low) * bins), F.lit(bins - 1)).cast("int")
+    passes_next_edge = (guess + 1 < bins) & (value >= edge(guess + 1))
+    own_bin = guess + (value >= edge(guess)).cast("int") + passes_next_edge.cast("int")
     counts = (
         returns.withColumns({"low": least - margin, "high": greatest + margin})
         .groupBy("symbol", "low", "high", own_bin.alias("bin"))

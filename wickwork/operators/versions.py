@@ -1,13 +1,11 @@
 """The archive holds a candle once per download. These operators deal with its versions."""
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.faults import all_reasons, cell, count_true
-from wickwork.operators.ordering import cut_points, latest_rows, with_previous
-from wickwork.schemas import CANDLE_KEY, MEASURES
-from wickwork.session import shuffle_partitions
+from wickwork.operators.ordering import latest_rows, with_previous
+from wickwork.schemas import CANDLE_KEY, MEASURES, SERIES_KEY
 
 # 2**14 sketch registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -19,15 +17,10 @@ def latest_versions(panel: DataFrame) -> DataFrame:
 
 
 def revisions(panel: DataFrame) -> DataFrame:
-    """Every version that differs from the one before it, with the names of the measures that changed.
-
-    Arrival order is cut into eras with equally many rows, so a candle that was downloaded again and
-    again is compared in many tasks.
-    """
+    """Every version that differs from the one before it, with the names of the measures that changed."""
     versions = panel.select("row_id", *CANDLE_KEY, *[cell(name).alias(name) for name in MEASURES])
-    cuts = cut_points(versions, F.col("row_id").cast("double"), 4 * shuffle_partitions(panel.sparkSession))
-    eras = Bucketizer(splits=[float("-inf"), *(cuts or [0.0]), float("inf")], inputCol="row_id", outputCol="era")
-    linked = with_previous(eras.transform(versions), CANDLE_KEY[::-1], ["row_id"], F.col("era"), ["row_id", *MEASURES])
+    series_day = [*SERIES_KEY, F.col("open_time").cast("date")]
+    linked = with_previous(versions, ["open_time", *SERIES_KEY], ["row_id"], ["row_id", *MEASURES], series_day)
     changed = {name: ~F.col(name).eqNullSafe(F.col(f"previous.{name}")) for name in MEASURES}
     return linked.where(F.isnotnull("previous") & (count_true(changed.values()) > 0)).select(
         "row_id",

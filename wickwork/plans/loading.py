@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.faults import count_true, first_reason, has_inverted_prices, has_negative_measure
+from wickwork.functions.times import datetime_key
 from wickwork.operators import facts
 from wickwork.operators.dimensions import DEFAULT_EXCHANGE, observed_symbols
 from wickwork.operators.joins import lookup_join
-from wickwork.operators.ordering import consecutive_parts
+from wickwork.operators.ordering import consecutive_parts, latest_rows
 from wickwork.operators.quality import load_verdicts
 from wickwork.schemas import BASE_INTERVAL, FACT_MEASURES, MEASURES, SERIES_KEY, STAR_TABLES
 from wickwork.session import run_together
@@ -23,7 +24,7 @@ from wickwork.sources.candle_files import open_candles
 from wickwork.sources.pages import bad_pages, field_text, page_rows, parse_page_log, typed_fields
 from wickwork.sources.scratch import pin
 from wickwork.sources.tables import read_table
-from wickwork.sources.warehouse import Warehouse, read_star
+from wickwork.sources.warehouse import INSERTED_BY, MERGE_KEY, Warehouse, read_star
 
 LEDGER = "load_ledger"
 LEDGER_COLUMNS = {
@@ -52,22 +53,33 @@ def create_warehouse(
     return star
 
 
-def _add_candles(star: Warehouse, candles: DataFrame, arrival: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Merge valid candles into dimensions and facts. Returns their facts, and the new ones among them."""
-    latest = pin(facts.fact_candles(candles, arrival))
+def _add_candles(star: Warehouse, candles: DataFrame, source: str, order: str) -> tuple[DataFrame, DataFrame]:
+    """Merge valid candles into dimensions and facts; the greatest ``source``, then ``order``, wins a key.
 
-    def add_facts() -> tuple[DataFrame, DataFrame]:
-        star.add_symbols(latest.select("symbol").distinct())
-        keyed = facts.with_symbol_ids(latest, star.table("dim_symbol"))
-        return keyed, star.merge_facts(keyed, source=arrival[0])
-
-    return run_together(star.spark, add_facts, partial(star.add_dates, latest), partial(star.add_datetimes, latest))[0]
+    Returns the candles with their fact keys, and the facts that were inserted. The dimensions need just
+    one column each, so the measures are read only once.
+    """
+    _, times = run_together(
+        star.spark,
+        lambda: star.add_symbols(pin(observed_symbols(candles))),
+        lambda: pin(candles.select("open_time").distinct()),
+    )
+    keyed = facts.with_fact_keys(candles, star.table("dim_symbol"))
+    latest = latest_rows(keyed, MERGE_KEY, [source, order], MEASURES, {INSERTED_BY: F.min(source)}).drop(order)
+    time_keys = times.select(datetime_key(F.col("open_time")).alias("datetime_id"))
+    inserted, *_ = run_together(
+        star.spark,
+        partial(star.merge_facts, latest, source, time_keys),
+        partial(star.add_dates, times),
+        partial(star.add_datetimes, times),
+    )
+    return keyed, inserted
 
 
 def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame | None:
     """Load or reject, each as a whole, the files that the ledger does not hold yet, and enter them in it.
 
-    Returns the facts that were merged, or None if there was no such file.
+    Returns the loaded candles with their fact keys, or None if there was no such file.
     """
     star.tables.declare(LEDGER, LEDGER_COLUMNS)
     is_sized = F.col("bar_interval") == interval
@@ -78,9 +90,9 @@ def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL
         return None
     is_loaded = F.isnull("reason")
     accepted = lookup_join(candles.where(is_sized), verdicts.where(is_loaded).select("file_id"), ["file_id"], "left_semi")
-    merged, new = _add_candles(star, accepted, ["file_id", "row_id"])
+    merged, new = _add_candles(star, accepted, "file_id", "row_id")
 
-    inserted = new.groupBy(F.col("first_source").alias("file_id")).agg(F.count("*").alias("inserted_rows"))
+    inserted = new.groupBy(F.col(INSERTED_BY).alias("file_id")).agg(F.count("*").alias("inserted_rows"))
     entries = verdicts.join(inserted, "file_id", "left").fillna({"inserted_rows": 0})
     outcome = {
         "bar_interval": F.lit(interval),
@@ -157,7 +169,7 @@ def load_pages(spark: SparkSession, source: str, warehouse: str, interval: str =
     bad_rows = rows.where(F.isnotnull("reason")).select("page_id", "position", *SERIES_KEY, "fields", "reason")
 
     def load() -> None:
-        merged, _ = _add_candles(star, rows.where(F.isnull("reason")), ["page_id", "position"])
+        merged, _ = _add_candles(star, rows.where(F.isnull("reason")), "page_id", "position")
         star.refresh_days(merged, interval)
 
     run_together(

@@ -7,7 +7,7 @@ from wickwork.queries.warehouse import DAILY_FIGURES, MERGED_TABLES, working_cop
 from wickwork.schemas import FACT_KEY, MEASURES
 from wickwork.sources.scratch import work_folder
 from wickwork.sources.table_set import TableSet
-from wickwork.sources.warehouse import FACT_SOURCES, Warehouse
+from wickwork.sources.warehouse import Warehouse
 from wickwork.streaming import bars, monitors, pages, warehouse
 from wickwork.streaming.runner import StreamingJob, replay
 
@@ -34,7 +34,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact once the staged changes have streamed in, with the change that it last took."""
     location = working_copy(spark, data_dir, MERGED_TABLES).location
     tables = replay(spark, data_dir, "staged_facts", "staged_at", warehouse.apply_changes, location)
-    return tables.read("fact_ohlcv", extra_columns=FACT_SOURCES).select(*FACT_KEY, *MEASURES, "change_id")
+    return Warehouse(tables).facts_with_sources().select(*FACT_KEY, *MEASURES, "change_id")
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,13 @@ from wickwork.sources.tables import read_tables
 COLUMNS = {name: TABLES[name] for name in STAR_TABLES} | {"fact_ohlcv": TABLES["fact_ohlcv"] | {"vwap": VOLUME_TYPE}}
 SURROGATE_IDS = ("symbol_id", "ohlcv_id", "daily_id")
 
-# Merges note beside each fact the newest source of each kind that set it, so an older one cannot undo it.
-FACT_SOURCES = {"file_id": "bigint", "page_id": "bigint", "change_id": "bigint"}
+# Merges note beside each fact the newest source of each kind that set it, so an older one cannot undo it,
+# and the source that inserted it.
+FACT_SOURCES = ("file_id", "page_id", "change_id")
+INSERTED_BY = "inserted_by"
+
+# The fact key with its most varied column first, which Spark sorts by far the fastest.
+MERGE_KEY = ("datetime_id", "symbol_id", "bar_interval")
 
 # What a yyyyMMdd key is divided by to name a partition of the facts. Daily facts use the next longer period.
 PERIOD_DIVISORS = {"day": 1, "month": 100}
@@ -64,6 +69,10 @@ class Warehouse:
         """A table as it stands now. Later changes do not alter the result."""
         return self.tables.read(name, partitions)
 
+    def facts_with_sources(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The facts with their ``FACT_SOURCES`` and ``INSERTED_BY``, which are null for facts taken over."""
+        return self.tables.read("fact_ohlcv", partitions, dict.fromkeys((*FACT_SOURCES, INSERTED_BY), "bigint"))
+
     def last_id(self, column: str) -> int:
         """The greatest id in use anywhere, so that a new symbol never adopts some dangling fact."""
         return max((value for key, value in dict(self.tables.notes).items() if key.endswith(f".{column}")), default=0)
@@ -102,22 +111,18 @@ class Warehouse:
         """Insert the times at which candles open; stored rows win."""
         self._write("dim_datetime", dimensions.merge_datetimes(self.table("dim_datetime"), candles))
 
-    def facts_near(self, incoming: DataFrame) -> DataFrame:
-        """The stored facts, with their sources, of the partitions that the incoming times fall in."""
-        touched = partitions_of(incoming, self.partition("fact_ohlcv"))
-        return self.tables.read("fact_ohlcv", touched, FACT_SOURCES)
-
-    def merge_facts(self, incoming: DataFrame, source: str) -> DataFrame:
-        """Upsert facts with distinct keys, and return those of them that were new.
+    def merge_facts(self, incoming: DataFrame, source: str, times: DataFrame | None = None) -> DataFrame:
+        """Upsert facts with distinct keys, and return the rows that this inserted.
 
-        ``source`` names the one of ``FACT_SOURCES`` that the rows carry.
+        ``source`` names the one of ``FACT_SOURCES`` that orders them. ``times`` spares a pass over them if
+        it already lists their ``datetime_id`` values.
         """
-        key = list(NATURAL_KEYS["fact_ohlcv"])
-        stored = self.facts_near(incoming)
-        changes = incoming.select(*list(TABLES["fact_ohlcv"])[1:], source, F.lit(None).cast(VOLUME_TYPE).alias("vwap"))
-        merged = merge_rows(stored, changes, key, self.last_id("ohlcv_id"), source)
-        self._write("fact_ohlcv", merged.withColumn("vwap", F.coalesce("vwap", stored_vwap())))
-        return incoming.join(stored, key, "left_anti")
+        name, last_id = "fact_ohlcv", self.last_id("ohlcv_id")
+        touched = partitions_of(incoming if times is None else times, self.partition(name))
+        changes = incoming.withColumn("vwap", F.lit(None).cast(VOLUME_TYPE))
+        merged = merge_rows(self.facts_with_sources(touched), changes, MERGE_KEY, last_id, source, [INSERTED_BY])
+        self._write(name, merged.withColumn("vwap", F.coalesce("vwap", stored_vwap())))
+        return self.facts_with_sources(touched).where(F.col("ohlcv_id") > last_id)
 
     def merge_daily(self, bars: DataFrame) -> DataFrame:
         """Upsert daily bars with distinct keys, and return them."""
