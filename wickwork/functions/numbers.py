@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ASCII decimal with optional sign, exponent and padding. Spark's cast alone also takes '1d' and 'nan'.
-DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Spark's cast also takes '1d', 'nan', hex and tabs. Text of only these characters casts just if it is an
+# ASCII decimal with optional sign, exponent and spaces around it.
+DECIMAL_CHARACTERS = r"\A[0123456789.eE +-]*\z"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -19,7 +20,7 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite double that the text spells, else null."""
-    number = F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double")
+    number = F.when(text.rlike(DECIMAL_CHARACTERS), text).try_cast("double")
     # The remainder is the number itself, or NaN for an infinity. Unlike a test, it parses the text only once.
     return F.nanvl(number % float("inf"), F.lit(None))
 

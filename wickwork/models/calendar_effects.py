@@ -28,12 +28,13 @@ def _normal_equations(bars: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     at_level = [F.lit(level).isin(F.col("weekday"), F.col("season")) for level in range(len(LEVELS))]
     sums = F.array(*[F.sum(F.col("days") * flag.cast("double")) for flag in at_level], F.sum("total"))
+    share = F.col("level_days") / F.col("all_days")
     own_means = (
         cells.groupBy("symbol")
         .agg(F.sum("days").alias("all_days"), sums.alias("sums"))
         .select("*", F.posexplode(F.slice("sums", 1, len(LEVELS))).alias("level", "level_days"))
         .groupBy("level")
-        .agg(*[F.sum(F.col("level_days") * F.get("sums", index) / F.col("all_days")) for index in range(len(LEVELS) + 1)])
+        .agg(*[F.sum(share * F.get("sums", index)) for index in range(len(LEVELS) + 1)])
     )
 
     pooled_rows, own_rows = run_together(bars.sparkSession, pooled.collect, own_means.collect)

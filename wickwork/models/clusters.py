@@ -52,6 +52,6 @@ def risk_profile_clusters(bars: DataFrame, clusters: int = 4, min_days: int = 30
     """Cluster symbols by standardised mean return, volatility and range; cluster 1 is the calmest."""
     profiles = calendar_profile(bars.where(F.col("open") > 0)).where(F.col("day_count") >= min_days)
     grouped = _group(_with_points(pin(profiles.sortWithinPartitions("symbol"))), clusters)
-    calmest_first = sorted(grouped.groupBy("group").agg(F.avg("return_volatility")).collect(), key=lambda row: row[::-1])
-    order = F.lit([row.group for row in calmest_first]).cast("array<int>")
+    volatilities = dict(grouped.groupBy("group").agg(F.avg("return_volatility")).collect())
+    order = F.lit(sorted(volatilities, key=lambda group: (volatilities[group], group))).cast("array<int>")
     return grouped.select("symbol", *FEATURES, F.array_position(order, F.col("group")).cast("int").alias("cluster_id"))

@@ -34,8 +34,8 @@ def _standardised(returns: DataFrame, min_returns: int) -> DataFrame:
     varies = F.min(value).over(symbol) < F.max(value).over(symbol)
     score = F.try_divide(value - F.avg(value).over(symbol), F.stddev_samp(value).over(symbol))
     scored = returns.withColumn("score", F.when(varies, score)).where(F.isnotnull("score"))
-    days = F.transform("dates", lambda date: F.unix_date(date))
-    return daily_series(scored, "score", min_returns).select("symbol", days.alias("day"), F.col("values").alias("score"))
+    days = F.transform("dates", lambda date: F.unix_date(date)).alias("day")
+    return daily_series(scored, "score", min_returns).select("symbol", days, F.col("values").alias("score"))
 
 
 def _gram_times(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -65,11 +65,13 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
     """
     results = {"chances": "array<double>", "calm_volatility": "double", "stormy_volatility": "double"}
     fitted = fit_each(daily_series(returns, "log_return"), _fit_regimes, results)
-    levels = F.transform(
-        "chances", lambda chance: F.when(chance > 0.5, F.col("stormy_volatility")).otherwise(F.col("calm_volatility"))
+    days = by_day(fitted, log_return="values", stormy_probability="chances")
+    is_stormy = F.col("stormy_probability") > 0.5
+    return days.select(
+        "symbol",
+        "d",
+        "log_return",
+        F.when(is_stormy, "stormy").otherwise("calm").alias("regime"),
+        "stormy_probability",
+        F.when(is_stormy, F.col("stormy_volatility")).otherwise(F.col("calm_volatility")).alias("regime_volatility"),
     )
-    days = by_day(
-        fitted.withColumn("levels", levels), log_return="values", stormy_probability="chances", regime_volatility="levels"
-    )
-    regime = F.when(F.col("stormy_probability") > 0.5, "stormy").otherwise("calm")
-    return days.select("symbol", "d", "log_return", regime.alias("regime"), "stormy_probability", "regime_volatility")

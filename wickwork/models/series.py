@@ -40,4 +40,4 @@ def fit_each(series: DataFrame, fit: Callable[[np.ndarray], tuple], results: Map
 def by_day(fitted: DataFrame, **arrays: str) -> DataFrame:
     """Turn arrays that run along ``dates`` back into one row per symbol and date."""
     zipped = F.arrays_zip(F.col("dates").alias("d"), *[F.col(array).alias(name) for name, array in arrays.items()])
-    return fitted.select("symbol", F.inline(zipped))
+    return fitted.select("*", F.inline(zipped)).drop("dates", *arrays.values())

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.faults import count_true
+from wickwork.functions.faults import all_reasons, count_true
 from wickwork.functions.prices import as_stored
 from wickwork.functions.times import date_key_of, datetime_key
 from wickwork.operators.facts import with_symbols
@@ -15,6 +15,7 @@ from wickwork.operators.ordering import latest_rows
 from wickwork.operators.panel import market_panel
 from wickwork.schemas import (
     BASE_INTERVAL,
+    DAILY_KEY,
     DIMENSIONS,
     FOREIGN_KEYS,
     NATURAL_KEYS,
@@ -75,6 +76,19 @@ def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return used.join(known, ["child_column", "missing_id"], "left_anti").select(*used.columns)
 
 
+def stale_days(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Days whose stored daily fact is 'absent' or 'outdated' against a rebuilt one, and in which columns."""
+    figures = [name for name in rebuilt.columns if name not in DAILY_KEY]
+    as_stored_now = stored.select(*DAILY_KEY, "daily_id", F.struct(*figures).alias("stored"))
+    differing = all_reasons({name: ~F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in figures})
+    state = F.when(F.isnull("daily_id"), "absent").otherwise("outdated")
+    return (
+        rebuilt.join(as_stored_now, list(DAILY_KEY), "left")
+        .select(*DAILY_KEY, "daily_id", state.alias("state"), differing.alias("differing_columns"))
+        .where(F.size("differing_columns") > 0)
+    )
+
+
 def reconcile(
     candles: DataFrame, facts: DataFrame, dim_symbol: DataFrame, interval: str = BASE_INTERVAL
 ) -> DataFrame:

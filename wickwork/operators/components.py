@@ -28,7 +28,7 @@ def _downhill(edges: DataFrame) -> DataFrame:
 def least_connected(edges: DataFrame) -> DataFrame:
     """For each ``node`` but the least of its component, that least node as ``label``.
 
-    Every node is merged into its least neighbour, and the graph contracts until no edge is left. The
+    Every node is merged into its least neighbour, and the graph shrinks until no edge is left. The
     number of passes grows with the logarithm of the component's size, not with the length of its chains.
     """
     edges = _downhill(edges)

@@ -76,11 +76,10 @@ def visited_answers(windows: DataFrame, answers: DataFrame, pages_per_task: int
         .when(next_ms <= F.col("cursor_ms"), "stuck")
         .otherwise("kept")
     )
-    summaries = answers.select(*CURSOR, outcome.alias("outcome"), next_ms.alias("next_ms"), F.size("rows").alias("size"))
-    cursor = F.col("cursor_ms")
-    candidates = pin(
-        lookup_join(summaries, windows, ["request_id"]).where((cursor >= F.col("start_ms")) & (cursor < F.col("end_ms")))
-    )
+    summary = {"outcome": outcome, "next_ms": next_ms, "size": F.size("rows")}
+    summaries = answers.withColumns(summary).select(*CURSOR, *summary)
+    in_window = (F.col("cursor_ms") >= F.col("start_ms")) & (F.col("cursor_ms") < F.col("end_ms"))
+    candidates = pin(lookup_join(summaries, windows, ["request_id"]).where(in_window))
     steps = candidates.select(*CURSOR, "start_ms", F.when(F.col("outcome") == "kept", F.col("next_ms")).alias("target"))
     short, long = split_crowded(steps, ["request_id"], pages_per_task)
     reached = _reached_in_one_pass(short)

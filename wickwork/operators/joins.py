@@ -36,6 +36,11 @@ def lookup_join(
     return salted_join(rows, lookup, key, how)
 
 
+def keep_listed(rows: DataFrame, listing: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key occurs in a listing, such as the candles of chosen files."""
+    return lookup_join(rows, listing.select(*key), key, "left_semi").select(*rows.columns)
+
+
 def _crowded_groups(rows: DataFrame, group_hash: Column, limit: int) -> DataFrame:
     """The ``_group`` hashes with more than ``limit`` rows, and into how many ``_pieces`` each must be cut.
 

@@ -20,7 +20,7 @@ from wickwork.functions.names import configured_symbol
 from wickwork.functions.slots import mask_bit, mask_origin
 from wickwork.functions.times import epoch_micros
 from wickwork.operators.gaps import GAP_COLUMNS, find_gaps
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import keep_listed
 from wickwork.operators.panel import union_cell_types
 from wickwork.operators.text import parse_cells
 from wickwork.schemas import BASE_INTERVAL, MEASURES, PAGE_FIELDS, REQUIRED_COLUMNS, SERIES_KEY, TEXT_LIMITS
@@ -213,7 +213,7 @@ def duplicate_keys(candles: DataFrame) -> DataFrame:
     affected = pin(_count_in_blocks(candles, key[:2]).where("duplicates > 0").select("file_id").distinct())
     rows = candles.select(*key, "row_id", F.struct(*[cell(name).alias(name) for name in MEASURES]).alias("values"))
     return (
-        lookup_join(rows, affected, ["file_id"], "left_semi")
+        keep_listed(rows, affected, "file_id")
         .groupBy(*key)
         .agg(
             (F.count("*") - 1).alias("duplicates"),

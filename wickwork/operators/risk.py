@@ -148,7 +148,7 @@ def return_histogram(returns: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
 def max_drawdown(closes: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak of its positive closes, and when it recovered.
 
-    Days are grouped by the peak in force. A fall is over on the next day that closes at its own peak.
+    A fall is over on the next day whose close is the highest so far.
     """
     close, peak, day = F.col("close"), F.col("peak"), F.col("d")
     backwards = Window.partitionBy("symbol").orderBy(day.desc())
@@ -163,10 +163,12 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
         .withColumn("recovery_date", F.min(F.when(close == peak, day)).over(backwards))
     )
     drawdown = 1 - close / peak
-    fall = F.struct(-drawdown, day.alias("trough_date"), drawdown.alias("depth"), "peak_date", "recovery_date")
-    depth = F.col("worst.depth")
-    dates = [F.when(depth > 0, F.col(f"worst.{name}")).alias(name) for name in ("peak_date", "trough_date", "recovery_date")]
-    return days.groupBy("symbol").agg(F.min(fall).alias("worst")).select("symbol", depth.alias("max_drawdown"), *dates)
+    dates = F.struct("peak_date", day.alias("trough_date"), "recovery_date")
+    worst = days.groupBy("symbol").agg(
+        F.max(drawdown).alias("max_drawdown"),
+        F.min_by(dates, F.when(drawdown > 0, F.struct(-drawdown, day))).alias("dates"),
+    )
+    return worst.select("symbol", "max_drawdown", "dates.*")
 
 
 def tail_risk(returns: DataFrame, confidences: Sequence[int] = (95, 99)) -> DataFrame:

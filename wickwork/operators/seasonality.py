@@ -61,6 +61,7 @@ def ranked_seasons(star: DataFrame) -> DataFrame:
     pooled = F.try_divide(F.sum("range_sum"), F.sum("range_count")).alias("pooled_range")
     seasons = cells.groupBy(F.col("season_name").alias("season")).agg(pooled)
     ranks = number_rows(seasons, [F.desc_nulls_last("pooled_range"), F.asc_nulls_last("season")], "rank")
+    # There is one rank per season, and one for days without a season.
     return cells.join(F.broadcast(ranks), F.col("season_name").eqNullSafe(F.col("season"))).select(
         "season_name", "symbol", *MEANS, F.col("rank").cast("int").alias("season_rank")
     )

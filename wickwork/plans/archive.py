@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.faults import lacks_key
 from wickwork.operators import bars
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import keep_listed
 from wickwork.operators.ordering import consecutive_parts
 from wickwork.operators.panel import market_panel, sorted_panel
 from wickwork.operators.text import conversion_report, parse_cells
@@ -30,8 +30,8 @@ def convert_text(spark: SparkSession, source: str, output: str) -> dict[str, Dat
     """Convert text files to typed rows. One bad cell fails its file, which then writes nothing."""
     text = read_table(spark, source, "candle_text")
     report = write_table(conversion_report(text), output, "conversion_report")
-    convertible = lookup_join(text, report.where("converted").select("file_id"), ["file_id"], "left_semi")
-    converted = write_table(parse_cells(convertible).select(*text.columns), output, "converted_candles")
+    convertible = keep_listed(text, report.where("converted"), "file_id")
+    converted = write_table(parse_cells(convertible), output, "converted_candles")
     return {"conversion_report": report, "converted_candles": converted}
 
 
@@ -44,7 +44,7 @@ def publish_series(candles: DataFrame, folder: str, writes: int = 1) -> None:
     named = candles.where(F.isnotnull("symbol")).withColumn("symbol", F.lower("symbol"))
     for part in consecutive_parts(named, "file_id", writes):
         latest = pin(part.groupBy(*SERIES_KEY).agg(F.max("file_id").alias("file_id")))
-        write_series(lookup_join(part, latest, latest.columns, "left_semi").select(*candles.columns), folder)
+        write_series(keep_listed(part, latest, *latest.columns), folder)
 
 
 def compact_archive(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:

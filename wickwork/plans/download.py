@@ -9,7 +9,8 @@ from wickwork.functions.faults import first_reason
 from wickwork.functions.times import interval_micros
 from wickwork.operators import downloads
 from wickwork.operators.gaps import find_gaps, gap_warnings
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import keep_listed
+from wickwork.operators.ordering import latest_rows
 from wickwork.schemas import PAGE_FIELDS, SERIES_KEY
 from wickwork.session import run_together
 from wickwork.sources.endpoint import PAGE_ROWS, Endpoint, fetch_slices
@@ -36,13 +37,12 @@ def _validate_and_save(progress: DataFrame, pages: DataFrame, output: str) -> di
     good = report.where("status = 'ok'")
 
     def save() -> None:
-        latest = good.groupBy(*SERIES_KEY).agg(F.max("request_id").alias("request_id")).select("request_id")
-        chosen = lookup_join(candles, latest, ["request_id"], "left_semi")
+        latest = good.groupBy(*SERIES_KEY).agg(F.max("request_id").alias("request_id"))
+        chosen = keep_listed(candles, latest, "request_id")
         write_series(chosen.withColumnRenamed("request_id", "file_id"), series_folder(output))
 
     def warn() -> DataFrame:
-        of_good = lookup_join(gaps, good.select("request_id"), ["request_id"], "left_semi")
-        return write_table(gap_warnings(of_good, "symbol"), output, "gap_warnings")
+        return write_table(gap_warnings(keep_listed(gaps, good, "request_id"), "symbol"), output, "gap_warnings")
 
     return {"download_report": report, "gap_warnings": run_together(progress.sparkSession, warn, save)[0]}
 
@@ -75,16 +75,21 @@ def decode_page_log(pages: DataFrame, output: str) -> dict[str, DataFrame]:
 
 
 def _fetch_missing(slices: DataFrame, endpoint: Endpoint, log: TableSet, slices_per_wave: int) -> None:
-    """Fetch the slices that the log has no good answer for, publishing the log after every wave."""
+    """Fetch the slices that the log has no final answer for, publishing the log after every wave.
+
+    A good answer is final only if its slice had ended by then; otherwise more candles may have come since.
+    """
     if "slices" in log:
-        slices = slices.join(log.read("slices").where(F.isnull("failure")), downloads.SLICE_KEY, "left_anti")
+        final = log.read("slices").where(F.isnull("failure") & (F.col("fetched_ms") >= F.col("until_ms")))
+        slices = slices.join(final, downloads.SLICE_KEY, "left_anti")
     slices = pin(slices)
-    failure = first_reason({"http": F.col("reason") == "http", "payload": F.isnotnull("reason"), "stuck": F.col("stuck")})
+    failures = {"http": F.col("reason") == "http", "payload": F.isnotnull("reason"), "stuck": F.col("stuck")}
+    notes = {"failure": first_reason(failures), "fetched_ms": F.unix_millis(F.current_timestamp())}
     waves = max(math.ceil(slices.count() / slices_per_wave), 1)
     for wave in range(waves):
         due = slices.where(F.pmod(F.xxhash64(*downloads.SLICE_KEY), F.lit(waves)) == wave)
-        answered = parse_pages(fetch_slices(due, endpoint)).withColumn("failure", failure)
-        log.append("slices", answered.withColumn("attempt", F.lit(log.edition)))
+        answered = parse_pages(fetch_slices(due, endpoint))
+        log.append("slices", answered.withColumns({**notes, "attempt": F.lit(log.edition)}))
         log.publish()
 
 
@@ -94,21 +99,17 @@ def backfill(
     """Download all requests from a live endpoint in parallel, validate them and save the good series.
 
     Every answer is logged under ``output``. A rerun, after a stop or after failed requests, asks only for
-    the slices that have no good answer yet. A request for an unsupported candle size makes no call.
+    the slices that have no final answer yet. A request for an unsupported candle size makes no call.
     """
     windows = downloads.download_windows(requests)
     slices = downloads.page_slices(windows, PAGE_ROWS)
     log = TableSet(requests.sparkSession, f"{output}/fetch_log")
     _fetch_missing(slices, endpoint, log, slices_per_wave)
 
-    answers = log.read("slices").join(slices, downloads.SLICE_KEY, "left_semi")
-    failures = (
-        answers.groupBy("request_id", "from_ms")
-        .agg(F.max_by("failure", "attempt").alias("failure"))
-        .where(F.isnotnull("failure"))
-        .groupBy("request_id")
-        .agg(F.min_by("failure", "from_ms").alias("failure"))
-    )
+    logged = log.read("slices").join(slices, downloads.SLICE_KEY, "left_semi")
+    answers = latest_rows(logged, downloads.SLICE_KEY, ["attempt"], ["failure", "rows"])
+    failed = answers.where(F.isnotnull("failure"))
+    failures = failed.groupBy("request_id").agg(F.min_by("failure", "from_ms").alias("failure"))
     unsupported = F.when(interval_micros(F.col("bar_interval")).isNull(), "interval")
     progress = windows.join(failures, "request_id", "left").withColumn("failure", F.coalesce(unsupported, "failure"))
     return _validate_and_save(progress, answers.where(F.isnull("failure")), output)

@@ -15,7 +15,7 @@ from wickwork.functions.faults import count_true, first_reason, has_inverted_pri
 from wickwork.functions.times import datetime_key
 from wickwork.operators import facts
 from wickwork.operators.dimensions import DEFAULT_EXCHANGE, observed_symbols
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import keep_listed, lookup_join
 from wickwork.operators.ordering import consecutive_parts, latest_rows
 from wickwork.operators.quality import load_verdicts
 from wickwork.schemas import BASE_INTERVAL, FACT_MEASURES, MEASURES, SERIES_KEY, STAR_TABLES
@@ -89,7 +89,7 @@ def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL
     if verdicts.isEmpty():
         return None
     is_loaded = F.isnull("reason")
-    accepted = lookup_join(candles.where(is_sized), verdicts.where(is_loaded).select("file_id"), ["file_id"], "left_semi")
+    accepted = keep_listed(candles.where(is_sized), verdicts.where(is_loaded), "file_id")
     merged, new = _add_candles(star, accepted, "file_id", "row_id")
 
     inserted = new.groupBy(F.col(INSERTED_BY).alias("file_id")).agg(F.count("*").alias("inserted_rows"))
@@ -99,7 +99,7 @@ def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL
         "status": F.when(is_loaded, "loaded").otherwise("rejected"),
         "replaced_rows": F.when(is_loaded, F.col("row_count") - F.col("inserted_rows")).otherwise(0),
     }
-    star.tables.append(LEDGER, entries.withColumns(outcome).select(*LEDGER_COLUMNS))
+    star.tables.append(LEDGER, entries.withColumns(outcome).select(*LEDGER_COLUMNS), compact=True)
     return merged
 
 
@@ -191,8 +191,10 @@ def add_changes(star: Warehouse, staged: DataFrame) -> DataFrame:
         star.merge_facts(winners, source="change_id")
         return winners
 
-    refused = judged.where(F.isnotnull("reason"))
-    return run_together(star.spark, merge, partial(star.tables.upsert, "quarantined_changes", refused, ["change_id"]))[0]
+    def quarantine() -> None:
+        star.tables.upsert("quarantined_changes", judged.where(F.isnotnull("reason")), ["change_id"])
+
+    return run_together(star.spark, merge, quarantine)[0]
 
 
 def merge_staged(spark: SparkSession, source: str, warehouse: str) -> dict[str, DataFrame]:

@@ -1,8 +1,11 @@
 """Queries on download requests and the log of pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickwork.plans import download
+from wickwork.operators.quality import COVERAGE
+from wickwork.plans import download, validation
+from wickwork.sources.pages import page_outcomes, parse_page_log
 from wickwork.sources.scratch import work_folder
 from wickwork.sources.tables import read_table
 
@@ -23,3 +26,17 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed candles of every good page. The other pages are quarantined."""
     pages = read_table(spark, data_dir, "kline_pages")
     return download.decode_page_log(pages, work_folder(spark, "decode"))["decoded_candles"]
+
+
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many answers were good or failed in which way, and how many candles they brought."""
+    return page_outcomes(parse_page_log(read_table(spark, data_dir, "kline_pages")))
+
+
+def download_to_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the good downloads as candle files, then audit the 30-minute ones straight from that folder."""
+    requests, pages = (read_table(spark, data_dir, name) for name in ("fetch_requests", "kline_pages"))
+    output = work_folder(spark, "download")
+    download.download(requests, pages, output)
+    report = validation.validate_files(spark, download.series_folder(output), f"{output}/audit")["file_report"]
+    return report.select("file_name", *COVERAGE, F.size("gaps").cast("bigint").alias("gap_count"), "passed")

@@ -27,7 +27,8 @@ page_log AS (
 )"""
 
 WALKS = f"""{PAGES}, answers AS (
-    SELECT request_id, cursor_ms, page_id, len(cells) AS size, trunc(try_cast(cells[-1][1] AS DOUBLE))::BIGINT + 1 AS next_ms,
+    SELECT request_id, cursor_ms, page_id, len(cells) AS size,
+        trunc(try_cast(cells[-1][1] AS DOUBLE))::BIGINT + 1 AS next_ms,
         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http' WHEN NOT good THEN 'payload'
             WHEN size = 0 THEN 'end' WHEN next_ms <= cursor_ms THEN 'stuck' ELSE 'kept' END AS outcome
     FROM judged_pages QUALIFY page_id = max(page_id) OVER (PARTITION BY request_id, cursor_ms)
@@ -73,3 +74,19 @@ WITH RECURSIVE {WALKS}, collected AS (
 SELECT request_id, lower(trim(symbol, ' ')) AS symbol, bar_interval, status,
     {each("CASE WHEN status = 'ok' THEN $ END AS $", ["row_count", "first_open", "last_open", "gap_count"])}
 FROM judged"""
+
+ENDPOINT_HEALTH = f"""
+WITH {PAGES}
+SELECT fetched_at::DATE AS fetch_date, http_status,
+    CASE WHEN good THEN 'good' WHEN http_status IS DISTINCT FROM 200 THEN 'http'
+        WHEN cells IS NULL OR NOT list_has_all(['ARRAY', 'NULL'], json_type(payload, '$[*]')) THEN 'not_an_array'
+        WHEN len(list_filter(cells, lambda fields: len(fields) = 12)) < len(cells) THEN 'field_count'
+        ELSE 'not_a_number' END AS outcome,
+    count(*) AS page_count, count(DISTINCT request_id) AS request_count,
+    coalesce(sum(len(cells)) FILTER (good), 0)::BIGINT AS candle_count
+FROM judged_pages GROUP BY 1, 2, 3"""
+
+DOWNLOAD_TO_AUDIT_RUN = f"""
+SELECT symbol || '_30m.parquet' AS file_name, row_count, first_open, last_open, gap_count, true AS passed
+FROM ({DOWNLOAD_JOB}) WHERE status = 'ok' AND bar_interval = '30m'
+QUALIFY request_id = max(request_id) OVER (PARTITION BY symbol)"""

@@ -1,10 +1,12 @@
 """Queries on the faults and the continuity of candle files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.operators import gaps, quality
 from wickwork.plans import validation
 from wickwork.queries.inputs import read_panel
+from wickwork.schemas import BASE_INTERVAL
 from wickwork.sources.scratch import work_folder
 from wickwork.sources.tables import read_table
 
@@ -57,6 +59,12 @@ def quality_gate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.gate_files(spark, data_dir)["verdicts"]
 
 
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-minute files that a load would refuse, and why, without loading anything."""
+    sized = read_table(spark, data_dir, "candles").where(F.col("bar_interval") == BASE_INTERVAL)
+    return quality.load_verdicts(sized).where(F.isnotnull("reason"))
+
+
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hole in every series, by its own candle size. Sizes without a fixed length are reported apart."""
     return validation.report_gaps(spark, data_dir, work_folder(spark, "gaps"))["series_gaps"]

@@ -2,6 +2,7 @@
 
 from wickwork.queries.inputs_sql import (
     ALL_SERIES,
+    AS_STORED,
     FAULT_COUNTERS,
     INVERTED,
     MEASURE_LIST,
@@ -107,6 +108,19 @@ SELECT file_id,
     CASE WHEN bad_load THEN 'fail' WHEN NOT bad_load THEN 'pass' ELSE 'skip' END AS load_verdict
 FROM candle_files LEFT JOIN findings USING (file_id) WHERE cell_type = 'typed'"""
 
+LOAD_REJECTIONS = f"""
+WITH {WITHOUT_NAN}, marked AS (
+    SELECT file_id, symbol, open_time, {null_cells(REQUIRED_COLUMNS)} > 0 AS incomplete, {NEGATIVE} AS negative,
+        {INVERTED} AS inverted, {AS_STORED}
+    FROM without_nan WHERE bar_interval = '30m'
+)
+SELECT file_id, count(*) AS row_count,
+    CASE WHEN bool_or(incomplete) THEN 'missing_value' WHEN count(DISTINCT upper(symbol)) > 1 THEN 'mixed_symbols'
+        WHEN max(length(upper(symbol))) > 20 THEN 'symbol_too_long' WHEN {_DUPLICATES} > 0 THEN 'duplicate'
+        WHEN bool_or(negative) THEN 'negative' WHEN sum({null_cells(MEASURES)}) > 0 THEN 'overflow'
+        WHEN bool_or(inverted) THEN 'invalid_ohlc' END AS reason
+FROM marked GROUP BY file_id HAVING reason IS NOT NULL"""
+
 FIND_GAPS = f"""WITH {ALL_SERIES} {gaps("all_series", "symbol, bar_interval", STEP_US)}"""
 
 CANDLE_SPACING = f"""

@@ -151,6 +151,13 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_keys(read_tables(spark, data_dir, (*STAR_TABLES, "staged_facts")))
 
 
+def stale_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily facts that a rollup would add or change, which is how far the dashboards lag behind."""
+    star = read_tables(spark, data_dir, STAR_TABLES)
+    rebuilt = facts.daily_facts(facts.dated_facts(star["fact_ohlcv"], star["dim_datetime"]), star["dim_date"])
+    return audits.stale_days(star["fact_ohlcv_daily"], rebuilt)
+
+
 def rank_in_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's stored 30-minute candles, numbered from the opening one and from the closing one."""
     stored, times = (read_table(spark, data_dir, name) for name in ("fact_ohlcv", "dim_datetime"))

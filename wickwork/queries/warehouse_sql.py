@@ -142,6 +142,13 @@ SELECT symbol_id, date_id, daily_id, {each("CASE WHEN r.open IS NULL THEN s.$ EL
     daily_id IS NULL AS is_new
 FROM fact_ohlcv_daily s FULL JOIN ({_rolled_up("fact_ohlcv")}) r USING (symbol_id, date_id)"""
 
+_DIFFERS = "CASE WHEN r.$ IS DISTINCT FROM s.$ THEN '$' END"
+STALE_DAILY_FACTS = f"""
+SELECT symbol_id, date_id, daily_id, CASE WHEN daily_id IS NULL THEN 'absent' ELSE 'outdated' END AS state,
+    list_filter([{each(_DIFFERS, _DAILY)}], lambda name: name IS NOT NULL) AS differing_columns
+FROM ({_rolled_up("fact_ohlcv")}) r LEFT JOIN fact_ohlcv_daily s USING (symbol_id, date_id)
+WHERE len(differing_columns) > 0"""
+
 DAILY_INCREMENTAL_REFRESH = f"""
 WITH {MERGED}
 SELECT r.*, daily_id AS stored_daily_id

@@ -22,7 +22,7 @@ from wickwork.schemas import PAGE_FIELDS, REQUIRED_COLUMNS, TABLES, ddl
 from wickwork.session import shuffle_partitions
 from wickwork.sources import folders
 from wickwork.sources.scratch import pin
-from wickwork.sources.series_files import SERIES
+from wickwork.sources.series_files import plain_file_name
 from wickwork.sources.tables import read_table, table_path
 
 ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
@@ -31,7 +31,7 @@ TEXT_CELLS = dict.fromkeys(REQUIRED_COLUMNS, "string")
 FILES_PER_MILLISECOND = 10**6
 
 # A candle file is one Parquet file, or a folder of that name with the parts that Spark wrote.
-FILE_PATH = rf"\A(.*?)/(?:{SERIES}=)?([^/]*\.parquet)(?:/part-[^/]*)?\z"
+FILE_PATH = r"\A(.*?)/([^/]*\.parquet)(?:/part-[^/]*)?\z"
 
 
 class LandedFiles(NamedTuple):
@@ -132,7 +132,8 @@ def scan_folder(spark: SparkSession, folder: str) -> LandedFiles:
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     paths = listing.load(folder).select("path", F.unix_millis("modificationTime").alias("landed_ms"))
     footer = "path string, landed_ms bigint, column_names array<string>, is_text boolean, sizes array<bigint>"
-    place = {"folder": F.regexp_extract("path", FILE_PATH, 1), "file_name": F.regexp_extract("path", FILE_PATH, 2)}
+    parent, name = (F.regexp_extract("path", FILE_PATH, group) for group in (1, 2))
+    place = {"folder": parent, "file_name": plain_file_name(name)}
     parts = pin(paths.repartition(shuffle_partitions(spark)).mapInArrow(_read_footers, footer).withColumns(place))
 
     turn = F.row_number().over(Window.partitionBy("landed_ms").orderBy(*place))

@@ -63,6 +63,16 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).drop("rows")
 
 
+def page_outcomes(parsed: DataFrame) -> DataFrame:
+    """Pages, their requests and their candles, counted by arrival date, HTTP status and ``outcome``."""
+    day, outcome = F.col("fetched_at").cast("date"), F.coalesce("reason", F.lit("good"))
+    return parsed.groupBy(day.alias("fetch_date"), "http_status", outcome.alias("outcome")).agg(
+        F.count("*").alias("page_count"),
+        F.count_distinct("request_id").alias("request_count"),
+        F.coalesce(F.sum(F.array_size("rows")), F.lit(0)).alias("candle_count"),
+    )
+
+
 def page_rows(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per row of a good page: the ``keep`` columns, its ``position`` and its text ``fields``."""
     return parsed.select(*keep, F.posexplode("rows").alias("position", "fields"))

@@ -6,6 +6,7 @@ stops before that file exists has changed nothing, and a reader never sees half
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from wickwork.sources.tables import empty_table
 
 INDEX_FOLDER = "_published"
 PARTITION = "part"
+MOST_FOLDERS = 30
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
@@ -30,11 +32,10 @@ class TableSet:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        names = folders.children(spark, f"{location}/{INDEX_FOLDER}")
-        self.edition = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        self.edition = self._latest_edition()
         index = json.loads(folders.read_text(spark, self._index_path(self.edition))) if self.edition else {}
         self._tables: dict[str, dict] = index.get("tables", {})
-        self.notes: dict[str, int] = index.get("notes", {})
+        self.notes: dict[str, int | str] = index.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -42,6 +43,17 @@ class TableSet:
     def _index_path(self, edition: int) -> str:
         return f"{self.location}/{INDEX_FOLDER}/{edition:012d}.json"
 
+    def _latest_edition(self) -> int:
+        """Editions are numbered without holes, so a search finds the last one without listing them all."""
+
+        def is_absent(edition: int) -> bool:
+            return not folders.exists(self.spark, self._index_path(edition))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
     def declare(self, name: str, columns: Mapping[str, str]) -> None:
         """Add an empty table unless one of that name exists."""
         self._tables.setdefault(name, {"columns": dict(columns), "folders": {}})
@@ -63,17 +75,18 @@ class TableSet:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a whole table anew, and return it as written."""
-        folder = self.append(name, rows)
+        folder = self._write_whole(name, rows)
         self._tables[name]["folders"] = {folder: folder}
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> str:
-        """Add rows to an unpartitioned table, and return the new folder that holds them."""
+    def append(self, name: str, rows: DataFrame, compact: bool = False) -> None:
+        """Add rows to an unpartitioned table. ``compact`` keeps a small table from scattering over many folders."""
         self.declare(name, dict(rows.dtypes))
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.location}/{folder}")
-        self._tables[name]["folders"][folder] = folder
-        return folder
+        if compact and len(self._tables[name]["folders"]) >= MOST_FOLDERS:
+            self.replace(name, self.read(name).unionByName(rows).hint("rebalance"))
+        else:
+            folder = self._write_whole(name, rows)
+            self._tables[name]["folders"][folder] = folder
 
     def replace_partitions(
         self,
@@ -93,11 +106,7 @@ class TableSet:
         arranged = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
         writer = arranged.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION)
         writer.parquet(f"{self.location}/{folder}")
-        written = {
-            child.removeprefix(f"{PARTITION}="): f"{folder}/{child}"
-            for child in folders.children(self.spark, f"{self.location}/{folder}")
-            if child.startswith(f"{PARTITION}=")
-        }
+        written = self._partition_folders(folder)
         outdated = {str(key) for key in emptied}
         table = self._tables[name]
         table["folders"] = {key: path for key, path in table["folders"].items() if key not in outdated} | written
@@ -123,11 +132,25 @@ class TableSet:
         """Folders of earlier editions that no table uses any more, for a retention policy to act on."""
         unused = []
         for name, table in self._tables.items():
-            used = {folder.split("/")[1] for folder in table["folders"].values()}
+            used = set(table["folders"].values())
+            partly_used = {folder.rpartition("/")[0] for folder in used}
             for child in folders.children(self.spark, f"{self.location}/{name}"):
-                if child not in used and child < f"{self.edition + 1:012d}":
-                    unused.append(f"{self.location}/{name}/{child}")
+                folder = f"{name}/{child}"
+                if int(child.partition("-")[0]) <= self.edition:
+                    parts = self._partition_folders(folder).values() if folder in partly_used else [folder]
+                    unused += [f"{self.location}/{part}" for part in parts if part not in used]
         return unused
 
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        prefix = f"{PARTITION}="
+        names = folders.children(self.spark, f"{self.location}/{folder}")
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+
+    def _write_whole(self, name: str, rows: DataFrame) -> str:
+        self.declare(name, dict(rows.dtypes))
+        folder = self._new_folder(name)
+        rows.write.parquet(f"{self.location}/{folder}")
+        return folder
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.edition + 1:012d}-{uuid4().hex[:12]}"

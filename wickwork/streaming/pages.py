@@ -23,7 +23,7 @@ def _decode_new_pages(tables: TableSet, batch: DataFrame) -> None:
         tables.spark,
         partial(tables.append, "decoded_candles", decode_candles(new)),
         partial(tables.append, "quarantined_pages", bad_pages(new)),
-        partial(tables.append, "seen_pages", new.select("page_id")),
+        partial(tables.append, "seen_pages", new.select("page_id"), compact=True),
     )
 
 

@@ -19,37 +19,30 @@ def read_landing(spark: SparkSession, folder: str, table: str, max_files: int |
     return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)
 
 
-def for_each_batch(
-    stream: DataFrame, location: str, job: str, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that hands new and changed rows to ``handle``, and keeps its progress under the location."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{location}/_progress/{job}")
-
-
 def into_tables(
     stream: DataFrame, location: str, job: str, update: Callable[[TableSet, DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that applies every batch to a set of tables exactly once.
+    """A writer that applies every batch of new and changed rows to a set of tables exactly once.
 
     The batch's number is published together with its changes, so a batch that Spark repeats after a stop
     is recognised. It is still read through, because Spark saves the state of an aggregation only then.
     """
-    note = f"last_batch_of_{job}"
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables = TableSet(stream.sparkSession, location)
-        last_batch = tables.notes.get(note, -1)
-        if batch_id < last_batch:
-            raise RuntimeError(f"{location} holds batch {last_batch} of {job}, but the stream's progress is lost")
-        if batch_id == last_batch:
+        tables = TableSet(spark, location)
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if tables.notes.setdefault(f"stream_of_{job}", stream_id) != stream_id:
+            raise RuntimeError(f"{location} was filled by an earlier {job} stream whose progress is lost")
+        if tables.notes.get(f"last_batch_of_{job}") == batch_id:
             batch.write.format("noop").mode("append").save()
             return
         update(tables, batch)
-        tables.notes[note] = batch_id
+        tables.notes[f"last_batch_of_{job}"] = batch_id
         tables.publish()
 
-    return for_each_batch(stream, location, job, handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{location}/_progress/{job}")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
