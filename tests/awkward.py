@@ -47,11 +47,13 @@ def _walks() -> list[dict]:
             for slot in (0, 1, 2, 5, 47):
                 opens = at("2023-12-20") + timedelta(day) + slot * HALF_HOUR
                 bar = {"open": before, "high": max(before, after), "low": min(before, after), "close": after}
-                rows.append(candle(opens, symbol, 10 * index + day // 30, fetched_at=opens + timedelta(day % 10), **bar))
+                arrives = opens + timedelta(day % 10)
+                rows.append(candle(opens, symbol, 10 * index + day // 30, fetched_at=arrives, **bar))
     return rows
 
 
 def _candles() -> list[dict]:
+    walks = _walks()
     odd_files = [
         [candle("2024-01-05 23:30", "ABCveld", close=11.0000005), candle("2024-01-05 23:30", "abcveld")],
         [candle("2024-01-06 01:00:00.000900", close=10), candle("2024-01-06 01:00:00.000100", close=12)],
@@ -77,8 +79,7 @@ def _candles() -> list[dict]:
             for label in ("030m", "0m", "1M", "30M", "", "x_30m", "30m\n", "1w", "1m")
         ),
     ]
-    renumbered = [row | {"file_id": 100 + index} for index, rows in enumerate(odd_files) for row in rows]
-    return _walks() + [row | {"row_id": row["row_id"] + 10**6} if 0 < row["row_id"] < 10**6 else row for row in renumbered]
+    return walks + [row | {"file_id": 100 + index} for index, rows in enumerate(odd_files) for row in rows]
 
 
 def _files(candles: list[dict]) -> list[dict]:
@@ -110,13 +111,12 @@ def _text() -> list[dict]:
 def _downloads() -> tuple[list[dict], list[dict]]:
     start = millis("2024-01-01")
     row, sound = page_row(start), json.dumps([page_row(start)])
-    first_answers = [
-        [row], [], [row, row], [page_row(start, high="1")], [page_row(start, volume="-1")], [page_row(start - 1)],
-        [page_row(start, close=1.1e1, num_trades="3.9", volume="1234567890123.123456785")], [page_row(start, high="1e12")],
-        [page_row(start, open="1e400")], [page_row(start, open=True)], [page_row(start, open=None)], [row[:11]],
-        [page_row(start, open="1,2")], [row, None], [row, 5], [[*row[:11], None]], sound + " x", sound + ",[]",
-        sound[:-1], sound.replace('"', "'"), f" {sound}\n", "{}", "null", "", None,
-    ]  
+    odd_cells = [{"high": "1"}, {"volume": "-1"}, {"high": "1e12"}]
+    odd_cells += [{"close": 1.1e1, "num_trades": "3.9", "volume": "1234567890123.123456785"}]
+    odd_cells += [{"open": value} for value in ("1e400", True, None, "1,2")]
+    first_answers = [[row], [], [row, row], [page_row(start - 1)], *([page_row(start, **cells)] for cells in odd_cells)]
+    first_answers += [[row[:11]], [row, None], [row, 5], [[*row[:11], None]], "{}", "null", "", None]
+    first_answers += [sound + " x", sound + ",[]", sound[:-1], sound.replace('"', "'"), f" {sound}\n"]
     requests = [request(index, f" Sym{index % 7} ") for index in range(len(first_answers))]
     pages = []
     for index, content in enumerate(first_answers):
@@ -153,7 +153,7 @@ def _warehouse() -> dict[str, list[dict]]:
             rounded = {name: round(price, 4) for name, price in prices.items()}
             daily.append(keys | stored_measures(**rounded) | {"season_id": [3, 4, None, 77][offset % 4]})
     daily.append({"daily_id": 9000, "symbol_id": 1, "date_id": 20240101, "season_id": None} | stored_measures())
-    facts = [fact(symbol_id, time, close=9 + index % 4) for symbol_id in (1, 9) for index, time in enumerate(times[:20])]
+    facts = [fact(symbol_id, times[index], close=9 + index % 4) for symbol_id in (1, 9) for index in range(20)]
     facts += [fact(2, time, volume=LARGEST_VOLUME) for time in times[4:6]]
     facts += [fact(1, times[4], bar_interval="1h"), fact(1, "2001-01-01"), fact(1, times[0], datetime_id=-7)]
     facts += [fact(symbol_id, times[4]) for symbol_id in range(10, 140)]
@@ -161,8 +161,8 @@ def _warehouse() -> dict[str, list[dict]]:
     staged = [newest, newest, fact(1, times[4], close=9), fact(1, times[4], close=None, change_id=10**9 + 1)]
     staged += [fact(1, times[2]), fact(9, times[5]), fact(None, times[5]), fact(1, "2001-01-01"), fact(2, times[6])]
     staged += [fact(1, times[3], bar_interval=label) for label in ("30M", "thirty mins", "ten chars.")]
-    staged += [fact(5, times[8], volume=-3, quote_asset_volume=2, staged_at=at("2024-03-01")), fact(5, times[55], volume=0)]
-    staged += [fact(6, times[9], volume="2000000.00000001", quote_asset_volume="0.01")]
+    staged += [fact(5, times[8], volume=-3, quote_asset_volume=2, staged_at=at("2024-03-01"))]
+    staged += [fact(6, times[9], volume="2000000.00000001", quote_asset_volume="0.01"), fact(5, times[55], volume=0)]
     symbols = {1: "ABCVELD", 2: "QIV", 5: "FLATVELD", 6: "ÖTAVELD", 7: "B" * 21, 8: "lower"}
     return {
         "dim_symbol": [symbol_row(*pair) for pair in symbols.items()],
