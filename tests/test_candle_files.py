@@ -9,7 +9,7 @@ from tests.building import HALF_HOUR, arrow_table, at, candle, data_folder, fram
 from wickwork.plans import archive, loading, validation
 from wickwork.schemas import PAGE_FIELDS, REQUIRED_COLUMNS
 from wickwork.sources.candle_files import open_candles
-from wickwork.sources.series_files import read_series
+from wickwork.sources.series_files import read_series, write_series
 from wickwork.sources.tables import MissingColumnsError
 
 START = at("2024-03-10")
@@ -100,8 +100,20 @@ def test_compaction_sets_keyless_rows_aside_and_does_not_double(spark, tmp_path)
     source = data_folder(tmp_path / "source", candles=rows)
     for _ in range(2):
         written = archive.compact_archive(spark, source, str(tmp_path / "output"))
-    assert tuples(written["compacted_candles"], "row_id", "version_count") == [(rows[1]["row_id"], 2)]
+    assert tuples(written["candles"], "row_id", "version_count") == [(rows[1]["row_id"], 2)]
     assert tuples(written["keyless_candles"], "row_id") == [(row["row_id"],) for row in rows[2:]]
+    again = archive.compact_archive(spark, str(tmp_path / "output"), str(tmp_path / "again"))
+    assert tuples(again["candles"].drop("version_count")) == tuples(written["candles"].drop("version_count"))
+    with pytest.raises(ValueError, match="must lie outside"):
+        archive.compact_archive(spark, source, f"file:{source}/")
+
+
+def test_a_long_series_is_written_by_several_tasks_in_time_order(spark, tmp_path):
+    times = [START + slot * HALF_HOUR for slot in range(200)]
+    write_series(frame(spark, "candles", [*map(candle, reversed(times)), candle(START, "qiv")]), str(tmp_path), 50)
+    parts = sorted(tmp_path.glob("series=abcveld_30m.parquet/part-*"))
+    assert len(parts) > 1 and [time for part in parts for time in pq.read_table(part)["open_time"].to_pylist()] == times
+    assert len(list(tmp_path.glob("series=qiv_30m.parquet/part-*"))) == 1
 
 
 def test_the_sorted_panel_lies_in_its_files_in_order(spark, data_dirs, tmp_path):

@@ -84,7 +84,8 @@ def test_a_correction_that_voids_returns_brings_older_ones_back(deliver):
     tables = deliver(job, "candles", [candle(f"2024-01-0{day}", **flat(close)) for day, close in enumerate(closes, 1)])
     assert tuples(tables.read("current_volatility"), "volatility") == [(0,)]
     tables = deliver(job, "candles", [candle("2024-01-04", **flat(0))])
-    assert tuples(tables.read("current_volatility")) == [("ABCVELD", date(2024, 1, 5), 100, 2, pytest.approx(2.575139))]
+    figures = (date(2024, 1, 5), 100, 2, pytest.approx(2.575139), date(2024, 1, 1))
+    assert tuples(tables.read("current_volatility")) == [("ABCVELD", *figures)]
 
 
 def test_a_sealed_day_never_changes_and_leaves_no_state(deliver):

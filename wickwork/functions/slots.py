@@ -2,7 +2,7 @@
 
 Bit *i* of a mask stands for the time ``origin + i * step``. Grouping candles by origin and OR-ing their
 bits gives their exact set of distinct times, yet a regular series shrinks sixtyfold before the shuffle,
-and repeats vanish. All times here are epoch microseconds.
+and repeats vanish. Times and steps are whole numbers of one unit, usually microseconds since 1970.
 """
 
 from pyspark.sql import Column
@@ -20,6 +20,10 @@ def _slot(at: Column, step: Column | int) -> Column:
     return F.pmod(quotient(at, step), F.lit(MASK_SLOTS))
 
 
+def _bit(slot: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.cast("int"))
+
+
 def mask_origin(at: Column, step: Column | int = BASE_STEP_US) -> Column:
     """The time of bit 0 in the mask that holds a time. Any step is exact; a fitting one packs best."""
     return at - _slot(at, step) * step
@@ -27,7 +31,12 @@ def mask_origin(at: Column, step: Column | int = BASE_STEP_US) -> Column:
 
 def mask_bit(at: Column, step: Column | int = BASE_STEP_US) -> Column:
     """The mask that holds just this time."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _slot(at, step).cast("int"))
+    return _bit(_slot(at, step))
+
+
+def mask_between(first_slot: Column, last_slot: Column) -> Column:
+    """The mask that holds a range of slots, as far as it lies within the mask."""
+    return _bit(F.least(last_slot + 1, F.lit(MASK_SLOTS))) - _bit(F.greatest(first_slot, F.lit(0)))
 
 
 def run_length(mask: Column, slot: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.operators.joins import split_crowded
+from wickwork.session import shuffle_partitions
 from wickwork.sources.scratch import pin
 from wickwork.sources.tables import small_table
 
@@ -60,7 +61,8 @@ def with_previous(
         return linked
 
     by_range = Window.partitionBy(*key, "_range").orderBy("_index")
-    marked = _sorted_ranges(crowded, [*key, *order]).withColumns(
+    ranges = _sorted_ranges(crowded, [*key, *order])
+    marked = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range").withColumns(
         {"previous": F.lag(current).over(by_range), "_closes": F.lead("_index").over(by_range).isNull()}
     )
     opens = F.isnull("previous")
@@ -87,10 +89,10 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The bounds come from a sample, so the ranges are pinned: a retried task must find the same rows.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
     serial = F.col("_serial")
     return pin(ordered.withColumn("_serial", F.monotonically_increasing_id())).withColumns(
-        {"_range": F.shiftright(serial, ROW_BITS), "_index": serial.bitwiseAND(2**ROW_BITS - 1)}
+        {"_range": F.shiftright(serial, ROW_BITS).cast("int"), "_index": serial.bitwiseAND(2**ROW_BITS - 1)}
     )
 
 
@@ -98,7 +100,7 @@ def _with_offsets(ranges: DataFrame, weight: Column) -> DataFrame:
     """Add the total weight of all earlier ranges as ``_offset``: one number per shuffle partition."""
     weights = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect()))
     offsets = list(zip(weights, accumulate(weights.values(), initial=0)))
-    table = small_table(ranges.sparkSession, {"_range": "bigint", "_offset": "bigint"}, offsets)
+    table = small_table(ranges.sparkSession, {"_range": "int", "_offset": "bigint"}, offsets)
     return ranges.join(F.broadcast(table), "_range")
 
 

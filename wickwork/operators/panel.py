@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.faults import lacks_key
 from wickwork.functions.names import configured_symbol, file_suffix, interval_in_name
 from wickwork.functions.numbers import finite
+from wickwork.functions.slots import MASK_SLOTS, mask_between, mask_bit, mask_origin
 from wickwork.operators.joins import lookup_join
 from wickwork.operators.ordering import number_rows
 from wickwork.operators.text import parse_cells
@@ -39,31 +40,27 @@ def select_dates(candles: DataFrame, start: date | None = None, end: date | None
     return candles
 
 
-def requested_ranges(requests: DataFrame) -> DataFrame:
-    """Merge the date ranges that are asked of each series into ranges that do not overlap."""
-    longest = (
-        requests.where(F.col("start_date") < F.col("end_date"))
-        .groupBy(configured_symbol("symbol").alias("symbol"), "bar_interval", "start_date")
-        .agg(F.max("end_date").alias("end_date"))
-    )
-    by_start = Window.partitionBy(*SERIES_KEY).orderBy("start_date")
-    reach = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    fresh_start = F.when(reach.isNull() | (F.col("start_date") > reach), F.col("start_date"))
+def _requested_days(requests: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    """The days between two bounds that are asked of each series, as bit masks of days since 1970."""
+    first = F.greatest(F.unix_date("start_date"), F.lit(first_day or 0))
+    last = F.least(F.unix_date("end_date") - 1, F.lit(last_day or 0))
+    origin = F.col("origin")
     return (
-        longest.withColumn("fresh_start", fresh_start)
-        .withColumn("range_start", F.max("fresh_start").over(by_start))
-        .groupBy(*SERIES_KEY, F.col("range_start").alias("start_date"))
-        .agg(F.max("end_date").alias("end_date"))
+        requests.where(first <= last)
+        .withColumn("origin", F.explode(F.sequence(mask_origin(first, 1), last, F.lit(MASK_SLOTS))))
+        .groupBy(configured_symbol("symbol").alias("symbol"), "bar_interval", origin)
+        .agg(F.bit_or(mask_between(first - origin, last - origin)).alias("days"))
     )
 
 
 def requested_candles(candles: DataFrame, requests: DataFrame) -> DataFrame:
-    """The candles that some request covers, each once however many requests overlap."""
+    """The candles that some request covers. Each is tested against one mask, however many requests overlap."""
     panel = market_panel(candles, interval=None).select("row_id", *CANDLE_KEY, *MEASURES)
-    day = F.col("open_time").cast("date")
+    day = F.unix_date(F.col("open_time").cast("date"))
+    wanted = pin(_requested_days(requests, *candles.agg(F.min(day), F.max(day)).first()))
     return (
-        lookup_join(panel, pin(requested_ranges(requests)), SERIES_KEY)
-        .where((day >= F.col("start_date")) & (day < F.col("end_date")))
+        lookup_join(panel.withColumn("origin", mask_origin(day, 1)), wanted, [*SERIES_KEY, "origin"])
+        .where(F.col("days").bitwiseAND(mask_bit(day, 1)) != 0)
         .select(*panel.columns)
     )
 

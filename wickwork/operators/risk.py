@@ -95,9 +95,14 @@ def rolling_volatility(
 
 
 def current_volatility(closes: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
-    """Each symbol's latest close and the annualised volatility of its latest one-day returns."""
+    """Each symbol's latest close and the annualised volatility of its latest one-day returns.
+
+    ``window_start`` is the date of the oldest close that the figures depend on.
+    """
     one_day = F.when(F.datediff("d", "previous_d") == 1, F.col("log_return"))
     age = F.count("log_return").over(Window.partitionBy("symbol").orderBy(F.desc("d")))
+    is_full = F.count("recent") == window
+    oldest_used = F.min(F.when(F.isnotnull("recent"), F.col("previous_d")))
     return (
         with_log_returns(closes)
         .withColumn("log_return", one_day)
@@ -107,7 +112,8 @@ def current_volatility(closes: DataFrame, window: int = VOLATILITY_WINDOW) -> Da
             F.max("d").alias("last_date"),
             F.max_by("close", "d").alias("last_close"),
             F.count("recent").alias("return_count"),
-            F.when(F.count("recent") == window, annualized(F.stddev_samp("recent"))).alias("volatility"),
+            F.when(is_full, annualized(F.stddev_samp("recent"))).alias("volatility"),
+            F.when(is_full, oldest_used).otherwise(F.min("d")).alias("window_start"),
         )
     )
 

@@ -13,14 +13,21 @@ from wickwork.operators.panel import market_panel, sorted_panel
 from wickwork.operators.text import conversion_report, parse_cells
 from wickwork.operators.versions import latest_versions
 from wickwork.schemas import BASE_INTERVAL, SERIES_KEY, TABLES
+from wickwork.sources import folders
 from wickwork.sources.candle_files import open_candles, scan_folder
 from wickwork.sources.scratch import pin
 from wickwork.sources.series_files import write_series
 from wickwork.sources.tables import read_table, write_table, write_tables
 
 
+def _refuse_writing_into(spark: SparkSession, source: str, output: str) -> None:
+    if folders.is_within(spark, output, source):
+        raise ValueError(f"This job writes a candles table, so its output must lie outside {source}")
+
+
 def import_files(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Turn a folder of landed files into archive tables, which later jobs read much faster."""
+    _refuse_writing_into(spark, source, output)
     landed = scan_folder(spark, source)
     text = landed.candle_text.select(*TABLES["candle_text"])
     return write_tables(output, candle_files=landed.candle_files, candles=landed.candles, candle_text=text)
@@ -48,12 +55,16 @@ def publish_series(candles: DataFrame, folder: str, writes: int = 1) -> None:
 
 
 def compact_archive(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Write the latest version of every candle, and set aside the rows that name no candle."""
+    """Write the latest version of every candle, and set aside the rows that name no candle.
+
+    The output is itself a source for the reports.
+    """
+    _refuse_writing_into(spark, source, output)
     candles = open_candles(spark, source).candles
     latest = latest_versions(market_panel(candles, interval=None))
     return write_tables(
         output,
-        compacted_candles=latest.sortWithinPartitions("bar_interval", "symbol", "open_time"),
+        candles=latest.sortWithinPartitions("bar_interval", "symbol", "open_time"),
         keyless_candles=candles.where(lacks_key()),
     )
 

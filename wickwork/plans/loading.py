@@ -18,7 +18,7 @@ from wickwork.operators.dimensions import DEFAULT_EXCHANGE, observed_symbols
 from wickwork.operators.joins import keep_listed, lookup_join
 from wickwork.operators.ordering import consecutive_parts, latest_rows
 from wickwork.operators.quality import load_verdicts
-from wickwork.schemas import BASE_INTERVAL, FACT_MEASURES, MEASURES, SERIES_KEY, STAR_TABLES
+from wickwork.schemas import BASE_INTERVAL, DAILY_KEY, FACT_MEASURES, MEASURES, SERIES_KEY, STAR_TABLES
 from wickwork.session import run_together
 from wickwork.sources.candle_files import open_candles
 from wickwork.sources.pages import bad_pages, field_text, page_rows, parse_page_log, typed_fields
@@ -216,7 +216,7 @@ def refresh_staged_days(
     star = Warehouse.open(spark, warehouse)
     refreshed = star.refresh_days(add_changes(star, read_table(spark, source, "staged_facts")), interval)
     star.publish()
-    return {"refreshed_days": refreshed}
+    return {"refreshed_days": star.table("fact_ohlcv_daily").join(refreshed, list(DAILY_KEY), "left_semi")}
 
 
 def roll_up_days(spark: SparkSession, warehouse: str, interval: str = BASE_INTERVAL) -> Warehouse:

@@ -32,7 +32,7 @@ def replace_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every candle, as written for later analysis."""
-    return archive.compact_archive(spark, data_dir, work_folder(spark, "compact"))["compacted_candles"]
+    return archive.compact_archive(spark, data_dir, work_folder(spark, "compact"))["candles"]
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def stream_sealed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's latest close and 30-return volatility, kept current through corrections."""
-    return _replay_candles(spark, data_dir, bars.keep_current_volatility).read("current_volatility")
+    tables = _replay_candles(spark, data_dir, bars.keep_current_volatility)
+    return tables.read("current_volatility").drop("window_start")
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,8 +84,8 @@ def daily_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the staged changes; the daily facts that they touch, with the id that each had before."""
     before = working_copy(spark, data_dir, (*LOADED_TABLES, "fact_ohlcv_daily"))
     refreshed = loading.refresh_staged_days(spark, data_dir, before.location)["refreshed_days"]
-    stored_ids = before.table("fact_ohlcv_daily").select(*DAILY_KEY, F.col("daily_id").alias("stored_daily_id"))
-    return refreshed.join(stored_ids, list(DAILY_KEY), "left")
+    stored_id = F.when(F.col("daily_id") <= before.last_id("daily_id"), F.col("daily_id"))
+    return refreshed.select(*DAILY_KEY, *DAILY_FIGURES, stored_id.alias("stored_daily_id"))
 
 
 def merge_staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:

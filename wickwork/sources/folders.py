@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether a location is the folder or lies under it, however the two are spelt."""
+    inner, outer = (system.makeQualified(path) for system, path in (_resolve(spark, location), _resolve(spark, folder)))
+    return f"{inner.toString()}/".startswith(f"{outer.toString().rstrip('/')}/")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     file_system, path = _resolve(spark, folder)

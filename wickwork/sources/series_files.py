@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.names import file_suffix
-from wickwork.schemas import TABLES, ddl
+from wickwork.operators.joins import split_crowded
+from wickwork.schemas import CANDLE_KEY, SERIES_KEY, TABLES, ddl
+from wickwork.session import shuffle_partitions
 
 SERIES = "series"
+ROWS_PER_FILE = 200_000
 
 # Longer names are replaced by their hash, to stay within what file systems allow.
 LONGEST_NAME = 64
@@ -26,15 +29,20 @@ def plain_file_name(name: Column) -> Column:
     return F.coalesce(F.when(name.startswith(f"{SERIES}="), F.try_url_decode(F.try_url_decode(escaped))), name)
 
 
-def write_series(candles: DataFrame, folder: str) -> None:
+def write_series(candles: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the series that the candles belong to, and leave all others.
 
-    A long series is cut into consecutive stretches, so its part files and their rows are in time order.
+    An ordinary series becomes one part file. A very long one is cut into consecutive stretches for several
+    tasks. Either way, part files and their rows are in time order.
     """
+    tasks = shuffle_partitions(candles.sparkSession)
+    ordinary, long = split_crowded(candles, SERIES_KEY, rows_per_file)
+    spread = ordinary.repartition(tasks, *SERIES_KEY)
+    if long is not None:
+        spread = spread.unionByName(long.repartitionByRange(tasks, *CANDLE_KEY, F.xxhash64(*candles.columns)))
     interval = F.replace(_safe_name("bar_interval"), F.lit("_"), F.lit("%5F"))
-    named = candles.withColumn(SERIES, F.concat(_safe_name("symbol"), F.lit("_"), interval, F.lit(".parquet")))
-    ordered = named.repartitionByRange(SERIES, "open_time", F.xxhash64(*candles.columns))
-    writer = ordered.sortWithinPartitions(SERIES, "open_time").write.partitionBy(SERIES)
+    named = spread.withColumn(SERIES, F.concat(_safe_name("symbol"), F.lit("_"), interval, F.lit(".parquet")))
+    writer = named.sortWithinPartitions(SERIES, "open_time").write.partitionBy(SERIES)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 

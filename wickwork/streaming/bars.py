@@ -35,22 +35,36 @@ def keep_daily_bars(candles: DataFrame, location: str, interval: str = BASE_INTE
     return into_tables(bars.withColumns(bar_ratios()), location, "daily_bars", update)
 
 
+def _revised_volatility(tables: TableSet, changed: DataFrame, window: int) -> DataFrame:
+    """New figures for the symbols with changed closes, reading only as far back as their windows reach."""
+    closes = tables.read("daily_closes")
+    if "current_volatility" not in tables:
+        return pin(current_volatility(closes, window))
+    earliest_changes = changed.groupBy("symbol").agg(F.min("d").alias("d"))
+    touched = earliest_changes.join(tables.read("current_volatility"), "symbol", "left")
+    is_full = F.col("return_count") == window
+    reach = F.when(is_full, F.col("window_start")).otherwise(F.least("d", "window_start"))
+    since = touched.agg(F.min(reach)).first()[0]
+
+    histories = closes.join(earliest_changes, "symbol", "left_semi")
+    figures = pin(current_volatility(histories.where(F.col("d") >= since), window))
+    if figures.where(~is_full).join(touched.where(is_full), "symbol", "left_semi").isEmpty():
+        return figures
+    # A correction voided some returns, so older ones move back into a window.
+    return pin(current_volatility(histories, window))
+
+
 def keep_current_volatility(
     candles: DataFrame, location: str, window: int = VOLATILITY_WINDOW, interval: str = BASE_INTERVAL
 ) -> DataStreamWriter:
-    """Keep one row per symbol current in ``current_volatility``.
-
-    All ``daily_closes`` are kept, since a correction can void a recent return and bring an old one back
-    into the window. Only symbols with a changed close are worked out again.
-    """
+    """Keep ``daily_closes`` current, and from them one row per symbol in ``current_volatility``."""
     priced = market_panel(candles, interval).where(is_finite("close"))
     closes = finish_closes(merge_partial_bars(candles_as_partial_bars(priced)))
 
     def update(tables: TableSet, changed: DataFrame) -> None:
         changed = pin(changed)
         tables.upsert("daily_closes", changed, DAY_KEY, month_key(F.col("d")))
-        histories = tables.read("daily_closes").join(changed.select("symbol").distinct(), "symbol", "left_semi")
-        tables.upsert("current_volatility", pin(current_volatility(histories, window)), ["symbol"])
+        tables.upsert("current_volatility", _revised_volatility(tables, changed, window), ["symbol"])
 
     return into_tables(closes, location, "current_volatility", update)
 
