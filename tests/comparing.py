@@ -1,6 +1,7 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,11 @@ FREE_IDS = {
 }
 
 
+def sql_of(query) -> str | None:
+    """The SQL that stands beside a query under the same name."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -108,9 +108,10 @@ def test_compaction_sets_keyless_rows_aside_and_does_not_double(spark, tmp_path)
         archive.compact_archive(spark, source, f"file:{source}/")
 
 
-def test_a_long_series_is_written_by_several_tasks_in_time_order(spark, tmp_path):
+def test_a_long_series_is_written_by_several_tasks_in_time_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wickwork.sources.series_files.ROWS_PER_FILE", 50)
     times = [START + slot * HALF_HOUR for slot in range(200)]
-    write_series(frame(spark, "candles", [*map(candle, reversed(times)), candle(START, "qiv")]), str(tmp_path), 50)
+    write_series(frame(spark, "candles", [*map(candle, reversed(times)), candle(START, "qiv")]), str(tmp_path))
     parts = sorted(tmp_path.glob("series=abcveld_30m.parquet/part-*"))
     assert len(parts) > 1 and [time for part in parts for time in pq.read_table(part)["open_time"].to_pylist()] == times
     assert len(list(tmp_path.glob("series=qiv_30m.parquet/part-*"))) == 1

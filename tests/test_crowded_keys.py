@@ -1,6 +1,7 @@
 """The building blocks for crowded keys must give what the plain, single-task way gives."""
 
 import random
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import tuples
+from tests.comparing import assert_matches_sql, sql_of
 from wickwork.operators.components import least_connected
-from wickwork.operators.joins import fits_broadcast, lookup_join, salted_join, split_crowded
+from wickwork.operators.joins import lookup_join, salted_join, split_crowded
 from wickwork.operators.ordering import (
     consecutive_parts,
     descending_ranks,
@@ -18,6 +20,8 @@ from wickwork.operators.ordering import (
     with_new_ids,
     with_previous,
 )
+from wickwork.queries import archive, downloads, quality, warehouse
+from wickwork.session import run_together
 from wickwork.sources.tables import small_table
 
 
@@ -40,19 +44,20 @@ def rows(wide):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_and_measured_joins_equal_a_plain_join(wide, rows, how):
+def test_salted_and_measured_joins_equal_a_plain_join(wide, rows, how, monkeypatch):
+    monkeypatch.setattr("wickwork.operators.joins.ROWS_PER_TASK", 25)
     labels = [("hot", "a"), ("hot", "b"), ("key1", "c"), (None, "d"), ("unused", "e")]
     lookup = small_table(wide, {"key": "string", "label": "string"}, labels)
     expected = tuples(rows.join(lookup, "key", how))
-    assert tuples(salted_join(rows, lookup, ["key"], how, rows_per_task=25)) == expected
+    assert tuples(salted_join(rows, lookup, ["key"], how)) == expected
     assert tuples(lookup_join(rows, lookup, ["key"], how)) == expected
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(wide, rows):
-    lookup = small_table(wide, {"key": "string", "label": "string"}, [("hot", "x" * 5000)])
-    assert fits_broadcast(lookup, limit=6000) and not fits_broadcast(lookup, limit=5000)
-    joined = lookup_join(rows, lookup, ["key"], broadcast_bytes=5000)
-    assert "SortMergeJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+@pytest.mark.parametrize(("limit", "strategy"), [(6000, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(wide, rows, monkeypatch, limit, strategy):
+    monkeypatch.setattr("wickwork.operators.joins.BROADCAST_BYTES", limit)
+    joined = lookup_join(rows, small_table(wide, {"key": "string", "label": "string"}, [("hot", "x" * 5000)]), ["key"])
+    assert f"{strategy} [key" in joined._jdf.queryExecution().sparkPlan().toString()
     assert joined.count() == 300
 
 
@@ -64,9 +69,10 @@ def test_splitting_off_crowded_groups_loses_no_row(rows):
 
 
 @pytest.mark.parametrize("crowd", [1, 50, 1000])
-def test_previous_rows_equal_a_plain_lag(rows, crowd):
+def test_previous_rows_equal_a_plain_lag(rows, crowd, monkeypatch):
+    monkeypatch.setattr("wickwork.operators.ordering.CROWD_ROWS", crowd)
     expected = rows.withColumn("previous", F.lag(F.struct("id", "value")).over(Window.partitionBy("key").orderBy("id")))
-    assert tuples(with_previous(rows, ["key"], ["id"], ["id", "value"], crowd=crowd)) == tuples(expected)
+    assert tuples(with_previous(rows, ["key"], ["id"], ["id", "value"])) == tuples(expected)
 
 
 def test_rows_are_numbered_across_partitions(rows):
@@ -102,3 +108,24 @@ def test_components_follow_chains_of_any_length(spark):
     edges = [*zip(chain, chain[1:]), *((129, leaf) for leaf in star), (200, 200)]
     labels = dict(least_connected(small_table(spark, {"one": "bigint", "other": "bigint"}, edges)).collect())
     assert labels == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(star[1:], 100)
+
+
+def test_queries_give_the_same_results_when_nothing_counts_as_small(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr("wickwork.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("wickwork.operators.joins.ROWS_PER_TASK", 40)
+    monkeypatch.setattr("wickwork.operators.ordering.CROWD_ROWS", 20)
+    monkeypatch.setattr("wickwork.operators.downloads.PAGES_PER_TASK", 1)
+
+    def check(query) -> None:
+        found = query(spark, data_dirs["awkward"]).toArrow()
+        assert_matches_sql(query.__name__, found, data_dirs["awkward"], sql_of(query))
+
+    queries = (
+        downloads.download_resume_points,
+        archive.candle_revisions,
+        archive.extract_requested_ranges,
+        quality.candle_spacing,
+        warehouse.load_warehouse_job,
+        warehouse.merge_staged_facts,
+    )
+    run_together(spark, *[partial(check, query) for query in queries])

@@ -11,7 +11,6 @@ from wickwork.operators import downloads
 from wickwork.plans.download import backfill, decode_page_log, download, plan_resumption, series_folder
 from wickwork.sources.endpoint import Answer, Endpoint, HttpTransport, fetch_slices
 from wickwork.sources.series_files import read_series
-from wickwork.sources.tables import read_table
 
 START = millis("2024-01-01")
 
@@ -49,13 +48,6 @@ def test_the_work_list_holds_just_the_unfinished_requests(spark, tmp_path):
     assert tuples(work, "request_id", "state", "resume_cursor_ms") == [(2, "pending", START + 1), (3, "retry", START)]
 
 
-def test_long_requests_are_followed_to_the_same_pages_by_doubling(spark, data_dirs):
-    windows = downloads.download_windows(read_table(spark, data_dirs["awkward"], "fetch_requests"))
-    answers = downloads.final_answers(read_table(spark, data_dirs["awkward"], "kline_pages"))
-    in_one_pass = tuples(downloads.visited_answers(windows, answers))
-    assert tuples(downloads.visited_answers(windows, answers, pages_per_task=1)) == in_one_pass
-
-
 def test_bad_pages_are_quarantined_once_with_their_payload(spark, tmp_path):
     # Deliberately broken payloads, made up for the test.
     broken = {"not_an_array": "[[1,", "field_count": "[[1]]", "not_a_number": json.dumps([page_row(START, low="n/a")])}

@@ -214,6 +214,7 @@ def test_regimes_recover_planted_storms_despite_a_bad_tick(spark):
     planted = np.random.default_rng(11).normal(size=600) * np.where(stormy, 0.04, 0.01)
     ticked = np.concatenate([planted[:20], [6.9, -6.9], planted[22:]])
     series = {"clean": planted, "ticked": ticked, "pegged": np.zeros(40), "new": [0.1], "mostly idle": [0] * 50 + [0.1]}
+    series["even"] = planted[~stormy]
     found = regimes.volatility_regimes(by_symbol_and_day(spark, "log_return", series)).toArrow().to_pandas()
     days = dict(list(found.sort_values("d").groupby("symbol")))
     assert {symbol: len(rows) for symbol, rows in days.items()} == {name: len(rows) for name, rows in series.items()}
@@ -222,7 +223,7 @@ def test_regimes_recover_planted_storms_despite_a_bad_tick(spark):
         assert ((days[symbol]["regime"] == "stormy") == stormy).mean() > 0.93
         levels = days[symbol].groupby("regime")["regime_volatility"].mean()
         assert levels.to_dict() == pytest.approx({"calm": 0.01, "stormy": 0.04}, rel=0.25)
-    assert set(days["pegged"]["regime"]) == set(days["new"]["regime"]) == {"calm"}
+    assert all(set(days[symbol]["regime"]) == {"calm"} for symbol in ("pegged", "new", "even"))
 
 
 def test_planted_bad_candles_and_no_others_are_anomalies(spark):
@@ -239,5 +240,5 @@ def test_planted_bad_candles_and_no_others_are_anomalies(spark):
     scores = anomalies.anomaly_scores(frame(spark, "candles", [*rows, candle("2024-01-01", "lone")])).collect()
     assert len(scores) == 599
     assert {row.row_id: row.oddest_trait for row in scores if row.is_anomaly} == {
-        rows[slot]["row_id"]: trait for slot, trait in zip(planted, ["level", "range", "volume", "level"])
+        rows[slot]["row_id"]: trait for slot, trait in zip(planted, ["spike", "range", "volume", "spike"])
     }

@@ -2,15 +2,14 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, sql_of
 from wickwork.queries.catalog import all_queries
 
 QUERIES = all_queries()
-SQL = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
+SQL = {name: sql_of(query) for name, query in QUERIES.items()}
 NEED_INPUT = ("validate_files_job", "replace_series_files", "download_to_audit_run")
 
 # Estimates and numeric fits; test_estimates.py and test_models.py check them by brute force.

@@ -5,8 +5,7 @@ import pytest
 
 from tests.building import by_symbol_and_day, candle, data_folder, flat, frame, tuples
 from wickwork import cli
-from wickwork.operators import returns, risk, seasonality
-from wickwork.operators.bars import daily_bars
+from wickwork.operators import returns, risk
 from wickwork.operators.panel import market_panel, select_dates
 from wickwork.plans import reports
 from wickwork.queries import risk as risk_queries
@@ -63,13 +62,12 @@ def test_drawdown_ties_go_to_the_earliest_dates(spark):
     ]
 
 
-def test_closes_and_weekdays_can_be_laid_out_with_a_column_per_symbol(spark):
-    panel = market_panel(frame(spark, "candles", CANDLES))
-    closes = returns.symbols_as_columns(returns.aligned_closes(panel), ["d"], "close", [" b", "a"])
+def test_chosen_symbols_are_also_laid_out_side_by_side(spark, tmp_path):
+    source, output = data_folder(tmp_path / "source", candles=CANDLES), str(tmp_path / "report")
+    closes = reports.analyse_risk(spark, source, output, symbols=[" b", "a"])["close_matrix"]
     assert closes.columns == ["d", "B", "A"]
     assert [row[1:] for row in tuples(closes)] == [(50, 100), (40, 121), (50, 133.1)]
-    weekdays = seasonality.weekday_returns(daily_bars(panel))
-    week = tuples(returns.symbols_as_columns(weekdays, ["position", "weekday"], "mean_intraday_return", ["a", "b"]))
+    week = tuples(reports.analyse_seasons(spark, source, output, symbols=["a", "b"])["weekday_matrix"])
     assert len(week) == 7 and week[1] == (2, "Tuesday", 0, None) and week[6] == (7, "Sunday", None, None)
 
 

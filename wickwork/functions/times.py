@@ -14,10 +14,11 @@ from wickwork.functions.numbers import quotient
 MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
+WEEK_US = 7 * DAY_US
 DAY_MS = DAY_US // 1000
 
 # A candle size is a positive count and one of these units: minutes, hours, days or weeks.
-UNIT_US = {"m": MINUTE_US, "h": HOUR_US, "d": DAY_US, "w": 7 * DAY_US}
+UNIT_US = {"m": MINUTE_US, "h": HOUR_US, "d": DAY_US, "w": WEEK_US}
 INTERVAL_LABEL = "0*[1-9][0-9]*[mhdw]"
 
 TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"

@@ -1,55 +1,69 @@
 """Scoring candles that pass validation yet look like bad data."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.faults import first_reason, is_sound
+from wickwork.functions.numbers import round_down
+from wickwork.functions.times import WEEK_US, epoch_micros, step_micros
 from wickwork.operators.joins import lookup_join
 from wickwork.operators.ordering import latest_rows
-from wickwork.schemas import MEASURES
+from wickwork.schemas import BASE_INTERVAL, MEASURES
 from wickwork.sources.scratch import pin
 
-ANOMALY_SCORE = 10.0
+# Real candles have fat tails and reach ten deviations now and then; bad data lies far beyond.
+ANOMALY_SCORE = 20.0
 QUANTILE_ACCURACY = 1000
 
 # The 10th and 90th percentile of a normal distribution lie this many deviations apart.
 DECILE_SPAN = 2.563
 
 # The least deviation assumed for each trait, so that a pegged or idle symbol's first tick is no alarm.
-LEAST_DEVIATIONS = {"move": 1e-4, "range": 1e-4, "level": 5e-4, "volume": 0.1, "trades": 0.1, "trade_size": 0.1}
+LEAST_DEVIATIONS = {"move": 1e-4, "range": 1e-4, "spike": 1e-4, "volume": 0.1, "trades": 0.1, "trade_size": 0.1}
+
+
+def _contrast(one: Column, other: Column) -> Column:
+    """About the relative difference of two prices, but bounded, and defined when they are zero."""
+    return F.when(one == other, 0.0).otherwise(F.try_divide(one - other, one / 2 + other / 2))
 
 
-def _contrast(one: str, other: str) -> Column:
-    """About the relative difference of two prices, but bounded, and defined when one is zero."""
-    return F.coalesce(F.try_divide(F.col(one) - F.col(other), F.col(one) / 2 + F.col(other) / 2), F.lit(0.0))
+def _traits(candles: DataFrame, step_us: int) -> DataFrame:
+    """What is judged of a candle. Idle candles are ordinary, so their volume traits are null.
+
+    A spike is far from both its neighbours, while a real move stays close to the candle after it. Prices
+    drift with the square root of time, so a neighbour beyond a gap is given that much more room.
+    """
+    at, close = F.col("at"), F.col("close")
+    week = Window.partitionBy(round_down(at, WEEK_US), "symbol").orderBy(at)
 
+    def distance(neighbour: Callable[[Column], Column]) -> Column:
+        steps = F.greatest(F.abs(at - neighbour(at).over(week)) / step_us, F.lit(1.0))
+        return F.abs(_contrast(close, neighbour(close).over(week))) / F.sqrt(steps)
 
-def _traits(candles: DataFrame) -> DataFrame:
-    """What is judged of a candle. Idle candles are ordinary, so their volume traits are null."""
-    dated = candles.withColumn("d", F.col("open_time").cast("date"))
-    medians = dated.groupBy("symbol", "d").agg(F.percentile_approx("close", 0.5, QUANTILE_ACCURACY).alias("day_median"))
-    return lookup_join(dated, pin(medians), ["symbol", "d"]).select(
+    return candles.withColumn("at", epoch_micros(F.col("open_time"))).select(
         "row_id",
         "symbol",
         "open_time",
-        _contrast("close", "open").alias("move"),
-        _contrast("high", "low").alias("range"),
-        _contrast("close", "day_median").alias("level"),
+        _contrast(close, F.col("open")).alias("move"),
+        _contrast(F.col("high"), F.col("low")).alias("range"),
+        F.least(distance(F.lag), distance(F.lead)).alias("spike"),
         F.log("volume").alias("volume"),
         F.log("num_trades").alias("trades"),
         (F.log("volume") - F.log("num_trades")).alias("trade_size"),
     )
 
 
-def anomaly_scores(panel: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
+def anomaly_scores(panel: DataFrame, threshold: float = ANOMALY_SCORE, interval: str = BASE_INTERVAL) -> DataFrame:
     """Score the latest version of every sound candle against what is usual for its symbol.
 
-    The traits are the move, the range, the level against the day's median close, the volume, the trade
-    count and the trade size. ``score`` is the greatest distance of any from the symbol's median, in
-    deviations that are estimated from deciles and so are not widened by the anomalies themselves.
+    The traits are the move, the range, the spike against its neighbours, the volume, the trade count and
+    the trade size. ``score`` is the greatest distance of any from the symbol's median, in deviations that
+    are estimated from deciles and so are not widened by the anomalies themselves.
     """
-    sound = pin(latest_rows(panel, ["symbol", "open_time"], ["row_id"], MEASURES).where(is_sound()))
-    traits = _traits(sound)
+    sound = latest_rows(panel, ["symbol", "open_time"], ["row_id"], MEASURES).where(is_sound())
+    traits = pin(_traits(sound, step_micros(interval)))
     usual = []
     for name, floor in LEAST_DEVIATIONS.items():
         deciles = F.percentile_approx(name, [0.1, 0.5, 0.9], QUANTILE_ACCURACY)

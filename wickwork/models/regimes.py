@@ -11,6 +11,9 @@ DEGREES_OF_FREEDOM = 8.0
 
 # Imagined transitions added to those observed: regimes last some weeks unless the data says otherwise.
 PRIOR_STAYS, PRIOR_SWITCHES = 19.0, 1.0
+
+# Regimes whose volatilities differ by less than this factor are one and the same.
+LEAST_CONTRAST = 1.3
 LEAST_SCALE_SHARE = 1e-3
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-3
@@ -36,8 +39,9 @@ def _smooth(odds: np.ndarray, enter: float, leave: float) -> tuple[np.ndarray, n
 
 def _fit_regimes(returns: np.ndarray) -> tuple:
     squares = returns**2
+    always_calm = np.zeros(len(returns)), np.sqrt(squares.mean()), np.nan
     if np.ptp(squares) == 0:
-        return np.zeros(len(returns)), abs(returns[0]), abs(returns[0])
+        return always_calm
     typical = np.median(squares[squares > 0])
     scales = typical * np.array([[1.0], [5.0]])
     enter = leave = PRIOR_SWITCHES / (PRIOR_STAYS + PRIOR_SWITCHES)
@@ -55,6 +59,8 @@ def _fit_regimes(returns: np.ndarray) -> tuple:
         enter = (stormy[1:].sum() - lasting.sum() + PRIOR_SWITCHES) / calm_days
         leave = (stormy[:-1].sum() - lasting.sum() + PRIOR_SWITCHES) / stormy_days
     calm, storm = np.sqrt(scales[:, 0] * DEGREES_OF_FREEDOM / (DEGREES_OF_FREEDOM - 2))
+    if max(calm, storm) < LEAST_CONTRAST * min(calm, storm):
+        return always_calm
     return (stormy, calm, storm) if calm <= storm else (1 - stormy, storm, calm)
 
 

@@ -61,7 +61,7 @@ def _reached_by_doubling(steps: DataFrame) -> DataFrame:
     return reached
 
 
-def visited_answers(windows: DataFrame, answers: DataFrame, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
+def visited_answers(windows: DataFrame, answers: DataFrame) -> DataFrame:
     """The answers that each request meets as its cursor moves on from the start, with their ``outcome``.
 
     An answer is 'kept' and moves the cursor to ``next_ms``, just after its last row, or it ends the
@@ -81,7 +81,7 @@ def visited_answers(windows: DataFrame, answers: DataFrame, pages_per_task: int
     in_window = (F.col("cursor_ms") >= F.col("start_ms")) & (F.col("cursor_ms") < F.col("end_ms"))
     candidates = pin(lookup_join(summaries, windows, ["request_id"]).where(in_window))
     steps = candidates.select(*CURSOR, "start_ms", F.when(F.col("outcome") == "kept", F.col("next_ms")).alias("target"))
-    short, long = split_crowded(steps, ["request_id"], pages_per_task)
+    short, long = split_crowded(steps, ["request_id"], PAGES_PER_TASK)
     reached = _reached_in_one_pass(short)
     if long is not None:
         reached = reached.unionByName(_reached_by_doubling(long))

@@ -9,6 +9,7 @@ from wickwork.functions.numbers import quotient, round_down
 from wickwork.functions.slots import MASK_SLOTS, mask_bit, mask_origin, run_length
 from wickwork.functions.times import (
     DAY_US,
+    WEEK_US,
     epoch_micros,
     from_epoch_micros,
     interval_micros,
@@ -23,7 +24,6 @@ GAP_COLUMNS = ("gap_start", "gap_end", "missing_candles")
 
 # A series is sorted in stretches of this many steps. They hold whole masks, so no span leaves its stretch.
 STRETCH_STEPS = 16 * MASK_SLOTS
-WEEK_US = 7 * DAY_US
 
 
 def _timed(candles: DataFrame, *columns: Column | str) -> DataFrame:

@@ -12,26 +12,20 @@ ROWS_PER_TASK = 2_000_000
 CELL_BYTES = 24
 
 
-def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of scalar columns and tell whether every executor can hold a copy."""
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(text, F.lit(CELL_BYTES * len(rows.columns)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that never sends all rows of one key to one task.
 
     The lookup is measured first. A small one is broadcast, so ``rows`` is not shuffled at all, and a
     large one goes through :func:`salted_join`. It is read twice: pin it if it is costly to compute.
     """
-    if fits_broadcast(lookup, broadcast_bytes):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how)
 
@@ -50,16 +44,14 @@ def _crowded_groups(rows: DataFrame, group_hash: Column, limit: int) -> DataFram
     return pin(rows.groupBy(group_hash.alias("_group")).agg(pieces).where("_pieces > 1"))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that cuts each crowded key into task-sized pieces and gives each its lookup rows.
 
     The salt is a hash of the row, so a retried task repeats it. Rows that are exact copies of each other
     share a piece, so collapse those first.
     """
     group_hash = F.xxhash64(*key)
-    crowded = _crowded_groups(rows, group_hash, rows_per_task)
+    crowded = _crowded_groups(rows, group_hash, ROWS_PER_TASK)
     if fits_broadcast(crowded):
         crowded = F.broadcast(crowded)
 
@@ -78,6 +70,7 @@ def split_crowded(rows: DataFrame, group: Sequence[Column | str], limit: int) ->
     crowded = _crowded_groups(rows, group_hash, limit)
     if crowded.isEmpty():
         return rows, None
-    marked = lookup_join(rows.withColumn("_group", group_hash), crowded, ["_group"], "left")
-    is_small = F.isnull("_pieces")
+    listing = crowded.select(F.col("_group").alias("_crowd"), F.lit(True).alias("_is_crowded"))
+    marked = lookup_join(rows.withColumn("_crowd", group_hash), listing, ["_crowd"], "left")
+    is_small = F.isnull("_is_crowded")
     return marked.where(is_small).select(*rows.columns), marked.where(~is_small).select(*rows.columns)

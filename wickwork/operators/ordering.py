@@ -45,17 +45,16 @@ def with_previous(
     order: Sequence[str],
     carried: Sequence[str],
     neighbourhood: Sequence[Column | str] | None = None,
-    crowd: int = CROWD_ROWS,
 ) -> DataFrame:
     """Add ``previous``: a struct of the ``carried`` columns of the row before, null for a key's first row.
 
-    Keys of up to ``crowd`` rows take a plain window. Larger ones are cut into ranges that are sorted in
+    Keys of up to ``CROWD_ROWS`` take a plain window. Larger ones are cut into ranges that are sorted in
     different tasks, and only the two end rows of each range meet again to hand the last row over.
     Counting is cheaper by a ``neighbourhood``, which is any coarser grouping that keeps a key together.
     """
     current = F.struct(*carried)
     by_key = Window.partitionBy(*key).orderBy(*order)
-    ordinary, crowded = split_crowded(rows, neighbourhood or key, crowd)
+    ordinary, crowded = split_crowded(rows, neighbourhood or key, CROWD_ROWS)
     linked = ordinary.withColumn("previous", F.lag(current).over(by_key))
     if crowded is None:
         return linked

@@ -1,12 +1,13 @@
 """The risk and calendar reports, and the tables behind the dashboards."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.operators import returns, risk, seasonality
 from wickwork.operators.bars import daily_bars, daily_closes
-from wickwork.operators.panel import market_panel, select_symbols
+from wickwork.operators.panel import market_panel, select_dates, select_symbols
 from wickwork.operators.star import daily_star, trends
 from wickwork.plans import loading
 from wickwork.schemas import BASE_INTERVAL
@@ -27,36 +28,53 @@ def analyse_risk(
     source: str,
     output: str,
     symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
     own_history: bool = False,
     interval: str = BASE_INTERVAL,
 ) -> dict[str, DataFrame]:
-    """Write the close-to-close risk report. The candles are scanned once for all five tables.
+    """Write the close-to-close risk report. The candles are scanned once for all its tables.
 
     Symbols are compared on the dates that all of them have, unless each is to keep its ``own_history``.
+    If ``symbols`` are chosen, their closes are also written side by side.
     """
-    panel = market_panel(select_symbols(open_candles(spark, source).candles, symbols), interval)
+    candles = select_dates(select_symbols(open_candles(spark, source).candles, symbols), start, end)
+    panel = market_panel(candles, interval)
     closes = pin(daily_closes(panel) if own_history else returns.aligned_closes(panel))
     log_returns = returns.log_returns(closes)
-    return write_tables(
-        output,
-        risk_summary=risk.risk_summary(closes).select("symbol", *risk.RISK_FIGURES),
-        price_index=returns.price_index(closes),
-        log_returns=log_returns,
-        rolling_volatility=risk.rolling_volatility(log_returns),
-        return_histogram=risk.return_histogram(log_returns),
-    )
+    tables = {
+        "risk_summary": risk.risk_summary(closes).select("symbol", *risk.RISK_FIGURES),
+        "price_index": returns.price_index(closes),
+        "log_returns": log_returns,
+        "rolling_volatility": risk.rolling_volatility(log_returns),
+        "return_histogram": risk.return_histogram(log_returns),
+    }
+    if symbols:
+        tables["close_matrix"] = returns.symbols_as_columns(closes, ["d"], "close", symbols)
+    return write_tables(output, **tables)
 
 
 def analyse_seasons(
-    spark: SparkSession, source: str, output: str, symbols: Sequence[str] | None = None, interval: str = BASE_INTERVAL
+    spark: SparkSession,
+    source: str,
+    output: str,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    interval: str = BASE_INTERVAL,
 ) -> dict[str, DataFrame]:
-    """Write daily bars, and their mean return and range by season and by weekday."""
-    panel = market_panel(select_symbols(open_candles(spark, source).candles, symbols), interval)
-    bars = write_table(daily_bars(panel), output, "daily_bars")
-    summaries = write_tables(
-        output, seasons=seasonality.mean_return_and_range(bars, "season"), weekdays=seasonality.weekday_returns(bars)
-    )
-    return {**summaries, "daily_bars": bars}
+    """Write daily bars, and their mean return and range by season and by weekday.
+
+    If ``symbols`` are chosen, their weekday returns are also written side by side.
+    """
+    candles = select_dates(select_symbols(open_candles(spark, source).candles, symbols), start, end)
+    bars = write_table(daily_bars(market_panel(candles, interval)), output, "daily_bars")
+    weekdays = seasonality.weekday_returns(bars)
+    tables = {"seasons": seasonality.mean_return_and_range(bars, "season"), "weekdays": weekdays}
+    if symbols:
+        index = ["position", "weekday"]
+        tables["weekday_matrix"] = returns.symbols_as_columns(weekdays, index, "mean_intraday_return", symbols)
+    return {**write_tables(output, **tables), "daily_bars": bars}
 
 
 def refresh_trend_dashboard(spark: SparkSession, warehouse: str, output: str) -> dict[str, DataFrame]:

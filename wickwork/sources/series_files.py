@@ -29,14 +29,14 @@ def plain_file_name(name: Column) -> Column:
     return F.coalesce(F.when(name.startswith(f"{SERIES}="), F.try_url_decode(F.try_url_decode(escaped))), name)
 
 
-def write_series(candles: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_series(candles: DataFrame, folder: str) -> None:
     """Replace the series that the candles belong to, and leave all others.
 
     An ordinary series becomes one part file. A very long one is cut into consecutive stretches for several
     tasks. Either way, part files and their rows are in time order.
     """
     tasks = shuffle_partitions(candles.sparkSession)
-    ordinary, long = split_crowded(candles, SERIES_KEY, rows_per_file)
+    ordinary, long = split_crowded(candles, SERIES_KEY, ROWS_PER_FILE)
     spread = ordinary.repartition(tasks, *SERIES_KEY)
     if long is not None:
         spread = spread.unionByName(long.repartitionByRange(tasks, *CANDLE_KEY, F.xxhash64(*candles.columns)))

@@ -61,9 +61,10 @@ class Warehouse:
         tables.notes.setdefault("period_divisor", PERIOD_DIVISORS[fact_period])
         for name, columns in COLUMNS.items():
             tables.declare(name, columns)
-        tables.replace("dim_season", dimensions.merge_seasons(tables.read("dim_season")).coalesce(1))
-        tables.publish()
-        return cls(tables)
+        star = cls(tables)
+        star._write("dim_season", dimensions.merge_seasons(star.table("dim_season")))
+        star.publish()
+        return star
 
     def table(self, name: str, partitions: Iterable[int] | None = None) -> DataFrame:
         """A table as it stands now. Later changes do not alter the result."""

@@ -1,6 +1,7 @@
 """Keeping the warehouse current. Each fact remembers its source, so the order of arrival does not matter."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork.plans.loading import add_changes, add_files
@@ -22,7 +23,9 @@ def load_files(candles: DataFrame, warehouse: str, interval: str = BASE_INTERVAL
         if merged is not None:
             star.refresh_days(merged, interval)
 
-    return into_tables(candles, warehouse, f"load_files_{interval}", load)
+    # Spark prunes nothing inside a batch, so the stream itself is narrowed.
+    sized = candles.where(F.col("bar_interval") == interval).drop("close_time", "ignore_field", "fetched_at")
+    return into_tables(sized, warehouse, f"load_files_{interval}", load)
 
 
 def apply_changes(staged: DataFrame, warehouse: str) -> DataStreamWriter:
