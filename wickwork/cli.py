@@ -10,14 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.operators.quality import GATE_PROFILES, QualityError
+from wickwork.operators.quality import GATE_PROFILES
 from wickwork.plans import archive, download, export, loading, reports, validation
 from wickwork.queries.catalog import all_queries
 from wickwork.schemas import BASE_INTERVAL, STAR_TABLES, TABLES
 from wickwork.session import build_session
 from wickwork.sources.database import Database
 from wickwork.sources.endpoint import Endpoint, HttpTransport
-from wickwork.sources.tables import MissingColumnsError, read_table, small_table, write_table
+from wickwork.sources.tables import read_table, small_table, write_table
 from wickwork.sources.warehouse import PERIOD_DIVISORS, Warehouse
 from wickwork.streaming import bars, monitors, pages
 from wickwork.streaming import warehouse as live_warehouse
@@ -179,7 +179,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = COMMANDS[options.pop("command")](spark, **options)
-    except (FileNotFoundError, MissingColumnsError, QualityError) as refusal:
+    except (FileNotFoundError, ValueError) as refusal:
         raise SystemExit(f"wickwork: {refusal}") from refusal
     if isinstance(result, Warehouse):
         print(f"{result.location} is at edition {result.tables.edition}")

@@ -21,9 +21,9 @@ from wickwork.operators.text import parse_cells
 from wickwork.schemas import PAGE_FIELDS, REQUIRED_COLUMNS, TABLES, ddl
 from wickwork.session import shuffle_partitions
 from wickwork.sources import folders
-from wickwork.sources.scratch import pin
+from wickwork.sources.scratch import pin, work_folder
 from wickwork.sources.series_files import plain_file_name
-from wickwork.sources.tables import read_table, table_path
+from wickwork.sources.tables import read_table, table_path, write_table
 
 ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 TYPED_CELLS = {"symbol": "string", **PAGE_FIELDS, "num_trades": "double"}
@@ -129,6 +129,8 @@ def scan_folder(spark: SparkSession, folder: str) -> LandedFiles:
     A file's id comes from its modification time, so it stays the same from run to run, and a file that is
     downloaded again counts as a later one. A file with any text where a time or number belongs is 'text'.
     """
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     paths = listing.load(folder).select("path", F.unix_millis("modificationTime").alias("landed_ms"))
     footer = "path string, landed_ms bigint, column_names array<string>, is_text boolean, sizes array<bigint>"
@@ -167,6 +169,7 @@ def open_candles(spark: SparkSession, location: str) -> CandleInput:
     """The candles of a location: its ``candles`` table if it has one, else the files that landed in it.
 
     Landed text files are parsed and count as typed; a cell that does not parse is then a missing value.
+    Landed rows are first copied to the shared folder, so that a job's passes read only the columns they need.
     """
     if folders.exists(spark, table_path(location, "candles")):
         is_listed = folders.exists(spark, table_path(location, "candle_files"))
@@ -176,4 +179,5 @@ def open_candles(spark: SparkSession, location: str) -> CandleInput:
     if landed.candle_files.isEmpty():
         raise FileNotFoundError(f"{location} holds neither a candles table nor candle files")
     parsed = _as_table(parse_cells(landed.candle_text), "candles")
-    return CandleInput(landed.candle_files.withColumn("cell_type", F.lit("typed")), landed.candles.unionByName(parsed))
+    candles = write_table(landed.candles.unionByName(parsed), work_folder(spark, "landed"), "candles")
+    return CandleInput(landed.candle_files.withColumn("cell_type", F.lit("typed")), candles)
