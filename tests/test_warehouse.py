@@ -97,6 +97,15 @@ def test_a_restart_keeps_ids_and_ends_like_an_unbroken_load(spark, source, loade
     assert tuples(restarted.table(loading.LEDGER)) == tuples(loaded.table(loading.LEDGER))
 
 
+def test_an_old_file_that_joins_the_archive_late_is_the_only_one_loaded(spark, source, loaded, tmp_path):
+    location = loading.create_warehouse(spark, str(tmp_path / "warehouse")).location
+    loading.load_files(spark, data_folder(tmp_path / "early", candles=ALL_FILES[len(FIRST_FILE) :]), location)
+    star = loading.load_files(spark, source, location)
+    assert tuples(star.table(loading.LEDGER), "file_id", "inserted_rows") == [(1, 2), (2, 0), (3, 1), (4, 2)]
+    figures = ("datetime_id", *MEASURES)
+    assert tuples(star.table("fact_ohlcv"), *figures) == tuples(loaded.table("fact_ohlcv"), *figures)
+
+
 def test_a_correction_keeps_ids_and_rewrites_only_its_own_day(spark, tmp_path):
     def load(name: str, candles: list[dict]) -> Warehouse:
         loading.load_files(spark, data_folder(tmp_path / name, candles=candles), location)

@@ -104,8 +104,9 @@ def daily_facts(dated: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.max_by("close", "datetime_id").alias("close"),
         *[stored_sum(name).alias(name) for name in DAILY_VOLUMES],
     )
+    # One row a date, so the calendar bounds this broadcast.
     seasons = dim_date.select("date_id", season_id(F.col("month")).alias("season_id"))
-    return bars.join(seasons, "date_id").select(*DAILY_KEY, *PRICES, *DAILY_VOLUMES, "season_id")
+    return bars.join(F.broadcast(seasons), "date_id").select(*DAILY_KEY, *PRICES, *DAILY_VOLUMES, "season_id")
 
 
 def rank_in_day(dated: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reporting on the star schema.
 
-Joins to dimensions carry no hint: Spark broadcasts one while its files are small and shuffles beyond that.
-A symbol has one daily fact a date, so none can crowd a task.
+The date and season dimensions are bounded by the calendar and are broadcast. The symbol dimension grows, so
+Spark decides by its size; a symbol has one daily fact a date and cannot crowd a task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.prices import bar_ratios, stored_sum
 from wickwork.schemas import DAILY_VOLUMES, PRICE_TYPE, PRICES
+from wickwork.sources.scratch import pin
 
 SYMBOL_ATTRIBUTES = ("symbol", "base_asset", "quote_asset", "exchange")
 DATE_ATTRIBUTES = ("d", "year", "month", "weekday", "week_of_year")
@@ -24,10 +25,10 @@ def daily_star(
 
     Facts of unknown symbols or dates are left out. An unknown season keeps its fact, without a name.
     """
-    star = fact_ohlcv_daily.join(dim_date, "date_id")
+    star = fact_ohlcv_daily.join(F.broadcast(dim_date), "date_id")
     season = []
     if dim_season is not None:
-        star, season = star.join(dim_season, "season_id", "left"), ["season_name"]
+        star, season = star.join(F.broadcast(dim_season), "season_id", "left"), ["season_name"]
     return (
         star.join(dim_symbol, "symbol_id")
         .select("daily_id", *SYMBOL_ATTRIBUTES, *DATE_ATTRIBUTES, *season, *PRICES, *DAILY_VOLUMES)
@@ -38,7 +39,7 @@ def daily_star(
 def days_with_hours(daily_facts: DataFrame, dim_datetime: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
     """Daily facts of dates that have a time in a range of hours. A semi join keeps each fact single."""
     dates = dim_datetime.where(F.col("hour").between(first_hour, last_hour)).select("date_id").distinct()
-    return daily_facts.join(dates, "date_id", "left_semi").select(*daily_facts.columns)
+    return daily_facts.join(F.broadcast(dates), "date_id", "left_semi").select(*daily_facts.columns)
 
 
 def trends(star: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def monthly_volume_leaders(star: DataFrame, top: int = 5) -> DataFrame:
     """
     market = ["quote_asset", "year", "month"]
     volume = F.col("quote_asset_volume")
-    symbols = star.groupBy(*market, "symbol").agg(F.sum(volume).alias("quote_asset_volume"))
+    symbols = pin(star.groupBy(*market, "symbol").agg(F.sum(volume).alias("quote_asset_volume")))
     totals = symbols.groupBy(*market).agg(F.sum(volume).alias("total"))
     rank = F.row_number().over(Window.partitionBy(*market).orderBy(volume.desc(), "symbol"))
     leaders = symbols.withColumn("volume_rank", rank).where(F.col("volume_rank") <= top)

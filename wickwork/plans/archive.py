@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.faults import lacks_key
 from wickwork.operators import bars
-from wickwork.operators.joins import keep_listed
+from wickwork.operators.joins import keep_approved, keep_listed
 from wickwork.operators.ordering import consecutive_parts
 from wickwork.operators.panel import market_panel, sorted_panel
 from wickwork.operators.text import conversion_report, parse_cells
@@ -37,7 +37,7 @@ def convert_text(spark: SparkSession, source: str, output: str) -> dict[str, Dat
     """Convert text files to typed rows. One bad cell fails its file, which then writes nothing."""
     text = read_table(spark, source, "candle_text")
     report = write_table(conversion_report(text), output, "conversion_report")
-    convertible = keep_listed(text, report.where("converted"), "file_id")
+    convertible = keep_approved(text, report, "file_id", F.col("converted"))
     converted = write_table(parse_cells(convertible), output, "converted_candles")
     return {"conversion_report": report, "converted_candles": converted}
 

@@ -11,17 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.faults import count_true, first_reason, has_inverted_prices, has_negative_measure
 from wickwork.functions.times import datetime_key
 from wickwork.operators import facts
 from wickwork.operators.dimensions import DEFAULT_EXCHANGE, observed_symbols
-from wickwork.operators.joins import keep_listed, lookup_join
+from wickwork.operators.joins import keep_approved
 from wickwork.operators.ordering import consecutive_parts, latest_rows
 from wickwork.operators.quality import load_verdicts
-from wickwork.schemas import BASE_INTERVAL, DAILY_KEY, FACT_MEASURES, MEASURES, SERIES_KEY, STAR_TABLES
+from wickwork.schemas import BASE_INTERVAL, DAILY_KEY, MEASURES, SERIES_KEY, STAR_TABLES
 from wickwork.session import run_together
 from wickwork.sources.candle_files import open_candles
-from wickwork.sources.pages import bad_pages, field_text, page_rows, parse_page_log, typed_fields
+from wickwork.sources.pages import bad_pages, parse_page_log, storable_rows
 from wickwork.sources.scratch import pin
 from wickwork.sources.tables import read_table
 from wickwork.sources.warehouse import INSERTED_BY, MERGE_KEY, Warehouse, read_star
@@ -79,21 +78,25 @@ def _add_candles(star: Warehouse, candles: DataFrame, source: str, order: str) -
 def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame | None:
     """Load or reject, each as a whole, the files that the ledger does not hold yet, and enter them in it.
 
-    Returns the loaded candles with their fact keys, or None if there was no such file.
+    Returns the loaded candles with their fact keys, or None if there was no such file. Of the part of a
+    growing archive that comes before the first waiting file, only the file ids are read.
     """
     star.tables.declare(LEDGER, LEDGER_COLUMNS)
     is_sized = F.col("bar_interval") == interval
-    finished = star.table(LEDGER).where(is_sized).select("file_id")
-    waiting = lookup_join(candles.where(is_sized), finished, ["file_id"], "left_anti")
-    verdicts = pin(load_verdicts(waiting))
-    if verdicts.isEmpty():
+    finished = star.table(LEDGER).where(is_sized).select("file_id", "status")
+    waiting = candles.where(is_sized).select("file_id").distinct().join(finished, "file_id", "left")
+    is_waiting, is_loaded = F.isnull("status"), F.isnull("reason")
+    first_waiting = waiting.where(is_waiting).agg(F.min("file_id")).first()[0]
+    if first_waiting is None:
         return None
-    is_loaded = F.isnull("reason")
-    accepted = keep_listed(candles.where(is_sized), verdicts.where(is_loaded), "file_id")
+
+    recent = candles.where(is_sized & (F.col("file_id") >= first_waiting))
+    verdicts = pin(load_verdicts(recent).join(finished, "file_id", "left"))
+    accepted = keep_approved(recent, verdicts, "file_id", is_waiting & is_loaded)
     merged, new = _add_candles(star, accepted, "file_id", "row_id")
 
     inserted = new.groupBy(F.col(INSERTED_BY).alias("file_id")).agg(F.count("*").alias("inserted_rows"))
-    entries = verdicts.join(inserted, "file_id", "left").fillna({"inserted_rows": 0})
+    entries = verdicts.where(is_waiting).join(inserted, "file_id", "left").fillna({"inserted_rows": 0})
     outcome = {
         "bar_interval": F.lit(interval),
         "status": F.when(is_loaded, "loaded").otherwise("rejected"),
@@ -140,32 +143,11 @@ def load_symbols(
     return star
 
 
-def _judged_page_rows(parsed: DataFrame) -> DataFrame:
-    """Page rows in the warehouse's types, with the ``reason`` why one cannot be stored.
-
-    Decimals are read from the text itself, which may hold more digits than a double.
-    """
-    typed = page_rows(parsed, ["page_id", *SERIES_KEY]).withColumns(typed_fields())
-    flagged = typed.withColumn(
-        "reason", first_reason({"negative": has_negative_measure(), "invalid_ohlc": has_inverted_prices()})
-    )
-    stored = {
-        name: F.coalesce(field_text(name).try_cast(kind), F.col(name).try_cast(kind))
-        for name, kind in FACT_MEASURES.items()
-    }
-    overflow = F.when(count_true(map(F.isnull, ("open_time", *MEASURES))) > 0, "overflow")
-    return (
-        flagged.withColumns(stored)
-        .withColumn("reason", F.coalesce("reason", overflow))
-        .withColumn("fields", F.when(F.isnotnull("reason"), F.col("fields")))
-    )
-
-
 def load_pages(spark: SparkSession, source: str, warehouse: str, interval: str = BASE_INTERVAL) -> Warehouse:
     """Load every sound candle of the page log and refresh its day; bad pages and rows are quarantined."""
     star = Warehouse.create(spark, warehouse)
     parsed = pin(parse_page_log(read_table(spark, source, "kline_pages").where(F.col("bar_interval") == interval)))
-    rows = pin(_judged_page_rows(parsed))
+    rows = pin(storable_rows(parsed))
     bad_rows = rows.where(F.isnotnull("reason")).select("page_id", "position", *SERIES_KEY, "fields", "reason")
 
     def load() -> None:
@@ -175,8 +157,8 @@ def load_pages(spark: SparkSession, source: str, warehouse: str, interval: str =
     run_together(
         spark,
         load,
-        partial(star.tables.upsert, "quarantined_pages", bad_pages(parsed), ["page_id"]),
-        partial(star.tables.upsert, "quarantined_page_rows", bad_rows, ["page_id", "position"]),
+        partial(star.tables.append_new, "quarantined_pages", bad_pages(parsed), ["page_id"]),
+        partial(star.tables.append_new, "quarantined_page_rows", bad_rows, ["page_id", "position"]),
     )
     star.publish()
     return star
@@ -192,7 +174,7 @@ def add_changes(star: Warehouse, staged: DataFrame) -> DataFrame:
         return winners
 
     def quarantine() -> None:
-        star.tables.upsert("quarantined_changes", judged.where(F.isnotnull("reason")), ["change_id"])
+        star.tables.append_new("quarantined_changes", judged.where(F.isnotnull("reason")), ["change_id"])
 
     return run_together(star.spark, merge, quarantine)[0]
 

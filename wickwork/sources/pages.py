@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.faults import first_reason
+from wickwork.functions.faults import count_true, first_reason, has_inverted_prices, has_negative_measure
 from wickwork.functions.numbers import parse_number
 from wickwork.functions.times import from_epoch_millis
-from wickwork.schemas import PAGE_FIELDS
+from wickwork.schemas import FACT_MEASURES, MEASURES, PAGE_FIELDS, SERIES_KEY
 
 NUMERIC_FIELDS = len(PAGE_FIELDS) - 1
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -78,7 +78,7 @@ def page_rows(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     return parsed.select(*keep, F.posexplode("rows").alias("position", "fields"))
 
 
-def field_text(name: str) -> Column:
+def _field_text(name: str) -> Column:
     """A field of :func:`page_rows`, as it was sent."""
     return F.get("fields", list(PAGE_FIELDS).index(name))
 
@@ -92,10 +92,31 @@ def typed_fields() -> dict[str, Column]:
         number = text.try_cast("double")
         return from_epoch_millis(number.try_cast("bigint")) if kind == "timestamp_ntz" else number.try_cast(kind)
 
-    return {name: typed(field_text(name), kind) for name, kind in PAGE_FIELDS.items()}
+    return {name: typed(_field_text(name), kind) for name, kind in PAGE_FIELDS.items()}
 
 
 def decode_candles(parsed: DataFrame) -> DataFrame:
     """The typed candles of all good pages, unvalidated, under the page's lower-cased symbol."""
     rows = page_rows(parsed.withColumn("symbol", F.lower("symbol")), ["page_id", "symbol", "bar_interval"])
     return rows.withColumns(typed_fields()).select("page_id", "position", "symbol", "bar_interval", *PAGE_FIELDS)
+
+
+def storable_rows(parsed: DataFrame) -> DataFrame:
+    """Page rows in the warehouse's types, with the ``reason`` why one cannot be stored.
+
+    Decimals are read from the text itself, which may hold more digits than a double.
+    """
+    typed = page_rows(parsed, ["page_id", *SERIES_KEY]).withColumns(typed_fields())
+    flagged = typed.withColumn(
+        "reason", first_reason({"negative": has_negative_measure(), "invalid_ohlc": has_inverted_prices()})
+    )
+    stored = {
+        name: F.coalesce(_field_text(name).try_cast(kind), F.col(name).try_cast(kind))
+        for name, kind in FACT_MEASURES.items()
+    }
+    overflow = F.when(count_true(map(F.isnull, ("open_time", *MEASURES))) > 0, "overflow")
+    return (
+        flagged.withColumns(stored)
+        .withColumn("reason", F.coalesce("reason", overflow))
+        .withColumn("fields", F.when(F.isnotnull("reason"), F.col("fields")))
+    )

@@ -88,6 +88,11 @@ class TableSet:
             folder = self._write_whole(name, rows)
             self._tables[name]["folders"][folder] = folder
 
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add to a small table those rows whose key it does not hold yet."""
+        self.declare(name, dict(rows.dtypes))
+        self.append(name, rows.join(self.read(name), list(key), "left_anti").select(*rows.columns), compact=True)
+
     def replace_partitions(
         self,
         name: str,

@@ -25,7 +25,7 @@ SURROGATE_IDS = ("symbol_id", "ohlcv_id", "daily_id")
 FACT_SOURCES = ("file_id", "page_id", "change_id")
 INSERTED_BY = "inserted_by"
 
-# The fact key with its most varied column first, which Spark sorts by far the fastest.
+# The fact key with its most varied column first, because Spark sorts by a prefix of the first column.
 MERGE_KEY = ("datetime_id", "symbol_id", "bar_interval")
 
 # What a yyyyMMdd key is divided by to name a partition of the facts. Daily facts use the next longer period.
@@ -139,11 +139,11 @@ class Warehouse:
 
     def refresh_days(self, changed: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame:
         """Rebuild only the days of some changed facts, each from all its facts, and return those bars."""
-        times = self.table("dim_datetime")
-        days = pin(dated_facts(changed, times, interval).select(*DAILY_KEY).distinct())
-        touched = partitions_of(times.join(days, "date_id", "left_semi"), self.partition("fact_ohlcv"))
+        days = pin(dated_facts(changed, self.table("dim_datetime"), interval).select(*DAILY_KEY).distinct())
+        times = pin(self.table("dim_datetime").join(days.select("date_id").distinct(), "date_id", "left_semi"))
+        touched = partitions_of(times, self.partition("fact_ohlcv"))
         bars = daily_facts(dated_facts(self.table("fact_ohlcv", touched), times, interval), self.table("dim_date"))
-        return self.merge_daily(bars.join(days, list(DAILY_KEY), "left_semi"))
+        return self.merge_daily(bars.join(days, list(DAILY_KEY)))
 
     def publish(self) -> None:
         """Make all changes to all tables visible at once."""
