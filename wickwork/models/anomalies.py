@@ -34,15 +34,17 @@ def _traits(candles: DataFrame, step_us: int) -> DataFrame:
 
     A spike is far from both its neighbours, while a real move stays close to the candle after it. Prices
     drift with the square root of time, so a neighbour beyond a gap is given that much more room.
+    Neighbours are sought within a week and on the candle's own grid, which bounds what one task sorts.
     """
     at, close = F.col("at"), F.col("close")
-    week = Window.partitionBy(round_down(at, WEEK_US), "symbol").orderBy(at)
+    week = Window.partitionBy("week", "symbol", "phase").orderBy(at)
 
     def distance(neighbour: Callable[[Column], Column]) -> Column:
         steps = F.greatest(F.abs(at - neighbour(at).over(week)) / step_us, F.lit(1.0))
         return F.abs(_contrast(close, neighbour(close).over(week))) / F.sqrt(steps)
 
-    return candles.withColumn("at", epoch_micros(F.col("open_time"))).select(
+    timed = candles.withColumn("at", epoch_micros(F.col("open_time")))
+    return timed.withColumns({"week": round_down(at, WEEK_US), "phase": F.pmod(at, F.lit(step_us))}).select(
         "row_id",
         "symbol",
         "open_time",

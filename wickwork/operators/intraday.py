@@ -18,15 +18,16 @@ QUANTILE_ACCURACY = 2000
 def _steps_between_closes(closes: DataFrame, step_us: int) -> DataFrame:
     """Pair each positive close at ``at`` with the one exactly a step earlier, as ``previous_close``.
 
-    Each ``day`` of a symbol is sorted on its own, with a copy of the earlier closes that it looks back to.
+    Only times in the same phase of the step can pair up. Those of one ``day`` and symbol are sorted together,
+    with a copy of the earlier close that they look back to, so a group never outgrows the steps in a day.
     """
     at = F.col("at")
     own_day, day_served = round_down(at, DAY_US), round_down(at + step_us, DAY_US)
     days = F.when(own_day == day_served, F.array(own_day)).otherwise(F.array(own_day, day_served))
-    same_phase = Window.partitionBy("day", "symbol").orderBy(F.pmod(at, F.lit(step_us)), at)
+    same_phase = Window.partitionBy("day", "symbol", "phase").orderBy(at)
     return (
         closes.where(is_finite("close") & (F.col("close") > 0))
-        .select("symbol", "at", "close", F.explode(days).alias("day"))
+        .select("symbol", "at", "close", F.pmod(at, F.lit(step_us)).alias("phase"), F.explode(days).alias("day"))
         .withColumns({"previous_at": F.lag(at).over(same_phase), "previous_close": F.lag("close").over(same_phase)})
         .where((F.col("day") == own_day) & (F.col("previous_at") == at - step_us))
     )

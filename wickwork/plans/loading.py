@@ -52,11 +52,11 @@ def create_warehouse(
     return star
 
 
-def _add_candles(star: Warehouse, candles: DataFrame, source: str, order: str) -> tuple[DataFrame, DataFrame]:
+def _add_candles(star: Warehouse, candles: DataFrame, source: str, order: str) -> DataFrame:
     """Merge valid candles into dimensions and facts; the greatest ``source``, then ``order``, wins a key.
 
-    Returns the candles with their fact keys, and the facts that were inserted. The dimensions need just
-    one column each, so the measures are read only once.
+    Returns the rewritten partitions of facts. The dimensions need just one column each, so the measures
+    are read only once.
     """
     _, times = run_together(
         star.spark,
@@ -66,20 +66,20 @@ def _add_candles(star: Warehouse, candles: DataFrame, source: str, order: str) -
     keyed = facts.with_fact_keys(candles, star.table("dim_symbol"))
     latest = latest_rows(keyed, MERGE_KEY, [source, order], MEASURES, {INSERTED_BY: F.min(source)}).drop(order)
     time_keys = times.select(datetime_key(F.col("open_time")).alias("datetime_id"))
-    inserted, *_ = run_together(
+    rewritten, *_ = run_together(
         star.spark,
         partial(star.merge_facts, latest, source, time_keys),
         partial(star.add_dates, times),
         partial(star.add_datetimes, times),
     )
-    return keyed, inserted
+    return rewritten
 
 
 def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame | None:
     """Load or reject, each as a whole, the files that the ledger does not hold yet, and enter them in it.
 
-    Returns the loaded candles with their fact keys, or None if there was no such file. Of the part of a
-    growing archive that comes before the first waiting file, only the file ids are read.
+    Returns the facts that may have changed, or None if there was no such file. Of the part of a growing
+    archive that comes before the first waiting file, only the file ids are read.
     """
     star.tables.declare(LEDGER, LEDGER_COLUMNS)
     is_sized = F.col("bar_interval") == interval
@@ -93,8 +93,10 @@ def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL
     recent = candles.where(is_sized & (F.col("file_id") >= first_waiting))
     verdicts = pin(load_verdicts(recent).join(finished, "file_id", "left"))
     accepted = keep_approved(recent, verdicts, "file_id", is_waiting & is_loaded)
-    merged, new = _add_candles(star, accepted, "file_id", "row_id")
+    last_id = star.last_id("ohlcv_id")
+    rewritten = _add_candles(star, accepted, "file_id", "row_id")
 
+    new = rewritten.where(F.col("ohlcv_id") > last_id)
     inserted = new.groupBy(F.col(INSERTED_BY).alias("file_id")).agg(F.count("*").alias("inserted_rows"))
     entries = verdicts.where(is_waiting).join(inserted, "file_id", "left").fillna({"inserted_rows": 0})
     outcome = {
@@ -103,7 +105,7 @@ def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL
         "replaced_rows": F.when(is_loaded, F.col("row_count") - F.col("inserted_rows")).otherwise(0),
     }
     star.tables.append(LEDGER, entries.withColumns(outcome).select(*LEDGER_COLUMNS), compact=True)
-    return merged
+    return rewritten.where(F.col("file_id") >= first_waiting)
 
 
 def load_in_stages(star: Warehouse, candles: DataFrame, stages: int, interval: str = BASE_INTERVAL) -> Iterator[int]:
@@ -151,8 +153,8 @@ def load_pages(spark: SparkSession, source: str, warehouse: str, interval: str =
     bad_rows = rows.where(F.isnotnull("reason")).select("page_id", "position", *SERIES_KEY, "fields", "reason")
 
     def load() -> None:
-        merged, _ = _add_candles(star, rows.where(F.isnull("reason")), "page_id", "position")
-        star.refresh_days(merged, interval)
+        rewritten = _add_candles(star, rows.where(F.isnull("reason")), "page_id", "position")
+        star.refresh_days(rewritten.where(F.isnotnull("page_id")), interval)
 
     run_together(
         spark,

@@ -40,14 +40,21 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. An existing file is never replaced."""
+def reveal(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file or folder its final name in one step. Nothing that exists is ever replaced."""
     file_system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location}.{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, draft)[1], path):
+        raise FileExistsError(f"Another writer created {location} first")
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    draft = f"{location}.{uuid4().hex}.draft"
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"Another writer created {location} first")
+    reveal(spark, draft, location)

@@ -113,7 +113,7 @@ class Warehouse:
         self._write("dim_datetime", dimensions.merge_datetimes(self.table("dim_datetime"), candles))
 
     def merge_facts(self, incoming: DataFrame, source: str, times: DataFrame | None = None) -> DataFrame:
-        """Upsert facts with distinct keys, and return the rows that this inserted.
+        """Upsert facts with distinct keys, and return the partitions that this rewrote, with their sources.
 
         ``source`` names the one of ``FACT_SOURCES`` that orders them. ``times`` spares a pass over them if
         it already lists their ``datetime_id`` values.
@@ -123,7 +123,7 @@ class Warehouse:
         changes = incoming.withColumn("vwap", F.lit(None).cast(VOLUME_TYPE))
         merged = merge_rows(self.facts_with_sources(touched), changes, MERGE_KEY, last_id, source, [INSERTED_BY])
         self._write(name, merged.withColumn("vwap", F.coalesce("vwap", stored_vwap())))
-        return self.facts_with_sources(touched).where(F.col("ohlcv_id") > last_id)
+        return self.facts_with_sources(touched)
 
     def merge_daily(self, bars: DataFrame) -> DataFrame:
         """Upsert daily bars with distinct keys, and return them."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.functions.times import HOUR_US, micros_between, month_key, step_micros
+from wickwork.functions.times import HOUR_US, micros_between, step_micros
 from wickwork.operators.gaps import covered_spans, gaps_between_runs, unbroken_runs
 from wickwork.operators.panel import market_panel
 from wickwork.operators.quality import row_faults
@@ -31,7 +31,7 @@ def count_faults(candles: DataFrame, location: str, late_hours: int = LATE_HOURS
 
     def update(tables: TableSet, changed: DataFrame) -> None:
         flagged = pin(changed.withColumn("alert", F.greatest(*ALERTING_FAULTS) > 0))
-        tables.upsert("quality_counters", flagged, ["fetch_date", "bar_interval"], month_key(F.col("fetch_date")))
+        tables.upsert("quality_counters", flagged, ["fetch_date", "bar_interval"], F.year("fetch_date"))
 
     return into_tables(counters, location, "count_faults", update)
 
@@ -45,7 +45,7 @@ def watch_gaps(candles: DataFrame, location: str, interval: str = BASE_INTERVAL)
     bucket = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS))
 
     def update(tables: TableSet, batch: DataFrame) -> None:
-        spans = pin(covered_spans(market_panel(batch, interval), ["symbol"], step))
+        spans = pin(covered_spans(batch, ["symbol"], step))
         tables.declare("unbroken_runs", dict(spans.dtypes))
         touched = partitions_of(spans, bucket)
         runs = pin(unbroken_runs(tables.read("unbroken_runs", touched).unionByName(spans), ["symbol"], step))
@@ -56,4 +56,4 @@ def watch_gaps(candles: DataFrame, location: str, interval: str = BASE_INTERVAL)
             lambda: tables.replace_partitions("open_gaps", gaps, bucket, ["symbol", "gap_start"], emptied=touched),
         )
 
-    return into_tables(candles, location, "watch_gaps", update)
+    return into_tables(market_panel(candles, interval).select("symbol", "open_time"), location, "watch_gaps", update)

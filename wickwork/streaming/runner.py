@@ -1,12 +1,16 @@
 """Reading a landing folder as a stream, and replaying stored rows through a streaming job."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork.operators.ordering import consecutive_parts
 from wickwork.schemas import TABLES, ddl
+from wickwork.session import run_together
+from wickwork.sources import folders
+from wickwork.sources.scratch import work_folder
 from wickwork.sources.table_set import TableSet
 from wickwork.sources.tables import read_table
 
@@ -14,8 +18,8 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with a table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    """Stream the Parquet files that land anywhere under a folder, with a table's declared schema."""
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
     return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(folder)
 
 
@@ -58,8 +62,11 @@ def replay(
     The job stops after each delivery and is started anew for the next, as under a scheduler. Rows with
     equal ``arrival`` come in the same delivery.
     """
-    landing = f"{location}/_landing"
-    for index, delivery in enumerate(consecutive_parts(read_table(spark, source, table), arrival, deliveries)):
-        delivery.write.mode("append" if index else "errorifexists").parquet(landing)
+    parts = consecutive_parts(read_table(spark, source, table), arrival, deliveries)
+    folder = work_folder(spark, "replay")
+    drafts, landing = [f"{folder}/draft-{index}" for index in range(len(parts))], f"{folder}/landing"
+    run_together(spark, *[partial(part.write.parquet, draft) for part, draft in zip(parts, drafts)])
+    for index, draft in enumerate(drafts):
+        folders.reveal(spark, draft, f"{landing}/delivery-{index}")
         catch_up(job(read_landing(spark, landing, table), location))
     return TableSet(spark, location)

@@ -19,9 +19,9 @@ def load_files(candles: DataFrame, warehouse: str, interval: str = BASE_INTERVAL
 
     def load(tables: TableSet, batch: DataFrame) -> None:
         star = Warehouse(tables)
-        merged = add_files(star, batch, interval)
-        if merged is not None:
-            star.refresh_days(merged, interval)
+        changed = add_files(star, batch, interval)
+        if changed is not None:
+            star.refresh_days(changed, interval)
 
     # Spark prunes nothing inside a batch, so the stream itself is narrowed.
     sized = candles.where(F.col("bar_interval") == interval).drop("close_time", "ignore_field", "fetched_at")
