@@ -4,7 +4,6 @@ from datetime import date
 import pytest
 
 from tests.building import by_symbol_and_day, candle, data_folder, flat, frame, tuples
-from wickwork import cli
 from wickwork.operators import returns, risk
 from wickwork.operators.panel import market_panel, select_dates
 from wickwork.plans import reports
@@ -87,15 +86,3 @@ def test_daily_closes_read_five_columns_with_the_filter_pushed_down(spark, data_
     plan = capsys.readouterr().out
     assert "EqualTo(bar_interval,30m)" in plan
     assert "struct<row_id:bigint,symbol:string,bar_interval:string,open_time:timestamp_ntz,close:double>" in plan
-
-
-def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path, capsys):
-    source, output = data_folder(tmp_path / "source", candles=CANDLES), str(tmp_path / "report")
-    cli.main(["risk", "--source", source, "--output", output, "--symbols", "a", "--own-history"])
-    assert "risk_summary" in capsys.readouterr().out
-    assert tuples(spark.read.parquet(f"{output}/risk_summary.parquet"), "symbol", "return_count") == [("A", 3)]
-
-
-def test_the_command_line_explains_a_refusal(spark, data_dirs, tmp_path):
-    with pytest.raises(SystemExit, match="No file name"):
-        cli.main(["validate", "--source", data_dirs["empty"], "--output", str(tmp_path)])

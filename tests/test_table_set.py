@@ -37,6 +37,15 @@ def test_an_upsert_rewrites_only_its_partitions_and_spares_earlier_readers(spark
     assert [Path(folder).name for folder in tables.superseded_folders()] == ["part=0"]
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    tables = TableSet(session, str(tmp_path))
+    rows = session.range(100_000, numPartitions=8).withColumn("noise", F.xxhash64("id"))
+    assert tables.replace_partitions("rows", rows, (F.col("id") > 10).cast("int"), ["id"]).count() == 100_000
+    assert len(tables.read("rows", [0]).inputFiles()) == 1 and len(tables.read("rows", [1]).inputFiles()) > 4
+
+
 def test_a_reader_always_finds_the_latest_edition(spark, tmp_path):
     for edition in range(10):
         tables = TableSet(spark, str(tmp_path))

@@ -81,12 +81,16 @@ def winning_changes(judged: DataFrame) -> DataFrame:
 
 
 def with_actions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Mark each fact as 'inserted', 'updated' or 'unchanged' since an earlier state of the table."""
+    """Mark each fact as 'inserted', 'updated' or 'unchanged' by staged changes, against an earlier state.
+
+    Only facts that carry a ``change_id`` are compared.
+    """
     measures = F.struct(*MEASURES)
     action = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") != measures, "updated")
-    return after.join(before.select("ohlcv_id", measures.alias("earlier")), "ohlcv_id", "left").select(
-        *after.columns, action.otherwise("unchanged").alias("action")
-    )
+    earlier = before.select("ohlcv_id", measures.alias("earlier"))
+    compared = after.where(F.isnotnull("change_id")).join(earlier, "ohlcv_id", "left")
+    marked = compared.select(*after.columns, action.otherwise("unchanged").alias("action"))
+    return marked.unionByName(after.where(F.isnull("change_id")).withColumn("action", F.lit("unchanged")))
 
 
 def dated_facts(facts: DataFrame, dim_datetime: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame:

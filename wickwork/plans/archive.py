@@ -17,11 +17,11 @@ from wickwork.sources import folders
 from wickwork.sources.candle_files import open_candles, scan_folder
 from wickwork.sources.scratch import pin
 from wickwork.sources.series_files import write_series
-from wickwork.sources.tables import read_table, write_table, write_tables
+from wickwork.sources.tables import read_table, table_path, write_table, write_tables
 
 
 def _refuse_writing_into(spark: SparkSession, source: str, output: str) -> None:
-    if folders.is_within(spark, output, source):
+    if folders.is_within(spark, output, source) or folders.is_within(spark, source, table_path(output, "candles")):
         raise ValueError(f"This job writes a candles table, so its output must lie outside {source}")
 
 

@@ -22,6 +22,7 @@ from wickwork.session import run_together
 from wickwork.sources.candle_files import open_candles
 from wickwork.sources.pages import bad_pages, parse_page_log, storable_rows
 from wickwork.sources.scratch import pin
+from wickwork.sources.table_set import partitions_of
 from wickwork.sources.tables import read_table
 from wickwork.sources.warehouse import INSERTED_BY, MERGE_KEY, Warehouse, read_star
 
@@ -183,12 +184,15 @@ def add_changes(star: Warehouse, staged: DataFrame) -> DataFrame:
 
 def merge_staged(spark: SparkSession, source: str, warehouse: str) -> dict[str, DataFrame]:
     """Merge staged changes into the facts, and return every fact with the ``action`` taken on it."""
-    star = Warehouse.open(spark, warehouse)
-    before = star.table("fact_ohlcv")
-    add_changes(star, read_table(spark, source, "staged_facts"))
+    before, star = (Warehouse.open(spark, warehouse) for _ in range(2))
+    applied = add_changes(star, read_table(spark, source, "staged_facts"))
     star.publish()
+    touched = partitions_of(applied, star.partition("fact_ohlcv"))
+    rewritten = facts.with_actions(before.table("fact_ohlcv", touched), star.facts_with_sources(touched))
+    others = star.table("fact_ohlcv", star.tables.partitions("fact_ohlcv") - set(touched))
+    unchanged = others.withColumn("action", F.lit("unchanged"))
     return {
-        "facts": facts.with_actions(before, star.table("fact_ohlcv")),
+        "facts": rewritten.select(*unchanged.columns).unionByName(unchanged),
         "quarantined_changes": star.table("quarantined_changes"),
     }
 

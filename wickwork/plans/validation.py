@@ -11,6 +11,7 @@ from wickwork.operators.gaps import find_gaps, gap_warnings, unsupported_series
 from wickwork.operators.panel import market_panel
 from wickwork.schemas import BASE_INTERVAL, SERIES_KEY
 from wickwork.sources.candle_files import open_candles
+from wickwork.sources.scratch import pin
 from wickwork.sources.tables import write_table, write_tables
 from wickwork.sources.warehouse import read_star
 
@@ -58,6 +59,7 @@ def gate_files(spark: SparkSession, source: str, profile: str | None = None) ->
     """Judge every file under all three rule profiles, and refuse the input if any fails under ``profile``."""
     verdicts = quality.gate_verdicts(*_typed_files(spark, source))
     if profile is not None:
+        verdicts = pin(verdicts)
         quality.enforce_gate(verdicts, profile)
     return {"verdicts": verdicts}
 

@@ -12,7 +12,7 @@ from wickwork.schemas import CANDLE_KEY, SERIES_KEY, TABLES, ddl
 from wickwork.session import shuffle_partitions
 
 SERIES = "series"
-ROWS_PER_FILE = 200_000
+ROWS_PER_FILE = 100_000
 
 # Longer names are replaced by their hash, to stay within what file systems allow.
 LONGEST_NAME = 64

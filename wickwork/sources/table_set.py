@@ -58,6 +58,10 @@ class TableSet:
         """Add an empty table unless one of that name exists."""
         self._tables.setdefault(name, {"columns": dict(columns), "folders": {}})
 
+    def partitions(self, name: str) -> set[int]:
+        """The partitions that a partitioned table holds."""
+        return set(map(int, self._tables[name]["folders"]))
+
     def read(
         self,
         name: str,

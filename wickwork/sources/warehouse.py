@@ -140,7 +140,9 @@ class Warehouse:
     def refresh_days(self, changed: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame:
         """Rebuild only the days of some changed facts, each from all its facts, and return those bars."""
         days = pin(dated_facts(changed, self.table("dim_datetime"), interval).select(*DAILY_KEY).distinct())
-        times = pin(self.table("dim_datetime").join(days.select("date_id").distinct(), "date_id", "left_semi"))
+        # One row a date, so the calendar bounds this broadcast.
+        dates = days.select("date_id").distinct()
+        times = pin(self.table("dim_datetime").join(F.broadcast(dates), "date_id", "left_semi"))
         touched = partitions_of(times, self.partition("fact_ohlcv"))
         bars = daily_facts(dated_facts(self.table("fact_ohlcv", touched), times, interval), self.table("dim_date"))
         return self.merge_daily(bars.join(days, list(DAILY_KEY)))

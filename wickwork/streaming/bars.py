@@ -44,7 +44,7 @@ def _revised_volatility(tables: TableSet, changed: DataFrame, window: int) -> Da
     touched = earliest_changes.join(tables.read("current_volatility"), "symbol", "left")
     is_full = F.col("return_count") == window
     reach = F.when(is_full, F.col("window_start")).otherwise(F.least("d", "window_start"))
-    since = touched.agg(F.min(reach)).first()[0]
+    since = F.date_from_unix_date(F.lit(touched.agg(F.unix_date(F.min(reach))).first()[0]))
 
     histories = closes.join(earliest_changes, "symbol", "left_semi")
     figures = pin(current_volatility(histories.where(F.col("d") >= since), window))
