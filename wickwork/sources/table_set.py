@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.schemas import ddl
 from wickwork.sources import folders
@@ -104,15 +105,18 @@ class TableSet:
         partition: Column,
         order: Sequence[str],
         emptied: Iterable[int] = (),
+        spread: int = 1,
     ) -> DataFrame:
         """Write anew the partitions that rows fall in, and return them as written.
 
         Partitions listed in ``emptied`` end up empty unless rows fall in them. Rebalancing splits a large
         partition over many tasks and merges small ones, and ``order`` lets readers skip row groups.
+        Where partitions are few, ``spread`` cuts each into that many pieces beforehand.
         """
         self.declare(name, dict(rows.dtypes))
         folder = self._new_folder(name)
-        arranged = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+        place = {PARTITION: partition, "_piece": F.pmod(F.xxhash64(order[0]), F.lit(spread))}
+        arranged = rows.withColumns(place).hint("rebalance", *place).drop("_piece")
         writer = arranged.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION)
         writer.parquet(f"{self.location}/{folder}")
         written = self._partition_folders(folder)

@@ -31,6 +31,7 @@ MERGE_KEY = ("datetime_id", "symbol_id", "bar_interval")
 # What a yyyyMMdd key is divided by to name a partition of the facts. Daily facts use the next longer period.
 PERIOD_DIVISORS = {"day": 1, "month": 100}
 PLAUSIBLE_DATE_KEYS = (1970_01_01, 2199_12_31)
+WRITE_SPREAD = {"fact_ohlcv": 2, "fact_ohlcv_daily": 16}
 
 
 class Warehouse:
@@ -153,7 +154,8 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame) -> None:
         if name in FACTS:
-            written = self.tables.replace_partitions(name, rows, self.partition(name), NATURAL_KEYS[name])
+            partition, order = self.partition(name), NATURAL_KEYS[name]
+            written = self.tables.replace_partitions(name, rows, partition, order, spread=WRITE_SPREAD[name])
         else:
             written = self.tables.replace(name, rows.hint("rebalance"))
         ids = [column for column in SURROGATE_IDS if column in written.columns]
