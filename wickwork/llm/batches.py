@@ -93,3 +93,15 @@ def split_words(texts: pa.Array) -> Words:
     sizes = np.diff(offsets_of(filled)[offsets_of(pc.list_value_length(pieces).to_numpy())])
     coded = (flat if filled.all() else flat.filter(filled)).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), sizes)
+
+
+def one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
+    """A batch of a single row. Arrays become its list cells without a Python loop."""
+
+    def cell(field: pa.Field) -> pa.Array:
+        value = values[field.name]
+        if pa.types.is_list(field.type):
+            return pa.ListArray.from_arrays([0, len(value)], pa.array(value, field.type.value_type))
+        return pa.array([value], field.type)
+
+    return pa.record_batch([cell(field) for field in schema], schema=schema)

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from wickwork.llm.credentials import find_credentials
 from wickwork.llm.decontamination import find_contamination
 from wickwork.llm.documents import in_fold
+from wickwork.llm.katz import fit_katz, score_corpus
 from wickwork.llm.language import fit_languages, identify_languages
 from wickwork.llm.licenses import scan_licenses
 from wickwork.llm.mixing import fit_mixture, mixture_report, tempered_margins
+from wickwork.llm.near_duplicates import find_near_duplicates
+from wickwork.llm.repeats import repeat_report
+from wickwork.llm.token_blocks import encode_corpus
+from wickwork.sources.scratch import work_folder
 from wickwork.sources.tables import table_path
 
 
@@ -30,6 +35,36 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under a trigram model that has not seen the fifth marked ``held_out``."""
+    corpus = encode_corpus(read_corpus_table(spark, folder), training=~in_fold(5, 1))
+    return score_corpus(fit_katz(corpus, work_folder(spark, "katz-model")), corpus).select(
+        "doc_id",
+        (~F.col("trains")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.vocabulary.counts.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
+    return repeat_report(read_corpus_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus_table(spark, folder)).drop("key")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, and how closely the best one follows its template."""
     found = scan_licenses(read_corpus_table(spark, folder))

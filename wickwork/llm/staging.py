@@ -57,10 +57,15 @@ class Staging:
         for path in list(self._made):
             self._remove(path)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once, into a new temporary table."""
+    def folder(self) -> str:
+        """A new temporary location."""
         path = work_folder(self._spark, self._label)
         self._made[path] = None
+        return path
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, into a new temporary table."""
+        path = self.folder()
         table = self._made[path] = write_once(rows, path)
         return table
 
