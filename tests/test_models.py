@@ -89,14 +89,14 @@ def test_a_side_that_is_constant_on_the_common_dates_has_no_correlation(spark):
     ]
 
 
-@pytest.mark.parametrize(("data", "direct_dates"), [("awkward", 1000), ("sf0.01", 1000), ("sf0.01", 10)])
-def test_the_leading_factor_is_the_top_eigenvector(spark, data_dirs, data, direct_dates):
+@pytest.mark.parametrize(("data", "block_width"), [("awkward", 64), ("sf0.01", 1000), ("sf0.01", 4)])
+def test_the_leading_factor_is_the_top_eigenvector(spark, data_dirs, data, block_width):
     returns = returns_of(data_dirs[data])
     returns = returns.loc[:, (returns.count() >= 30) & (returns.nunique() > 1)]
     scores = ((returns - returns.mean()) / returns.std()).fillna(0).to_numpy()
     values, vectors = np.linalg.eigh(scores.T @ scores)
     loadings = vectors[:, -1] * np.sign(vectors[:, -1].sum())
-    found = factor.leading_factor(read_daily_returns(spark, data_dirs[data]), direct_dates=direct_dates).collect()
+    found = factor.leading_factor(read_daily_returns(spark, data_dirs[data]), block_width=block_width).collect()
     assert {row.symbol: row.loading for row in found} == pytest.approx(dict(zip(returns.columns, loadings)), abs=1e-9)
     assert [row.explained_share for row in found] == pytest.approx([values[-1] / values.sum()] * len(found))
 
@@ -218,7 +218,7 @@ def test_regimes_recover_planted_storms_despite_a_bad_tick(spark):
     found = regimes.volatility_regimes(by_symbol_and_day(spark, "log_return", series)).toArrow().to_pandas()
     days = dict(list(found.sort_values("d").groupby("symbol")))
     assert {symbol: len(rows) for symbol, rows in days.items()} == {name: len(rows) for name, rows in series.items()}
-    assert found["stormy_probability"].between(0, 1).all()
+    assert found["stormy_probability"].between(0, 1).all() and found["converged"].all()
     for symbol in ("clean", "ticked"):
         assert ((days[symbol]["regime"] == "stormy") == stormy).mean() > 0.93
         levels = days[symbol].groupby("regime")["regime_volatility"].mean()
@@ -226,13 +226,35 @@ def test_regimes_recover_planted_storms_despite_a_bad_tick(spark):
     assert all(set(days[symbol]["regime"]) == {"calm"} for symbol in ("pegged", "new", "even"))
 
 
-def test_planted_bad_candles_and_no_others_are_anomalies(spark):
+def test_a_regime_fit_ignores_its_batch_and_says_when_it_stopped_early(monkeypatch):
+    dice = np.random.default_rng(13)
+    batch = [dice.normal(size=size) * np.where(np.arange(size) // 30 % 2, 0.04, 0.01) for size in (90, 400, 2)]
+    for returns, together in zip(batch, regimes._fit_regimes(batch)):
+        (alone,) = regimes._fit_regimes([returns])
+        np.testing.assert_allclose(np.hstack(alone), np.hstack(together), atol=1e-9)
+    monkeypatch.setattr(regimes, "MAX_ITERATIONS", 1)
+    assert [fit[-1] for fit in regimes._fit_regimes([batch[0], np.zeros(5)])] == [False, True]
+
+
+def ordinary_candles() -> list[dict]:
     dice, rows = np.random.default_rng(12), []
     for slot in range(600):
         opening, close = 100 * np.exp(dice.normal(0, 0.002, 2))
         prices = {"open": opening, "close": close, "high": max(opening, close) + 0.1, "low": min(opening, close) - 0.1}
         trading = {"volume": dice.lognormal(3, 0.3), "num_trades": int(dice.integers(20, 60))}
         rows.append(candle(at("2024-01-01") + slot * HALF_HOUR, **prices, **trading))
+    return rows
+
+
+def test_spikes_at_the_edge_of_a_week_or_off_the_grid_flag_only_themselves(spark):
+    times = [at("2024-01-04 00:30"), at("2024-01-09 00:37")]
+    spikes = [candle(time, **flat(1000), volume=20, num_trades=40, row_id=10**9 + time.day) for time in times]
+    scores = anomalies.anomaly_scores(frame(spark, "candles", ordinary_candles() + spikes))
+    assert tuples(scores.where("is_anomaly"), "open_time", "oddest_trait") == [(time, "spike") for time in times]
+
+
+def test_planted_bad_candles_and_no_others_are_anomalies(spark):
+    rows = ordinary_candles()
     planted = {50: flat(1000), 150: {"high": 150}, 250: {"volume": 1e9, "num_trades": 4000}, 350: flat(0)}
     harmless = {400: flat(100) | {"volume": 0, "num_trades": 0}, 450: {"close": None}, 500: {"high": float("inf")}}
     for slot, cells in (planted | harmless).items():

@@ -1,21 +1,19 @@
 """Scoring candles that pass validation yet look like bad data."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.faults import first_reason, is_sound
-from wickwork.functions.numbers import round_down
-from wickwork.functions.times import WEEK_US, epoch_micros, step_micros
+from wickwork.functions.times import epoch_micros, step_micros
 from wickwork.operators.joins import lookup_join
-from wickwork.operators.ordering import latest_rows
-from wickwork.schemas import BASE_INTERVAL, MEASURES
+from wickwork.operators.ordering import latest_rows, with_previous
+from wickwork.schemas import BASE_INTERVAL, MEASURES, PRICES
 from wickwork.sources.scratch import pin
 
 # Real candles have fat tails and reach ten deviations now and then; bad data lies far beyond.
 ANOMALY_SCORE = 20.0
 QUANTILE_ACCURACY = 1000
+JUDGED = (*PRICES, "volume", "num_trades")
 
 # The 10th and 90th percentile of a normal distribution lie this many deviations apart.
 DECILE_SPAN = 2.563
@@ -34,23 +32,26 @@ def _traits(candles: DataFrame, step_us: int) -> DataFrame:
 
     A spike is far from both its neighbours, while a real move stays close to the candle after it. Prices
     drift with the square root of time, so a neighbour beyond a gap is given that much more room.
-    Neighbours are sought within a week and on the candle's own grid, which bounds what one task sorts.
+    Neighbours are the symbol's nearest candles in time, on its grid or not. Its first and last have only one.
     """
     at, close = F.col("at"), F.col("close")
-    week = Window.partitionBy("week", "symbol", "phase").orderBy(at)
 
-    def distance(neighbour: Callable[[Column], Column]) -> Column:
-        steps = F.greatest(F.abs(at - neighbour(at).over(week)) / step_us, F.lit(1.0))
-        return F.abs(_contrast(close, neighbour(close).over(week))) / F.sqrt(steps)
+    def distance(neighbour: str) -> Column:
+        steps = F.greatest(F.abs(at - F.col(f"{neighbour}.at")) / step_us, F.lit(1.0))
+        return F.abs(_contrast(close, F.col(f"{neighbour}.close"))) / F.sqrt(steps)
 
-    timed = candles.withColumn("at", epoch_micros(F.col("open_time")))
-    return timed.withColumns({"week": round_down(at, WEEK_US), "phase": F.pmod(at, F.lit(step_us))}).select(
+    micros = epoch_micros(F.col("open_time"))
+    linked = candles.withColumns({"at": micros, "backwards": -micros})
+    for order, neighbour in (("at", "before"), ("backwards", "after")):
+        linked = with_previous(pin(linked), ["symbol"], [order], ["at", "close"])
+        linked = linked.withColumnRenamed("previous", neighbour)
+    return linked.select(
         "row_id",
         "symbol",
         "open_time",
         _contrast(close, F.col("open")).alias("move"),
         _contrast(F.col("high"), F.col("low")).alias("range"),
-        F.least(distance(F.lag), distance(F.lead)).alias("spike"),
+        F.least(distance("before"), distance("after")).alias("spike"),
         F.log("volume").alias("volume"),
         F.log("num_trades").alias("trades"),
         (F.log("volume") - F.log("num_trades")).alias("trade_size"),
@@ -65,7 +66,7 @@ def anomaly_scores(panel: DataFrame, threshold: float = ANOMALY_SCORE, interval:
     are estimated from deciles and so are not widened by the anomalies themselves.
     """
     sound = latest_rows(panel, ["symbol", "open_time"], ["row_id"], MEASURES).where(is_sound())
-    traits = pin(_traits(sound, step_micros(interval)))
+    traits = pin(_traits(sound.select("row_id", "symbol", "open_time", *JUDGED), step_micros(interval)))
     usual = []
     for name, floor in LEAST_DEVIATIONS.items():
         deciles = F.percentile_approx(name, [0.1, 0.5, 0.9], QUANTILE_ACCURACY)

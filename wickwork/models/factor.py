@@ -21,10 +21,7 @@ from wickwork.sources.tables import empty_table, small_table
 
 COLUMNS = {"symbol": "string", "loading": "double", "explained_share": "double"}
 
-# Up to this many dates, Z' Z is formed in one pass (32 MB). Beyond, a thin basis is refined pass by pass.
-DIRECT_DATES = 2048
-BASIS_WIDTH = 64
-MAX_PASSES = 1000
+BLOCK_WIDTH = 64
 TOLERANCE = 1e-11
 SYMBOLS_PER_TASK = 4096
 
@@ -52,28 +49,30 @@ def _gram_times(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> n
         yield pd.DataFrame({"row": range(len(product)), "cells": list(product)})
 
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("cells")))).alias("cells")
-    rows = series.mapInPandas(multiply, "row int, cells array<double>").groupBy("row").agg(total).collect()
+    rows = series.mapInPandas(multiply, "row int, cells array<double>").groupBy("row").agg(total).toArrow()
     shared.unpersist()
-    return np.array([cells for _, cells in sorted(rows)])
+    return rows.sort_by("row")["cells"].combine_chunks().flatten().to_numpy().reshape(basis.shape)
 
 
-def _leading_eigenpair(series: DataFrame, calendar: np.ndarray, direct_dates: int) -> tuple[float, np.ndarray]:
-    size = len(calendar)
-    if size <= direct_dates:
-        basis = np.eye(size)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, min(BASIS_WIDTH, size))))[0]
-    for _ in range(MAX_PASSES):
-        image = _gram_times(series, calendar, basis)
+def _leading_eigenpair(series: DataFrame, calendar: np.ndarray, block_width: int) -> tuple[float, np.ndarray]:
+    """Block Lanczos: each pass over the symbols adds a thin block to the basis, until that holds the eigenvector.
+
+    A few passes usually do. At worst the basis comes to span all dates, and the answer is then exact.
+    """
+    basis = image = np.empty((len(calendar), 0))
+    block = np.random.default_rng(0).normal(size=(len(calendar), block_width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        basis, block = np.hstack([basis, block]), _gram_times(series, calendar, block)
+        image = np.hstack([image, block])
         values, vectors = np.linalg.eigh(basis.T @ image)
         value, vector = values[-1], basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - value * vector) <= TOLERANCE * value:
+        residual = np.linalg.norm(image @ vectors[:, -1] - value * vector)
+        if residual <= TOLERANCE * value or basis.shape[1] == len(calendar):
             return float(value), vector
-        basis = np.linalg.qr(image)[0]
-    raise ArithmeticError(f"The leading factor did not settle in {MAX_PASSES} passes")
 
 
-def leading_factor(returns: DataFrame, min_returns: int = 30, direct_dates: int = DIRECT_DATES) -> DataFrame:
+def leading_factor(returns: DataFrame, min_returns: int = 30, block_width: int = BLOCK_WIDTH) -> DataFrame:
     """Each symbol's loading on the first principal component, and the share of variance that it explains."""
     spark = returns.sparkSession
     series = pin(_standardised(returns, min_returns))
@@ -82,8 +81,8 @@ def leading_factor(returns: DataFrame, min_returns: int = 30, direct_dates: int
     if not dates:
         return empty_table(spark, COLUMNS)
     calendar, score_sums, square_sums = map(np.array, zip(*dates))
-    spread = series.repartition(math.ceil(series.count() / SYMBOLS_PER_TASK))
-    eigenvalue, factor = _leading_eigenpair(spread, calendar, direct_dates)
+    spread = pin(series.repartition(math.ceil(series.count() / SYMBOLS_PER_TASK)))
+    eigenvalue, factor = _leading_eigenpair(spread, calendar, block_width)
     weights = factor * math.copysign(1 / math.sqrt(eigenvalue), score_sums @ factor)
     by_date = small_table(spark, {"day": "int", "weight": "double"}, list(zip(calendar.tolist(), weights.tolist())))
     return (

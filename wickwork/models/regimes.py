@@ -1,10 +1,15 @@
-"""Calm and stormy spells: a two-state hidden Markov model per symbol, fitted by Baum-Welch."""
+"""Calm and stormy spells: a two-state hidden Markov model per symbol, fitted by Baum-Welch.
+
+Many symbols are fitted at once, as the columns of matrices that have a row per day.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.models.series import by_day, daily_series, fit_each
+from wickwork.models.series import by_day, daily_series, fit_together
 
 # Returns follow a Student t in either regime, so one bad tick cannot claim a regime for itself.
 DEGREES_OF_FREEDOM = 8.0
@@ -19,58 +24,79 @@ MAX_ITERATIONS = 200
 TOLERANCE = 1e-3
 
 
-def _smooth(odds: np.ndarray, enter: float, leave: float) -> tuple[np.ndarray, np.ndarray]:
+def _smooth(odds: np.ndarray, enter: np.ndarray, leave: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per day the chance of a storm, and per pair of days the chance that both are stormy.
 
-    ``odds`` says how much likelier each day's return is in a storm than in a calm.
+    ``odds`` says how much likelier each day's return is in a storm than in a calm. Beyond the end of a series it
+    is 1, which tells nothing and so changes no earlier day.
     """
-    filtered, expected = [], enter / (enter + leave)
-    for ratio in odds.tolist():
-        belief = expected * ratio / (expected * ratio + 1 - expected)
-        filtered.append(belief)
-        expected = belief * (1 - leave) + (1 - belief) * enter
-    stormy, lasting = [filtered[-1]], []
-    for belief in filtered[-2::-1]:
-        expected = belief * (1 - leave) + (1 - belief) * enter
-        lasting.append(belief * (1 - leave) * stormy[-1] / expected)
-        stormy.append(lasting[-1] + belief * leave * (1 - stormy[-1]) / (1 - expected))
-    return np.clip(stormy[::-1], 0, 1), np.array(lasting)
-
-
-def _fit_regimes(returns: np.ndarray) -> tuple:
-    squares = returns**2
-    always_calm = np.zeros(len(returns)), np.sqrt(squares.mean()), np.nan
-    if np.ptp(squares) == 0:
-        return always_calm
-    typical = np.median(squares[squares > 0])
+    filtered, expected = np.empty_like(odds), enter / (enter + leave)
+    for day, ratio in enumerate(odds):
+        filtered[day] = expected * ratio / (expected * (ratio - 1) + 1)
+        expected = filtered[day] * (1 - leave - enter) + enter
+    expected = filtered * (1 - leave - enter) + enter
+    if_stormy, if_calm = filtered * (1 - leave) / expected, filtered * leave / (1 - expected)
+    stormy, slope = filtered.copy(), if_stormy - if_calm
+    for day in range(len(odds) - 2, -1, -1):
+        stormy[day] = if_calm[day] + slope[day] * stormy[day + 1]
+    return np.clip(stormy, 0, 1), if_stormy[:-1] * stormy[1:]
+
+
+def _baum_welch(series: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For some series of squared returns: the chances of a storm, both regimes' scales, and which converged."""
+    lengths = np.array([len(values) for values in series])
+    observed = np.arange(lengths.max())[:, None] < lengths
+    squares, stormy = np.zeros((2, *observed.shape))
+    squares.T[observed.T] = np.concatenate(series)
+    typical = np.array([np.median(values[values > 0]) for values in series])
     scales = typical * np.array([[1.0], [5.0]])
-    enter = leave = PRIOR_SWITCHES / (PRIOR_STAYS + PRIOR_SWITCHES)
-    stormy = np.zeros(len(returns))
+    switches = np.full_like(scales, PRIOR_SWITCHES / (PRIOR_STAYS + PRIOR_SWITCHES))
+    moving = np.arange(len(series))
     for _ in range(MAX_ITERATIONS):
-        spread = DEGREES_OF_FREEDOM + squares / scales
-        log_density = -0.5 * (np.log(scales) + (DEGREES_OF_FREEDOM + 1) * np.log(spread))
-        before, (stormy, lasting) = stormy, _smooth(np.exp(log_density[1] - log_density[0]), enter, leave)
-        if np.abs(stormy - before).max() < TOLERANCE:
+        seen, scale = observed[:, moving], scales[:, None, moving]
+        spread = DEGREES_OF_FREEDOM + squares[:, moving] / scale
+        log_density = -0.5 * (np.log(scale) + (DEGREES_OF_FREEDOM + 1) * np.log(spread))
+        chances, lasting = _smooth(np.exp((log_density[1] - log_density[0]) * seen), *switches[:, moving])
+        moves = (np.abs(chances - stormy[:, moving]) * seen).max(axis=0) >= TOLERANCE
+        stormy[:, moving] = chances
+
+        shares = np.stack([1 - chances, chances]) * seen + np.finfo(float).tiny
+        damped = np.average(squares[:, moving] * (DEGREES_OF_FREEDOM + 1) / spread, axis=1, weights=shares)
+        days_before = (shares[:, :-1] * seen[1:]).sum(axis=1)
+        changes = np.stack([shares[1, 1:].sum(axis=0), days_before[1]]) - (lasting * seen[1:]).sum(axis=0)
+        moving = moving[moves]
+        scales[:, moving] = np.maximum(damped[:, moves], LEAST_SCALE_SHARE * typical[moving])
+        switches[:, moving] = ((changes + PRIOR_SWITCHES) / (days_before + PRIOR_STAYS + PRIOR_SWITCHES))[:, moves]
+        if not len(moving):
             break
-        shares = np.stack([1 - stormy, stormy]) + np.finfo(float).tiny
-        damped = squares * (DEGREES_OF_FREEDOM + 1) / spread
-        scales = np.maximum(np.average(damped, axis=1, weights=shares, keepdims=True), LEAST_SCALE_SHARE * typical)
-        calm_days, stormy_days = shares[:, :-1].sum(axis=1) + PRIOR_STAYS + PRIOR_SWITCHES
-        enter = (stormy[1:].sum() - lasting.sum() + PRIOR_SWITCHES) / calm_days
-        leave = (stormy[:-1].sum() - lasting.sum() + PRIOR_SWITCHES) / stormy_days
-    calm, storm = np.sqrt(scales[:, 0] * DEGREES_OF_FREEDOM / (DEGREES_OF_FREEDOM - 2))
-    if max(calm, storm) < LEAST_CONTRAST * min(calm, storm):
-        return always_calm
-    return (stormy, calm, storm) if calm <= storm else (1 - stormy, storm, calm)
+    return stormy.T, scales.T, ~np.isin(np.arange(len(series)), moving)
+
+
+def _fit_regimes(batch: Sequence[np.ndarray]) -> list[tuple]:
+    squares = [returns**2 for returns in batch]
+    fits = [(np.zeros(len(values)), np.sqrt(values.mean()), np.nan, True) for values in squares]
+    varied = [at for at, values in enumerate(squares) if np.ptp(values) > 0]
+    if not varied:
+        return fits
+    for at, stormy, scales, converged in zip(varied, *_baum_welch([squares[at] for at in varied])):
+        stormy = stormy[: len(squares[at])]
+        calm, storm = np.sqrt(scales * DEGREES_OF_FREEDOM / (DEGREES_OF_FREEDOM - 2))
+        if max(calm, storm) < LEAST_CONTRAST * min(calm, storm):
+            fits[at] = (*fits[at][:3], converged)
+        else:
+            fits[at] = (stormy, calm, storm, converged) if calm <= storm else (1 - stormy, storm, calm, converged)
+    return fits
 
 
 def volatility_regimes(returns: DataFrame) -> DataFrame:
     """Label every return 'calm' or 'stormy', with the chance of a storm and the regime's daily volatility.
 
     A label draws on the whole history, later days included, so it describes and does not forecast.
+    ``converged`` is false for a symbol whose fit was still moving after ``MAX_ITERATIONS``.
     """
     results = {"chances": "array<double>", "calm_volatility": "double", "stormy_volatility": "double"}
-    fitted = fit_each(daily_series(returns, "log_return"), _fit_regimes, results)
+    results["converged"] = "boolean"
+    fitted = fit_together(daily_series(returns, "log_return"), _fit_regimes, results)
     days = by_day(fitted, log_return="values", stormy_probability="chances")
     is_stormy = F.col("stormy_probability") > 0.5
     return days.select(
@@ -80,4 +106,5 @@ def volatility_regimes(returns: DataFrame) -> DataFrame:
         F.when(is_stormy, "stormy").otherwise("calm").alias("regime"),
         "stormy_probability",
         F.when(is_stormy, F.col("stormy_volatility")).otherwise(F.col("calm_volatility")).alias("regime_volatility"),
+        "converged",
     )

@@ -1,6 +1,6 @@
 """Fitting one small model per symbol, with the symbols spread over the cluster."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wickwork.schemas import ddl
 from wickwork.session import shuffle_partitions
 
+SYMBOLS_AT_ONCE = 256
+
 
 def daily_series(days: DataFrame, value: str, min_length: int = 1) -> DataFrame:
     """One row per symbol with its ``dates`` and ``values`` in date order: at most 365 entries a year."""
@@ -23,7 +25,14 @@ def daily_series(days: DataFrame, value: str, min_length: int = 1) -> DataFrame:
 
 
 def fit_each(series: DataFrame, fit: Callable[[np.ndarray], tuple], results: Mapping[str, str]) -> DataFrame:
-    """Add the ``results`` of fitting each symbol's values.
+    """Add the ``results`` of fitting each symbol's values."""
+    return fit_together(series, lambda batch: [fit(values) for values in batch], results)
+
+
+def fit_together(
+    series: DataFrame, fit: Callable[[Sequence[np.ndarray]], list[tuple]], results: Mapping[str, str]
+) -> DataFrame:
+    """Add the ``results`` of a fit that takes the values of up to ``SYMBOLS_AT_ONCE`` symbols at a time.
 
     The rows are small but costly, so they are spread over all tasks rather than packed by size.
     """
@@ -31,7 +40,8 @@ def fit_each(series: DataFrame, fit: Callable[[np.ndarray], tuple], results: Map
 
     @F.pandas_udf(ddl(results))
     def fit_batch(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fit(values) for values in batch], columns=names)
+        groups = (batch.iloc[start : start + SYMBOLS_AT_ONCE] for start in range(0, len(batch), SYMBOLS_AT_ONCE))
+        return pd.DataFrame([row for group in groups for row in fit(list(group))], columns=names)
 
     spread = series.repartition(shuffle_partitions(series.sparkSession))
     return spread.withColumn("fit", fit_batch("values")).select(*series.columns, "fit.*")

@@ -3,8 +3,7 @@
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.prices import annualized
@@ -20,14 +19,22 @@ PEAKS_REFINED = 3
 ZOOMS = 4
 
 
-def _fading_variances(returns: np.ndarray, decay: float) -> tuple:
-    return (pd.Series(returns**2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy(),)
+def _fading_variances(returns: Column, decay: float) -> Column:
+    """The recursion as a scan: each pass adds to every term the faded term that lies twice as far back."""
+    terms = F.transform(returns, lambda value, day: value * value * F.when(day == 0, 1.0).otherwise(1 - decay))
+    passes = F.sequence(F.lit(0), F.floor(F.log2(F.size(returns))).cast("int"))
+    reaches = F.transform(passes, lambda number: F.pow(F.lit(2), number).cast("int"))
+
+    def widen(sums: Column, reach: Column) -> Column:
+        fading = F.pow(F.lit(decay), reach)
+        return F.transform(sums, lambda total, day: total + F.coalesce(fading * F.get(sums, day - reach), F.lit(0.0)))
+
+    return F.aggregate(reaches, terms, widen)
 
 
 def ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     """Annualised volatility on every date, from squared returns whose weights fade by ``decay`` a step."""
-    fit = partial(_fading_variances, decay=decay)
-    fitted = fit_each(daily_series(returns, "log_return"), fit, {"variances": "array<double>"})
+    fitted = daily_series(returns, "log_return").withColumn("variances", _fading_variances(F.col("values"), decay))
     days = by_day(fitted, variance="variances")
     return days.select("symbol", "d", annualized(F.sqrt("variance")).alias("volatility"))
 
