@@ -69,11 +69,12 @@ def test_a_stream_that_lost_its_progress_refuses_to_count_rows_again(deliver, tm
         deliver(forgetful, "candles", [])
 
 
-def test_a_late_candle_completes_a_bar_but_an_older_version_does_not_replace_a_newer(deliver):
+def test_a_late_candle_completes_a_bar_but_an_older_version_does_not_replace_a_newer(deliver, tmp_path):
     older, newer = candle("2024-01-01 12:00", open=None, close=9), candle("2024-01-01 12:00", open=None, close=12)
     assert deliver(bars.keep_daily_bars, "candles", [newer]).read("daily_bars").isEmpty()
     tables = deliver(bars.keep_daily_bars, "candles", [older, candle("2024-01-01 00:00")])
     assert tuples(tables.read("daily_bars"), "row_count", "open", "close") == [(3, 10, 12)]
+    assert not list(tmp_path.rglob("state"))
 
 
 def test_a_correction_that_voids_returns_brings_older_ones_back(deliver):
@@ -113,6 +114,15 @@ def test_late_candles_split_and_then_close_a_gap(deliver):
     assert open_gaps("00:30", "01:00", "01:30") == []
 
 
+def test_a_late_candle_rewrites_only_its_stretch_and_the_gaps_of_the_next(deliver):
+    first = deliver(monitors.watch_gaps, "candles", [candle(f"2024-{month:02}-01") for month in (1, 3, 7, 9)])
+    second = deliver(monitors.watch_gaps, "candles", [candle("2024-05-01")])
+    months = [(start.month, end.month) for start, end in tuples(second.read("open_gaps"), "gap_start", "gap_end")]
+    assert months == [(1, 3), (3, 5), (5, 7), (7, 9)]
+    for name, rewritten in (("coverage", 1), ("open_gaps", 2)):
+        assert len(set(second.read(name).inputFiles()) - set(first.read(name).inputFiles())) == rewritten
+
+
 def test_an_older_file_that_lands_late_fills_holes_but_undoes_nothing(spark, deliver, tmp_path):
     Warehouse.create(spark, f"{tmp_path}/output")
     first = deliver(warehouse.load_files, "candles", [candle("2024-01-01 12:00", file_id=9, close=12)])

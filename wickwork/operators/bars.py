@@ -33,19 +33,6 @@ def _quote(price: str, pick: Callable[[str], Column] = F.col) -> Column:
     return F.when(is_finite(pick(price)), quote)
 
 
-def candles_as_partial_bars(panel: DataFrame) -> DataFrame:
-    """Every candle as a partial bar of its date ``d``."""
-    return panel.select(
-        "symbol",
-        _day().alias("d"),
-        F.lit(1).alias("row_count"),
-        _quote("open").alias("opening"),
-        finite(F.col("high")).alias("high"),
-        finite(F.col("low")).alias("low"),
-        _quote("close").alias("closing"),
-    )
-
-
 def condense(panel: DataFrame) -> DataFrame:
     """Reduce candles to a few partial bars per symbol and date ``d``.
 

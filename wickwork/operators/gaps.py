@@ -68,6 +68,11 @@ def _gaps_after(spans: DataFrame, series: Sequence[str], covered_to: Column, ste
     )
 
 
+def stretch_of(at: Column, step_us: Column | int) -> Column:
+    """The first step of the stretch that holds a time."""
+    return round_down(quotient(round_down(at, step_us), step_us), STRETCH_STEPS)
+
+
 def find_gaps(candles: DataFrame, series: Sequence[str], interval: str | None = None) -> DataFrame:
     """One row per two consecutive open times of a series that lie more than a step apart.
 
@@ -80,7 +85,7 @@ def find_gaps(candles: DataFrame, series: Sequence[str], interval: str | None =
     earlier, whole = (within.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
     spans = (
         covered_spans(candles, series, step)
-        .withColumn("stretch", round_down(quotient(round_down(start, step), step), STRETCH_STEPS))
+        .withColumn("stretch", stretch_of(start, step))
         .withColumns({"covered_to": F.max("to_us").over(earlier), "stretch_end": F.max("to_us").over(whole)})
     )
     # Only the first span of each stretch must look further back, so only those meet per series.
@@ -90,23 +95,30 @@ def find_gaps(candles: DataFrame, series: Sequence[str], interval: str | None =
     return _gaps_after(linked, series, F.col("covered_to"), step)
 
 
-def unbroken_runs(spans: DataFrame, series: Sequence[str], step_us: int) -> DataFrame:
-    """Merge spans that overlap or lie at most a step apart. Runs merge with later spans in the same way."""
-    in_time = Window.partitionBy(*series).orderBy("from_us", "to_us")
+def stretch_coverage(spans: DataFrame, series: Sequence[str], step_us: int) -> DataFrame:
+    """Per series and ``stretch``: its unbroken ``runs`` in order, at most one per step, and its ``last_us``.
+
+    Spans that overlap or lie at most a step apart form a run. Runs merge with later spans in the same way.
+    """
+    in_time = Window.partitionBy(*series, "stretch").orderBy("from_us", "to_us")
     reach = F.max("to_us").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     fresh_start = F.when(reach.isNull() | (F.col("from_us") - reach > step_us), F.col("from_us"))
     return (
-        spans.withColumn("fresh_start", fresh_start)
+        spans.withColumn("stretch", stretch_of(F.col("from_us"), step_us))
+        .withColumn("fresh_start", fresh_start)
         .withColumn("run_start", F.max("fresh_start").over(in_time))
-        .groupBy(*series, F.col("run_start").alias("from_us"))
+        .groupBy(*series, "stretch", F.col("run_start").alias("from_us"))
         .agg(F.max("to_us").alias("to_us"))
+        .groupBy(*series, "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("from_us", "to_us"))).alias("runs"), F.max("to_us").alias("last_us"))
     )
 
 
-def gaps_between_runs(runs: DataFrame, series: Sequence[str], step_us: int) -> DataFrame:
-    """The gaps that separate the result of :func:`unbroken_runs`."""
-    covered_to = F.lag("to_us").over(Window.partitionBy(*series).orderBy("from_us"))
-    return _gaps_after(runs.withColumn("covered_to", covered_to), series, F.col("covered_to"), step_us)
+def gaps_in_stretches(coverage: DataFrame, series: Sequence[str], step_us: int) -> DataFrame:
+    """The gaps that end in rows of :func:`stretch_coverage`, given the last time ``before_us`` each stretch."""
+    run = F.col("run")
+    runs = coverage.select("*", F.posexplode("runs.from_us").alias("run", "from_us"))
+    return _gaps_after(runs, series, F.coalesce(F.get("runs", run - 1)["to_us"], "before_us"), step_us)
 
 
 def gap_warnings(gaps: DataFrame, subject: str) -> DataFrame:

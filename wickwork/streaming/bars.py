@@ -9,35 +9,46 @@ from pyspark.sql.streaming import DataStreamWriter
 from wickwork.functions.numbers import is_finite
 from wickwork.functions.prices import bar_ratios
 from wickwork.functions.times import DAY_US, LONGEST_US, epoch_micros, month_key
-from wickwork.operators.bars import candles_as_partial_bars, condense, finish_bars, finish_closes, merge_partial_bars
+from wickwork.operators.bars import condense, finish_bars, finish_closes, merge_partial_bars
 from wickwork.operators.panel import market_panel
 from wickwork.operators.risk import VOLATILITY_WINDOW, current_volatility
-from wickwork.schemas import BASE_INTERVAL
+from wickwork.schemas import BASE_INTERVAL, PRICES
 from wickwork.session import run_together
 from wickwork.sources.scratch import pin
-from wickwork.sources.table_set import TableSet
+from wickwork.sources.table_set import TableSet, partitions_of
 from wickwork.streaming.runner import into_tables
 
 DAY_KEY = ("symbol", "d")
 WAIT_DAYS = 7
 
+# Spark prunes no columns inside a batch, so the streams themselves are narrowed to these.
+BAR_INPUT = ("symbol", "open_time", "row_id", *PRICES)
+
+
+def _merge_into(tables: TableSet, name: str, arrived: DataFrame) -> DataFrame:
+    """Merge pinned partial bars into a table of them, and return the months that this rewrote."""
+    month = month_key(F.col("d"))
+    tables.declare(name, dict(arrived.dtypes))
+    stored = tables.read(name, partitions_of(arrived, month))
+    return tables.replace_partitions(name, merge_partial_bars(stored.unionByName(arrived)), month, DAY_KEY)
+
 
 def keep_daily_bars(candles: DataFrame, location: str, interval: str = BASE_INTERVAL) -> DataStreamWriter:
     """Keep the table ``daily_bars`` current, however late a candle comes.
 
-    Spark holds one small state row per symbol and day, and a batch rewrites only the months it changes.
+    Spark holds no state. A batch is merged into the table ``partial_bars``, and rewrites only the months it changes.
     """
-    bars = finish_bars(merge_partial_bars(candles_as_partial_bars(market_panel(candles, interval))))
 
-    def update(tables: TableSet, changed: DataFrame) -> None:
-        tables.upsert("daily_bars", pin(changed), DAY_KEY, month_key(F.col("d")))
+    def update(tables: TableSet, batch: DataFrame) -> None:
+        bars = finish_bars(_merge_into(tables, "partial_bars", pin(condense(batch)))).withColumns(bar_ratios())
+        tables.replace_partitions("daily_bars", bars, month_key(F.col("d")), DAY_KEY)
 
-    return into_tables(bars.withColumns(bar_ratios()), location, "daily_bars", update)
+    return into_tables(market_panel(candles, interval).select(*BAR_INPUT), location, "daily_bars", update)
 
 
 def _revised_volatility(tables: TableSet, changed: DataFrame, window: int) -> DataFrame:
     """New figures for the symbols with changed closes, reading only as far back as their windows reach."""
-    closes = tables.read("daily_closes")
+    closes = finish_closes(tables.read("priced_days"))
     if "current_volatility" not in tables:
         return pin(current_volatility(closes, window))
     earliest_changes = changed.groupBy("symbol").agg(F.min("d").alias("d"))
@@ -57,16 +68,15 @@ def _revised_volatility(tables: TableSet, changed: DataFrame, window: int) -> Da
 def keep_current_volatility(
     candles: DataFrame, location: str, window: int = VOLATILITY_WINDOW, interval: str = BASE_INTERVAL
 ) -> DataStreamWriter:
-    """Keep ``daily_closes`` current, and from them one row per symbol in ``current_volatility``."""
-    priced = market_panel(candles, interval).where(is_finite("close"))
-    closes = finish_closes(merge_partial_bars(candles_as_partial_bars(priced)))
+    """Keep one row per symbol current in ``current_volatility``, from the partial bars in ``priced_days``."""
 
-    def update(tables: TableSet, changed: DataFrame) -> None:
-        changed = pin(changed)
-        tables.upsert("daily_closes", changed, DAY_KEY, month_key(F.col("d")))
-        tables.upsert("current_volatility", _revised_volatility(tables, changed, window), ["symbol"])
+    def update(tables: TableSet, batch: DataFrame) -> None:
+        arrived = pin(condense(batch))
+        _merge_into(tables, "priced_days", arrived)
+        tables.upsert("current_volatility", _revised_volatility(tables, arrived, window), ["symbol"])
 
-    return into_tables(closes, location, "current_volatility", update)
+    priced = market_panel(candles, interval).where(is_finite("close"))
+    return into_tables(priced.select(*BAR_INPUT), location, "current_volatility", update)
 
 
 def seal_days(

@@ -1,22 +1,20 @@
 """Watching the quality and continuity of a stream of candles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickwork.functions.times import HOUR_US, micros_between, step_micros
-from wickwork.operators.gaps import covered_spans, gaps_between_runs, unbroken_runs
+from wickwork.functions.times import HOUR_US, epoch_micros, micros_between, step_micros
+from wickwork.operators.gaps import covered_spans, gaps_in_stretches, stretch_coverage, stretch_of
 from wickwork.operators.panel import market_panel
 from wickwork.operators.quality import row_faults
 from wickwork.schemas import BASE_INTERVAL
-from wickwork.session import run_together
 from wickwork.sources.scratch import pin
 from wickwork.sources.table_set import TableSet, partitions_of
 from wickwork.streaming.runner import into_tables
 
 ALERTING_FAULTS = ("missing_values", "negative_rows", "invalid_ohlc_rows")
 LATE_HOURS = 24
-SYMBOL_BUCKETS = 8
 
 
 def count_faults(candles: DataFrame, location: str, late_hours: int = LATE_HOURS) -> DataStreamWriter:
@@ -39,21 +37,28 @@ def count_faults(candles: DataFrame, location: str, late_hours: int = LATE_HOURS
 def watch_gaps(candles: DataFrame, location: str, interval: str = BASE_INTERVAL) -> DataStreamWriter:
     """Keep ``open_gaps`` current; a late candle splits, shrinks or closes the gap that it falls in.
 
-    The state is not every time seen but each symbol's ``unbroken_runs``, one more than it has gaps.
+    The state is not every time seen but the table ``coverage``, of unbroken runs. Both tables are partitioned by
+    stretches of 960 candles. A batch rewrites the stretches that it touches, and the gaps of those that follow them.
     """
     step = step_micros(interval)
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS))
+    stretch, in_time = F.col("stretch"), Window.partitionBy("symbol").orderBy("stretch")
 
     def update(tables: TableSet, batch: DataFrame) -> None:
         spans = pin(covered_spans(batch, ["symbol"], step))
-        tables.declare("unbroken_runs", dict(spans.dtypes))
-        touched = partitions_of(spans, bucket)
-        runs = pin(unbroken_runs(tables.read("unbroken_runs", touched).unionByName(spans), ["symbol"], step))
-        gaps = gaps_between_runs(runs, ["symbol"], step)
-        run_together(
-            tables.spark,
-            lambda: tables.replace_partitions("unbroken_runs", runs, bucket, ["symbol", "from_us"]),
-            lambda: tables.replace_partitions("open_gaps", gaps, bucket, ["symbol", "gap_start"], emptied=touched),
-        )
+        touched = partitions_of(spans, stretch_of(F.col("from_us"), step))
+        if "coverage" in tables:
+            spans = spans.unionByName(tables.read("coverage", touched).select("symbol", F.inline("runs")))
+        tables.replace_partitions("coverage", stretch_coverage(spans, ["symbol"], step), stretch, ["symbol"])
+
+        earlier = {"follows": F.lag(stretch).over(in_time), "before_us": F.lag("last_us").over(in_time)}
+        linked = tables.read("coverage").withColumns(earlier)
+        affected = pin(linked.where(stretch.isin(touched) | F.col("follows").isin(touched)).drop("runs", "last_us"))
+        rewritten = partitions_of(affected, stretch)
+        runs = tables.read("coverage", rewritten).join(affected, ["symbol", "stretch"])
+        gaps, ends_in = gaps_in_stretches(runs, ["symbol"], step), stretch_of(epoch_micros(F.col("gap_end")), step)
+        tables.declare("open_gaps", dict(gaps.dtypes))
+        stored = tables.read("open_gaps", rewritten).withColumn("stretch", ends_in)
+        unaffected = stored.join(affected, ["symbol", "stretch"], "left_anti").drop("stretch")
+        tables.replace_partitions("open_gaps", gaps.unionByName(unaffected), ends_in, ["symbol", "gap_end"], rewritten)
 
     return into_tables(market_panel(candles, interval).select("symbol", "open_time"), location, "watch_gaps", update)
