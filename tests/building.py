@@ -129,7 +129,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def data_folder(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all twelve tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")

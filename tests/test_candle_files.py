@@ -5,10 +5,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import HALF_HOUR, arrow_table, at, candle, data_folder, frame, text_row, tuples
+from tests.building import HALF_HOUR, arrow_table, at, candle, data_folder, frame, millis, text_row, tuples
 from wickwork.plans import archive, loading, validation
 from wickwork.schemas import PAGE_FIELDS, REQUIRED_COLUMNS
-from wickwork.sources.candle_files import open_candles
+from wickwork.sources.candle_files import open_candles, open_files
 from wickwork.sources.series_files import read_series, write_series
 from wickwork.sources.tables import MissingColumnsError
 
@@ -75,6 +75,98 @@ def test_a_file_that_is_downloaded_again_corrects_the_warehouse(spark, tmp_path)
     assert tuples(star.table(loading.LEDGER), "replaced_rows", "inserted_rows") == [(0, 2), (2, 0)]
 
 
+def land(folder: Path, name: str, rows: pa.Table | bytes) -> None:
+    """Put a file in a folder, always with the same modification time."""
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_bytes(rows) if isinstance(rows, bytes) else pq.write_table(rows, folder / name)
+    os.utime(folder / name, (1_000, 1_000))
+
+
+def test_a_new_file_loads_whatever_its_name_and_time_and_no_other_is_opened(spark, tmp_path, monkeypatch):
+    folder, warehouse, opened = tmp_path / "landing", str(tmp_path / "warehouse"), []
+
+    def watched(numbered):
+        opened.append([Path(path).name for (path,) in tuples(numbered, "path")])
+        return open_files(numbered)
+
+    monkeypatch.setattr(loading, "open_files", watched)
+    loading.create_warehouse(spark, warehouse)
+    land(folder, "other_1h.parquet", typed_file("other", 2))
+    for symbol in ("zzzveld", "aaaveld"):
+        land(folder, f"{symbol}_30m.parquet", typed_file(symbol, 2))
+        star = loading.load_files(spark, str(folder), warehouse)
+    assert tuples(star.table("dim_symbol"), "symbol") == [("AAAVELD",), ("ZZZVELD",)]
+    assert tuples(loading.read_ledger(star), "status", "inserted_rows") == [("loaded", 2)] * 2
+    assert loading.load_files(spark, str(folder), warehouse).tables.edition == star.tables.edition
+    assert opened == [["zzzveld_30m.parquet"], ["aaaveld_30m.parquet"]]
+
+
+def test_a_later_import_keeps_the_ids_of_known_files(spark, tmp_path):
+    for symbol in ("zzz", "aaa"):
+        land(tmp_path / "landing", f"{symbol}_30m.parquet", typed_file(symbol, 1))
+        files = archive.import_files(spark, f"{tmp_path}/landing", f"{tmp_path}/archive")["candle_files"]
+    assert tuples(files, "file_id", "file_name") == [(1, "zzz_30m.parquet"), (2, "aaa_30m.parquet")]
+
+
+def test_every_broken_file_gets_its_reason_and_a_lacking_column_is_named(spark, tmp_path):
+    def replaced(name: str, values: pa.Array) -> pa.Table:
+        return typed_file("abcveld", 2).drop_columns(name).append_column(name, values)
+
+    folder, warehouse = tmp_path / "landing", loading.create_warehouse(spark, str(tmp_path / "warehouse")).location
+    land(folder, "rounded_30m.parquet", replaced("num_trades", pa.array([7.5, 7.4])))
+    whole = (folder / "rounded_30m.parquet").read_bytes()
+    # Damage of several kinds, all made up for the test, and the reason that each file should get.
+    files = {
+        "cut": (whole[:-20], "unreadable"),
+        "nothing": (b"", "unreadable"),
+        "scrambled": (whole[:4] + b"\xff" * 300 + whole[304:], "unreadable"),
+        "rowless": (typed_file("abcveld", 0).drop_columns("low"), "empty"),
+        "lacking": (typed_file("abcveld", 2).drop_columns(["volume", "high"]), "missing_columns"),
+        "negative": (replaced("num_trades", pa.array([1, -0.4])), "negative"),
+        "a [nanosecond] apart": (replaced("open_time", pa.array([1, 2], pa.timestamp("ns", "UTC"))), None),
+    }
+    for name, (content, _) in files.items():
+        land(folder, f"{name}_30m.parquet", content)
+    with pytest.raises(MissingColumnsError, match="lacking_30m.parquet lacks the columns high, volume"):
+        loading.load_files(spark, str(folder), warehouse)
+    star = loading.load_files(spark, str(folder), warehouse)
+    reasons = {Path(path).name[:-12]: reason for path, reason in tuples(loading.read_ledger(star), "path", "reason")}
+    assert reasons == {name: reason for name, (_, reason) in files.items()} | {"rounded": None}
+    assert tuples(star.table("fact_ohlcv"), "num_trades") == [(1,), (7,), (8,)]
+
+
+def test_a_compacted_archive_is_refused_by_jobs_that_need_more_columns(spark, tmp_path):
+    archive.compact_archive(spark, data_folder(tmp_path / "source", candles=[candle(START)]), f"{tmp_path}/compact")
+    with pytest.raises(MissingColumnsError, match="file_id"):
+        loading.load_files(spark, f"{tmp_path}/compact", loading.create_warehouse(spark, f"{tmp_path}/star").location)
+    with pytest.raises(MissingColumnsError, match="close_time"):
+        validation.review_market(spark, f"{tmp_path}/compact", f"{tmp_path}/review")
+
+
+def test_a_long_series_name_is_reported_in_full(spark, tmp_path):
+    write_series(frame(spark, "candles", [candle(START, "жёлудьмаякдом")]), f"{tmp_path}/series")
+    assert tuples(open_candles(spark, f"{tmp_path}/series", "30m").files, "file_name") == [("жёлудьмаякдом_30m.parquet",)]
+
+
+def test_a_repair_adds_only_sound_candles_and_finds_nothing_more_afterwards(spark, tmp_path):
+    def reading(candle_id: int, slot: int, **cells) -> dict:
+        times = {"open_ms": millis(START + slot * HALF_HOUR), "close_ms": 0}
+        return candle(None, "ABCVELD", candle_id=candle_id, **times, **cells)
+
+    def repair(name: str, candles: list[dict]) -> dict:
+        source = data_folder(tmp_path / name, candles=candles, endpoint_candles=offered)
+        return archive.repair_gaps(spark, source, source, str(tmp_path / "output"))
+
+    offered = [reading(1, 0), reading(2, 1, low=99), reading(3, 1), reading(4, 2), reading(5, 2, volume=-1), reading(6, 4)]
+    held = [candle(START), candle(START + 6 * HALF_HOUR)]
+    first, figures = repair("first", held), ("missing_before", "recovered_candles", "rejected_candles", "missing_after")
+    assert tuples(first["repair_report"], *figures) == [(5, 2, 1, 3)]
+    assert tuples(first["rejected_candles"], "candle_id", "reason") == [(5, "negative")]
+    recovered = first["recovered_candles"].toArrow().to_pylist()
+    assert len({row["row_id"] for row in held + recovered}) == 4
+    assert tuples(repair("second", held + recovered)["repair_report"], *figures) == [(1, 0, 0, 1), (2, 0, 1, 2)]
+
+
 def test_input_without_candles_or_required_columns_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_candles(spark, str(tmp_path))

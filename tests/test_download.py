@@ -1,10 +1,7 @@
-import io
 import json
 import time
-from email.message import Message
 from pathlib import Path
-from urllib import request as urllib_request
-from urllib.error import HTTPError
+from unittest.mock import Mock
 
 from tests.building import HALF_HOUR_MS, frame, millis, page, page_row, request, tuples
 from wickwork.operators import downloads
@@ -125,22 +122,23 @@ def test_all_connections_together_keep_the_rate_limit(spark, tmp_path):
     assert max(times) - min(times) >= 0.95 * (len(times) - endpoint.connections) / endpoint.calls_per_second
 
 
-def test_the_http_transport_turns_every_outcome_into_an_answer(monkeypatch):
-    class Response(io.BytesIO):
-        status = 200
+def test_the_http_transport_keeps_one_connection_and_turns_every_outcome_into_an_answer(monkeypatch):
+    def response(status: int, body: bytes, **headers) -> Mock:
+        return Mock(status=status, read=lambda: body, getheader=headers.get)
 
-    headers = Message()
-    headers["Retry-After"] = "7"
-    outcomes, asked = [Response(b"[]"), HTTPError("", 429, "Too Many Requests", headers, None), TimeoutError()], []
-
-    def urlopen(url: str, timeout: float):
-        asked.append((url, timeout))
-        if isinstance(outcome := outcomes.pop(0), Exception):
-            raise outcome
-        return outcome
-
-    monkeypatch.setattr(urllib_request, "urlopen", urlopen)
+    connect = Mock()
+    outcomes = [response(200, b"[]"), response(429, b"Too Many Requests", **{"Retry-After": "7"}), TimeoutError()]
+    connect.return_value.getresponse.side_effect = outcomes
+    monkeypatch.setattr("http.client.HTTPSConnection", connect)
     transport = HttpTransport("https://venue.invalid/candles")
     answers = [transport({"symbol": "ÖTA VELD", "limit": 1000}) for _ in range(3)]
     assert answers == [Answer(200, "[]"), Answer(429, "Too Many Requests", 7.0), Answer(None)]
-    assert asked[0] == ("https://venue.invalid/candles?symbol=%C3%96TA+VELD&limit=1000", 30.0)
+    connect.assert_called_once_with("venue.invalid", timeout=30.0)
+    connect.return_value.request.assert_called_with("GET", "/candles?symbol=%C3%96TA+VELD&limit=1000")
+    connect.return_value.close.assert_called_once()
+
+
+def test_a_negative_fraction_of_a_trade_fails_its_request(spark, tmp_path):
+    requests, pages = frame(spark, "fetch_requests", [request(1)]), finished(1, [0], num_trades="-0.6")
+    report = download(requests, frame(spark, "kline_pages", pages), str(tmp_path))["download_report"]
+    assert tuples(report, "status") == [("negative",)]

@@ -2,15 +2,26 @@ from decimal import Decimal
 
 import pytest
 
-from tests.building import candle, data_folder, flat, tuples
+from tests.building import (
+    HALF_HOUR_MS,
+    candle,
+    data_folder,
+    datetime_row,
+    fact,
+    flat,
+    frame,
+    page,
+    page_row,
+    stored_measures,
+    symbol_row,
+    tuples,
+)
 from wickwork.operators.facts import with_symbols
-from wickwork.plans import export, loading, validation
-from wickwork.schemas import MEASURES, STAR_TABLES
-from wickwork.sources import database as database_source
-from wickwork.sources.database import Database, in_process_database
+from wickwork.plans import loading, validation
+from wickwork.schemas import FACTS, MEASURES, STAR_TABLES
 from wickwork.sources.table_set import TableSet
 from wickwork.sources.tables import read_table
-from wickwork.sources.warehouse import Warehouse, register_views
+from wickwork.sources.warehouse import SET_ASIDE_DAYS, Warehouse, register_views
 
 FIRST_FILE = [
     candle("2023-02-28 23:30", open=104, high=112, low=103, close=110, volume=3, quote_asset_volume=324),
@@ -120,8 +131,9 @@ def test_a_correction_keeps_ids_and_rewrites_only_its_own_day(spark, tmp_path):
     assert [vwap for _, vwap in tuples(second.table("fact_ohlcv"), "datetime_id", "vwap")] == [102, 109, None]
     for name, ids in (("fact_ohlcv", ("ohlcv_id", "datetime_id")), ("fact_ohlcv_daily", ("daily_id", "date_id"))):
         assert tuples(second.table(name), *ids) == tuples(first.table(name), *ids)
-    other_day = first.table("fact_ohlcv", [20230301]).inputFiles()
-    assert other_day and second.table("fact_ohlcv", [20230301]).inputFiles() == other_day
+    last_day = [max(first.tables.partitions("fact_ohlcv"))]
+    other_day = first.table("fact_ohlcv", last_day).inputFiles()
+    assert other_day and second.table("fact_ohlcv", last_day).inputFiles() == other_day
 
 
 def test_refreshing_staged_days_twice_changes_nothing_and_spares_other_days(spark, data_dirs, tmp_path):
@@ -153,26 +165,59 @@ def test_symbols_that_are_too_long_are_listed_and_not_stored(spark, tmp_path):
     assert tuples(star.table("overlong_symbols")) == [("X" * 21, 1)]
 
 
-@pytest.mark.parametrize("steady_clock", [True, False])
-def test_exported_rows_come_back_unchanged(spark, data_dirs, monkeypatch, steady_clock):
-    monkeypatch.setattr(database_source, "_clock_never_jumps", lambda _: steady_clock)
-    with in_process_database(spark) as database:
-        for name in ("dim_symbol", "dim_datetime", "fact_ohlcv"):
-            given = read_table(spark, data_dirs["awkward"], name)
-            database.write(name, given)
-            assert tuples(database.read(spark, name, given.schema, (0, 10))) == tuples(given)
+def test_later_loads_keep_the_exchange_and_quote_assets(spark, tmp_path):
+    first = data_folder(tmp_path / "first", candles=[candle(None, "abczol")])
+    second = data_folder(tmp_path / "second", candles=[candle("2024-01-01", "abczol"), candle("2024-01-01", "qzol", 2)])
+    location = loading.create_warehouse(spark, str(tmp_path / "warehouse")).location
+    loading.load_symbols(spark, first, location, exchange="Side Venue", quote_assets=["ZOL"])
+    symbols = loading.load_files(spark, second, location).table("dim_symbol")
+    assert tuples(symbols, "base_asset", "exchange") == [("ABC", "Side Venue"), ("Q", "Side Venue")]
+
+
+def test_one_more_candle_writes_one_partition_of_each_fact_table_and_one_time(spark, tmp_path):
+    def load(name: str, candles: list[dict]) -> dict[str, set]:
+        star.refresh_days(loading.add_files(star, read_table(spark, data_folder(tmp_path / name, candles=candles), "candles")))
+        return {table: set(star.table(table).inputFiles()) for table in STAR_TABLES}
+
+    star = loading.create_warehouse(spark, str(tmp_path / "warehouse"))
+    days = ("2023-12-01", "2024-01-01", "2024-02-01")
+    before = load("history", [candle(day, f"sym{number}veld", number) for number in range(12) for day in days])
+    after = load("addition", [candle("2024-01-01 00:30", "sym3veld", 99)])
+    written = {table: after[table] - before[table] for table in STAR_TABLES if after[table] != before[table]}
+    assert {table: len(files) for table, files in written.items()} == dict.fromkeys(("dim_datetime", *FACTS), 1)
+    assert spark.read.parquet(*written["dim_datetime"]).count() == 1 and before["dim_datetime"] < after["dim_datetime"]
+    assert all(spark.read.parquet(*written[table]).select("symbol_id").distinct().count() < 8 for table in FACTS)
+
+
+def test_a_repeated_old_change_does_not_undo_a_later_file(spark, tmp_path):
+    noon = "2024-01-01 12:00"
+    tables = {"dim_symbol": [symbol_row(1, "ABCVELD")], "dim_datetime": [datetime_row(noon)]}
+    source = data_folder(tmp_path / "source", **tables, staged_facts=[fact(1, noon, close=10)], candles=[candle(noon, close=12)])
+    location = loading.create_warehouse(spark, str(tmp_path / "warehouse"), source, list(tables)).location
+    loading.merge_staged(spark, source, location)
+    loading.load_files(spark, source, location)
+    assert tuples(loading.merge_staged(spark, source, location)["facts"], "close", "action") == [(12, "unchanged")]
 
 
-def test_an_export_mends_doubled_rows_and_gives_up_on_a_lossy_database(spark, data_dirs, monkeypatch):
-    write, mishaps = Database.write, [lambda rows: rows.union(rows)]
+def test_bad_pages_and_rows_are_quarantined_and_trades_are_rounded(spark, tmp_path):
+    cells = [{"num_trades": "7.6"}, {"num_trades": "-0.4"}, {"low": "99"}, {"volume": "1e16"}]
+    rows = [page_row(slot * HALF_HOUR_MS, **changed) for slot, changed in enumerate(cells)]
+    pages = [page(1, 0, rows), page(1, 1, "<html>"), page(2, 0, rows[:1], symbol="x" * 21)]
+    star = loading.load_pages(spark, data_folder(tmp_path / "source", kline_pages=pages), str(tmp_path / "warehouse"))
+    assert tuples(star.table("fact_ohlcv"), "num_trades") == [(8,)]
+    assert tuples(star.table("quarantined_pages"), "reason") == [("not_an_array",)]
+    reasons = [(0, "symbol_too_long"), (1, "negative"), (2, "invalid_ohlc"), (3, "overflow")]
+    assert tuples(star.table("quarantined_page_rows"), "position", "reason") == reasons
 
-    def unreliable(database: Database, name: str, rows) -> None:
-        write(database, name, mishaps.pop()(rows) if mishaps else rows)
 
-    monkeypatch.setattr(Database, "write", unreliable)
-    with in_process_database(spark) as database:
-        totals = export.export_warehouse(spark, data_dirs["awkward"], database, ["dim_season"])["control_totals"]
-        assert tuples(totals, "row_count") == [(3,)] and not mishaps
-        mishaps += [lambda rows: rows.replace("Dry", "Wet")] * export.ATTEMPTS
-        with pytest.raises(export.ExportError):
-            export.export_warehouse(spark, data_dirs["awkward"], database, ["dim_season"])
+def test_an_overflowing_day_is_set_aside_until_it_fits_again(spark, tmp_path):
+    def merge(volume: int | None) -> tuple[list, ...]:
+        bar = {"symbol_id": 1, "date_id": 20240101, "season_id": 1} | stored_measures(volume=volume)
+        star.merge_daily(frame(spark, "fact_ohlcv_daily", [bar]).drop("daily_id"))
+        tables = star.table("fact_ohlcv_daily"), star.daily_bars()
+        return *(tuples(table, "volume") for table in tables), tuples(star.table(SET_ASIDE_DAYS), "reason")
+
+    star = loading.create_warehouse(spark, str(tmp_path))
+    assert merge(5) == ([(5,)], [(5,)], [])
+    assert merge(None) == ([(5,)], [(None,)], [("overflow",)])
+    assert merge(6) == ([(6,)], [(6,)], [])

@@ -67,6 +67,10 @@ def _resume_points(spark: SparkSession, source: str, output: str) -> Tables:
     return download.plan_resumption(requests, log, output)
 
 
+def _database(url: str, properties: Path | None, connections: int) -> Database:
+    return Database(url, json.loads(properties.read_text()) if properties else {}, connections)
+
+
 def _export(
     spark: SparkSession,
     warehouse: str,
@@ -74,10 +78,22 @@ def _export(
     properties: Path | None = None,
     connections: int = Database.connections,
     tables: Sequence[str] = STAR_TABLES,
+    verify: bool = False,
+) -> Tables:
+    """Send new and changed rows to a relational database that enforces only primary keys."""
+    return export.export_warehouse(spark, warehouse, _database(url, properties, connections), tables, verify)
+
+
+def _sync(
+    spark: SparkSession,
+    warehouse: str,
+    url: str,
+    output: str,
+    properties: Path | None = None,
+    connections: int = Database.connections,
 ) -> Tables:
-    """Copy the warehouse to a relational database and check what arrived."""
-    settings = json.loads(properties.read_text()) if properties else {}
-    return export.export_warehouse(spark, warehouse, Database(url, settings, connections), tables)
+    """Send new and changed rows to a relational database that enforces all keys, and list those it would refuse."""
+    return export.sync_warehouse(spark, warehouse, _database(url, properties, connections), output)
 
 
 def _stream(spark: SparkSession, job: str, source: str, output: str, every_seconds: int | None = None) -> Tables:
@@ -103,6 +119,7 @@ COMMANDS = {
     "resume-points": _resume_points,
     "import-files": archive.import_files,
     "convert-text": archive.convert_text,
+    "repair-gaps": archive.repair_gaps,
     "compact": archive.compact_archive,
     "sort": archive.sort_panel,
     "resample": archive.resample,
@@ -120,6 +137,7 @@ COMMANDS = {
     "roll-up": loading.roll_up_days,
     "audit-warehouse": validation.audit_warehouse,
     "export": _export,
+    "sync": _sync,
     "risk": reports.analyse_risk,
     "seasons": reports.analyse_seasons,
     "trend-dashboard": reports.refresh_trend_dashboard,
@@ -137,12 +155,16 @@ OPTIONS = {
     "stored": {"help": "folder of an older warehouse whose rows are taken over"},
     "tables": {"help": "warehouse tables to include", "nargs": "+", "choices": STAR_TABLES, "metavar": "TABLE"},
     "fact_period": {"help": "time span of one partition of facts", "choices": PERIOD_DIVISORS},
+    "symbol_buckets": {"help": "number of partitions that each period of facts is cut into", "type": int},
+    "offered": {"help": "folder with the table endpoint_candles, the candles that the source has"},
+    "lenient": {"help": "only record files that lack a required column", "action": "store_true"},
+    "verify": {"help": "read the tables back and compare them with the warehouse", "action": "store_true"},
     "stages": {"help": "number of parts to load and publish one after another", "type": int},
     "interval": {"help": "candle size, such as 30m or 1h"},
     "sizes": {"help": "bar sizes to build", "nargs": "+"},
     "symbols": {"help": "trading pairs", "nargs": "+"},
-    "exchange": {"help": "exchange to record for new symbols"},
-    "quote_assets": {"help": "known quote assets, for pairs whose quote is not four letters long", "nargs": "+"},
+    "exchange": {"help": "exchange to record for new symbols, now and in later loads"},
+    "quote_assets": {"help": "quote assets that are not four letters long; later loads keep them", "nargs": "+"},
     "start": {"help": "first date, as YYYY-MM-DD", "type": date.fromisoformat},
     "end": {"help": "the date after the last one", "type": date.fromisoformat},
     "own_history": {"help": "keep each symbol's own dates instead of the common ones", "action": "store_true"},

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wickwork.schemas import FACT_MEASURES, MEASURES, PAGE_FIELDS, PRICE_TYPE, PRICES, VOLUME_TYPE
 
-# The least magnitude that each warehouse type cannot hold.
-CAPACITY = {PRICE_TYPE: 1e12, VOLUME_TYPE: 1e16, "int": 2.0**31}
+# The least magnitude that each warehouse type cannot hold once it is rounded.
+CAPACITY = {PRICE_TYPE: 1e12, VOLUME_TYPE: 1e16, "int": 2.0**31 - 0.5}
 
 
 def cell(name: str) -> Column:

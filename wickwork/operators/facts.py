@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.calendar import season_id
@@ -41,21 +41,23 @@ def merge_rows(
 ) -> DataFrame:
     """Upsert rows with distinct keys into a table whose first column is its id. Nothing is deleted.
 
-    A stored row keeps its id and its ``insert_only`` columns and takes the other incoming ones, unless it
-    holds a greater ``version``. New rows get ids above ``last_id``. Values take the stored types only
-    after the shuffles, because wide decimals are slow to move; doubles round half up as they are printed.
+    A stored row keeps its id and its ``insert_only`` columns, and takes the other incoming ones if their
+    ``version`` is greater than its own. New rows get ids above ``last_id``. Each side is read once. Values take
+    the stored types after the shuffles, because wide decimals are slow to move; doubles round half up as printed.
     """
-    types = dict(stored.dtypes)
-    values = [name for name in incoming.columns if name not in (*key, *insert_only)]
+    identifier, types = stored.columns[0], dict(stored.dtypes)
+    values = [name for name in incoming.columns if name not in key]
+    joined = stored.join(incoming.select(*key, F.struct(*values).alias("change")), list(key), "full")
+    numbered = with_new_ids(joined.withColumn("is_new", F.isnull(identifier)), key, identifier, last_id)
     applies = F.isnotnull("change")
     if version is not None:
-        applies &= F.isnull(version) | (F.col(f"change.{version}") >= F.col(version))
-    updated = stored.join(incoming.select(*key, F.struct("*").alias("change")), list(key), "left").withColumns(
-        {name: F.when(applies, F.col(f"change.{name}").cast(types[name])).otherwise(F.col(name)) for name in values}
-    )
-    added = with_new_ids(incoming.join(stored, list(key), "left_anti"), key, stored.columns[0], last_id)
-    typed = added.withColumns({name: F.col(name).cast(types[name]) for name in values})
-    return updated.select(*stored.columns).unionByName(typed, allowMissingColumns=True)
+        applies &= F.isnull(version) | (F.col(f"change.{version}") > F.col(version))
+
+    def merged(name: str) -> Column:
+        takes_change = F.col("is_new") if name in insert_only else applies
+        return F.when(takes_change, F.col(f"change.{name}").cast(types[name])).otherwise(F.col(name))
+
+    return numbered.withColumns({name: merged(name) for name in values}).select(*stored.columns)
 
 
 def judge_changes(staged: DataFrame, dim_symbol: DataFrame, dim_datetime: DataFrame) -> DataFrame:
@@ -113,6 +115,11 @@ def daily_facts(dated: DataFrame, dim_date: DataFrame) -> DataFrame:
     return bars.join(F.broadcast(seasons), "date_id").select(*DAILY_KEY, *PRICES, *DAILY_VOLUMES, "season_id")
 
 
+def overflows_day() -> Column:
+    """A volume of a daily bar has outgrown its type, so the bar cannot be stored."""
+    return count_true(map(F.isnull, DAILY_VOLUMES)) > 0
+
+
 def rank_in_day(dated: DataFrame) -> DataFrame:
     """Number each day's facts from both ends, with one sort."""
     day = Window.partitionBy(*DAILY_KEY).orderBy("datetime_id")

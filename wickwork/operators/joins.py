@@ -35,17 +35,6 @@ def keep_listed(rows: DataFrame, listing: DataFrame, *key: str) -> DataFrame:
     return lookup_join(rows, listing.select(*key), key, "left_semi").select(*rows.columns)
 
 
-def keep_approved(rows: DataFrame, verdicts: DataFrame, key: str, approved: Column) -> DataFrame:
-    """The rows whose key is approved, given a verdict on every key.
-
-    When the approved keys are too many to broadcast, the refused ones are usually few, and serve as well.
-    """
-    listing = verdicts.where(approved).select(key)
-    if fits_broadcast(listing):
-        return rows.join(F.broadcast(listing), key, "left_semi").select(*rows.columns)
-    return lookup_join(rows, verdicts.where(~approved).select(key), [key], "left_anti").select(*rows.columns)
-
-
 def _crowded_groups(rows: DataFrame, group_hash: Column, limit: int) -> DataFrame:
     """The ``_group`` hashes with more than ``limit`` rows, and into how many ``_pieces`` each must be cut.
 

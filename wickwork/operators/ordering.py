@@ -124,11 +124,12 @@ def descending_ranks(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def with_new_ids(rows: DataFrame, key: Sequence[str], name: str, above: int, lanes: int = ID_LANES) -> DataFrame:
-    """Give rows with distinct keys unique ids greater than ``above``.
+    """Give rows with distinct keys unique ids greater than ``above``. Rows that have an id already keep it.
 
     Rows are hashed into lanes, and each lane hands out every ``lanes``-th id. That leaves holes, but it
     takes one even shuffle, and the ids depend on the keys alone, so retries and reruns repeat them.
     """
+    given = F.col(name) if name in rows.columns else F.lit(None).cast("bigint")
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
-    return laned.withColumn(name, turn * lanes + F.col("_lane") + (above + 1)).drop("_lane")
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(given.asc_nulls_first(), *key)).cast("bigint") - 1
+    return laned.withColumn(name, F.coalesce(given, turn * lanes + F.col("_lane") + (above + 1))).drop("_lane")

@@ -1,6 +1,6 @@
 """Fault counts and verdicts for files and symbols."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from wickwork.functions.faults import (
     overflows_warehouse,
 )
 from wickwork.functions.names import configured_symbol
-from wickwork.functions.slots import mask_bit, mask_origin
-from wickwork.functions.times import epoch_micros
+from wickwork.functions.slots import mask_bit, mask_origin, times_in_mask
+from wickwork.functions.times import epoch_micros, from_epoch_micros
 from wickwork.operators.gaps import GAP_COLUMNS, find_gaps
 from wickwork.operators.joins import keep_listed
 from wickwork.operators.panel import union_cell_types
@@ -47,66 +47,82 @@ def row_faults() -> dict[str, Column]:
 
 
 def _count_in_blocks(candles: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
-    """``row_count``, ``duplicates`` of an open time and further totals, per group and block of times.
+    """``row_count``, ``duplicates`` of an open time, the ``mask`` of times and further totals, per group and block.
 
     A time belongs to one block, so duplicates add up over blocks. Null times form a block and are equal.
     """
     at = F.col("at")
-    distinct_times = F.greatest(F.bit_count(F.bit_or(mask_bit(at))), F.lit(1))
+    mask = F.bit_or(mask_bit(at))
+    duplicates = F.count("*") - F.greatest(F.bit_count(mask), F.lit(1))
     return (
         candles.withColumn("at", epoch_micros(F.col("open_time")))
         .groupBy(*group, mask_origin(at).alias("block"))
-        .agg(F.count("*").alias("row_count"), (F.count("*") - distinct_times).alias("duplicates"), *totals)
+        .agg(F.count("*").alias("row_count"), duplicates.alias("duplicates"), mask.alias("mask"), *totals)
     )
 
 
-def fault_counts(candles: DataFrame, group: str, counters: Mapping[str, Column] | None = None) -> DataFrame:
-    """Coverage, the five fault counters and ``mixed_symbols`` per file or symbol, in one scan.
-
-    ``counters`` adds or overrides per-row amounts to sum. Duplicates are rows beyond the first per
-    symbol and open time, nulls being equal.
-    """
-    counters = {**row_faults(), **(counters or {})}
-    blocks = _count_in_blocks(
+def _fault_blocks(candles: DataFrame, group: Sequence[str], counters: Mapping[str, Column]) -> DataFrame:
+    return _count_in_blocks(
         candles,
-        list(dict.fromkeys([group, "symbol"])),
+        list(dict.fromkeys([*group, "symbol"])),
         F.min("open_time").alias("first_open"),
         F.max("open_time").alias("last_open"),
         *[F.sum(amount.cast("int")).alias(name) for name, amount in counters.items()],
     )
+
+
+def _add_up(blocks: DataFrame, group: str, counters: Iterable[str]) -> DataFrame:
+    symbol = F.upper("symbol")
     return blocks.groupBy(group).agg(
         F.min("first_open").alias("first_open"),
         F.max("last_open").alias("last_open"),
         *[F.sum(name).alias(name) for name in ("row_count", "duplicates", *counters)],
-        (~F.min(F.upper("symbol")).eqNullSafe(F.max(F.upper("symbol")))).alias("mixed_symbols"),
+        F.min(symbol).alias("least_symbol"),
+        (~F.min(symbol).eqNullSafe(F.max(symbol))).alias("mixed_symbols"),
     )
 
 
+def fault_counts(
+    candles: DataFrame, group: str, counters: Mapping[str, Column] | None = None, finer: Sequence[str] = ()
+) -> DataFrame:
+    """Coverage, the five fault counters and ``mixed_symbols`` per file or symbol, in one scan.
+
+    ``counters`` adds or overrides per-row amounts to sum. Duplicates are rows beyond the first per
+    symbol, open time and any ``finer`` columns, nulls being equal.
+    """
+    counters = {**row_faults(), **(counters or {})}
+    return _add_up(_fault_blocks(candles, [group, *finer], counters), group, counters)
+
+
 def _any_fault(counters: Sequence[str] = FAULTS) -> Column:
     return F.greatest(*counters) > 0
 
 
-def _lacking_columns() -> Column:
+def lacking_columns() -> Column:
+    """The required columns that are not among a file's ``column_names``, in ascending order."""
     return F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "column_names")
 
 
 def missing_columns(files: DataFrame) -> DataFrame:
     """The files whose own schema lacks required columns, with the lacking names in ascending order."""
-    return files.select("file_id", "file_name", _lacking_columns().alias("missing")).where(F.size("missing") > 0)
+    return files.select("file_id", "file_name", lacking_columns().alias("missing")).where(F.size("missing") > 0)
 
 
 def file_report(files: DataFrame, candles: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame:
     """One row per listed file: coverage, faults, gaps and whether it passed. Gaps never fail a file.
 
-    A gap is longer than a step, so a file's list cannot outgrow the steps in its time span.
+    Only the listed files' candles are aggregated, and only once: the gaps come from the masks of open times that
+    counting duplicates leaves. A gap is longer than a step, so a file's list cannot outgrow the steps in its span.
     """
+    blocks = pin(_fault_blocks(keep_listed(candles, files, "file_id"), ["file_id"], row_faults()))
+    times = blocks.select("file_id", F.explode(times_in_mask(F.col("block"), F.col("mask"))).alias("at"))
     gap_lists = (
-        find_gaps(candles, ["file_id"], interval)
+        find_gaps(times.withColumn("open_time", from_epoch_micros(F.col("at"))), ["file_id"], interval)
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(F.struct(*GAP_COLUMNS))).alias("gaps"))
     )
     return (
-        files.join(fault_counts(candles, "file_id"), "file_id", "left")
+        files.join(_add_up(blocks, "file_id", row_faults()), "file_id", "left")
         .join(gap_lists, "file_id", "left")
         .fillna(0, ["row_count", *FAULTS])
         .select(
@@ -115,7 +131,7 @@ def file_report(files: DataFrame, candles: DataFrame, interval: str = BASE_INTER
             *COVERAGE,
             *FAULTS,
             F.coalesce("gaps", F.array()).alias("gaps"),
-            (~_any_fault() & (F.size(_lacking_columns()) == 0)).alias("passed"),
+            (~_any_fault() & (F.size(lacking_columns()) == 0)).alias("passed"),
         )
     )
 
@@ -173,13 +189,19 @@ def enforce_gate(verdicts: DataFrame, profile: str) -> None:
 
 
 def load_verdicts(candles: DataFrame) -> DataFrame:
-    """Per file: its ``row_count`` and the ``reason`` why the warehouse refuses it, null if it does not."""
+    """Per file: its upper-cased ``symbol``, its ``row_count`` and the ``reason`` why the warehouse refuses it.
+
+    The reason is null for a sound file. Rows of landed files also tell their ``nanos`` and if they are ``damaged``.
+    """
+    is_landed = "damaged" in candles.columns
     counters = {
         "overflows": overflows_warehouse(),
         "long_symbols": F.length(F.upper("symbol")) > TEXT_LIMITS["symbol"],
+        "damaged_rows": F.col("damaged") if is_landed else F.lit(0),
     }
     reason = first_reason(
         {
+            "unreadable": F.col("damaged_rows") > 0,
             "missing_value": F.col("missing_values") > 0,
             "mixed_symbols": F.col("mixed_symbols"),
             "symbol_too_long": F.col("long_symbols") > 0,
@@ -189,7 +211,8 @@ def load_verdicts(candles: DataFrame) -> DataFrame:
             "invalid_ohlc": F.col("invalid_ohlc_rows") > 0,
         }
     )
-    return fault_counts(candles, "file_id", counters).select("file_id", "row_count", reason.alias("reason"))
+    counts = fault_counts(candles, "file_id", counters, finer=["nanos"] if is_landed else [])
+    return counts.select("file_id", F.col("least_symbol").alias("symbol"), "row_count", reason.alias("reason"))
 
 
 def split_by_faults(candles: DataFrame) -> tuple[DataFrame, DataFrame]:

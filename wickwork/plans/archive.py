@@ -1,4 +1,4 @@
-"""Keeping the candle archive: importing, converting, compacting, sorting and resampling."""
+"""Keeping the candle archive: importing, converting, repairing, compacting, sorting and resampling."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.faults import lacks_key
-from wickwork.operators import bars
-from wickwork.operators.joins import keep_approved, keep_listed
-from wickwork.operators.ordering import consecutive_parts
+from wickwork.operators import bars, repairs
+from wickwork.operators.gaps import find_gaps
+from wickwork.operators.joins import keep_listed
+from wickwork.operators.ordering import consecutive_parts, with_new_ids
 from wickwork.operators.panel import market_panel, sorted_panel
 from wickwork.operators.text import conversion_report, parse_cells
 from wickwork.operators.versions import latest_versions
-from wickwork.schemas import BASE_INTERVAL, SERIES_KEY, TABLES
+from wickwork.schemas import BASE_INTERVAL, SERIES_KEY
 from wickwork.sources import folders
-from wickwork.sources.candle_files import open_candles, scan_folder
+from wickwork.sources.candle_files import as_table, matching_files, open_candles, open_files
+from wickwork.sources.file_listing import IDENTITY, number_new_files
 from wickwork.sources.scratch import pin
 from wickwork.sources.series_files import write_series
+from wickwork.sources.table_set import TableSet
 from wickwork.sources.tables import read_table, table_path, write_table, write_tables
 
 
@@ -26,18 +29,25 @@ def _refuse_writing_into(spark: SparkSession, source: str, output: str) -> None:
 
 
 def import_files(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Turn a folder of landed files into archive tables, which later jobs read much faster."""
+    """Turn a folder of landed files into archive tables, which later jobs read much faster.
+
+    In a later import to the same output, known files keep their ids and new ones get greater ids.
+    """
     _refuse_writing_into(spark, source, output)
-    landed = scan_folder(spark, source)
-    text = landed.candle_text.select(*TABLES["candle_text"])
-    return write_tables(output, candle_files=landed.candle_files, candles=landed.candles, candle_text=text)
+    listing, origins = matching_files(spark, source, None), TableSet(spark, f"{output}/origins")
+    origins.declare("files", {"file_id": "bigint", **IDENTITY})
+    origins.append("files", number_new_files(listing, origins.read("files")).select("file_id", *IDENTITY), compact=True)
+    origins.publish()
+    landed = open_files(listing.join(origins.read("files"), list(IDENTITY)))
+    tables = dict(zip(("candle_files", "candles", "candle_text"), landed))
+    return write_tables(output, **{name: as_table(rows, name) for name, rows in tables.items()})
 
 
 def convert_text(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Convert text files to typed rows. One bad cell fails its file, which then writes nothing."""
     text = read_table(spark, source, "candle_text")
     report = write_table(conversion_report(text), output, "conversion_report")
-    convertible = keep_approved(text, report, "file_id", F.col("converted"))
+    convertible = keep_listed(text, report.where("converted"), "file_id")
     converted = write_table(parse_cells(convertible), output, "converted_candles")
     return {"conversion_report": report, "converted_candles": converted}
 
@@ -54,10 +64,37 @@ def publish_series(candles: DataFrame, folder: str, writes: int = 1) -> None:
         write_series(keep_listed(part, latest, *latest.columns), folder)
 
 
+def repair_gaps(
+    spark: SparkSession, source: str, offered: str, output: str, interval: str = BASE_INTERVAL
+) -> dict[str, DataFrame]:
+    """Look the archive's gaps up in the table ``endpoint_candles`` of ``offered``, and write what is found.
+
+    Sound candles become new archive rows, one file per symbol, with ids above the archive's. Others are
+    quarantined with a reason. The archive is not changed, and a rerun replaces the output.
+    """
+    candles = open_candles(spark, source, interval, needed=("row_id", "file_id")).candles
+    gaps = pin(find_gaps(market_panel(candles, interval), ["symbol"], interval))
+    readings = repairs.offered_candles(read_table(spark, offered, "endpoint_candles"), interval)
+    found = pin(repairs.inside_gaps(readings, gaps))
+    recovered = found.where(F.isnull("reason"))
+
+    newest = F.max("fetched_at").cast("string")
+    last_row, last_file, fetched_at = candles.agg(F.max("row_id"), F.max("file_id"), newest).first()
+    files = with_new_ids(recovered.select("symbol").distinct(), ["symbol"], "file_id", last_file or 0)
+    rows = with_new_ids(recovered.join(files, "symbol"), ["symbol", "open_time"], "row_id", last_row or 0)
+    written = write_tables(
+        output,
+        recovered_candles=as_table(rows.withColumn("fetched_at", F.lit(fetched_at)), "candles"),
+        rejected_candles=found.where(F.isnotnull("reason")),
+        remaining_gaps=repairs.gaps_left(gaps, recovered, interval),
+    )
+    return {"repair_report": repairs.repair_report(gaps, found, written["remaining_gaps"]), **written}
+
+
 def compact_archive(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Write the latest version of every candle, and set aside the rows that name no candle.
 
-    The output is itself a source for the reports.
+    The output is itself a source for the risk and calendar reports. It has no files, so it cannot be loaded.
     """
     _refuse_writing_into(spark, source, output)
     candles = open_candles(spark, source).candles
@@ -71,7 +108,7 @@ def compact_archive(spark: SparkSession, source: str, output: str) -> dict[str,
 
 def sort_panel(spark: SparkSession, source: str, output: str, interval: str = BASE_INTERVAL) -> dict[str, DataFrame]:
     """Write all closes of one candle size in symbol and time order, with their position."""
-    sized = open_candles(spark, source).candles.where(F.col("bar_interval") == interval)
+    sized = open_candles(spark, source, interval).candles.where(F.col("bar_interval") == interval)
     return write_tables(output, sorted_panel=sorted_panel(sized.select("symbol", "open_time", "row_id", "close")))
 
 
@@ -83,5 +120,5 @@ def resample(
     interval: str = BASE_INTERVAL,
 ) -> dict[str, DataFrame]:
     """Roll the latest sound candles up to longer bars, and write each size to its own partition."""
-    resampled = bars.resample(market_panel(open_candles(spark, source).candles, interval), sizes)
+    resampled = bars.resample(market_panel(open_candles(spark, source, interval).candles, interval), sizes)
     return {"bars": write_table(resampled, output, "bars", partition_by=["bar_interval"])}

@@ -14,7 +14,7 @@ from wickwork.operators.ordering import latest_rows
 from wickwork.schemas import PAGE_FIELDS, SERIES_KEY
 from wickwork.session import run_together
 from wickwork.sources.endpoint import PAGE_ROWS, Endpoint, fetch_slices
-from wickwork.sources.pages import bad_pages, decode_candles, page_rows, parse_page_log, parse_pages, typed_fields
+from wickwork.sources.pages import bad_pages, decode_candles, judged_fields, page_rows, parse_page_log, parse_pages
 from wickwork.sources.scratch import pin
 from wickwork.sources.series_files import write_series
 from wickwork.sources.table_set import TableSet
@@ -31,14 +31,15 @@ def series_folder(output: str) -> str:
 
 def _validate_and_save(progress: DataFrame, pages: DataFrame, output: str) -> dict[str, DataFrame]:
     """Judge every request by its candles, and save the latest good request of each series."""
-    candles = pin(page_rows(pages, REQUEST).withColumns(typed_fields()).select(*REQUEST, *PAGE_FIELDS))
+    candles = pin(page_rows(pages, REQUEST).withColumns(judged_fields()).select(*REQUEST, *PAGE_FIELDS))
     gaps = pin(find_gaps(candles, REQUEST))
     report = write_table(downloads.download_report(progress, candles, gaps), output, "download_report")
     good = report.where("status = 'ok'")
 
     def save() -> None:
         latest = good.groupBy(*SERIES_KEY).agg(F.max("request_id").alias("request_id"))
-        chosen = keep_listed(candles, latest, "request_id")
+        trades = F.col("num_trades").try_cast(PAGE_FIELDS["num_trades"])
+        chosen = keep_listed(candles, latest, "request_id").withColumn("num_trades", trades)
         write_series(chosen.withColumnRenamed("request_id", "file_id"), series_folder(output))
 
     def warn() -> DataFrame:

@@ -11,20 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import datetime_key
+from wickwork.functions.faults import first_reason
 from wickwork.operators import facts
-from wickwork.operators.dimensions import DEFAULT_EXCHANGE, observed_symbols
-from wickwork.operators.joins import keep_approved
+from wickwork.operators.dimensions import observed_symbols
+from wickwork.operators.joins import keep_listed
 from wickwork.operators.ordering import consecutive_parts, latest_rows
-from wickwork.operators.quality import load_verdicts
-from wickwork.schemas import BASE_INTERVAL, DAILY_KEY, MEASURES, SERIES_KEY, STAR_TABLES
+from wickwork.operators.quality import lacking_columns, load_verdicts
+from wickwork.schemas import BASE_INTERVAL, DAILY_KEY, MEASURES, REQUIRED_COLUMNS, SERIES_KEY, STAR_TABLES
 from wickwork.session import run_together
-from wickwork.sources.candle_files import open_candles
+from wickwork.sources.candle_files import is_archive, matching_files, open_candles, open_files
+from wickwork.sources.file_listing import IDENTITY, number_new_files
 from wickwork.sources.pages import bad_pages, parse_page_log, storable_rows
-from wickwork.sources.scratch import pin
+from wickwork.sources.scratch import pin, work_folder
 from wickwork.sources.table_set import partitions_of
-from wickwork.sources.tables import read_table
-from wickwork.sources.warehouse import INSERTED_BY, MERGE_KEY, Warehouse, read_star
+from wickwork.sources.tables import MissingColumnsError, empty_table, read_table, write_table
+from wickwork.sources.warehouse import INSERTED_BY, MERGE_KEY, SYMBOL_BUCKETS, Warehouse, read_star
 
 LEDGER = "load_ledger"
 LEDGER_COLUMNS = {
@@ -35,8 +36,13 @@ LEDGER_COLUMNS = {
     "row_count": "bigint",
     "inserted_rows": "bigint",
     "replaced_rows": "bigint",
+    **IDENTITY,
+    "missing_columns": "array<string>",
 }
 
+# Landed files are numbered from here, which keeps them apart from the ids that an archive brings along.
+LANDED_IDS_ABOVE = 2**62
+
 
 def create_warehouse(
     spark: SparkSession,
@@ -44,69 +50,105 @@ def create_warehouse(
     stored: str | None = None,
     tables: Sequence[str] = STAR_TABLES,
     fact_period: str = "month",
+    symbol_buckets: int = SYMBOL_BUCKETS,
 ) -> Warehouse:
     """Create the star schema if it is absent, and take over the ``tables`` of an older ``stored`` one."""
-    star = Warehouse.create(spark, warehouse, fact_period)
+    star = Warehouse.create(spark, warehouse, fact_period, symbol_buckets)
     if stored is not None:
         star.take_over(read_star(spark, stored, tables))
         star.publish()
     return star
 
 
-def _add_candles(star: Warehouse, candles: DataFrame, source: str, order: str) -> DataFrame:
+def read_ledger(star: Warehouse) -> DataFrame:
+    """What became of every file so far. Only landed files have a ``path``."""
+    star.tables.declare(LEDGER, LEDGER_COLUMNS)
+    return star.tables.read(LEDGER, extra_columns=LEDGER_COLUMNS)
+
+
+def _add_candles(star: Warehouse, candles: DataFrame, symbols: DataFrame, source: str, order: str) -> DataFrame:
     """Merge valid candles into dimensions and facts; the greatest ``source``, then ``order``, wins a key.
 
-    Returns the rewritten partitions of facts. The dimensions need just one column each, so the measures
+    Returns the rewritten partitions of facts. One narrow pass finds the times and partitions, so the measures
     are read only once.
     """
-    _, times = run_together(
-        star.spark,
-        lambda: star.add_symbols(pin(observed_symbols(candles))),
-        lambda: pin(candles.select("open_time").distinct()),
-    )
+    star.add_symbols(symbols)
     keyed = facts.with_fact_keys(candles, star.table("dim_symbol"))
+    times = pin(keyed.select("open_time", star.partition("fact_ohlcv").alias("partition")).distinct())
     latest = latest_rows(keyed, MERGE_KEY, [source, order], MEASURES, {INSERTED_BY: F.min(source)}).drop(order)
-    time_keys = times.select(datetime_key(F.col("open_time")).alias("datetime_id"))
     rewritten, *_ = run_together(
         star.spark,
-        partial(star.merge_facts, latest, source, time_keys),
+        lambda: star.merge_facts(latest, source, partitions_of(times, F.col("partition"))),
         partial(star.add_dates, times),
         partial(star.add_datetimes, times),
     )
     return rewritten
 
 
+def _add_judged(star: Warehouse, candles: DataFrame, verdicts: DataFrame, source: str, interval: str) -> DataFrame:
+    """Merge the candles of files without a ``reason``, enter all files in the ledger, and return what was rewritten."""
+    is_loaded, last_id = F.isnull("reason"), star.last_id("ohlcv_id")
+    accepted = keep_listed(candles, verdicts.where(is_loaded), "file_id").withColumnRenamed("file_id", source)
+    rewritten = _add_candles(star, accepted, verdicts.where(is_loaded).select("symbol").distinct(), source, "row_id")
+
+    new = rewritten.where(F.col("ohlcv_id") > last_id)
+    inserted = new.groupBy(F.col(INSERTED_BY).alias("file_id")).agg(F.count("*").alias("inserted_rows"))
+    outcome = {
+        "bar_interval": F.lit(interval),
+        "status": F.when(is_loaded, "loaded").otherwise("rejected"),
+        "replaced_rows": F.when(is_loaded, F.col("row_count") - F.col("inserted_rows")).otherwise(0),
+    }
+    entries = verdicts.join(inserted, "file_id", "left").fillna({"inserted_rows": 0}).withColumns(outcome)
+    complete = empty_table(star.spark, LEDGER_COLUMNS).unionByName(entries, allowMissingColumns=True)
+    star.tables.append(LEDGER, complete.select(*LEDGER_COLUMNS), compact=True)
+    return rewritten
+
+
 def add_files(star: Warehouse, candles: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame | None:
-    """Load or reject, each as a whole, the files that the ledger does not hold yet, and enter them in it.
+    """Load or reject, each as a whole, the archive's files that the ledger does not hold yet, and enter them in it.
 
     Returns the facts that may have changed, or None if there was no such file. Of the part of a growing
     archive that comes before the first waiting file, only the file ids are read.
     """
-    star.tables.declare(LEDGER, LEDGER_COLUMNS)
     is_sized = F.col("bar_interval") == interval
-    finished = star.table(LEDGER).where(is_sized).select("file_id", "status")
-    waiting = candles.where(is_sized).select("file_id").distinct().join(finished, "file_id", "left")
-    is_waiting, is_loaded = F.isnull("status"), F.isnull("reason")
-    first_waiting = waiting.where(is_waiting).agg(F.min("file_id")).first()[0]
+    finished = read_ledger(star).where(is_sized & F.isnull("path")).select("file_id", "status")
+
+    def waiting(files: DataFrame) -> DataFrame:
+        # Spark would push an anti join below the aggregation, and so shuffle every candle by its file.
+        return files.join(finished, "file_id", "left").where(F.isnull("status")).drop("status")
+
+    first_waiting = waiting(candles.where(is_sized).select("file_id").distinct()).agg(F.min("file_id")).first()[0]
     if first_waiting is None:
         return None
-
     recent = candles.where(is_sized & (F.col("file_id") >= first_waiting))
-    verdicts = pin(load_verdicts(recent).join(finished, "file_id", "left"))
-    accepted = keep_approved(recent, verdicts, "file_id", is_waiting & is_loaded)
-    last_id = star.last_id("ohlcv_id")
-    rewritten = _add_candles(star, accepted, "file_id", "row_id")
+    verdicts = pin(waiting(load_verdicts(recent)))
+    return _add_judged(star, recent, verdicts, "file_id", interval).where(F.col("file_id") >= first_waiting)
 
-    new = rewritten.where(F.col("ohlcv_id") > last_id)
-    inserted = new.groupBy(F.col(INSERTED_BY).alias("file_id")).agg(F.count("*").alias("inserted_rows"))
-    entries = verdicts.where(is_waiting).join(inserted, "file_id", "left").fillna({"inserted_rows": 0})
-    outcome = {
-        "bar_interval": F.lit(interval),
-        "status": F.when(is_loaded, "loaded").otherwise("rejected"),
-        "replaced_rows": F.when(is_loaded, F.col("row_count") - F.col("inserted_rows")).otherwise(0),
+
+def add_landed_files(star: Warehouse, folder: str, interval: str = BASE_INTERVAL) -> DataFrame | None:
+    """The same for the files of one candle size in a folder. Returns the new files' verdicts, or None.
+
+    A file is new unless the ledger holds its path, modification time and size, and no other file is opened.
+    New files are read once, into the shared folder, so that the rows that are judged are the rows that load.
+    """
+    known = read_ledger(star).where(F.isnotnull("path"))
+    new = number_new_files(matching_files(star.spark, folder, interval), known, LANDED_IDS_ABOVE)
+    if new.isEmpty():
+        return None
+    landed = open_files(new)
+    rows = landed.parsed().select("row_id", "file_id", "bar_interval", "nanos", "damaged", *REQUIRED_COLUMNS)
+    candles = write_table(rows, work_folder(star.spark, "landed"), "candles")
+    flaws = {
+        "unreadable": ~F.col("readable") | (F.col("reason") == "unreadable"),
+        "empty": F.col("row_count") == 0,
+        "missing_columns": F.size(lacking_columns()) > 0,
     }
-    star.tables.append(LEDGER, entries.withColumns(outcome).select(*LEDGER_COLUMNS), compact=True)
-    return rewritten.where(F.col("file_id") >= first_waiting)
+    judged = landed.files.join(load_verdicts(candles).drop("row_count"), "file_id", "left").fillna({"row_count": 0})
+    judged = judged.withColumn("reason", F.coalesce(first_reason(flaws), "reason"))
+    lacking = F.when(F.col("reason") == "missing_columns", lacking_columns()).otherwise(F.array())
+    verdicts = pin(judged.withColumn("missing_columns", lacking))
+    _add_judged(star, candles.withColumn("num_trades", F.round("num_trades")), verdicts, "landed_id", interval)
+    return verdicts
 
 
 def load_in_stages(star: Warehouse, candles: DataFrame, stages: int, interval: str = BASE_INTERVAL) -> Iterator[int]:
@@ -118,28 +160,49 @@ def load_in_stages(star: Warehouse, candles: DataFrame, stages: int, interval: s
 
 
 def load_files(
-    spark: SparkSession, source: str, warehouse: str, interval: str = BASE_INTERVAL, stages: int = 1
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    interval: str = BASE_INTERVAL,
+    stages: int = 1,
+    exchange: str | None = None,
+    quote_assets: Sequence[str] | None = None,
+    lenient: bool = False,
 ) -> Warehouse:
     """Validate candle files and upsert them into the warehouse; later files correct earlier ones.
 
-    The ledger says what became of each file, and why. Files that it holds are skipped, so a restart goes
-    on where the last run stopped. More ``stages`` lose less work in a stop, but rewrite partitions more often.
+    The ledger says what became of each file, broken ones too, and why. Files that it holds are skipped, so a
+    restart goes on where the last run stopped. A landed file that lacks a required column stops no other, but
+    then ends the run with an error, unless it is ``lenient``. For an archive, more ``stages`` lose less work in
+    a stop, but rewrite partitions more often.
     """
     star = Warehouse.open(spark, warehouse)
-    for _ in load_in_stages(star, open_candles(spark, source).candles, stages, interval):
-        pass
+    star.describe_symbols(exchange, quote_assets)
+    if is_archive(spark, source):
+        candles = open_candles(spark, source, needed=("file_id", "row_id")).candles
+        list(load_in_stages(star, candles, stages, interval))
+    elif (verdicts := add_landed_files(star, source, interval)) is not None:
+        star.publish()
+        if not lenient and (file := verdicts.where("reason = 'missing_columns'").orderBy("path").first()):
+            lacking = ", ".join(file.missing_columns)
+            raise MissingColumnsError(f"{file.path} lacks the columns {lacking}; {LEDGER} accounts for all files")
     return star
 
 
 def load_symbols(
-    spark: SparkSession, source: str, warehouse: str, exchange: str = DEFAULT_EXCHANGE, quote_assets: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    exchange: str | None = None,
+    quote_assets: Sequence[str] | None = None,
 ) -> Warehouse:
     """Upsert every symbol of the archive, and list those that are too long in ``overlong_symbols``."""
     star = Warehouse.open(spark, warehouse)
-    symbols = pin(observed_symbols(open_candles(spark, source).candles))
+    star.describe_symbols(exchange, quote_assets)
+    symbols = pin(observed_symbols(open_candles(spark, source, needed=()).candles))
     run_together(
         spark,
-        partial(star.add_symbols, symbols.where(~F.col("too_long")), exchange, quote_assets),
+        partial(star.add_symbols, symbols.where(~F.col("too_long"))),
         partial(star.tables.replace, "overlong_symbols", symbols.where("too_long").drop("too_long")),
     )
     star.publish()
@@ -154,7 +217,8 @@ def load_pages(spark: SparkSession, source: str, warehouse: str, interval: str =
     bad_rows = rows.where(F.isnotnull("reason")).select("page_id", "position", *SERIES_KEY, "fields", "reason")
 
     def load() -> None:
-        rewritten = _add_candles(star, rows.where(F.isnull("reason")), "page_id", "position")
+        sound = rows.where(F.isnull("reason"))
+        rewritten = _add_candles(star, sound, observed_symbols(sound), "page_id", "position")
         star.refresh_days(rewritten.where(F.isnotnull("page_id")), interval)
 
     run_together(
@@ -200,11 +264,15 @@ def merge_staged(spark: SparkSession, source: str, warehouse: str) -> dict[str,
 def refresh_staged_days(
     spark: SparkSession, source: str, warehouse: str, interval: str = BASE_INTERVAL
 ) -> dict[str, DataFrame]:
-    """Merge staged changes and rebuild only the daily facts that they touch."""
+    """Merge staged changes and rebuild only the daily facts that they touch.
+
+    The result holds the rebuilt bars, those that were set aside too, with the id of each day that has one.
+    """
     star = Warehouse.open(spark, warehouse)
     refreshed = star.refresh_days(add_changes(star, read_table(spark, source, "staged_facts")), interval)
     star.publish()
-    return {"refreshed_days": star.table("fact_ohlcv_daily").join(refreshed, list(DAILY_KEY), "left_semi")}
+    ids = star.table("fact_ohlcv_daily").select(*DAILY_KEY, "daily_id")
+    return {"refreshed_days": refreshed.join(ids, list(DAILY_KEY), "left")}
 
 
 def roll_up_days(spark: SparkSession, warehouse: str, interval: str = BASE_INTERVAL) -> Warehouse:

@@ -38,7 +38,7 @@ def analyse_risk(
     Symbols are compared on the dates that all of them have, unless each is to keep its ``own_history``.
     If ``symbols`` are chosen, their closes are also written side by side.
     """
-    candles = select_dates(select_symbols(open_candles(spark, source).candles, symbols), start, end)
+    candles = select_dates(select_symbols(open_candles(spark, source, interval).candles, symbols), start, end)
     panel = market_panel(candles, interval)
     closes = pin(daily_closes(panel) if own_history else returns.aligned_closes(panel))
     log_returns = returns.log_returns(closes)
@@ -67,7 +67,7 @@ def analyse_seasons(
 
     If ``symbols`` are chosen, their weekday returns are also written side by side.
     """
-    candles = select_dates(select_symbols(open_candles(spark, source).candles, symbols), start, end)
+    candles = select_dates(select_symbols(open_candles(spark, source, interval).candles, symbols), start, end)
     bars = write_table(daily_bars(market_panel(candles, interval)), output, "daily_bars")
     weekdays = seasonality.weekday_returns(bars)
     tables = {"seasons": seasonality.mean_return_and_range(bars, "season"), "weekdays": weekdays}
@@ -99,9 +99,7 @@ def refresh_seasonality_dashboard(
     )
 
 
-def refresh_calendar_sheets(spark: SparkSession, warehouse: str, output: str) -> dict[str, DataFrame]:
-    """Write return, volatility and range by month of the year and by day of the week."""
-    star = reporting_view(spark, warehouse)
+def _write_calendar_sheets(star: DataFrame, output: str) -> dict[str, DataFrame]:
     return write_tables(
         output,
         monthly_risk_return=seasonality.calendar_profile(star, "month"),
@@ -109,11 +107,20 @@ def refresh_calendar_sheets(spark: SparkSession, warehouse: str, output: str) ->
     )
 
 
+def refresh_calendar_sheets(spark: SparkSession, warehouse: str, output: str) -> dict[str, DataFrame]:
+    """Write return, volatility and range by month of the year and by day of the week."""
+    return _write_calendar_sheets(reporting_view(spark, warehouse), output)
+
+
 def files_to_report(
     spark: SparkSession, source: str, warehouse: str, output: str, interval: str = BASE_INTERVAL
 ) -> dict[str, DataFrame]:
-    """Create the warehouse, load the files, roll up to days and report. Each stage is safe to repeat."""
+    """Create the warehouse, load the files, roll up to days and report. Each stage is safe to repeat.
+
+    The report needs only prices, so it includes days that were set aside for their volume.
+    """
     loading.create_warehouse(spark, warehouse)
-    ledger = loading.load_files(spark, source, warehouse, interval).table(loading.LEDGER)
-    loading.roll_up_days(spark, warehouse, interval)
-    return {**refresh_calendar_sheets(spark, warehouse, output), loading.LEDGER: ledger}
+    ledger = loading.read_ledger(loading.load_files(spark, source, warehouse, interval))
+    star = loading.roll_up_days(spark, warehouse, interval)
+    days = daily_star(star.daily_bars(), star.table("dim_symbol"), star.table("dim_date"))
+    return {**_write_calendar_sheets(days, output), loading.LEDGER: ledger}

@@ -9,7 +9,7 @@ from wickwork.functions.names import file_suffix
 from wickwork.operators import audits, quality
 from wickwork.operators.gaps import find_gaps, gap_warnings, unsupported_series
 from wickwork.operators.panel import market_panel
-from wickwork.schemas import BASE_INTERVAL, SERIES_KEY
+from wickwork.schemas import BASE_INTERVAL, PAGE_FIELDS, SERIES_KEY
 from wickwork.sources.candle_files import open_candles
 from wickwork.sources.scratch import pin
 from wickwork.sources.tables import write_table, write_tables
@@ -18,8 +18,8 @@ from wickwork.sources.warehouse import read_star
 log = logging.getLogger(__name__)
 
 
-def _typed_files(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    files, candles = open_candles(spark, source)
+def _typed_files(spark: SparkSession, source: str, interval: str | None, *needed: str) -> tuple[DataFrame, DataFrame]:
+    files, candles = open_candles(spark, source, interval, ("file_id", *needed))
     if files is None:
         raise FileNotFoundError(f"{source} has no candle_files table")
     return files.where("cell_type = 'typed'"), candles
@@ -32,7 +32,7 @@ def validate_files(
 
     All files are counted first. Only then does ``strict`` turn a failed verdict into an error.
     """
-    files, candles = _typed_files(spark, source)
+    files, candles = _typed_files(spark, source, interval)
     files = files.where(F.col("file_name").endswith(file_suffix(interval)))
     if files.isEmpty():
         raise FileNotFoundError(f"No file name in {source} ends in {file_suffix(interval)}")
@@ -57,7 +57,7 @@ def validate_files(
 
 def gate_files(spark: SparkSession, source: str, profile: str | None = None) -> dict[str, DataFrame]:
     """Judge every file under all three rule profiles, and refuse the input if any fails under ``profile``."""
-    verdicts = quality.gate_verdicts(*_typed_files(spark, source))
+    verdicts = quality.gate_verdicts(*_typed_files(spark, source, None, "close_time"))
     if profile is not None:
         verdicts = pin(verdicts)
         quality.enforce_gate(verdicts, profile)
@@ -66,7 +66,7 @@ def gate_files(spark: SparkSession, source: str, profile: str | None = None) ->
 
 def review_market(spark: SparkSession, source: str, output: str, interval: str = BASE_INTERVAL) -> dict[str, DataFrame]:
     """Write coverage, fault counts and gaps per symbol across all files. No row is removed."""
-    candles = open_candles(spark, source).candles
+    candles = open_candles(spark, source, interval, needed=list(PAGE_FIELDS)).candles
     named = candles.where((F.col("bar_interval") == interval) & F.isnotnull("symbol"))
     panel = named.withColumn("symbol", F.upper("symbol"))
     written = write_tables(output, quality=quality.symbol_report(panel), gaps=find_gaps(panel, ["symbol"], interval))
@@ -79,13 +79,13 @@ def review_market(spark: SparkSession, source: str, output: str, interval: str =
 
 def report_gaps(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Write the gaps of all series by their own candle size, and the series whose size allows no check."""
-    panel = market_panel(open_candles(spark, source).candles, interval=None)
+    panel = market_panel(open_candles(spark, source, needed=()).candles, interval=None)
     return write_tables(output, series_gaps=find_gaps(panel, SERIES_KEY), unsupported_series=unsupported_series(panel))
 
 
 def quarantine_rows(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Write the sound rows to one table, and the others, whole and with all their reasons, to another."""
-    sound, faulty = quality.split_by_faults(open_candles(spark, source).candles)
+    sound, faulty = quality.split_by_faults(open_candles(spark, source, needed=()).candles)
     return write_tables(output, sound_candles=sound, quarantined_candles=faulty)
 
 

@@ -35,6 +35,11 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.compact_archive(spark, data_dir, work_folder(spark, "compact"))["candles"]
 
 
+def gap_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the source for the archive's holes; per gap, what was recovered or rejected, and what stays missing."""
+    return archive.repair_gaps(spark, data_dir, data_dir, work_folder(spark, "repair"))["repair_report"]
+
+
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each text row, the file that it came from and the candle size in that file's name."""
     rows = read_table(spark, data_dir, "candle_text").select("row_id", "file_id")

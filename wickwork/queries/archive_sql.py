@@ -1,6 +1,6 @@
 """The results of the archive queries, stated in DuckDB SQL."""
 
-from wickwork.queries.inputs_sql import ALL_SERIES, INVERTED, MEASURE_LIST, PANEL, PARSED_TEXT, WITHOUT_NAN, each
+from wickwork.queries.inputs_sql import ALL_SERIES, INVERTED, MEASURE_LIST, PANEL, PARSED_TEXT, WITHOUT_NAN, each, gaps
 from wickwork.schemas import MEASURES
 
 REPLACE_SERIES_FILES = """
@@ -9,6 +9,28 @@ SELECT symbol, symbol || '_30m.parquet' AS file_name, file_id, count(*) AS row_c
 FROM (SELECT * REPLACE (lower(symbol) AS symbol) FROM candles WHERE bar_interval = '30m' AND symbol IS NOT NULL)
 GROUP BY symbol, file_id QUALIFY file_id = max(file_id) OVER (PARTITION BY symbol)"""
 
+GAP_REPAIR_RUN = f"""
+WITH {PANEL}, holes AS ({gaps("panel", "symbol")}
+), offered AS (
+    SELECT symbol, epoch_ms(open_ms) AS open_time,
+        coalesce({each("$ >= 0 AND $::VARCHAR NOT IN ('inf', 'nan', '-nan')", between=" AND ")}, false)
+            AND NOT {INVERTED} AS sound
+    FROM endpoint_candles WHERE bar_interval = '30m'
+    QUALIFY candle_id = max(candle_id) OVER (PARTITION BY symbol, open_ms)
+), found AS (
+    FROM holes JOIN offered USING (symbol) WHERE open_time > gap_start AND open_time < gap_end
+), mended AS (
+    SELECT symbol, gap_start AS part_of, unnest([gap_start, gap_end]) AS open_time FROM holes
+    UNION ALL SELECT symbol, gap_start, open_time FROM found WHERE sound
+), remaining AS (
+    SELECT symbol, part_of AS gap_start, sum(missing_candles) AS missing
+    FROM ({gaps("mended", "symbol, part_of")}) GROUP BY symbol, part_of
+)
+SELECT symbol, gap_start, holes.gap_end, holes.missing_candles AS missing_before,
+    count(*) FILTER (sound) AS recovered_candles, count(*) FILTER (NOT sound) AS rejected_candles,
+    coalesce(missing, 0)::BIGINT AS missing_after
+FROM holes LEFT JOIN found USING (symbol, gap_start) LEFT JOIN remaining USING (symbol, gap_start) GROUP BY ALL"""
+
 COMPACT_ARCHIVE = f"""
 WITH {ALL_SERIES}
 SELECT symbol, bar_interval, open_time, row_id, {MEASURE_LIST}, count(*) OVER candle AS version_count

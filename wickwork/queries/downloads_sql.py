@@ -15,15 +15,14 @@ page_log AS (
     SELECT page_id, "position", symbol, bar_interval, epoch_ms(trunc(f[1]::DOUBLE)::BIGINT) AS open_time,
         f[2] AS open, f[3] AS high, f[4] AS low, f[5] AS close, f[6] AS volume,
         epoch_ms(trunc(f[7]::DOUBLE)::BIGINT) AS close_time, f[8] AS quote_asset_volume,
-        trunc(f[9]::DOUBLE)::BIGINT AS num_trades, f[10] AS taker_buy_base, f[11] AS taker_buy_quote,
+        f[9] AS num_trades, f[10] AS taker_buy_base, f[11] AS taker_buy_quote,
         f[12] AS ignore_field
     FROM (
         SELECT page_id, symbol, bar_interval, unnest(cells) AS f, unnest(range(len(cells)))::INT AS "position"
         FROM judged_pages WHERE good
     )
 ), page_candles AS (
-    SELECT * REPLACE (lower(symbol) AS symbol, {each("$::DOUBLE AS $").replace("num_trades::DOUBLE", "num_trades")})
-    FROM page_text
+    SELECT * REPLACE (lower(symbol) AS symbol, {each("$::DOUBLE AS $")}) FROM page_text
 )"""
 
 WALKS = f"""{PAGES}, answers AS (
@@ -46,7 +45,7 @@ WALKS = f"""{PAGES}, answers AS (
     QUALIFY pages_kept = max(pages_kept) OVER (PARTITION BY request_id)
 )"""
 
-DECODE_PAGES = f"WITH {PAGES} SELECT * FROM page_candles"
+DECODE_PAGES = f"WITH {PAGES} SELECT * REPLACE (trunc(num_trades)::BIGINT AS num_trades) FROM page_candles"
 
 DOWNLOAD_RESUME_POINTS = f"""
 WITH RECURSIVE {WALKS}

@@ -62,7 +62,7 @@ def quality_gate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-minute files that a load would refuse, and why, without loading anything."""
     sized = read_table(spark, data_dir, "candles").where(F.col("bar_interval") == BASE_INTERVAL)
-    return quality.load_verdicts(sized).where(F.isnotnull("reason"))
+    return quality.load_verdicts(sized).where(F.isnotnull("reason")).drop("symbol")
 
 
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

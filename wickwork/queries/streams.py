@@ -26,7 +26,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts of a new warehouse that has loaded every valid file as it landed."""
     location = Warehouse.create(spark, work_folder(spark, "warehouse")).location
     tables = replay(spark, data_dir, "candles", "file_id", warehouse.load_files, location)
-    days = with_symbols(tables.read("fact_ohlcv_daily"), tables.read("dim_symbol"))
+    days = with_symbols(Warehouse(tables).daily_bars(), tables.read("dim_symbol"))
     return days.select("symbol", "date_id", *DAILY_FIGURES)
 
 

@@ -4,7 +4,7 @@ Those that change it work on a new warehouse that has taken over the stored tabl
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from wickwork.plans import export, loading, reports
 from wickwork.schemas import DAILY_KEY, DAILY_VOLUMES, FACT_KEY, MEASURES, PRICES, STAR_TABLES
 from wickwork.sources.database import in_process_database
 from wickwork.sources.scratch import work_folder
-from wickwork.sources.tables import read_table, read_tables
+from wickwork.sources.tables import read_table, read_tables, small_table
 from wickwork.sources.warehouse import Warehouse
 
 DAILY_FIGURES = (*PRICES, *DAILY_VOLUMES, "season_id")
@@ -69,7 +69,7 @@ def load_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     star = working_copy(spark, data_dir, LOADED_TABLES)
     next(loading.load_in_stages(star, read_table(spark, data_dir, "candles"), stages=2))
     restarted = loading.load_files(spark, data_dir, star.location)
-    return restarted.table(loading.LEDGER).drop("bar_interval", "reason")
+    return loading.read_ledger(restarted).select("file_id", "status", "row_count", "inserted_rows", "replaced_rows")
 
 
 def daily_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def pages_to_daily_facts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     star = loading.load_pages(spark, data_dir, work_folder(spark, "warehouse"))
     day = date_key_of(F.col("datetime_id")).alias("date_id")
     counts = star.table("fact_ohlcv").groupBy("symbol_id", day).agg(F.count("*").alias("candle_count"))
-    days = facts.with_symbols(star.table("fact_ohlcv_daily").join(counts, list(DAILY_KEY)), star.table("dim_symbol"))
+    days = facts.with_symbols(star.daily_bars().join(counts, list(DAILY_KEY)), star.table("dim_symbol"))
     return days.select("symbol", "date_id", "candle_count", *DAILY_FIGURES)
 
 
@@ -138,7 +138,24 @@ def database_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six tables twice to a database in this process; control totals of what is read back."""
     with in_process_database(spark) as database:
         export.export_warehouse(spark, data_dir, database)
-        return export.export_warehouse(spark, data_dir, database)["control_totals"]
+        return export.export_warehouse(spark, data_dir, database, verify=True)["control_totals"]
+
+
+def database_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse to a keyed database, then twice merge the staged changes and publish again.
+
+    Per publication and table: the rows that were sent, and the totals of what the database then holds.
+    """
+    location, rows = working_copy(spark, data_dir, STAR_TABLES).location, []
+    totals = {name: export.CONTROL_TOTALS[name] for name in ("row_count", "close_sum", "volume_sum")}
+    with in_process_database(spark) as database:
+        for number in (1, 2, 3):
+            if number > 1:
+                loading.merge_staged(spark, data_dir, location)
+            sent = export.sync_warehouse(spark, location, database)["sent_rows"].collect()
+            held = run_together(spark, *[partial(export.held_totals, spark, database, row.table_name) for row in sent])
+            rows += [(number, *row, *(found[name] for name in totals)) for row, found in zip(sent, held)]
+    return small_table(spark, {"sync_round": "int", **export.SENT_ROWS, **totals}, rows)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +172,7 @@ def stale_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts that a rollup would add or change, which is how far the dashboards lag behind."""
     star = read_tables(spark, data_dir, STAR_TABLES)
     rebuilt = facts.daily_facts(facts.dated_facts(star["fact_ohlcv"], star["dim_datetime"]), star["dim_date"])
-    return audits.stale_days(star["fact_ohlcv_daily"], rebuilt)
+    return audits.stale_days(star["fact_ohlcv_daily"], rebuilt.where(~facts.overflows_day()))
 
 
 def rank_in_day(spark: SparkSession, data_dir: str) -> DataFrame:

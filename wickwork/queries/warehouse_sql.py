@@ -110,6 +110,35 @@ def _orphans(table: str, column: str) -> str:
     WHERE {column} IS NOT NULL GROUP BY {column}"""
 
 
+def _published(number: int, table: str, rows: str, inserted: str, updated: str = "false") -> str:
+    close, volume = ("sum(close)", "sum(volume)") if "close" in TABLES[table] else ("NULL", "NULL")
+    return f"""
+    SELECT {number} AS sync_round, '{table}' AS table_name, count(*) FILTER ({inserted}) AS inserted_rows,
+        count(*) FILTER ({updated}) AS updated_rows, count(*) AS row_count,
+        {close}::DECIMAL(38, 6) AS close_sum, {volume}::DECIMAL(38, 8) AS volume_sum
+    FROM {rows} WHERE {_refers_to_published(table)}"""
+
+
+def _refers_to_published(table: str) -> str:
+    parents = {key: f"dim_{key.removesuffix('_id')}" for key in FOREIGN_KEYS.get(table, ())}
+    tests = [
+        f"({key} IS NULL OR {key} IN (SELECT {key} FROM {parent} WHERE {_refers_to_published(parent)}))"
+        for key, parent in parents.items()
+    ]
+    return " AND ".join(tests) or "true"
+
+
+_STORABLE_DAYS = f"FROM ({_rolled_up('fact_ohlcv')}) WHERE {null_cells(DAILY_VOLUMES)} = 0"
+
+DATABASE_INCREMENTAL_SYNC = f"WITH {MERGED}" + " UNION ALL ".join(
+    [
+        *(_published(1, table, table, "true") for table in STAR_TABLES),
+        *(_published(number, name, name, "false") for number in (2, 3) for name in STAR_TABLES if name != "fact_ohlcv"),
+        _published(2, "fact_ohlcv", "merged", "action = 'inserted'", "action = 'updated'"),
+        _published(3, "fact_ohlcv", "merged", "false"),
+    ]
+)
+
 CREATE_WAREHOUSE_JOB = " UNION ALL ".join(map(_created, STAR_TABLES))
 
 DATABASE_EXPORT_ROUND_TRIP = " UNION ALL ".join(map(_control_totals, STAR_TABLES))
@@ -140,13 +169,13 @@ FROM file_rows LEFT JOIN inserts USING (row_id) GROUP BY file_id"""
 DAILY_ROLLUP_JOB = f"""
 SELECT symbol_id, date_id, daily_id, {each("CASE WHEN r.open IS NULL THEN s.$ ELSE r.$ END AS $", _DAILY)},
     daily_id IS NULL AS is_new
-FROM fact_ohlcv_daily s FULL JOIN ({_rolled_up("fact_ohlcv")}) r USING (symbol_id, date_id)"""
+FROM fact_ohlcv_daily s FULL JOIN ({_STORABLE_DAYS}) r USING (symbol_id, date_id)"""
 
 _DIFFERS = "CASE WHEN r.$ IS DISTINCT FROM s.$ THEN '$' END"
 STALE_DAILY_FACTS = f"""
 SELECT symbol_id, date_id, daily_id, CASE WHEN daily_id IS NULL THEN 'absent' ELSE 'outdated' END AS state,
     list_filter([{each(_DIFFERS, _DAILY)}], lambda name: name IS NOT NULL) AS differing_columns
-FROM ({_rolled_up("fact_ohlcv")}) r LEFT JOIN fact_ohlcv_daily s USING (symbol_id, date_id)
+FROM ({_STORABLE_DAYS}) r LEFT JOIN fact_ohlcv_daily s USING (symbol_id, date_id)
 WHERE len(differing_columns) > 0"""
 
 DAILY_INCREMENTAL_REFRESH = f"""
@@ -171,7 +200,7 @@ WITH {PAGES}, valid AS (
     SELECT * FROM (
         SELECT page_id, "position", upper(symbol) AS symbol, open_time, {DATETIME_ID} AS datetime_id, {AS_STORED}
         FROM page_text JOIN valid USING (page_id, "position")
-    ) WHERE {null_cells(MEASURES)} = 0
+    ) WHERE {null_cells(MEASURES)} = 0 AND length(symbol) <= 20
     QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY page_id DESC, "position" DESC) = 1
 ), {LOADED_DAYS}
 SELECT * EXCLUDE (month), {SEASON_ID} AS season_id FROM loaded_days"""

@@ -117,6 +117,15 @@ TABLES = {
         **FACT_MEASURES,
         "staged_at": "timestamp_ntz",
     },
+    "endpoint_candles": {
+        "candle_id": "bigint",
+        "symbol": "string",
+        "bar_interval": "string",
+        "open_ms": "bigint",
+        "close_ms": "bigint",
+        **{name: PAGE_FIELDS[name] for name in MEASURES},
+        "refusal": "string",
+    },
 }
 
 DIMENSIONS = ("dim_symbol", "dim_date", "dim_datetime", "dim_season")

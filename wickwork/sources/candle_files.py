@@ -4,42 +4,60 @@ Landed files disagree on columns and types, and often hold nanosecond times, whi
 refuses. So tasks open them with Arrow, one row group at a time, and conform each to the declared schema.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickwork.functions.names import interval_in_name
+from wickwork.functions.names import file_suffix, interval_in_name
 from wickwork.functions.times import from_epoch_millis
 from wickwork.operators.ordering import total_before
 from wickwork.operators.text import parse_cells
-from wickwork.schemas import PAGE_FIELDS, REQUIRED_COLUMNS, TABLES, ddl
+from wickwork.schemas import PAGE_FIELDS, REQUIRED_COLUMNS, SERIES_KEY, TABLES, ddl
 from wickwork.session import shuffle_partitions
 from wickwork.sources import folders
-from wickwork.sources.scratch import pin, work_folder
-from wickwork.sources.series_files import plain_file_name
-from wickwork.sources.tables import read_table, table_path, write_table
+from wickwork.sources.file_listing import IDENTITY, list_files, number_new_files
+from wickwork.sources.scratch import pin
+from wickwork.sources.series_files import SERIES
+from wickwork.sources.tables import read_table, table_path
 
 ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 TYPED_CELLS = {"symbol": "string", **PAGE_FIELDS, "num_trades": "double"}
 TEXT_CELLS = dict.fromkeys(REQUIRED_COLUMNS, "string")
-FILES_PER_MILLISECOND = 10**6
+READ_BYTES = 2**20
 
-# A candle file is one Parquet file, or a folder of that name with the parts that Spark wrote.
-FILE_PATH = r"\A(.*?)/([^/]*\.parquet)(?:/part-[^/]*)?\z"
+FOOTERS = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "part": pa.string(),
+        "column_names": pa.list_(pa.string()),
+        "is_text": pa.bool_(),
+        "sizes": pa.list_(pa.int64()),
+        "series_name": pa.string(),
+    }
+)
 
 
 class LandedFiles(NamedTuple):
-    """A folder's content in the shape of the archive's three tables."""
+    """Opened files, and the rows of the typed ones and of the text ones.
 
-    candle_files: DataFrame
-    candles: DataFrame
-    candle_text: DataFrame
+    Beyond the archive's columns, a file has its ``IDENTITY``, its ``row_count`` and whether it is ``readable``.
+    A row has the ``nanos`` that its time lost, and is ``damaged`` and all null if it could not be decoded.
+    """
+
+    files: DataFrame
+    typed: DataFrame
+    text: DataFrame
+
+    def parsed(self) -> DataFrame:
+        """All rows as typed ones; a text cell that does not parse is a missing value."""
+        return self.typed.unionByName(parse_cells(self.text), allowMissingColumns=True)
 
 
 class CandleInput(NamedTuple):
@@ -49,11 +67,19 @@ class CandleInput(NamedTuple):
     candles: DataFrame
 
 
-def _open(path: str) -> pq.ParquetFile:
-    file_system, inner_path = FileSystem.from_uri(quote(path, safe=":/@"))
+def _open(part: str) -> pq.ParquetFile:
+    file_system, inner_path = folders.with_arrow(part)
     return pq.ParquetFile(inner_path, filesystem=file_system)
 
 
+def _fail_if_unreachable(part: str) -> None:
+    """Arrow reports damaged content and failing storage alike. Only the first may be held against a file."""
+    file_system, inner_path = folders.with_arrow(part)
+    with file_system.open_input_stream(inner_path, compression=None) as stream:
+        while stream.read(READ_BYTES):
+            pass
+
+
 def _needs_parsing(field: pa.Field) -> bool:
     if field.name not in REQUIRED_COLUMNS[1:] or pa.types.is_null(field.type):
         return False
@@ -62,25 +88,28 @@ def _needs_parsing(field: pa.Field) -> bool:
     return not any(test(field.type) for test in (pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal))
 
 
+def _footer(part: str) -> dict:
+    """A part's columns and row group sizes; nothing if it is not Parquet.
+
+    The place of a downloaded series spells its name escaped or shortened, so that is taken from its first row.
+    """
+    try:
+        with _open(part) as file:
+            schema = file.schema_arrow
+            sizes = [file.metadata.row_group(index).num_rows for index in range(file.num_row_groups)]
+            found = {"column_names": schema.names, "is_text": any(map(_needs_parsing, schema)), "sizes": sizes}
+            if part.split("/")[-2].startswith(f"{SERIES}=") and set(SERIES_KEY) <= set(schema.names) and any(sizes):
+                (first,) = next(file.iter_batches(1, columns=list(SERIES_KEY))).to_pylist()
+                found["series_name"] = f"{first['symbol']}{file_suffix(first['bar_interval'])}"
+            return found
+    except (pa.ArrowException, OSError):
+        _fail_if_unreachable(part)
+        return {}
+
+
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each part's columns and row group sizes. What is not Parquet has no columns, and fails audits."""
     for batch in batches:
-        names, is_text, sizes = [], [], []
-        for path in batch["path"].to_pylist():
-            try:
-                with _open(path) as part:
-                    schema = part.schema_arrow
-                    groups = [part.metadata.row_group(index).num_rows for index in range(part.num_row_groups)]
-            except pa.ArrowInvalid:
-                schema, groups = pa.schema([]), []
-            names.append(schema.names)
-            is_text.append(any(map(_needs_parsing, schema)))
-            sizes.append(groups)
-        yield (
-            batch.append_column("column_names", pa.array(names, pa.list_(pa.string())))
-            .append_column("is_text", pa.array(is_text, pa.bool_()))
-            .append_column("sizes", pa.array(sizes, pa.list_(pa.int64())))
-        )
+        yield pa.RecordBatch.from_pylist([row | _footer(row["part"]) for row in batch.to_pylist()], FOOTERS)
 
 
 def _conform(rows: pa.RecordBatch, name: str, kind: pa.DataType) -> pa.Array:
@@ -96,88 +125,117 @@ def _conform(rows: pa.RecordBatch, name: str, kind: pa.DataType) -> pa.Array:
         return pa.nulls(len(rows), kind)
 
 
+def _lost_nanos(rows: pa.RecordBatch) -> np.ndarray:
+    """What tells apart open times that fall into one microsecond."""
+    for field, values in zip(rows.schema, rows.columns):
+        if field.name == "open_time" and pa.types.is_timestamp(field.type) and field.type.unit == "ns":
+            return pc.fill_null(values.cast(pa.int64()), 0).to_numpy() % 1000
+    return np.zeros(len(rows), np.int64)
+
+
+def _row_group(part: str, index: int, size: int, cells: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """A row group in batches, and whether each is damaged: one that stands for rows that cannot be decoded."""
+    try:
+        with _open(part) as file:
+            present = [name for name in cells if name in file.schema_arrow.names]
+            for rows in file.iter_batches(row_groups=[index], columns=present):
+                size -= len(rows)
+                yield rows, False
+    except (pa.ArrowException, OSError):
+        _fail_if_unreachable(part)
+    if size > 0:
+        yield pa.record_batch({"nothing": pa.nulls(size)}), True
+
+
 def _read_rows(row_groups: DataFrame, cells: Mapping[str, str]) -> DataFrame:
     repeated = {"file_id": "bigint", "bar_interval": "string", "fetched_at": "timestamp_ntz"}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, group in enumerate(batch.to_pylist()):
-                with _open(group["path"]) as part:
-                    next_id = group["first_row_id"]
-                    present = [name for name in cells if name in part.schema_arrow.names]
-                    for rows in part.iter_batches(row_groups=[group["row_group"]], columns=present):
-                        columns = {"row_id": pa.array(range(next_id, next_id + len(rows)), pa.int64())}
-                        columns |= {name: pa.repeat(batch[name][index], len(rows)) for name in repeated}
-                        columns |= {name: _conform(rows, name, ARROW_TYPES[kind]) for name, kind in cells.items()}
-                        next_id += len(rows)
-                        yield pa.record_batch(columns)
-
+                next_id = group["first_row_id"]
+                for rows, damaged in _row_group(group["part"], group["row_group"], group["size"], list(cells)):
+                    columns = {"row_id": np.arange(next_id, next_id + len(rows)), "nanos": _lost_nanos(rows)}
+                    columns["damaged"] = pa.repeat(damaged, len(rows))
+                    columns |= {name: pa.repeat(batch[name][index], len(rows)) for name in repeated}
+                    columns |= {name: _conform(rows, name, ARROW_TYPES[kind]) for name, kind in cells.items()}
+                    next_id += len(rows)
+                    yield pa.record_batch(columns)
+
+    own = {"row_id": "bigint", "nanos": "bigint", "damaged": "boolean"}
     spread = row_groups.repartition(shuffle_partitions(row_groups.sparkSession))
-    return spread.mapInArrow(read, ddl({"row_id": "bigint", **repeated, **cells}))
+    return spread.mapInArrow(read, ddl({**own, **repeated, **cells}))
 
 
-def _as_table(rows: DataFrame, name: str) -> DataFrame:
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Rows in exactly the columns and types of one of the archive's tables."""
     present = {column: F.col(column) for column in rows.columns}
+    if name == "candles":
+        # Rounded as the warehouse would, but never from below zero up to it.
+        trades = F.col("num_trades")
+        present["num_trades"] = F.when(trades < 0, F.least(trades, F.lit(-1))).otherwise(F.round(trades))
     return rows.select(
         *[present.get(column, F.lit(None)).try_cast(kind).alias(column) for column, kind in TABLES[name].items()]
     )
 
 
-def scan_folder(spark: SparkSession, folder: str) -> LandedFiles:
-    """Read every ``*.parquet`` under a folder. A file's name states its candle size.
+def open_files(numbered: DataFrame) -> LandedFiles:
+    """Open listed and numbered files. Their footers are read now, and their rows whenever they are needed.
 
-    A file's id comes from its modification time, so it stays the same from run to run, and a file that is
-    downloaded again counts as a later one. A file with any text where a time or number belongs is 'text'.
+    A file's name states its candle size. A file with any text where a time or number belongs is 'text'.
     """
-    if not folders.exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}")
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    paths = listing.load(folder).select("path", F.unix_millis("modificationTime").alias("landed_ms"))
-    footer = "path string, landed_ms bigint, column_names array<string>, is_text boolean, sizes array<bigint>"
-    parent, name = (F.regexp_extract("path", FILE_PATH, group) for group in (1, 2))
-    place = {"folder": parent, "file_name": plain_file_name(name)}
-    parts = pin(paths.repartition(shuffle_partitions(spark)).mapInArrow(_read_footers, footer).withColumns(place))
-
-    turn = F.row_number().over(Window.partitionBy("landed_ms").orderBy(*place))
-    files = pin(
-        parts.groupBy(*place)
-        .agg(
-            F.max("landed_ms").alias("landed_ms"),
-            F.min_by("column_names", "path").alias("column_names"),
-            F.when(F.bool_or("is_text"), "text").otherwise("typed").alias("cell_type"),
-        )
-        .withColumns(
-            {
-                "file_id": F.col("landed_ms") * FILES_PER_MILLISECOND + turn,
-                "fetched_at": from_epoch_millis(F.col("landed_ms")),
-                "bar_interval": interval_in_name(F.col("file_name")),
-            }
-        )
-    )
-    row_groups = parts.select("path", *place, F.posexplode("sizes").alias("row_group", "size")).join(
-        files.drop("column_names"), list(place)
-    )
-    numbered = total_before(row_groups, ["file_id", "path", "row_group"], "size", "first_row_id")
-    return LandedFiles(
-        _as_table(files, "candle_files"),
-        _as_table(_read_rows(numbered.where("cell_type = 'typed'"), TYPED_CELLS), "candles"),
-        _read_rows(numbered.where("cell_type = 'text'"), TEXT_CELLS),
+    spread = numbered.select("file_id", F.explode("parts").alias("part"))
+    spread = spread.repartition(shuffle_partitions(numbered.sparkSession))
+    parts = pin(spread.mapInArrow(_read_footers, from_arrow_schema(FOOTERS)))
+    contents = parts.groupBy("file_id").agg(
+        F.bool_and(F.isnotnull("sizes")).alias("readable"),
+        F.coalesce(F.min_by("column_names", "part"), F.array()).alias("column_names"),
+        F.when(F.bool_or("is_text"), "text").otherwise("typed").alias("cell_type"),
+        F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, size: total + size)).alias("row_count"),
+        F.min("series_name").alias("series_name"),
     )
-
-
-def open_candles(spark: SparkSession, location: str) -> CandleInput:
+    name = F.coalesce("series_name", F.substring_index("path", "/", -1))
+    described = {
+        "folder": F.regexp_replace("path", r"/[^/]*\z", ""),
+        "file_name": name,
+        "column_names": F.when(F.col("readable"), F.col("column_names")).otherwise(F.array()),
+        "bar_interval": interval_in_name(name),
+        "fetched_at": from_epoch_millis(F.col("landed_ms")),
+    }
+    files = pin(numbered.select("file_id", *IDENTITY).join(contents, "file_id").withColumns(described))
+
+    row_groups = parts.select("file_id", "part", F.posexplode("sizes").alias("row_group", "size"))
+    placed = row_groups.join(files.select("file_id", "cell_type", "bar_interval", "fetched_at"), "file_id")
+    placed = total_before(placed, ["file_id", "part", "row_group"], "size", "first_row_id")
+    typed, text = (placed.where(F.col("cell_type") == kind) for kind in ("typed", "text"))
+    return LandedFiles(files, _read_rows(typed, TYPED_CELLS), _read_rows(text, TEXT_CELLS))
+
+
+def matching_files(spark: SparkSession, folder: str, interval: str | None) -> DataFrame:
+    """The listing of a folder's files of one candle size, or of all. It is an error if there is none."""
+    listing = pin(list_files(spark, folder, interval))
+    if listing.isEmpty():
+        raise FileNotFoundError(f"No file name in {folder} ends in {file_suffix(interval) if interval else '.parquet'}")
+    return listing
+
+
+def is_archive(spark: SparkSession, location: str) -> bool:
+    """Whether a location holds a ``candles`` table, rather than landed files."""
+    return folders.exists(spark, table_path(location, "candles"))
+
+
+def open_candles(
+    spark: SparkSession, location: str, interval: str | None = None, needed: Sequence[str] = ("row_id",)
+) -> CandleInput:
     """The candles of a location: its ``candles`` table if it has one, else the files that landed in it.
 
-    Landed text files are parsed and count as typed; a cell that does not parse is then a missing value.
-    Landed rows are first copied to the shared folder, so that a job's passes read only the columns they need.
+    A table must have the required columns, ``bar_interval`` and those ``needed``. Of a folder, only the files
+    named for ``interval`` are opened, if one is given. They are read in place, and text files count as typed.
     """
-    if folders.exists(spark, table_path(location, "candles")):
+    if is_archive(spark, location):
         is_listed = folders.exists(spark, table_path(location, "candle_files"))
         files = read_table(spark, location, "candle_files") if is_listed else None
-        return CandleInput(files, read_table(spark, location, "candles", required=REQUIRED_COLUMNS))
-    landed = scan_folder(spark, location)
-    if landed.candle_files.isEmpty():
-        raise FileNotFoundError(f"{location} holds neither a candles table nor candle files")
-    parsed = _as_table(parse_cells(landed.candle_text), "candles")
-    candles = write_table(landed.candles.unionByName(parsed), work_folder(spark, "landed"), "candles")
-    return CandleInput(landed.candle_files.withColumn("cell_type", F.lit("typed")), candles)
+        return CandleInput(files, read_table(spark, location, "candles", [*REQUIRED_COLUMNS, "bar_interval", *needed]))
+    landed = open_files(number_new_files(matching_files(spark, location, interval)))
+    files = as_table(landed.files, "candle_files").withColumn("cell_type", F.lit("typed"))
+    return CandleInput(files, as_table(landed.parsed(), "candles"))

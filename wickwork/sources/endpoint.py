@@ -3,12 +3,10 @@
 import json
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from http.client import HTTPException
+from dataclasses import dataclass, field
+from http import client
 from typing import NamedTuple
-from urllib import request
-from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,21 +29,27 @@ class Answer(NamedTuple):
 Transport = Callable[[dict[str, str | int]], Answer]
 
 
-@dataclass(frozen=True)
+@dataclass
 class HttpTransport:
-    """Sends a page's query to a URL by HTTP GET."""
+    """Sends a page's query to a URL by HTTP GET. Each task's copy keeps one connection open for all its calls."""
 
     url: str
     timeout_seconds: float = 30.0
+    _connection: client.HTTPConnection | None = field(default=None, init=False, repr=False)
 
     def __call__(self, query: dict[str, str | int]) -> Answer:
+        address = urlsplit(self.url)
+        if self._connection is None:
+            connect = client.HTTPSConnection if address.scheme == "https" else client.HTTPConnection
+            self._connection = connect(address.netloc, timeout=self.timeout_seconds)
         try:
-            with request.urlopen(f"{self.url}?{urlencode(query)}", timeout=self.timeout_seconds) as response:
-                return Answer(response.status, response.read().decode(errors="replace"))
-        except HTTPError as refusal:
-            wait = refusal.headers.get("Retry-After", "")
-            return Answer(refusal.code, refusal.reason, float(wait) if wait.isdecimal() else 0.0)
-        except (OSError, HTTPException):
+            self._connection.request("GET", f"{address.path or '/'}?{urlencode(query)}")
+            response = self._connection.getresponse()
+            body, wait = response.read().decode(errors="replace"), response.getheader("Retry-After", "")
+            return Answer(response.status, body, float(wait) if wait.isdecimal() else 0.0)
+        except (OSError, client.HTTPException):
+            # A closed connection opens again with the next request.
+            self._connection.close()
             return Answer(None)
 
 

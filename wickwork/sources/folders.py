@@ -1,7 +1,9 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -16,10 +18,26 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location's full name as Spark resolves it, with its scheme and without percent-encoding."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
+def with_arrow(location: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a :func:`qualified` location, through which tasks reach it."""
+    return FileSystem.from_uri(quote(location, safe=":/@"))
+
+
 def is_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether a location is the folder or lies under it, however the two are spelt."""
-    inner, outer = (system.makeQualified(path) for system, path in (_resolve(spark, location), _resolve(spark, folder)))
-    return f"{inner.toString()}/".startswith(f"{outer.toString().rstrip('/')}/")
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder)}/")
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.faults import count_true, first_reason, has_inverted_prices, has_negative_measure
 from wickwork.functions.numbers import parse_number
 from wickwork.functions.times import from_epoch_millis
-from wickwork.schemas import FACT_MEASURES, MEASURES, PAGE_FIELDS, SERIES_KEY
+from wickwork.schemas import FACT_MEASURES, MEASURES, PAGE_FIELDS, SERIES_KEY, TEXT_LIMITS
 
 NUMERIC_FIELDS = len(PAGE_FIELDS) - 1
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -95,6 +95,11 @@ def typed_fields() -> dict[str, Column]:
     return {name: typed(_field_text(name), kind) for name, kind in PAGE_FIELDS.items()}
 
 
+def judged_fields() -> dict[str, Column]:
+    """:func:`typed_fields` with the trades as they were sent, because cutting would hide a sign such as -0.6."""
+    return typed_fields() | {"num_trades": _field_text("num_trades").try_cast("double")}
+
+
 def decode_candles(parsed: DataFrame) -> DataFrame:
     """The typed candles of all good pages, unvalidated, under the page's lower-cased symbol."""
     rows = page_rows(parsed.withColumn("symbol", F.lower("symbol")), ["page_id", "symbol", "bar_interval"])
@@ -106,10 +111,13 @@ def storable_rows(parsed: DataFrame) -> DataFrame:
 
     Decimals are read from the text itself, which may hold more digits than a double.
     """
-    typed = page_rows(parsed, ["page_id", *SERIES_KEY]).withColumns(typed_fields())
-    flagged = typed.withColumn(
-        "reason", first_reason({"negative": has_negative_measure(), "invalid_ohlc": has_inverted_prices()})
-    )
+    typed = page_rows(parsed, ["page_id", *SERIES_KEY]).withColumns(judged_fields())
+    faults = {
+        "symbol_too_long": F.length(F.upper("symbol")) > TEXT_LIMITS["symbol"],
+        "negative": has_negative_measure(),
+        "invalid_ohlc": has_inverted_prices(),
+    }
+    flagged = typed.withColumns({"reason": first_reason(faults), "num_trades": F.round("num_trades")})
     stored = {
         name: F.coalesce(_field_text(name).try_cast(kind), F.col(name).try_cast(kind))
         for name, kind in FACT_MEASURES.items()

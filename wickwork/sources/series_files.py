@@ -14,7 +14,7 @@ from wickwork.session import shuffle_partitions
 SERIES = "series"
 ROWS_PER_FILE = 100_000
 
-# Longer names are replaced by their hash, to stay within what file systems allow.
+# In a folder's name, longer ones are replaced by their hash to suit file systems. The rows keep the true name.
 LONGEST_NAME = 64
 
 
@@ -23,12 +23,6 @@ def _safe_name(text: str) -> Column:
     return F.when(F.length(encoded) <= LONGEST_NAME, encoded).otherwise(F.sha2(text, 256))
 
 
-def plain_file_name(name: Column) -> Column:
-    """A series' place as a file name, undoing both Spark's escaping and ours. Other names stay as they are."""
-    escaped = F.replace(F.substr(name, F.lit(len(SERIES) + 2)), F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.when(name.startswith(f"{SERIES}="), F.try_url_decode(F.try_url_decode(escaped))), name)
-
-
 def write_series(candles: DataFrame, folder: str) -> None:
     """Replace the series that the candles belong to, and leave all others.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wickwork.schemas import ddl
 from wickwork.sources import folders
+from wickwork.sources.scratch import pin
 from wickwork.sources.tables import empty_table
 
 INDEX_FOLDER = "_published"
@@ -23,7 +24,7 @@ MOST_FOLDERS = 30
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
-    """The partitions that rows fall in. There are as few as there are months or buckets."""
+    """The partitions that rows fall in. There are no more than periods times buckets."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
@@ -36,7 +37,7 @@ class TableSet:
         self.edition = self._latest_edition()
         index = json.loads(folders.read_text(spark, self._index_path(self.edition))) if self.edition else {}
         self._tables: dict[str, dict] = index.get("tables", {})
-        self.notes: dict[str, int | str] = index.get("notes", {})
+        self.notes: dict[str, int | str | list[str]] = index.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -94,9 +95,11 @@ class TableSet:
             self._tables[name]["folders"][folder] = folder
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add to a small table those rows whose key it does not hold yet."""
+        """Add to a small table those rows whose key it does not hold yet, if there are any."""
         self.declare(name, dict(rows.dtypes))
-        self.append(name, rows.join(self.read(name), list(key), "left_anti").select(*rows.columns), compact=True)
+        new = pin(rows.join(self.read(name), list(key), "left_anti").select(*rows.columns))
+        if not new.isEmpty():
+            self.append(name, new, compact=True)
 
     def replace_partitions(
         self,
@@ -105,18 +108,15 @@ class TableSet:
         partition: Column,
         order: Sequence[str],
         emptied: Iterable[int] = (),
-        spread: int = 1,
     ) -> DataFrame:
         """Write anew the partitions that rows fall in, and return them as written.
 
         Partitions listed in ``emptied`` end up empty unless rows fall in them. Rebalancing splits a large
         partition over many tasks and merges small ones, and ``order`` lets readers skip row groups.
-        Where partitions are few, ``spread`` cuts each into that many pieces beforehand.
         """
         self.declare(name, dict(rows.dtypes))
         folder = self._new_folder(name)
-        place = {PARTITION: partition, "_piece": F.pmod(F.xxhash64(order[0]), F.lit(spread))}
-        arranged = rows.withColumns(place).hint("rebalance", *place).drop("_piece")
+        arranged = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
         writer = arranged.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION)
         writer.parquet(f"{self.location}/{folder}")
         written = self._partition_folders(folder)

@@ -10,7 +10,7 @@ from wickwork.functions.numbers import quotient
 from wickwork.functions.prices import stored_vwap
 from wickwork.functions.times import date_key_of
 from wickwork.operators import dimensions
-from wickwork.operators.facts import daily_facts, dated_facts, merge_rows
+from wickwork.operators.facts import daily_facts, dated_facts, merge_rows, overflows_day
 from wickwork.schemas import BASE_INTERVAL, DAILY_KEY, FACTS, NATURAL_KEYS, STAR_TABLES, TABLES, VOLUME_TYPE
 from wickwork.session import run_together
 from wickwork.sources.scratch import pin
@@ -20,9 +20,9 @@ from wickwork.sources.tables import read_tables
 COLUMNS = {name: TABLES[name] for name in STAR_TABLES} | {"fact_ohlcv": TABLES["fact_ohlcv"] | {"vwap": VOLUME_TYPE}}
 SURROGATE_IDS = ("symbol_id", "ohlcv_id", "daily_id")
 
-# Merges note beside each fact the newest source of each kind that set it, so an older one cannot undo it,
-# and the source that inserted it.
-FACT_SOURCES = ("file_id", "page_id", "change_id")
+# Merges note beside each fact the newest archive file, landed file, page and change that set it, so that an
+# older or repeated one of that kind cannot undo it, and the source that inserted it.
+FACT_SOURCES = ("file_id", "landed_id", "page_id", "change_id")
 INSERTED_BY = "inserted_by"
 
 # The fact key with its most varied column first, because Spark sorts by a prefix of the first column.
@@ -31,13 +31,20 @@ MERGE_KEY = ("datetime_id", "symbol_id", "bar_interval")
 # What a yyyyMMdd key is divided by to name a partition of the facts. Daily facts use the next longer period.
 PERIOD_DIVISORS = {"day": 1, "month": 100}
 PLAUSIBLE_DATE_KEYS = (1970_01_01, 2199_12_31)
-WRITE_SPREAD = {"fact_ohlcv": 2, "fact_ohlcv_daily": 16}
+
+# A partition's number is its period followed by four digits for its bucket of symbols.
+MOST_BUCKETS = 10_000
+SYMBOL_BUCKETS = 4
+
+SET_ASIDE_DAYS = "set_aside_days"
+BAR_COLUMNS = {name: kind for name, kind in TABLES["fact_ohlcv_daily"].items() if name != "daily_id"}
 
 
 class Warehouse:
     """A star schema that is being read or changed. Changes stay private until :meth:`publish`.
 
-    Facts are partitioned by time, and a merge reads and writes only the partitions that it touches.
+    Facts are partitioned by time and by a bucket of symbols, and a merge reads and writes only the partitions
+    that it touches. Dimensions are appended to, and not written at all if nothing is new.
     """
 
     def __init__(self, tables: TableSet):
@@ -46,6 +53,7 @@ class Warehouse:
         self.tables = tables
         self.spark = tables.spark
         self.location = tables.location
+        tables.declare(SET_ASIDE_DAYS, BAR_COLUMNS | {"reason": "string"})
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Warehouse":
@@ -53,17 +61,24 @@ class Warehouse:
         return cls(TableSet(spark, location))
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str, fact_period: str = "month") -> "Warehouse":
+    def create(
+        cls, spark: SparkSession, location: str, fact_period: str = "month", symbol_buckets: int = SYMBOL_BUCKETS
+    ) -> "Warehouse":
         """Create whichever tables are absent and set the four seasons; safe to repeat.
 
-        Choose ``fact_period='day'`` where a month of facts is too much to rewrite in every load.
+        The smallest change rewrites one period of one bucket, so a large warehouse wants ``fact_period='day'``
+        and many ``symbol_buckets``. Both are fixed when the warehouse is first created.
         """
+        if not 1 <= symbol_buckets <= MOST_BUCKETS:
+            raise ValueError(f"Choose 1 to {MOST_BUCKETS} symbol buckets")
         tables = TableSet(spark, location)
         tables.notes.setdefault("period_divisor", PERIOD_DIVISORS[fact_period])
+        if "fact_ohlcv" not in tables:
+            tables.notes["symbol_buckets"] = symbol_buckets
         for name, columns in COLUMNS.items():
             tables.declare(name, columns)
         star = cls(tables)
-        star._write("dim_season", dimensions.merge_seasons(star.table("dim_season")))
+        tables.replace("dim_season", dimensions.merge_seasons(star.table("dim_season")).coalesce(1))
         star.publish()
         return star
 
@@ -80,59 +95,98 @@ class Warehouse:
         return max((value for key, value in dict(self.tables.notes).items() if key.endswith(f".{column}")), default=0)
 
     def partition(self, name: str) -> Column:
-        """The partition of a row of a fact table. Keys that are no date share partition 0."""
+        """The partition of a row of a fact table. Keys that are no date share period 0."""
         divisor = self.tables.notes["period_divisor"]
         date_id = date_key_of(F.col("datetime_id"))
         if name == "fact_ohlcv_daily":
             divisor, date_id = divisor * 100, F.col("date_id")
-        return F.when(date_id.between(*PLAUSIBLE_DATE_KEYS), quotient(date_id, divisor)).otherwise(0)
+        period = F.when(date_id.between(*PLAUSIBLE_DATE_KEYS), quotient(date_id, divisor)).otherwise(0)
+        if "symbol_buckets" not in self.tables.notes:
+            return period
+        return period * MOST_BUCKETS + F.pmod(F.xxhash64("symbol_id"), F.lit(self.tables.notes["symbol_buckets"]))
 
     def take_over(self, given: Mapping[str, DataFrame]) -> None:
         """Add rows that were stored elsewhere, with their ids, unless the id is here already."""
 
         def add(name: str, rows: DataFrame) -> None:
-            stored = self.table(name)
             if name == "fact_ohlcv":
                 rows = rows.withColumn("vwap", stored_vwap())
-            self._write(name, dimensions.insert_missing(stored, rows, stored.columns[:1]))
+            new = dimensions.missing_rows(self.table(name), rows, rows.columns[:1])
+            if name in FACTS:
+                stored = self.facts_with_sources() if name == "fact_ohlcv" else self.table(name)
+                self._write_facts(name, stored.unionByName(new, allowMissingColumns=True))
+            else:
+                self.tables.append(name, new, compact=True)
+                self._note_ids(name, self.table(name))
 
         run_together(self.spark, *[partial(add, name, rows) for name, rows in given.items()])
 
-    def add_symbols(
-        self, symbols: DataFrame, exchange: str = dimensions.DEFAULT_EXCHANGE, quote_assets: Sequence[str] = ()
-    ) -> None:
-        """Upsert distinct upper-case symbols."""
-        stored, last_id = self.table("dim_symbol"), self.last_id("symbol_id")
-        self._write("dim_symbol", dimensions.merge_symbols(stored, symbols, last_id, exchange, quote_assets))
+    def describe_symbols(self, exchange: str | None = None, quote_assets: Sequence[str] | None = None) -> None:
+        """Set the exchange of new symbols, or the known quote assets, for this and all later loads."""
+        if exchange is not None:
+            self.tables.notes["exchange"] = exchange
+        if quote_assets is not None:
+            self.tables.notes["quote_assets"] = list(quote_assets)
+
+    def add_symbols(self, symbols: DataFrame) -> None:
+        """Upsert distinct upper-case symbols. Only a corrected split rewrites the dimension."""
+        name, last_id, notes = "dim_symbol", self.last_id("symbol_id"), self.tables.notes
+        settings = notes.get("exchange", dimensions.DEFAULT_EXCHANGE), notes.get("quote_assets", ())
+        changed = pin(dimensions.changed_symbols(self.table(name), symbols, last_id, *settings))
+        least, greatest = changed.agg(F.min("symbol_id"), F.max("symbol_id")).first()
+        if least is None:
+            return
+        if least > last_id:
+            self.tables.append(name, changed, compact=True)
+        else:
+            self.tables.upsert(name, changed, ["symbol_id"])
+        notes[f"{name}.symbol_id"] = max(last_id, greatest)
 
     def add_dates(self, candles: DataFrame) -> None:
         """Insert the dates on which candles open; stored rows win."""
-        self._write("dim_date", dimensions.merge_dates(self.table("dim_date"), candles))
+        self._insert("dim_date", dimensions.new_dates(self.table("dim_date"), candles))
 
     def add_datetimes(self, candles: DataFrame) -> None:
         """Insert the times at which candles open; stored rows win."""
-        self._write("dim_datetime", dimensions.merge_datetimes(self.table("dim_datetime"), candles))
+        self._insert("dim_datetime", dimensions.new_datetimes(self.table("dim_datetime"), candles))
 
-    def merge_facts(self, incoming: DataFrame, source: str, times: DataFrame | None = None) -> DataFrame:
+    def merge_facts(self, incoming: DataFrame, source: str, touched: Sequence[int] | None = None) -> DataFrame:
         """Upsert facts with distinct keys, and return the partitions that this rewrote, with their sources.
 
-        ``source`` names the one of ``FACT_SOURCES`` that orders them. ``times`` spares a pass over them if
-        it already lists their ``datetime_id`` values.
+        ``source`` names the one of ``FACT_SOURCES`` that orders them. Listing the partitions that they fall in
+        as ``touched`` spares a pass over them.
         """
         name, last_id = "fact_ohlcv", self.last_id("ohlcv_id")
-        touched = partitions_of(incoming if times is None else times, self.partition(name))
+        if touched is None:
+            touched = partitions_of(incoming, self.partition(name))
         changes = incoming.withColumn("vwap", F.lit(None).cast(VOLUME_TYPE))
         merged = merge_rows(self.facts_with_sources(touched), changes, MERGE_KEY, last_id, source, [INSERTED_BY])
-        self._write(name, merged.withColumn("vwap", F.coalesce("vwap", stored_vwap())))
+        if touched:
+            self._write_facts(name, merged.withColumn("vwap", F.coalesce("vwap", stored_vwap())))
         return self.facts_with_sources(touched)
 
     def merge_daily(self, bars: DataFrame) -> DataFrame:
-        """Upsert daily bars with distinct keys, and return them."""
+        """Upsert daily bars with distinct keys, and return them.
+
+        A bar whose volume overflows leaves any stored row alone, and stays in ``SET_ASIDE_DAYS`` until it fits.
+        """
         name, bars = "fact_ohlcv_daily", pin(bars)
-        stored = self.table(name, partitions_of(bars, self.partition(name)))
-        self._write(name, merge_rows(stored, bars, DAILY_KEY, self.last_id("daily_id")))
+        touched = set(partitions_of(bars, F.when(~overflows_day(), self.partition(name))))
+        if touched - {None}:
+            stored, fitting = self.table(name, touched - {None}), bars.where(~overflows_day())
+            self._write_facts(name, merge_rows(stored, fitting, DAILY_KEY, self.last_id("daily_id")))
+        aside = self.table(SET_ASIDE_DAYS)
+        if None in touched or not aside.join(bars, list(DAILY_KEY), "left_semi").isEmpty():
+            overflowing = bars.where(overflows_day()).withColumn("reason", F.lit("overflow"))
+            self.tables.replace(SET_ASIDE_DAYS, aside.join(bars, list(DAILY_KEY), "left_anti").unionByName(overflowing))
         return bars
 
+    def daily_bars(self) -> DataFrame:
+        """The latest bar of every day: the daily facts, and with a null volume and no id those set aside."""
+        aside = self.table(SET_ASIDE_DAYS).drop("reason")
+        stored = self.table("fact_ohlcv_daily").join(aside, list(DAILY_KEY), "left_anti")
+        return stored.unionByName(aside, allowMissingColumns=True)
+
     def roll_up(self, interval: str = BASE_INTERVAL) -> DataFrame:
         """Rebuild the daily bar of every day that has facts, and return those bars."""
         dated = dated_facts(self.table("fact_ohlcv"), self.table("dim_datetime"), interval)
@@ -141,10 +195,12 @@ class Warehouse:
     def refresh_days(self, changed: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame:
         """Rebuild only the days of some changed facts, each from all its facts, and return those bars."""
         days = pin(dated_facts(changed, self.table("dim_datetime"), interval).select(*DAILY_KEY).distinct())
-        # One row a date, so the calendar bounds this broadcast.
+        # About one row a date, so the calendar bounds these broadcasts.
         dates = days.select("date_id").distinct()
         times = pin(self.table("dim_datetime").join(F.broadcast(dates), "date_id", "left_semi"))
-        touched = partitions_of(times, self.partition("fact_ohlcv"))
+        key_dates = times.groupBy("date_id", date_key_of(F.col("datetime_id")))
+        examples = key_dates.agg(F.min("datetime_id").alias("datetime_id"))
+        touched = partitions_of(days.join(F.broadcast(examples), "date_id"), self.partition("fact_ohlcv"))
         bars = daily_facts(dated_facts(self.table("fact_ohlcv", touched), times, interval), self.table("dim_date"))
         return self.merge_daily(bars.join(days, list(DAILY_KEY)))
 
@@ -152,12 +208,15 @@ class Warehouse:
         """Make all changes to all tables visible at once."""
         self.tables.publish()
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        if name in FACTS:
-            partition, order = self.partition(name), NATURAL_KEYS[name]
-            written = self.tables.replace_partitions(name, rows, partition, order, spread=WRITE_SPREAD[name])
-        else:
-            written = self.tables.replace(name, rows.hint("rebalance"))
+    def _insert(self, name: str, rows: DataFrame) -> None:
+        rows = pin(rows)
+        if not rows.isEmpty():
+            self.tables.append(name, rows, compact=True)
+
+    def _write_facts(self, name: str, rows: DataFrame) -> None:
+        self._note_ids(name, self.tables.replace_partitions(name, rows, self.partition(name), NATURAL_KEYS[name]))
+
+    def _note_ids(self, name: str, written: DataFrame) -> None:
         ids = [column for column in SURROGATE_IDS if column in written.columns]
         if ids:
             for column, greatest in zip(ids, written.agg(*map(F.max, ids)).first()):
