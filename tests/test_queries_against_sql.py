@@ -1,9 +1,10 @@
 """Every query that SQL can state must return exactly what the SQL does, by a plan that can scale."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_matches_sql, sql_of
 from wickwork.queries.catalog import all_queries
@@ -31,16 +32,38 @@ STATED = [name for name in QUERIES if name not in BEYOND_SQL]
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\w+#\w+ (ASC|DESC)"
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def inner_plans(spark):
+    """The plans of everything that the queries checkpoint or write on the way to their results."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def noting(action, rows_of):
+        def noted(subject, *arguments, **options):
+            plans.append(plan_of(rows_of(subject)))
+            return action(subject, *arguments, **options)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint, lambda rows: rows))
+        patched.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, data_dirs):
+def results(request, spark, data_dirs, inner_plans):
     """The selected cases' rows and plans. Tiny jobs leave most cores idle, so several run at once."""
 
     def run(name: str, data: str):
         result = QUERIES[name](spark, data_dirs[data])
-        plan = result._jdf.queryExecution().sparkPlan().toString()
-        return result.toArrow(), plan
+        return result.toArrow(), plan_of(result)
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [item for item in request.session.items if "results" in item.fixturenames and hasattr(item, "callspec")]
+    selected = [item.callspec.params for item in cases]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -67,3 +90,9 @@ def test_query_copes_with_empty_tables(results, data_dirs, data, name):
         assert results[name, data].result()[0].num_rows == (name == "approx_distinct_candles")
     else:
         assert_matches_sql(name, results[name, data].result()[0], data_dirs[data], SQL[name])
+
+
+def test_no_step_on_the_way_to_a_result_is_unscalable(results, inner_plans):
+    wait(results.values())
+    assert len(inner_plans) >= len(results) // 2
+    assert [plan for plan in inner_plans if re.search(UNSCALABLE, plan)] == []
