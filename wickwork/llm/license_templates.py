@@ -108,7 +108,6 @@ TEMPLATES = (
     ("MIT", MIT_GRANT + MIT_TERMS),
     ("ISC", ISC_GRANT),
     ("ISC", ISC_GRANT + ISC_TERMS),
-    ("BSD-2-Clause", BSD_GRANT),
     ("BSD-2-Clause", BSD_GRANT + BSD_TERMS),
     ("BSD-3-Clause", BSD_GRANT + BSD_THIRD_CLAUSE),
     ("BSD-3-Clause", BSD_GRANT + BSD_THIRD_CLAUSE + BSD_TERMS),
