@@ -75,5 +75,6 @@ def test_an_empty_table_draws_nothing(spark):
 
 def test_topics_follow_the_vocabulary(spark):
     texts = [prose(1, 50), " ".join(reversed(prose(1, 50).split())) + " of a", *ODD_TEXTS[:5]]
-    first, second, *odd = (row[0] for row in documents(spark, numbered(texts)).select(vocabulary_topic(F.col("text"))).collect())
+    topics = documents(spark, numbered(texts)).select(vocabulary_topic(F.split("text", " ")))
+    first, second, *odd = (row[0] for row in topics.collect())
     assert first.startswith("topic") and second == first and odd == [None] * 5

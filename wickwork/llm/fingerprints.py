@@ -84,8 +84,9 @@ def fingerprint_texts(
 
     stands_for_document = F.coalesce("place", F.lit(0)) == 0
     coded = lookup_join(terms, codes, ["term"], "left").where(F.isnotnull("code") | stands_for_document)
-    slim = coded.select("key", "code", F.when(stands_for_document, F.struct("row", "all_terms")).alias("about"))
-    gathered = slim.groupBy("key").agg(
+    slim = coded.select("key.*", "code", F.when(stands_for_document, F.struct("row", "all_terms")).alias("about"))
+    # Spark sorts these rows by a prefix of their first grouping column, which a struct would not offer.
+    gathered = slim.groupBy("text_hash", "doc_id").agg(
         F.sort_array(F.collect_set("code")).alias("codes"), F.collect_set("about").alias("about")
     )
     main = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("all_terms"))

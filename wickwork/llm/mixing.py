@@ -5,13 +5,13 @@ fitting rakes the cells' weights until every margin has its target shares, and e
 its cell's rate. Only cell totals are shuffled, so a dominant source costs no more than a small one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import document_key, matches, once, whole_text
+from wickwork.llm.documents import document_key, let, matches, once, whole_text
 from wickwork.llm.staging import Staging, stored
 from wickwork.operators.joins import lookup_join
 
@@ -27,10 +27,10 @@ class Margin:
 
     Given ``shares`` are rescaled over the labels that occur, and unlisted labels get nothing. Without them, a
     label's share follows its tokens to the power ``exponent``: 1 keeps the mix and 0 makes all labels equal.
-    Null is a label like any other.
+    Null is a label like any other. ``label`` is a column of the documents, or a function of their array of tokens.
     """
 
-    label: Column
+    label: Column | Callable[[Column], Column]
     shares: Mapping[str | None, float] | None = None
     exponent: float = 0.5
 
@@ -53,27 +53,30 @@ class Mixture:
     converged: bool
 
 
-def vocabulary_topic(text: Column, topics: int = 8) -> Column:
-    """A topic label for corpora that have none: the text's long word of least hash picks one of ``topics``.
+def vocabulary_topic(words: Column, topics: int = 8) -> Column:
+    """A topic label for corpora that have none: the long word of least hash picks one of ``topics``.
 
     Two texts agree at least as often as their long words overlap. Texts without long words get null.
     """
-    hashes = F.transform(
-        matches(text, TOKEN), lambda word: F.when(F.octet_length(word) >= CONTENT_WORD_BYTES, F.xxhash64(word))
-    )
+    hashes = F.transform(words, lambda word: F.when(F.octet_length(word) >= CONTENT_WORD_BYTES, F.xxhash64(word)))
     return F.concat(F.lit("topic"), F.pmod(F.array_min(hashes), F.lit(topics)).cast("string"))
 
 
 def tempered_margins(exponent: float = 0.5) -> dict[str, Margin]:
     """Margins that lift the small sources, languages and vocabulary topics against the large ones."""
-    labels = {"source": F.col("source"), "lang": F.col("lang"), "topic": vocabulary_topic(whole_text())}
+    labels = {"source": F.col("source"), "lang": F.col("lang"), "topic": vocabulary_topic}
     return {name: Margin(label, exponent=exponent) for name, label in labels.items()}
 
 
 def _profile(margins: Mapping[str, Margin]) -> Column:
-    labels = F.struct(*[margin.label.cast("string").alias(name) for name, margin in margins.items()])
-    tokens = F.regexp_count(whole_text(), F.lit(TOKEN)).cast("bigint")
-    return once(F.struct(labels.alias("cell"), tokens.alias("tokens"))).alias("profile")
+    def profile(words: Column) -> Column:
+        def label(margin: Margin) -> Column:
+            return (margin.label if isinstance(margin.label, Column) else margin.label(words)).cast("string")
+
+        cell = F.struct(*[label(margin).alias(name) for name, margin in margins.items()])
+        return F.struct(cell.alias("cell"), F.size(words).cast("bigint").alias("tokens"))
+
+    return once(let(matches(whole_text(), TOKEN), profile)).alias("profile")
 
 
 def _label(name: str) -> Column:
