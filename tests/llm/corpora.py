@@ -68,7 +68,8 @@ def assert_keeps_columns(result: DataFrame, docs: DataFrame) -> list[dict]:
 def runs(positions) -> list[tuple[int, int]]:
     """The maximal runs of a set of integers, ends exclusive."""
     held = set(positions)
-    return list(zip(sorted(at for at in held if at - 1 not in held), sorted(at + 1 for at in held if at + 1 not in held)))
+    starts, ends = [at for at in held if at - 1 not in held], [at + 1 for at in held if at + 1 not in held]
+    return list(zip(sorted(starts), sorted(ends)))
 
 
 def as_pairs(spans: list[dict]) -> list[tuple[int, int]]:

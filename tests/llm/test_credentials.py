@@ -44,7 +44,8 @@ def brute_force(text):
 
 def test_telling_parts_equal_brute_force_in_code_points(spark):
     rng = random.Random(1)
-    pieces = ["TOKEN", "api_key", "secret", "ſecret", "=", ": ", '"', " ", "\n", "𝒳é", "AKIA", ACCESS_ID[:17], HEX[:8], "9"]
+    pieces = ["TOKEN", "api_key", "secret", "ſecret", "=", ": ", '"', " ", "\n", "𝒳é"]
+    pieces += ["AKIA", ACCESS_ID[:17], HEX[:8], "9"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=80)) for _ in range(200))]
     texts += ["token=secret: abcdefghijklm", f"{prose(1, 50_000)} {f'{HEX} ' * 2000}"]
     found = records(find_credentials(documents(spark, [*numbered(texts), (30, texts[30]), (None, HEX)])))

@@ -1,8 +1,6 @@
 import random
 import re
 
-import pytest
-
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, mutated, numbered, prose, records
 from wickwork.llm.license_templates import BSD_GRANT, BSD_TERMS, BSD_THIRD_CLAUSE, MIT_GRANT, MIT_TERMS, TEMPLATES
 from wickwork.llm.licenses import scan_licenses
@@ -29,8 +27,9 @@ def test_size_bounds_lose_no_match(spark):
 
 def test_lines_paragraphs_and_whole_texts_are_recognised(spark):
     commented = f"{MIT_GRANT}{MIT_TERMS}".replace("\n", "\n# ")
+    notices = "RELEASED UNDER THE MIT LICENCE\nAll rights reserved."
     cases = dict.fromkeys(ODD_TEXTS, []) | {
-        f"{prose(1, 60_000)}\nRELEASED UNDER THE MIT LICENCE\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
+        f"{prose(1, 60_000)}\n{notices}": ["LicenseRef-All-Rights-Reserved", "MIT"],
         f"{prose(2, 900)}\n{commented}\n{prose(3, 900)}": ["MIT"],
         f"Copyright 2020 Nobody\n{BSD_GRANT}{BSD_THIRD_CLAUSE}{BSD_TERMS}": ["BSD-3-Clause"],
         "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
@@ -44,6 +43,7 @@ def test_lines_paragraphs_and_whole_texts_are_recognised(spark):
 
 def test_ties_and_empty_inputs(spark):
     docs = documents(spark, [(1, "do as you like")])
-    assert by_id(scan_licenses(docs, [("B", "Do as you like"), ("A", "do as you like!"), ("C", None)]))[1]["licenses"] == ["A"]
+    templates = [("B", "Do as you like"), ("A", "do as you like!"), ("C", None)]
+    assert by_id(scan_licenses(docs, templates))[1]["licenses"] == ["A"]
     assert by_id(scan_licenses(docs, []))[1]["license"] is None
     assert records(scan_licenses(documents(spark, []))) == []

@@ -4,7 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, assert_keeps_columns, documents, mutated, numbered, prose, records, spaced_words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_keeps_columns,
+    documents,
+    mutated,
+    numbered,
+    prose,
+    records,
+    spaced_words,
+)
 from wickwork.llm.minhash import ParityBitmaps, Similarity
 from wickwork.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 

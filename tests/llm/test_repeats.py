@@ -4,7 +4,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, as_pairs, assert_keeps_columns, documents, mutated, numbered, prose, records, runs
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_pairs,
+    assert_keeps_columns,
+    documents,
+    mutated,
+    numbered,
+    prose,
+    records,
+    runs,
+)
 from wickwork.llm.batches import offsets_of
 from wickwork.llm.prefix_free import corpus_order, parse
 from wickwork.llm.repeats import cut_repeats, repeat_report

@@ -59,7 +59,7 @@ def test_no_pages_make_no_files(spark, tmp_path):
 
 def test_each_record_becomes_a_member_and_broken_archives_stop_no_other(spark, tmp_path):
     blocks = [b"", TRICKY.encode(), bytes(range(256)) * 9000]
-    originals = [format_record({"WARC-Type": "resource", "WARC-Target-URI": at}, block) for at, block in enumerate(blocks)]
+    originals = [format_record({"WARC-Target-URI": at}, block) for at, block in enumerate(blocks)]
     stream = b"".join(originals)
     inputs = {
         "good": gzip.compress(stream),
@@ -75,7 +75,8 @@ def test_each_record_becomes_a_member_and_broken_archives_stop_no_other(spark, t
 
     for _ in range(2):
         manifest = records(normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
-        assert sorted((row["n_records"] or 0, bool(row["error"])) for row in manifest) == [(0, True)] * 4 + [(3, False)] * 2
+        outcomes = sorted((row["n_records"] or 0, bool(row["error"])) for row in manifest)
+        assert outcomes == [(0, True)] * 4 + [(3, False)] * 2
         assert len([path for path in (tmp_path / "out").rglob("*") if path.is_file()]) == 4
     for name in ("good", "deeper/odd-members"):
         content = (tmp_path / f"out/{name}.warc.gz").read_bytes()

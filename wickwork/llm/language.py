@@ -102,7 +102,8 @@ def _feature_counts(labelled: DataFrame, languages: tuple[str, ...], grams: Char
                 yield pa.record_batch({"language": number, "feature": seen, "n": totals[seen]})
 
     partial = labelled.mapInArrow(count, "language bigint, feature bigint, n bigint")
-    return partial.groupBy("language", "feature").agg(F.sum("n").alias("n"))
+    cells = F.col("language").cast("int"), F.col("feature").cast("int")
+    return partial.groupBy(*cells).agg(F.sum("n").cast("float").alias("n"))
 
 
 def fit_languages(docs: DataFrame, grams: CharacterGrams = CharacterGrams(), smoothing: float = 0.1) -> LanguageModel:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.batches import byte_sizes, ranges, slices, text_chunks
@@ -31,6 +31,11 @@ SKETCHES = f"key {KEY_TYPE}, size bigint, digest binary, halves array<bigint>, p
 PAIRS = "node bigint, other bigint"
 
 
+def _seniority() -> Column:
+    """What orders documents for keeping: the least id first, and a null id last."""
+    return F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
@@ -148,11 +153,11 @@ def _plausible_pairs(tiles: pa.Table, similarity: Similarity) -> pa.Table:
 def _remaining_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
     """Cut each half's strays and members into blocks of ``tile_nodes``, and let every two such blocks meet."""
 
-    def blocks(count: str):
+    def blocks(count: str) -> tuple[Column, Column]:
         n_blocks = F.ceil(F.col(count) / tile_nodes)
         return F.pmod(F.xxhash64("node"), n_blocks), F.sequence(F.lit(0).cast("bigint"), n_blocks - 1)
 
-    def seat(stray_block, member_block, asks: bool):
+    def seat(stray_block: Column, member_block: Column, asks: bool) -> Column:
         return F.struct(F.xxhash64("half", stray_block, member_block).alias("tile"), F.lit(asks).alias("asks"))
 
     (as_stray, stray_blocks), (as_member, member_blocks) = blocks("strays"), blocks("n")
@@ -217,12 +222,9 @@ def find_near_duplicates(
         return stored(judged.withColumns(report).select("key", "key.doc_id", *report), "near-duplicates")
 
 
-def _seniority():
-    return F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
-
-
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each component. Of rows that repeat its id and text, the least by hash stays."""
     kept = find_near_duplicates(docs, similarity).where("kept").select("key").distinct()
-    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text")))))
+    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
     return with_findings(docs, kept, "left_semi").withColumn("turn", turn).where("turn = 1").select("row.*")

@@ -80,7 +80,8 @@ def _dictionary_ranks(parsed: Parse) -> np.ndarray:
     remaining = np.repeat(np.cumsum(parsed.entry_sizes), parsed.entry_sizes) - np.arange(len(parsed.dictionary))
     shown = np.minimum(remaining, WORD_BYTES - 1).astype(np.uint64)
     hidden_bits = (WORD_BYTES - shown) * 8
-    return suffix_ranks(leading_words(parsed.dictionary) >> hidden_bits << hidden_bits | shown, remaining, WORD_BYTES - 1)
+    keys = leading_words(parsed.dictionary) >> hidden_bits << hidden_bits | shown
+    return suffix_ranks(keys, remaining, WORD_BYTES - 1)
 
 
 def corpus_order(content: np.ndarray, offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS item_ids
-    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS place FROM occurrences JOIN windows USING (phrase))
+    FROM (SELECT *, unnest(range(start, start + width)) AS place FROM occurrences JOIN windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(hits.n_items, 0) AS n_items,

@@ -12,7 +12,7 @@ A crowded bucket, such as the edge of a passage that millions of texts share, is
 until its parts are small, so no task's memory grows with the corpus and no repeat is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ CHUNK_BYTES = 2**22
 POSITION_BITS = 24
 FAN_OUT = 8
 PAIRS_AT_ONCE = 1024
+BROKEN_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 STRETCH = ("bucket", "digest")
 STRETCHES = f"key {KEY_TYPE}, start int, size int, lead int, bucket bigint, digest bigint"
@@ -178,7 +179,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD
         return stored(occurrences.join(marks, list(STRETCH)).groupBy("key").agg(spans.alias("spans")), "repeats")
 
 
-def _outside_spans(as_piece) -> Column:
+def _outside_spans(as_piece: Callable[[Column], Column]) -> Column:
     """The bytes of ``row.text`` outside ``spans``, as one string of the pieces that ``as_piece`` makes of them."""
 
     def pieces(content: Column) -> Column:
@@ -197,5 +198,5 @@ def repeat_report(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROW
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """All rows, without the spans of :func:`find_repeats` and the rest of any character that a span cuts."""
-    text = _outside_spans(lambda content: F.btrim(F.make_valid_utf8(content.cast("string")), F.lit("�")))
+    text = _outside_spans(lambda content: F.btrim(F.make_valid_utf8(content.cast("string")), F.lit(BROKEN_CHARACTER)))
     return rewritten(with_findings(docs, find_repeats(docs, window)), F.isnotnull("spans"), text)

@@ -15,19 +15,19 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import chain, count, groupby
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickwork.llm import warc_records
 from wickwork.llm.staging import Staging, stored
 from wickwork.llm.warc_records import PIECE_BYTES, RECORD_END, BrokenArchiveError
+from wickwork.sources import folders
 
 ARCHIVE_BYTES = 2**30
 BATCH_BYTES = 4 * 2**20
@@ -49,23 +49,10 @@ RECORDS = pa.schema(
 )
 
 
-def _qualified(spark: SparkSession, folder: str, create: bool = False) -> str:
-    """A folder's full name as Spark resolves it, with its scheme and without percent-encoding."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if create:
-        file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
-
-
-def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe="/:@"))
-
-
 @contextmanager
 def _published(location: str) -> Iterator[BinaryIO]:
     """A new file that appears whole, or not at all if the block fails."""
-    file_system, path = _locate(location)
+    file_system, path = folders.with_arrow(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid4().hex}"
     file_system.create_dir(folder)
@@ -135,7 +122,11 @@ def write_archives(
     repeated row is written again. A file ends after about ``archive_bytes`` of records; no pages, no files.
     Returns each ``archive`` with its ``n_records``.
     """
-    target = _qualified(pages.sparkSession, folder, create=True)
+    spark = pages.sparkSession
+    if folders.children(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    folders.create_folder(spark, folder)
+    target = folders.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(page, captured_at) for batch in batches for page in batch.to_pylist())
@@ -147,7 +138,7 @@ def write_archives(
                 warc_records.write_member(sink, (record for record, _ in counted), GZIP_LEVEL)
             yield pa.RecordBatch.from_pylist([{"archive": archive, "n_records": next(tally)}], MANIFEST)
 
-    with Staging(pages.sparkSession, "revisits") as staging:
+    with Staging(spark, "revisits") as staging:
         ordered = _with_originals(pages, revisit_bytes, staging).sortWithinPartitions("key", "url").drop("key")
         return stored(ordered.mapInArrow(write, from_arrow_schema(MANIFEST)).drop("error"), "written-archives")
 
@@ -162,7 +153,7 @@ def _up_to(records: Iterable[bytes], limit: int) -> Iterator[bytes]:
 
 def _normalise(source: str, target: str, level: int) -> int:
     """Rewrite one archive, and return its number of records. The index appears last, so it marks completion."""
-    file_system, path = _locate(source)
+    file_system, path = folders.with_arrow(source)
     offset = n_records = 0
     with (
         file_system.open_input_stream(path, compression=None) as compressed,
@@ -186,7 +177,7 @@ def _normalise(source: str, target: str, level: int) -> int:
     return n_records
 
 
-def _files(spark: SparkSession, pattern: str):
+def _files(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
@@ -195,11 +186,12 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
 
     Records keep their bytes and order, however the input was cut into gzip members. Returns a row per
     ``archive`` with ``n_records``, or with the ``error`` of a broken one, of which nothing is published and
-    which stops no other. Running again gives the same files.
+    which stops no other. Files of zero bytes hold no record and are skipped. Running again gives the same files.
     """
-    source, target = _qualified(spark, source), _qualified(spark, target, create=True)
-    if f"{target}/".startswith(f"{source}/"):
+    source, target = folders.qualified(spark, source), folders.qualified(spark, target)
+    if folders.is_within(spark, target, source):
         raise ValueError("The target must lie outside the source folder")
+    folders.create_folder(spark, target)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
@@ -232,7 +224,7 @@ def _parse_member(member: bytes) -> dict:
 def _fetch(entries: pa.RecordBatch) -> Iterator[dict]:
     for index_file, members in groupby(entries.to_pylist(), lambda entry: entry["index_file"]):
         archive = unquote(index_file).removesuffix(INDEX_SUFFIX)
-        file_system, path = _locate(archive)
+        file_system, path = folders.with_arrow(archive)
         with io.BufferedReader(file_system.open_input_file(path), PIECE_BYTES) as file:
             for member in members:
                 file.seek(member["offset"])
