@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from wickwork.schemas import TABLES
-
 # New rows may get any id, so the SQL leaves these columns null for them.
 FREE_IDS = {
     "load_warehouse_job": ("fact_ohlcv", "ohlcv_id"),
@@ -26,10 +24,9 @@ def sql_of(query) -> str | None:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
