@@ -145,7 +145,8 @@ def test_a_compacted_archive_is_refused_by_jobs_that_need_more_columns(spark, tm
 
 def test_a_long_series_name_is_reported_in_full(spark, tmp_path):
     write_series(frame(spark, "candles", [candle(START, "жёлудьмаякдом")]), f"{tmp_path}/series")
-    assert tuples(open_candles(spark, f"{tmp_path}/series", "30m").files, "file_name") == [("жёлудьмаякдом_30m.parquet",)]
+    files = open_candles(spark, f"{tmp_path}/series", "30m").files
+    assert tuples(files, "file_name") == [("жёлудьмаякдом_30m.parquet",)]
 
 
 def test_a_repair_adds_only_sound_candles_and_finds_nothing_more_afterwards(spark, tmp_path):
@@ -157,7 +158,8 @@ def test_a_repair_adds_only_sound_candles_and_finds_nothing_more_afterwards(spar
         source = data_folder(tmp_path / name, candles=candles, endpoint_candles=offered)
         return archive.repair_gaps(spark, source, source, str(tmp_path / "output"))
 
-    offered = [reading(1, 0), reading(2, 1, low=99), reading(3, 1), reading(4, 2), reading(5, 2, volume=-1), reading(6, 4)]
+    offered = [reading(1, 0), reading(2, 1, low=99), reading(3, 1)]
+    offered += [reading(4, 2), reading(5, 2, volume=-1), reading(6, 4)]
     held = [candle(START), candle(START + 6 * HALF_HOUR)]
     first, figures = repair("first", held), ("missing_before", "recovered_candles", "rejected_candles", "missing_after")
     assert tuples(first["repair_report"], *figures) == [(5, 2, 1, 3)]

@@ -176,7 +176,8 @@ def test_later_loads_keep_the_exchange_and_quote_assets(spark, tmp_path):
 
 def test_one_more_candle_writes_one_partition_of_each_fact_table_and_one_time(spark, tmp_path):
     def load(name: str, candles: list[dict]) -> dict[str, set]:
-        star.refresh_days(loading.add_files(star, read_table(spark, data_folder(tmp_path / name, candles=candles), "candles")))
+        source = data_folder(tmp_path / name, candles=candles)
+        star.refresh_days(loading.add_files(star, read_table(spark, source, "candles")))
         return {table: set(star.table(table).inputFiles()) for table in STAR_TABLES}
 
     star = loading.create_warehouse(spark, str(tmp_path / "warehouse"))
@@ -192,7 +193,8 @@ def test_one_more_candle_writes_one_partition_of_each_fact_table_and_one_time(sp
 def test_a_repeated_old_change_does_not_undo_a_later_file(spark, tmp_path):
     noon = "2024-01-01 12:00"
     tables = {"dim_symbol": [symbol_row(1, "ABCVELD")], "dim_datetime": [datetime_row(noon)]}
-    source = data_folder(tmp_path / "source", **tables, staged_facts=[fact(1, noon, close=10)], candles=[candle(noon, close=12)])
+    changes = {"staged_facts": [fact(1, noon, close=10)], "candles": [candle(noon, close=12)]}
+    source = data_folder(tmp_path / "source", **tables, **changes)
     location = loading.create_warehouse(spark, str(tmp_path / "warehouse"), source, list(tables)).location
     loading.merge_staged(spark, source, location)
     loading.load_files(spark, source, location)

@@ -87,21 +87,32 @@ EXAMPLES = {
     ),
     # The market's return is the mean of r, 2r + 0.03 and 0, which is r + 0.01.
     "market_beta": (
-        {"candles": with_returns("a", [0.1, -0.1] * 15) + with_returns("b", [0.23, -0.17] * 15) + closes("c", [1] * 31)},
+        {
+            "candles": with_returns("a", [0.1, -0.1] * 15)
+            + with_returns("b", [0.23, -0.17] * 15)
+            + with_returns("c", [0] * 30)
+        },
         "*",
         [("A", 30, 1.0, -0.01, 1.0), ("B", 30, 2.0, 0.01, 1.0), ("C", 30, 0.0, 0.0, None)],
     ),
     "compare_assets": (
-        {"candles": closes("a", [1, 2, 4, 99]) + closes("b", [2, 2, 8]) + closes("c", [0, 1, 1]) + closes("d", [4] * 3)},
+        {"candles": sum(map(closes, "abcd", ([1, 2, 4, 99], [2, 2, 8], [0, 1, 1], [4, 4, 4])), [])},
         "symbol growth_rank volatility_rank growth_label volatility_label",
-        [("A", 1, 2, "4.00x", "0.00%"), ("B", 1, 1, "4.00x", "98.03%"), ("C", *[None] * 4), ("D", 3, 2, "1.00x", "0.00%")],
+        [
+            ("A", 1, 2, "4.00x", "0.00%"),
+            ("B", 1, 1, "4.00x", "98.03%"),
+            ("C", *[None] * 4),
+            ("D", 3, 2, "1.00x", "0.00%"),
+        ],
     ),
     # Midnight reaches back a day. The latest 01:00 candle is unusable, which voids its return and the next.
     "realized_volatility": (
         {
             "candles": [
                 candle(f"2024-01-0{time}", close=close)
-                for time, close in zip(["1 23:30", "2 00:00", "2 00:30", "2 01:00", "2 01:00", "2 01:30"], [1, 2, 1, 5, 0, 9])
+                for time, close in zip(
+                    ["1 23:30", "2 00:00", "2 00:30", "2 01:00", "2 01:00", "2 01:30"], [1, 2, 1, 5, 0, 9]
+                )
             ]
         },
         "*",
@@ -122,9 +133,10 @@ EXAMPLES = {
         {
             "candles": [
                 candle(f"2024-01-0{time}", close=close)
-                for time, close in {
-                    "1 23:00": 10, "1 23:30": NAN, "2 00:00": 99, "2 00:30": 11, "2 23:30": 10, "3 00:00": 13, "3 01:00": 26
-                }.items()
+                for time, close in zip(
+                    ["1 23:00", "1 23:30", "2 00:00", "2 00:30", "2 23:30", "3 00:00", "3 01:00"],
+                    [10, NAN, 99, 11, 10, 13, 26],
+                )
             ]
         },
         "hour return_count mean_return return_volatility",
@@ -150,7 +162,13 @@ EXAMPLES = {
     "daily_star_view": (
         STAR,
         "daily_id season_name intraday_return daily_range",
-        [(1, "Winter", 0.1, 0.1), (2, None, None, None), (3, "Winter", 0.3, 0.3), (4, "Spring", -0.35, 0.5), (5, "Winter", 0, 0.9)],
+        [
+            (1, "Winter", 0.1, 0.1),
+            (2, None, None, None),
+            (3, "Winter", 0.3, 0.3),
+            (4, "Spring", -0.35, 0.5),
+            (5, "Winter", 0, 0.9),
+        ],
     ),
     "daily_facts_by_hour_filter": (STAR, "daily_id symbol_id", [(2, 1), (6, 9)]),
     "simple_returns": (
@@ -169,9 +187,11 @@ EXAMPLES = {
     # The sixth symbol is not listed, but counts in the shares.
     "monthly_volume_leaders": (
         {
-            "dim_symbol": [symbol_row(*pair) for pair in enumerate(["aZOL", "BZOL", "CZOL", "DZOL", "EZOL", "FZOL", "QIV"])],
+            "dim_symbol": [symbol_row(*pair) for pair in enumerate("aZOL BZOL CZOL DZOL EZOL FZOL QIV".split())],
             "dim_date": [date_row(FIRST_DAY)],
-            "fact_ohlcv_daily": [day(n, n, 20240101, quote_asset_volume=sold) for n, sold in enumerate([5, 5, 4, 3, 2, 1, 0])],
+            "fact_ohlcv_daily": [
+                day(n, n, 20240101, quote_asset_volume=sold) for n, sold in enumerate([5, 5, 4, 3, 2, 1, 0])
+            ],
         },
         "volume_rank symbol volume_share",
         [(1, "BZOL", 0.25), (1, "QIV", None), (2, "aZOL", 0.25), (3, "CZOL", 0.2), (4, "DZOL", 0.15), (5, "EZOL", 0.1)],
@@ -189,7 +209,10 @@ EXAMPLES = {
     ),
     "empty_series": (
         {
-            "fetch_requests": [request(1, " a "), request(2, "a", "1h"), request(3, "b", start=1, end=5), request(4, "B ")],
+            "fetch_requests": [
+                *(request(1, " a "), request(2, "a", "1h")),
+                *(request(3, "b", start=1, end=5), request(4, "B ")),
+            ],
             "candles": [candle(None, "a"), candle(NOON, "b "), candle(NOON, None)],
         },
         "*",
@@ -223,7 +246,11 @@ EXAMPLES = {
             ],
         },
         "cell_type symbol bar_interval open_time open num_trades",
-        [("text", None, None, None, None, 1), ("text", "ABCVELD", None, at(NOON), 10, 2.5), ("typed", " A", "30m", at(NOON), None, 3)],
+        [
+            ("text", None, None, None, None, 1),
+            ("text", "ABCVELD", None, at(NOON), 10, 2.5),
+            ("typed", " A", "30m", at(NOON), None, 3),
+        ],
     ),
     "candle_revisions": (
         {
@@ -241,7 +268,8 @@ EXAMPLES = {
         {
             "fetch_requests": [request(1, " a "), request(2, "A", end=1)],
             "candles": [
-                *(candle(time, "a") for time in ("2023-12-31 23:59:59.999999", "2024-01-01", "2024-01-01", "2024-01-03")),
+                *(candle(time, "a") for time in ("2024-01-01", "2024-01-01", "2024-01-03")),
+                candle("2023-12-31 23:59:59.999999", "a"),
                 *(candle(NOON, "a "), candle(NOON, "a", bar_interval="1h")),
             ],
         },
@@ -259,14 +287,19 @@ EXAMPLES = {
             ]
         },
         "outcome http_status page_count request_count candle_count",
-        [("field_count", 200, 1, 1, 0), ("good", 200, 2, 1, 2), ("http", None, 1, 1, 0), ("not_an_array", 200, 1, 1, 0)],
+        [
+            ("field_count", 200, 1, 1, 0),
+            ("good", 200, 2, 1, 2),
+            ("http", None, 1, 1, 0),
+            ("not_an_array", 200, 1, 1, 0),
+        ],
     ),
     "rank_in_day": (
         {
             "dim_datetime": [datetime_row(f"2024-01-0{time}") for time in ("1 00:00", "1 09:00", "2 00:00")],
             "fact_ohlcv": [
-                *(fact(1, f"2024-01-0{time}", ohlcv_id=n) for n, time in enumerate(["1 09:00", "1 05:00", "1 00:00", "2 00:00"])),
-                fact(1, "2024-01-01", bar_interval="1h"),
+                fact(1, f"2024-01-0{time}", ohlcv_id=n, bar_interval="30m" if n < 4 else "1h")
+                for n, time in enumerate(["1 09:00", "1 05:00", "1 00:00", "2 00:00", "1 00:00"])
             ],
         },
         "ohlcv_id row_first row_last",
@@ -299,7 +332,8 @@ EXAMPLES = {
         {
             "kline_pages": [
                 page(1, 0, [page_row(START, open="9.0000005"), page_row(START + HALF_HOUR_MS)]),
-                page(1, 1, [page_row(START, high="1"), *(page_row(START + HALF_HOUR_MS, close=c) for c in ("10", "12"))]),
+                page(1, 1, [page_row(START, high="1")]),
+                page(1, 1, [page_row(START + HALF_HOUR_MS, close=close) for close in ("10", "12")]),
                 page(1, 2, [page_row(START + 2 * HALF_HOUR_MS, num_trades="-0.6")]),
                 page(1, 3, [page_row(START + slot * HALF_HOUR_MS, volume="9e15") for slot in (48, 49)]),
                 page(2, 0, [page_row(START)], symbol="x" * 21),

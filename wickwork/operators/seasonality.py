@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.calendar import WEEKDAYS
-from wickwork.operators.ordering import number_rows
 from wickwork.sources.scratch import pin
 
 MEANS = ("day_count", "mean_intraday_return", "mean_daily_range")
@@ -60,10 +59,12 @@ def ranked_seasons(star: DataFrame) -> DataFrame:
     )
     pooled = F.try_divide(F.sum("range_sum"), F.sum("range_count")).alias("pooled_range")
     seasons = cells.groupBy(F.col("season_name").alias("season")).agg(pooled)
-    ranks = number_rows(seasons, [F.desc_nulls_last("pooled_range"), F.asc_nulls_last("season")], "rank")
-    # There is one rank per season, and one for days without a season.
+    # There is one rank per season, and one for days without a season, so one array holds them all.
+    order = F.struct(F.isnull("pooled_range"), -F.col("pooled_range"), F.isnull("season"), "season")
+    in_order = seasons.agg(F.sort_array(F.collect_list(order))["season"].alias("seasons"))
+    ranks = in_order.select(F.posexplode("seasons").alias("place", "season"))
     return cells.join(F.broadcast(ranks), F.col("season_name").eqNullSafe(F.col("season"))).select(
-        "season_name", "symbol", *MEANS, F.col("rank").cast("int").alias("season_rank")
+        "season_name", "symbol", *MEANS, (F.col("place") + 1).alias("season_rank")
     )
 
 

@@ -11,7 +11,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickwork.schemas import ddl
 from wickwork.sources import folders
