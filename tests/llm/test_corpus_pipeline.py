@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs, ids = stored(stage(spark, docs, folder), "stage"), ids - dropped
         rows = assert_keeps_columns(docs, given)
         assert {row["doc_id"] for row in rows} == ids
-    expected = {row[0]: row[1] for row in ROWS if row[0] in ids} | {70: f"{prose(70, 80)} [REDACTED]"}
+    expected = {row[0]: row[1] for row in ROWS if row[0] in ids} | {70: f"{prose(70, 80)} token=[REDACTED]"}
     assert len(rows) == len(ids) and {row["doc_id"]: row["text"] for row in rows} == expected
 
     drawn = records(mix(spark, docs.where("doc_id < 30"), folder))

@@ -10,7 +10,7 @@ from wickwork.llm.credentials import find_credentials, redact_credentials
 
 ACCESS_ID, KEY, HEX = "AKIA" + "MADEUP" * 2 + "0000", "Made/Up9" * 5, "0123456789abcdef"
 
-# Each telling kind's pattern, the group that is measured, and its least length.
+# Each telling kind's pattern, the group that is reported, and its least length.
 TELLING = {
     "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
@@ -21,20 +21,20 @@ LINKED = {
     "password=hunter2": [],
     "user=alice at 10.1.2.3": [],
     f"blob {KEY}": [],
-    "user=alice password=hunter2": [("account", "user=alice"), ("password", "password=hunter2")],
+    "user=alice password=hunter2": [("account", "alice"), ("password", "hunter2")],
     f"{ACCESS_ID}\n{KEY}": [("access", ACCESS_ID), ("key", KEY)],
     f"{ACCESS_ID}\n\n{KEY}": [("access", ACCESS_ID)],
     "[one]\nuser=alice\n[two]\npassword=hunter2": [],
-    f"10.1.2.3:22{' ' * 200}passwd: abc": [("address", "10.1.2.3:22"), ("password", "passwd: abc")],
-    f"10.1.2.3:22{' ' * 201}passwd: abc": [],
-    f"passwd: abc{' ' * 200}host=db.example": [("password", "passwd: abc"), ("host", "host=db.example")],
+    f"10.1.2.3:22{'passwd: ':>200}abc": [("address", "10.1.2.3:22"), ("password", "abc")],
+    f"10.1.2.3:22{'passwd: ':>201}abc": [],
+    f"passwd: abc{'host=':>200}db.example": [("password", "abc"), ("host", "db.example")],
     "pg://bob:pw@db.example/x": [("url", "://bob:pw@db.example/x"), ("userinfo", "//bob:pw@")],
 }
 
 
 def brute_force(text):
     found = [
-        (match.start(), rank, match.end(), kind)
+        (match.start(group), rank, match.end(group), kind)
         for rank, (kind, (pattern, group, least)) in enumerate(TELLING.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -69,7 +69,7 @@ def test_overlapping_findings_are_masked_once(spark):
     leak = f'𝒳 token = "{HEX}" and {ACCESS_ID}'
     docs = documents(spark, [(1, leak), (1, leak), (2, "password=short"), (3, None)])
     texts = sorted((row["doc_id"], row["text"]) for row in assert_keeps_columns(redact_credentials(docs), docs))
-    assert texts == [(1, '𝒳 [REDACTED]" and [REDACTED]')] * 2 + [(2, "password=short"), (3, None)]
+    assert texts == [(1, '𝒳 token = "[REDACTED]" and [REDACTED]')] * 2 + [(2, "password=short"), (3, None)]
 
 
 def test_an_empty_table_has_no_findings(spark):

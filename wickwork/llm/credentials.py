@@ -27,7 +27,7 @@ REACH_CHARS = 200
 
 
 class Rule(NamedTuple):
-    """A kind of part. A match stands alone if its regex ``group`` has ``telling_chars``; otherwise it is weak."""
+    """A kind of part: the regex ``group`` that ends each match. With ``telling_chars`` it stands alone, or is weak."""
 
     kind: str
     role: str | None
@@ -38,6 +38,7 @@ class Rule(NamedTuple):
 
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+ACCOUNT_NAMES = "(?:user(?:_?name|_?id)?|login|account|client_?id)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 BASE64 = "[A-Za-z0-9+/]"
 
@@ -54,10 +55,10 @@ RULES = (
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}", telling_chars=18),
     Rule("hex", SECRET, r"[0-9a-f]{16,}", telling_chars=16),
     Rule("key", SECRET, rf"(?<!{BASE64})(?={BASE64}{{32}})(?=[A-Za-z+/]*+\d)(?=[a-z0-9+/]*+[A-Z]){BASE64}++=*"),
-    Rule("account", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|account|client_?id){ASSIGNED}[\w.@-]{{3,}}"),
+    Rule("account", IDENTIFIER, rf"(?i){ACCOUNT_NAMES}{ASSIGNED}([\w.@-]{{3,}})", group=1),
     Rule("userinfo", SECRET, r"//[^\s/:@]++:[^\s/@]++@"),
     Rule("url", ENDPOINT, r"""://[^\s"'<>]+"""),
-    Rule("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){ASSIGNED}[\w.-]{{3,}}(?::\d+)?"),
+    Rule("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){ASSIGNED}([\w.-]{{3,}}(?::\d+)?)", group=1),
     Rule("address", ENDPOINT, rf"(?=\d)(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)(?::\d+)?"),
 )
 
@@ -66,21 +67,20 @@ SCOPE_BREAK = Rule("break", None, r"\n(?=[\t\r\x20]*\n|\[[^\]\n]+\]\r?\n|---)")
 
 
 def _matches_of(rule: Rule, rank: int) -> Column:
-    """A rule's matches in ``text``, each with its size and the distance from the end of the one before."""
+    """A rule's matches in ``text``, each with its part's ``size`` and its ``step`` from the end of the last."""
     text = F.col("text")
 
     def describe(match: Column, gap: Column, serial: Column) -> Column:
-        alone = F.lit(False)
-        if rule.telling_chars is not None:
-            alone = F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.telling_chars
+        size = F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match)
+        alone = F.lit(False) if rule.telling_chars is None else size >= rule.telling_chars
         return F.struct(
             F.lit(rank).alias("rank"),
             serial.alias("serial"),
             F.when(alone, rule.kind).otherwise(rule.weak_kind or rule.kind).alias("kind"),
             F.lit(rule.role).cast("string").alias("role"),
             alone.alias("alone"),
-            F.length(gap).alias("gap"),
-            F.length(match).alias("size"),
+            (F.length(gap) + F.length(match)).alias("step"),
+            size.alias("size"),
         )
 
     def placed(found: Column) -> Column:
@@ -95,10 +95,10 @@ def _parts(docs: DataFrame) -> DataFrame:
     found = F.concat(*[_matches_of(rule, rank) for rank, rule in enumerate(RULES)])
     with_breaks = let(found, lambda parts: F.when(F.size(parts) > 0, F.concat(parts, _matches_of(SCOPE_BREAK, -1))))
     parts = keyed_texts(docs).select("key", F.inline(with_breaks)).distinct().repartition("key")
-    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("key", "rank").orderBy("serial"))
+    end = F.sum("step").over(Window.partitionBy("key", "rank").orderBy("serial"))
     located = parts.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
     scope = F.count_if(F.isnull("role")).over(Window.partitionBy("key").orderBy("start"))
-    return located.withColumn("scope", scope).where(F.isnotnull("role")).drop("serial", "gap", "size")
+    return located.withColumn("scope", scope).where(F.isnotnull("role")).drop("serial", "step", "size")
 
 
 def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
@@ -131,7 +131,8 @@ def find_credentials(docs: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
 
     A finding has a ``kind``, a ``role``, ``start`` and ``end`` in code points from 0 (end exclusive), and
     ``alone``, which is false if it is reported only for a complement at most ``reach`` characters away.
-    Findings of different kinds may overlap. Null and empty texts have none, and repeated rows are reported once.
+    Of an assignment, the finding is the value. Findings of different kinds may overlap. Null and empty texts have
+    none, and repeated rows are reported once.
     """
     found = docs.select(document_key()).distinct().join(_findings(docs, reach), "key", "left")
     return found.select("key.doc_id", F.coalesce("findings", F.array()).alias("findings"))
