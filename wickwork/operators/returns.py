@@ -12,6 +12,9 @@ from wickwork.functions.prices import log_return, simple_return
 from wickwork.operators.bars import daily_closes, observed_days
 from wickwork.sources.scratch import pin
 
+INDEX_COLUMNS = ("symbol", "d", "close", "price_index")
+RETURN_COLUMNS = ("symbol", "d", "previous_d", "log_return")
+
 
 def history() -> WindowSpec:
     """A symbol's days in date order."""
@@ -64,10 +67,14 @@ def symbols_as_columns(rows: DataFrame, index: Sequence[str], value: str, symbol
     )
 
 
+def with_price_index(closes: DataFrame) -> DataFrame:
+    """Add each close as a multiple of the symbol's first one."""
+    return closes.withColumn("price_index", F.try_divide("close", F.first("close").over(history())))
+
+
 def price_index(closes: DataFrame) -> DataFrame:
     """Each close as a multiple of the symbol's first one."""
-    index = F.try_divide("close", F.first("close").over(history()))
-    return closes.select("symbol", "d", "close", index.alias("price_index"))
+    return with_price_index(closes).select(*INDEX_COLUMNS)
 
 
 def with_log_returns(closes: DataFrame) -> DataFrame:
@@ -80,8 +87,7 @@ def with_log_returns(closes: DataFrame) -> DataFrame:
 
 def log_returns(closes: DataFrame) -> DataFrame:
     """Returns from each close to the next, however many days lie between them."""
-    returns = with_log_returns(closes).where(F.isnotnull("log_return"))
-    return returns.select("symbol", "d", "previous_d", "log_return")
+    return with_log_returns(closes).select(*RETURN_COLUMNS).where(F.isnotnull("log_return"))
 
 
 def one_day_returns(closes: DataFrame) -> DataFrame:

@@ -33,24 +33,25 @@ RISK_FIGURES = (
 
 def risk_summary(closes: DataFrame, days_per_year: int = DAYS_PER_YEAR) -> DataFrame:
     """One row per symbol with the ``ENDPOINTS`` of its closes and its ``RISK_FIGURES``."""
+    return summarise_returns(with_log_returns(closes), days_per_year)
+
+
+def summarise_returns(days: DataFrame, days_per_year: int = DAYS_PER_YEAR) -> DataFrame:
+    """:func:`risk_summary` for closes that have their log returns already."""
     first_close, last_close = F.min_by("close", "d"), F.max_by("close", "d")
     volatility = F.stddev_samp("log_return")
-    return (
-        with_log_returns(closes)
-        .groupBy("symbol")
-        .agg(
-            F.min("d").alias("first_date"),
-            first_close.alias("first_close"),
-            F.max("d").alias("last_date"),
-            last_close.alias("last_close"),
-            F.try_divide(last_close, first_close).alias("ending_price_index"),
-            F.count("log_return").alias("return_count"),
-            F.avg("log_return").alias("mean_daily_log_return"),
-            volatility.alias("daily_volatility"),
-            annualized(volatility, days_per_year).alias("annualized_volatility"),
-            F.min("log_return").alias("worst_daily_log_return"),
-            F.max("log_return").alias("best_daily_log_return"),
-        )
+    return days.groupBy("symbol").agg(
+        F.min("d").alias("first_date"),
+        first_close.alias("first_close"),
+        F.max("d").alias("last_date"),
+        last_close.alias("last_close"),
+        F.try_divide(last_close, first_close).alias("ending_price_index"),
+        F.count("log_return").alias("return_count"),
+        F.avg("log_return").alias("mean_daily_log_return"),
+        volatility.alias("daily_volatility"),
+        annualized(volatility, days_per_year).alias("annualized_volatility"),
+        F.min("log_return").alias("worst_daily_log_return"),
+        F.max("log_return").alias("best_daily_log_return"),
     )
 
 

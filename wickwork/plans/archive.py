@@ -64,12 +64,17 @@ def publish_series(candles: DataFrame, folder: str, writes: int = 1) -> None:
         write_series(keep_listed(part, latest, *latest.columns), folder)
 
 
+def _free_above(last_id: int | None) -> int:
+    """Where unused ids begin: above the last one, or at the far negative end if too few are left above it."""
+    return (last_id or 0) if (last_id or 0) < 2**62 else -(2**63)
+
+
 def repair_gaps(
     spark: SparkSession, source: str, offered: str, output: str, interval: str = BASE_INTERVAL
 ) -> dict[str, DataFrame]:
     """Look the archive's gaps up in the table ``endpoint_candles`` of ``offered``, and write what is found.
 
-    Sound candles become new archive rows, one file per symbol, with ids above the archive's. Others are
+    Sound candles become new archive rows, one file per symbol, with ids of their own. Others are
     quarantined with a reason. The archive is not changed, and a rerun replaces the output.
     """
     candles = open_candles(spark, source, interval, needed=("row_id", "file_id")).candles
@@ -80,8 +85,8 @@ def repair_gaps(
 
     newest = F.max("fetched_at").cast("string")
     last_row, last_file, fetched_at = candles.agg(F.max("row_id"), F.max("file_id"), newest).first()
-    files = with_new_ids(recovered.select("symbol").distinct(), ["symbol"], "file_id", last_file or 0)
-    rows = with_new_ids(recovered.join(files, "symbol"), ["symbol", "open_time"], "row_id", last_row or 0)
+    files = with_new_ids(recovered.select("symbol").distinct(), ["symbol"], "file_id", _free_above(last_file))
+    rows = with_new_ids(recovered.join(files, "symbol"), ["symbol", "open_time"], "row_id", _free_above(last_row))
     written = write_tables(
         output,
         recovered_candles=as_table(rows.withColumn("fetched_at", F.lit(fetched_at)), "candles"),

@@ -40,11 +40,12 @@ def analyse_risk(
     """
     candles = select_dates(select_symbols(open_candles(spark, source, interval).candles, symbols), start, end)
     panel = market_panel(candles, interval)
-    closes = pin(daily_closes(panel) if own_history else returns.aligned_closes(panel))
-    log_returns = returns.log_returns(closes)
+    closes = daily_closes(panel) if own_history else returns.aligned_closes(panel)
+    closes = pin(returns.with_price_index(returns.with_log_returns(closes)))
+    log_returns = closes.select(*returns.RETURN_COLUMNS).dropna(subset="log_return")
     tables = {
-        "risk_summary": risk.risk_summary(closes).select("symbol", *risk.RISK_FIGURES),
-        "price_index": returns.price_index(closes),
+        "risk_summary": risk.summarise_returns(closes).select("symbol", *risk.RISK_FIGURES),
+        "price_index": closes.select(*returns.INDEX_COLUMNS),
         "log_returns": log_returns,
         "rolling_volatility": risk.rolling_volatility(log_returns),
         "return_histogram": risk.return_histogram(log_returns),

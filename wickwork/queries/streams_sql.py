@@ -1,6 +1,6 @@
 """The final results of the streaming queries, stated in DuckDB SQL over all rows at once."""
 
-from wickwork.queries.downloads_sql import PAGES
+from wickwork.queries.downloads_sql import DECODE_PAGES
 from wickwork.queries.inputs_sql import (
     DAILY_RANGE,
     DAILY_RETURNS,
@@ -18,7 +18,7 @@ from wickwork.queries.inputs_sql import (
 from wickwork.queries.warehouse_sql import LOADED, LOADED_DAYS, MERGED
 from wickwork.schemas import REQUIRED_COLUMNS
 
-STREAM_DECODE_PAGES = f"WITH {PAGES} SELECT * EXCLUDE (ignore_field) FROM page_candles"
+STREAM_DECODE_PAGES = f"SELECT * EXCLUDE (ignore_field) FROM ({DECODE_PAGES})"
 
 STREAM_WAREHOUSE_LOAD = f"""
 WITH {LOADED}, {LOADED_DAYS} SELECT * EXCLUDE (month, candle_count), {SEASON_ID} AS season_id FROM loaded_days"""
