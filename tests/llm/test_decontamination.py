@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     runs,
 )
 from wickwork.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from wickwork.llm.documents import FILTER_WORDS
 from wickwork.operators import joins
 from wickwork.sources.tables import small_table
 
@@ -59,7 +60,9 @@ def test_hits_equal_brute_force_with_and_without_a_broadcast(spark, monkeypatch,
     assert sorted(actual, key=repr) == sorted((brute_force(*row) for row in set(ROWS)), key=repr)
 
 
-def test_documents_or_spans_are_removed(spark):
+@pytest.mark.parametrize("filter_words", [FILTER_WORDS, 0])
+def test_documents_or_spans_are_removed_with_and_without_a_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("wickwork.llm.documents.FILTER_WORDS", filter_words)
     docs = documents(spark, [(1, f"(Before: {TEN.upper()}! After.)"), (2, NINE), (2, NINE), (3, None), (4, TEN)])
     items = benchmark(spark, ITEMS[:1])
     assert sorted(row["doc_id"] for row in assert_keeps_columns(drop_contaminated(docs, items), docs)) == [2, 2, 3]

@@ -143,4 +143,4 @@ def redact_credentials(docs: DataFrame, reach: int = REACH_CHARS, mask: str = "[
     spans = _findings(docs, reach).select("key", merged_spans(F.col("findings")).alias("spans"))
     text = F.col("row.text")
     kept = between_spans(F.col("spans"), F.length(text), text.substr)
-    return rewritten(with_findings(docs, spans), F.isnotnull("spans"), F.array_join(kept, mask))
+    return rewritten(with_findings(docs, stored(spans, "credentials")), F.isnotnull("spans"), F.array_join(kept, mask))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+FILTER_BITS_PER_KEY = 32
+FILTER_WORDS = 2**20
 
 
 def whole_text() -> Column:
@@ -25,9 +27,30 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), whole_text().alias("text"))
 
 
+def join_sparse(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join heavy rows by ``key`` with a stored table about some of them, shuffling only rows that may match.
+
+    Each key of the table sets one bit of a filter, which is broadcast and never exceeds ``FILTER_WORDS`` words.
+    With more keys than it has bits it would spare little, and all rows are joined.
+    """
+    n_keys = findings.count()
+    n_bits = 64 * min(1 + n_keys * FILTER_BITS_PER_KEY // 64, FILTER_WORDS)
+    if n_keys > n_bits:
+        return rows.join(findings, "key", how)
+    place = F.pmod(F.xxhash64("key"), F.lit(n_bits))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    masks = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("mask"))
+    tested = rows.withColumn("word", word).join(F.broadcast(masks), "word", "left")
+    may_match = F.coalesce("mask", F.lit(0)).bitwiseAND(bit) != 0
+    joined = tested.where(may_match).drop("word", "mask").join(findings, "key", how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(tested.where(~may_match).drop("word", "mask"), allowMissingColumns=True)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Each input row, wrapped in the struct ``row``, joined by ``key`` to what was found about it."""
-    return docs.select(document_key(), F.struct("*").alias("row")).join(findings, "key", how)
+    """Each input row, wrapped in the struct ``row``, joined by ``key`` to a stored table of what was found."""
+    return join_sparse(docs.select(document_key(), F.struct("*").alias("row")), findings, how)
 
 
 def rewritten(joined: DataFrame, changes: Column, text: Column) -> DataFrame:

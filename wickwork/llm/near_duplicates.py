@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.batches import byte_sizes, ranges, slices, text_chunks
-from wickwork.llm.documents import KEY_TYPE, keyed_texts, with_findings
+from wickwork.llm.documents import KEY_TYPE, join_sparse, keyed_texts, with_findings
 from wickwork.llm.minhash import ParityBitmaps, Similarity
 from wickwork.llm.staging import Staging, stored
 from wickwork.operators.components import least_connected
@@ -178,7 +178,7 @@ def _components(
 ) -> DataFrame:
     """Every node's ``key`` and ``digest``, with a ``label`` that it shares with exactly the nodes it can reach."""
     candidates = _candidates(nodes, similarity, staging)
-    wanted = texts.join(candidates.select("key", "node"), "key").dropDuplicates(["key"])
+    wanted = join_sparse(texts, candidates.select("key", "node")).dropDuplicates(["key"])
     texts = staging.store(wanted.select("node", "text"))
 
     def links_among(pairs: DataFrame) -> DataFrame:
@@ -224,7 +224,12 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each component. Of rows that repeat its id and text, the least by hash stays."""
-    kept = find_near_duplicates(docs, similarity).where("kept").select("key").distinct()
+    verdicts = find_near_duplicates(docs, similarity).groupBy("key", "kept").count()
+    surplus = stored(verdicts.where("NOT kept OR count > 1"), "surplus-rows")
+    single, repeated = with_findings(docs, surplus, "left_anti").select("row.*"), surplus.where("kept")
+    if repeated.isEmpty():
+        return single
     other_columns = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     turn = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
-    return with_findings(docs, kept, "left_semi").withColumn("turn", turn).where("turn = 1").select("row.*")
+    firsts = with_findings(docs, repeated, "left_semi").withColumn("turn", turn).where("turn = 1")
+    return single.union(firsts.select("row.*"))

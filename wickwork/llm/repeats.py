@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wickwork.llm.batches import byte_sizes, joined_bytes, offsets_of, ranges, run_starts, text_chunks
-from wickwork.llm.documents import KEY_TYPE, between_spans, keyed_texts, let, merged_spans, rewritten, with_findings
+from wickwork.llm.documents import (
+    KEY_TYPE,
+    between_spans,
+    join_sparse,
+    keyed_texts,
+    let,
+    merged_spans,
+    rewritten,
+    with_findings,
+)
 from wickwork.llm.prefix_free import corpus_order, rolling_hashes
 from wickwork.llm.staging import Staging, stored
 from wickwork.operators.joins import split_crowded
@@ -145,12 +154,12 @@ def _marks(variants: DataFrame, window: int, reach: int, crowd: int, staging: St
     return marks
 
 
-def _variants(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _variants(texts: DataFrame, occurrences: DataFrame, staging: Staging) -> DataFrame:
     """Each distinct stretch with its number of ``copies``, and its ``content`` from the first text that has it."""
     place = F.min(F.struct("key", "start", "size", "lead")).alias("place")
     distinct = occurrences.groupBy(*STRETCH).agg(F.count("*").alias("copies"), place).select("*", "place.*")
     wanted = F.collect_list(F.struct(*STRETCH, "copies", "start", "size", "lead")).alias("wanted")
-    fetched = texts.join(distinct.groupBy("key").agg(wanted), "key").select("text", F.inline("wanted"))
+    fetched = join_sparse(texts, staging.store(distinct.groupBy("key").agg(wanted))).select("text", F.inline("wanted"))
     return fetched.withColumn("content", F.substring("text", F.col("start") + 1, F.col("size"))).drop("text", "start")
 
 
@@ -173,7 +182,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD
         shared = staging.store(stretches.groupBy("bucket").count().where("count > 1").select("bucket"))
         occurrences = staging.store(stretches.join(shared, "bucket", "left_semi"))
         staging.release(stretches, shared)
-        marks = _marks(_variants(texts, occurrences), window, window, crowd, staging)
+        marks = _marks(_variants(texts, occurrences, staging), window, window, crowd, staging)
         start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + window
         spans = merged_spans(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
         return stored(occurrences.join(marks, list(STRETCH)).groupBy("key").agg(spans.alias("spans")), "repeats")
