@@ -2,8 +2,12 @@
 
 A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with the other tables. Every stage
 accepts empty tables, nulls, repeated rows and extra columns; its operator says what becomes of them.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/wickwork corpus_pipeline.py SOURCE OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.llm.credentials import redact_credentials
@@ -13,6 +17,7 @@ from wickwork.llm.mixing import fit_mixture, sample_mixture, tempered_margins
 from wickwork.llm.near_duplicates import drop_near_duplicates
 from wickwork.llm.queries import read_corpus_table
 from wickwork.llm.staging import Staging, stored
+from wickwork.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, staging.store(stage(spark, docs, sf_dir))
             staging.release(earlier)
         return stored(last(spark, docs, sf_dir), "training-mix")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the resulting Parquet table")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
