@@ -69,5 +69,5 @@ def test_an_export_takes_its_connection_properties_from_a_file(spark, data_dirs,
     (tmp_path / "login.json").write_text(json.dumps({"user": "analyst", "password": "not a real one"}))
     with in_process_database(spark) as database:
         connection = ("--url", database.url, "--properties", tmp_path / "login.json")
-        run("export", "--warehouse", data_dirs["awkward"], *connection, "--tables", "dim_season")
+        run("export", "--warehouse", data_dirs["awkward"], *connection, "--tables", "dim_season", "--verify")
     assert "dim_season|        3|" in capsys.readouterr().out

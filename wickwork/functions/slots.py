@@ -34,12 +34,6 @@ def mask_bit(at: Column, step: Column | int = BASE_STEP_US) -> Column:
     return _bit(_slot(at, step))
 
 
-def times_in_mask(origin: Column, mask: Column, step: int = BASE_STEP_US) -> Column:
-    """The times that a mask holds, in order."""
-    slots = F.filter(F.sequence(F.lit(0), F.lit(MASK_SLOTS - 1)), lambda slot: F.getbit(mask, slot) == 1)
-    return F.transform(slots, lambda slot: origin + slot.cast("bigint") * step)
-
-
 def mask_between(first_slot: Column, last_slot: Column) -> Column:
     """The mask that holds a range of slots, as far as it lies within the mask."""
     return _bit(F.least(last_slot + 1, F.lit(MASK_SLOTS))) - _bit(F.greatest(first_slot, F.lit(0)))

@@ -17,7 +17,7 @@ from wickwork.functions.faults import (
     overflows_warehouse,
 )
 from wickwork.functions.names import configured_symbol
-from wickwork.functions.slots import mask_bit, mask_origin, times_in_mask
+from wickwork.functions.slots import BASE_STEP_US, MASK_SLOTS, mask_bit, mask_origin
 from wickwork.functions.times import epoch_micros, from_epoch_micros
 from wickwork.operators.gaps import GAP_COLUMNS, find_gaps
 from wickwork.operators.joins import keep_listed
@@ -114,15 +114,18 @@ def file_report(files: DataFrame, candles: DataFrame, interval: str = BASE_INTER
     Only the listed files' candles are aggregated, and only once: the gaps come from the masks of open times that
     counting duplicates leaves. A gap is longer than a step, so a file's list cannot outgrow the steps in its span.
     """
-    blocks = pin(_fault_blocks(keep_listed(candles, files, "file_id"), ["file_id"], row_faults()))
-    times = blocks.select("file_id", F.explode(times_in_mask(F.col("block"), F.col("mask"))).alias("at"))
+    counters = row_faults()
+    blocks = pin(_fault_blocks(keep_listed(candles, files, "file_id"), ["file_id"], counters))
+    slots = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(MASK_SLOTS - 1))))
+    open_time = from_epoch_micros(F.col("block") + F.col("slot").cast("bigint") * BASE_STEP_US)
+    times = slots.where(F.getbit("mask", "slot") == 1).select("file_id", open_time.alias("open_time"))
     gap_lists = (
-        find_gaps(times.withColumn("open_time", from_epoch_micros(F.col("at"))), ["file_id"], interval)
+        find_gaps(times, ["file_id"], interval)
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(F.struct(*GAP_COLUMNS))).alias("gaps"))
     )
     return (
-        files.join(_add_up(blocks, "file_id", row_faults()), "file_id", "left")
+        files.join(_add_up(blocks, "file_id", counters), "file_id", "left")
         .join(gap_lists, "file_id", "left")
         .fillna(0, ["row_count", *FAULTS])
         .select(
