@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "words", "spans", "size", "start", "label", "node", "score", "rate", "edit", "turn", "a.b")
+CLASHING = "key row words spans size start label node score rate edit turn profile term word mask guess a.b".split()
 
 ODD_TEXTS = (None, "", " \t\n ", "?!", "One", "ÉCOLE Straße İ 𝒳\x00y z", "a\x0bb\x0cc\x1cd\r\ne")
 

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import assert_keeps_columns, documents, mutated, prose, records
+from wickwork.llm.mixing import fit_mixture, mixture_report, tempered_margins
 from wickwork.llm.staging import stored
 from wickwork.sources.tables import small_table, write_table
 
@@ -41,9 +42,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     expected = {row[0]: row[1] for row in ROWS if row[0] in ids} | {70: f"{prose(70, 80)} token=[REDACTED]"}
     assert len(rows) == len(ids) and {row["doc_id"]: row["text"] for row in rows} == expected
 
-    drawn = records(mix(spark, docs.where("doc_id < 30"), folder))
-    assert all(row["text"] == expected[row["doc_id"]] for row in drawn)
-    assert sum(row["copies"] for row in drawn) == pytest.approx(len(CLEAN) / 2, abs=7)
+    report = records(mixture_report(docs, fit_mixture(docs, tempered_margins())))
+    assert sum((row["rate"] - 0.5) * row["n_tokens"] for row in report) == pytest.approx(0, abs=1e-6)
+    drawn = {row["doc_id"]: (row["text"], row["copies"]) for row in records(mix(spark, docs, folder))}
+    assert drawn == {row["doc_id"]: (expected[row["doc_id"]], row["copies"]) for row in report if row["copies"]}
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -42,9 +42,9 @@ def test_repetitive_texts_have_a_small_dictionary():
 
 def brute_force(rows, window):
     texts = [(text or "").encode() for _, text in rows]
-    seen = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    seen = Counter(hash(text[at : at + window]) for text in texts for at in range(len(text) - window + 1))
     for (doc_id, _), text in zip(rows, texts):
-        starts = runs(at for at in range(len(text) - window + 1) if seen[text[at : at + window]] > 1)
+        starts = runs(at for at in range(len(text) - window + 1) if seen[hash(text[at : at + window])] > 1)
         covered = {at for first, end in starts for at in range(first, end + window - 1)}
         yield doc_id, len(text), runs(covered), bytes(byte for at, byte in enumerate(text) if at not in covered)
 

@@ -1,5 +1,6 @@
 """The ready-made reports on the sample documents."""
 
+import hashlib
 import os
 
 import duckdb
@@ -7,6 +8,8 @@ import pytest
 
 from tests.comparing import assert_same_table
 from tests.llm.corpora import by_id, records
+from tests.llm.test_near_duplicates import brute_force as components_of
+from tests.llm.test_repeats import brute_force as repeats_of
 from wickwork.llm import queries, queries_sql
 
 
@@ -15,6 +18,11 @@ def folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def texts(spark, folder) -> list[tuple]:
+    return [(row["doc_id"], row["text"]) for row in records(queries.read_corpus_table(spark, folder))]
+
+
 def test_contamination_matches_its_sql(spark, folder):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
@@ -29,3 +37,16 @@ def test_languages_of_held_out_documents_are_recognised(spark, folder):
     unseen = [row for row in records(queries.language_predictions(spark, folder)) if row["held_out"]]
     assert 0.2 < len(unseen) / len(docs) < 0.3
     assert sum(row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in unseen) >= 0.98 * len(unseen)
+
+
+def test_near_duplicate_groups_equal_brute_force(spark, folder, texts):
+    found = records(queries.near_duplicate_groups(spark, folder))
+    assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == components_of(texts)
+
+
+def test_repeated_passages_equal_brute_force(spark, folder, texts):
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in repeats_of(texts, 400)
+    ]
+    assert sorted(map(tuple, queries.repeated_passages(spark, folder).collect())) == sorted(expected)
