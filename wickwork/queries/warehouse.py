@@ -147,13 +147,15 @@ def database_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per publication and table: the rows that were sent, and the totals of what the database then holds.
     """
-    location, rows = working_copy(spark, data_dir, STAR_TABLES).location, []
+    location, rows = working_copy(spark, data_dir, MERGED_TABLES).location, []
+    star, output = read_tables(spark, data_dir, STAR_TABLES), work_folder(spark, "sync")
     totals = {name: export.CONTROL_TOTALS[name] for name in ("row_count", "close_sum", "volume_sum")}
     with in_process_database(spark) as database:
         for number in (1, 2, 3):
             if number > 1:
                 loading.merge_staged(spark, data_dir, location)
-            sent = export.sync_warehouse(spark, location, database)["sent_rows"].collect()
+            star["fact_ohlcv"] = Warehouse.open(spark, location).table("fact_ohlcv")
+            sent = export.sync_tables(star, database, output)["sent_rows"].collect()
             held = run_together(spark, *[partial(export.held_totals, spark, database, row.table_name) for row in sent])
             rows += [(number, *row, *(found[name] for name in totals)) for row, found in zip(sent, held)]
     return small_table(spark, {"sync_round": "int", **export.SENT_ROWS, **totals}, rows)

@@ -16,7 +16,16 @@ from wickwork.queries.inputs_sql import (
     each,
     null_cells,
 )
-from wickwork.schemas import DAILY_VOLUMES, FOREIGN_KEYS, MEASURES, NATURAL_KEYS, PRICES, STAR_TABLES, TABLES
+from wickwork.schemas import (
+    DAILY_VOLUMES,
+    FOREIGN_KEYS,
+    MEASURES,
+    NATURAL_KEYS,
+    PRICES,
+    STAR_TABLES,
+    TABLES,
+    primary_key,
+)
 
 _DAILY = [*PRICES, *DAILY_VOLUMES, "season_id"]
 
@@ -116,16 +125,17 @@ def _published(number: int, table: str, rows: str, inserted: str, updated: str =
     SELECT {number} AS sync_round, '{table}' AS table_name, count(*) FILTER ({inserted}) AS inserted_rows,
         count(*) FILTER ({updated}) AS updated_rows, count(*) AS row_count,
         {close}::DECIMAL(38, 6) AS close_sum, {volume}::DECIMAL(38, 8) AS volume_sum
-    FROM {rows} WHERE {_refers_to_published(table)}"""
+    FROM {rows} WHERE {_is_published(table)}"""
 
 
-def _refers_to_published(table: str) -> str:
+def _is_published(table: str) -> str:
     parents = {key: f"dim_{key.removesuffix('_id')}" for key in FOREIGN_KEYS.get(table, ())}
     tests = [
-        f"({key} IS NULL OR {key} IN (SELECT {key} FROM {parent} WHERE {_refers_to_published(parent)}))"
+        f"({key} IS NULL OR {key} IN (SELECT {key} FROM {parent} WHERE {_is_published(parent)}))"
         for key, parent in parents.items()
     ]
-    return " AND ".join(tests) or "true"
+    own, unique = primary_key(table), ", ".join(NATURAL_KEYS[table])
+    return " AND ".join([*tests, f"({own} IS NULL OR {own} IN (SELECT min({own}) FROM {table} GROUP BY {unique}))"])
 
 
 _STORABLE_DAYS = f"FROM ({_rolled_up('fact_ohlcv')}) WHERE {null_cells(DAILY_VOLUMES)} = 0"
