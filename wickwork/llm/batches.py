@@ -1,12 +1,15 @@
 """NumPy and Arrow helpers for work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Text is worked on in pieces whose temporary arrays stay in the processor's cache.
+CACHED_BYTES = 2**18
+
 # The multipliers of the SplitMix64 finaliser.
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -22,13 +25,40 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each row of some equally long integer columns."""
+    """A 64-bit hash of each row of some equally long columns of 64-bit integers."""
     hashes = MIXERS[0]
     for column in columns:
-        hashes = mix(column.astype(np.uint64, copy=False) + hashes)
+        hashes = hashes + column.view(np.uint64)
+        hashes *= MIXERS[1]
+        hashes ^= hashes >> np.uint64(32)
     return hashes
 
 
+def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The order that sorts rows of non-negative 64-bit integers, first column first.
+
+    A radix sort whose digits are as many columns as fit into one word beside the row number. NumPy sorts plain
+    words many times faster than it sorts by keys.
+    """
+    numbers = np.arange(len(columns[0]), dtype=np.uint64)
+    row_bits = len(numbers).bit_length()
+    digits, used = [], 64
+    for column in reversed(columns):
+        bits = max(1, int(column.max(initial=0)).bit_length())
+        if row_bits + bits > 64:
+            raise OverflowError(f"{len(numbers)} values of {bits} bits are too many to sort at once")
+        if used + bits > 64:
+            digits.append(0)
+            used = row_bits
+        digits[-1] |= column.view(np.uint64) << np.uint64(used)
+        used += bits
+    order = slice(None)
+    for digit in digits:
+        step = (np.sort(digit[order] | numbers) & np.uint64(2**row_bits - 1)).view(np.int64)
+        order = step if digit is digits[0] else order[step]
+    return order
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -78,21 +108,39 @@ def joined_bytes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The words of some texts: the ``distinct`` ones, each occurrence's index among those, and words per text."""
+    """The words of some texts: a 64-bit hash of each occurrence, and the number of words per text."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    hashes: np.ndarray
     sizes: np.ndarray
 
 
+def _hash_spans(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash non-empty spans of bytes, eight bytes at a time. Eight more bytes must follow the last span."""
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def piece(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return eights[places] << (64 - 8 * np.minimum(remaining, 8)).view(np.uint64)
+
+    hashes = mix(piece(starts, lengths)) + lengths.view(np.uint64) * MIXERS[0]
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) >> 3
+    owners, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    later = mix(piece(starts[owners] + skipped, lengths[owners] - skipped) + mix(skipped))
+    hashes[long] += np.add.reduceat(later, offsets_of(more)[:-1])
+    return hashes
+
+
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z and split at ASCII white space."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    flat = pieces.flatten()
-    filled = byte_sizes(flat) > 0
-    sizes = np.diff(offsets_of(filled)[offsets_of(pc.list_value_length(pieces).to_numpy())])
-    coded = (flat if filled.all() else flat.filter(filled)).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), sizes)
+    found = []
+    for rows in slices(byte_sizes(texts), CACHED_BYTES):
+        raw = texts[rows].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        content = np.frombuffer(b" ".join([b"", *raw, b" " * 8]).lower(), np.uint8)
+        is_space = (content == ord(" ")) | (content - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+        starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+        sizes = np.diff(np.searchsorted(starts, offsets_of(byte_sizes(texts[rows]) + 1)))
+        found.append((_hash_spans(content, starts, ends - starts), sizes))
+    return Words(*map(np.concatenate, zip(*found)))
 
 
 def one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
@@ -105,3 +153,8 @@ def one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
         return pa.array([value], field.type)
 
     return pa.record_batch([cell(field) for field in schema], schema=schema)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of batches one by one, for tables whose every row is a large piece of work."""
+    return (row for batch in batches for row in batch.to_struct_array())

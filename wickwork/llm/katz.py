@@ -11,16 +11,17 @@ weight that makes each context's probabilities add up to exactly 1. Every n-gram
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickwork.llm.batches import offsets_of, one_row, ranges, run_starts
+from wickwork.llm.batches import offsets_of, one_row, ranges, rows_of, run_starts
 from wickwork.llm.ngram_shards import (
     LOW_COUNTS,
     SHARD_TOKENS,
@@ -29,11 +30,20 @@ from wickwork.llm.ngram_shards import (
     Lookup,
     count_ngrams,
     gram_hashes,
+    search,
     stored_grams,
 )
 from wickwork.llm.packing import pack_floats, pack_integers, unpack_floats, unpack_integers
 from wickwork.llm.staging import Staging, stored, write_once
-from wickwork.llm.token_blocks import BOUNDARY, DOCUMENTS, TokenCorpus, TokenCounts, Vocabulary, block_ngrams
+from wickwork.llm.token_blocks import (
+    BOUNDARY,
+    DOCUMENTS,
+    TokenCorpus,
+    TokenCounts,
+    Vocabulary,
+    block_ngrams,
+    training_ngrams,
+)
 from wickwork.sources import folders
 
 WAVES = 4
@@ -110,17 +120,18 @@ class Level:
     discounts: np.ndarray
     crowd_sums: np.ndarray | None = None
 
-    def _by_context(self, shard: pa.StructScalar, grams: Grams) -> tuple[np.ndarray, ...]:
-        """Each n-gram's discounted count and context number, and each context's hash, total and freed count."""
-        counts, hashes = unpack_integers(shard["counts"].as_py()), gram_hashes(grams[:-1])
-        kept, opens = _discounted(counts, self.discounts), run_starts(hashes)
-        context = np.cumsum(opens) - 1
-        return kept, context, hashes[opens], np.bincount(context, counts), np.bincount(context, counts - kept)
+    def _discount(self, shard: pa.StructScalar, context: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each n-gram's discounted count, and the total and freed count of each of their numbered contexts."""
+        counts = unpack_integers(shard["counts"].as_py())
+        kept = _discounted(counts, self.discounts)
+        return kept, np.bincount(context, counts), np.bincount(context, counts - kept)
 
     def normalise(self, shard: pa.StructScalar, grams: Grams, lower: np.ndarray) -> pa.RecordBatch:
         """Add backoff weights to a shard of counts, given each n-gram's probability one order lower."""
-        _, context, hashes, total, freed = self._by_context(shard, grams)
-        sums, crowd = (total, freed, np.bincount(context, lower)), self.layout.crowd_of(hashes)
+        opens = reduce(np.logical_or, map(run_starts, grams[:-1]))
+        context = np.cumsum(opens) - 1
+        sums = (*self._discount(shard, context)[1:], np.bincount(context, lower))
+        crowd = self.layout.crowd_of(gram_hashes([np.compress(opens, column) for column in grams[:-1]]))
         return one_row(
             MODEL_SHARDS,
             **{name: shard[name].as_py() for name in ("block", "grams", "counts")},
@@ -131,34 +142,21 @@ class Level:
 
     def answer(self, shard: pa.StructScalar | None, asked: Grams) -> np.ndarray:
         """The probability of each seen n-gram, and for each unseen one minus its context's backoff weight."""
-        asked_contexts = gram_hashes(asked[:-1])
-        asked_crowd = self.layout.crowd_of(asked_contexts)
-        answers = -np.append(_backoff(*self.crowd_sums), 1)[asked_crowd]
+        crowd = self.layout.crowd_of(gram_hashes(asked[:-1]))
+        answers = -np.append(_backoff(*self.crowd_sums), 1)[crowd]
         if shard is None:
             return answers
 
-        grams = stored_grams(shard)
-        kept, context, hashes, total, freed = self._by_context(shard, grams)
-        denominators, crowd = _denominator(total, freed), self.layout.crowd_of(hashes)
-        denominators[crowd >= 0] = _denominator(*self.crowd_sums[:2])[crowd[crowd >= 0]]
-        found = _positions(gram_hashes(grams), gram_hashes(asked))
-        seen = found[found >= 0]
-        answers[found >= 0] = kept[seen] / denominators[context[seen]]
-
-        backs_off = (found < 0) & (asked_crowd < 0)
-        weights = np.append(unpack_floats(shard["backoffs"].as_py()), 1)
-        answers[backs_off] = -weights[_positions(hashes, asked_contexts[backs_off])]
+        context, in_context, found = search(stored_grams(shard), asked)
+        backs_off = np.flatnonzero((found < 0) & (in_context >= 0) & (crowd < 0))
+        if len(backs_off):
+            answers[backs_off] = -unpack_floats(shard["backoffs"].as_py())[in_context[backs_off]]
+        seen, (kept, total, freed) = np.flatnonzero(found >= 0), self._discount(shard, context)
+        own, shared = _denominator(total, freed)[in_context[seen]], _denominator(*self.crowd_sums[:2])[crowd[seen]]
+        answers[seen] = kept[found[seen]] / np.where(crowd[seen] < 0, own, shared)
         return answers
 
 
-def _positions(held: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value is among the held ones, or -1."""
-    codes, distinct = pd.factorize(wanted)
-    places = np.full(len(distinct) + 1, -1)
-    places[pd.Index(distinct).get_indexer(held)] = np.arange(len(held))
-    return places[codes]
-
-
 @dataclass(frozen=True)
 class KatzModel:
     """A model under ``location``: a vocabulary table, a partitioned table per order, and a small JSON file."""
@@ -169,8 +167,8 @@ class KatzModel:
 
     def shards(self, level: Level) -> DataFrame:
         """The stored counts and backoff weights of one order."""
-        table = self.vocabulary.table.sparkSession.read.parquet(f"{self.location}/order={level.order}")
-        return table.select("block", "grams", "counts", "backoffs")
+        reader = self.vocabulary.table.sparkSession.read.schema(from_arrow_schema(MODEL_SHARDS))
+        return reader.parquet(f"{self.location}/order={level.order}").select("block", "grams", "counts", "backoffs")
 
     @staticmethod
     def open(spark: SparkSession, location: str) -> "KatzModel":
@@ -182,7 +180,7 @@ class KatzModel:
             return Level(order, Layout(layout["n_shards"], crowded, pieces), np.array(discounts), np.array(crowd_sums))
 
         tokens = TokenCounts(**{name: np.array(values, np.int64) for name, values in saved["tokens"].items()})
-        vocabulary = Vocabulary(spark.read.parquet(f"{location}/vocabulary"), tokens)
+        vocabulary = Vocabulary(spark.read.parquet(f"{location}/vocabulary"), saved["word_shards"], tokens)
         return KatzModel(location, vocabulary, tuple(level(**fields) for fields in saved["levels"]))
 
 
@@ -190,8 +188,8 @@ def _write_level(model: KatzModel, level: Level, counts: DataFrame) -> Level:
     """Store an order's shards with their backoff weights, which need the finished order below."""
     tokens, path = model.vocabulary.counts, f"{model.location}/order={level.order}"
 
-    def above_unigrams(batches):
-        for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+    def above_unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in rows_of(batches):
             grams = stored_grams(shard)
             yield level.normalise(shard, grams, unigram_probabilities(tokens, grams[-1]))
 
@@ -230,19 +228,21 @@ def fit_katz(corpus: TokenCorpus, location: str, order: int = 3, shard_tokens: i
     ids = ranges(offsets_of(tokens.widths)[:-1][common], tokens.widths[common])
     crowded = dict(zip(gram_hashes([ids]).tolist(), tokens.counts[tokens.step_of(ids)].tolist()))
 
-    model = KatzModel(location, Vocabulary(write_once(corpus.vocabulary.table, f"{location}/vocabulary"), tokens), ())
+    vocabulary = replace(corpus.vocabulary, table=write_once(corpus.vocabulary.table, f"{location}/vocabulary"))
+    model = KatzModel(location, vocabulary, ())
     for size in range(2, order + 1):
         crowded[gram_hashes([np.array([BOUNDARY])] * (size - 1)).item()] = tokens.counts[BOUNDARY]
         hashes, occurrences = np.array(sorted(crowded.items()), np.int64).T
         layout = Layout(1 + tokens.total // shard_tokens, hashes, 1 + occurrences // limit)
         with Staging(spark, "ngram-counts") as staging:
-            counts = staging.store(count_ngrams(corpus.blocks, size, layout, limit))
+            grams_of = partial(training_ngrams, order=size)
+            counts = staging.store(count_ngrams(corpus.blocks, grams_of, size, layout, limit))
             low_counts = counts.agg(*[F.sum(F.col("low_counts")[count]) for count in range(LOW_COUNTS + 1)]).first()
             level = Level(size, layout, good_turing_discounts(np.array(low_counts, float)))
             model = replace(model, levels=(*model.levels, _write_level(model, level, counts)))
             crowded = dict(counts.select(F.inline(F.arrays_zip("frequent_hashes", "frequent_counts"))).collect())
 
-    saved = {"tokens": asdict(tokens), "levels": [asdict(level) for level in model.levels]}
+    saved = {"tokens": asdict(tokens), "word_shards": vocabulary.n_shards, "levels": list(map(asdict, model.levels))}
     folders.create_text(spark, f"{location}/model.json", json.dumps(saved, default=np.ndarray.tolist))
     return model
 
@@ -251,7 +251,7 @@ def _scoring_step(level: Level, is_first: bool, tokens: TokenCounts) -> Lookup:
     """One step of the recursion: seen n-grams are settled, and the others back off by their oldest word."""
 
     def grams_of(block: pa.StructScalar) -> Grams:
-        return block_ngrams(block, level.order)[1] if is_first else stored_grams(block)
+        return block_ngrams(block, level.order) if is_first else stored_grams(block)
 
     def finish(block: pa.StructScalar, grams: Grams, answers: np.ndarray) -> pa.RecordBatch:
         documents = block["documents"].values

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from wickwork.llm.batches import binary_array, hash_columns, mix, offsets_of, ranges, run_starts, slices, split_words
 
@@ -39,11 +39,9 @@ class Similarity:
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's sorted, distinct 64-bit shingles. Fewer words make one shingle, and no words none."""
         words = split_words(texts)
-        spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         starts = offsets_of(np.maximum(words.sizes, self.shingle_words))
         padded = np.zeros(starts[-1] + self.shingle_words, np.uint64)
-        padded[ranges(starts[:-1], words.sizes)] = hashes[words.codes]
+        padded[ranges(starts[:-1], words.sizes)] = words.hashes
         shingles = hash_columns(padded[shift : shift + starts[-1]] for shift in range(self.shingle_words))
         counts = np.maximum(words.sizes - self.shingle_words + 1, np.sign(words.sizes))
         ordered = (np.sort(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist()))
@@ -54,7 +52,7 @@ class Similarity:
         n_halves, filled = 2 * self.halves, np.flatnonzero(sizes)
         multipliers = mix(np.arange(n_halves * self.rows) + (self.seed + 1 << 32)).astype(np.uint32) | np.uint32(1)
         values, starts = (shingles >> np.uint64(32)).astype(np.uint32), offsets_of(sizes)[filled]
-        minima = np.zeros((len(multipliers), len(sizes)), np.uint32)
+        minima = np.zeros((len(multipliers), len(sizes)), np.uint64)
         minima[:, filled] = [np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers]
         return hash_columns([np.arange(n_halves)[:, None], *np.split(minima, self.rows)]).view(np.int64).T
 

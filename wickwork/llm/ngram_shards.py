@@ -8,6 +8,7 @@ that makes up a third of the corpus travels once per block.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,14 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickwork.llm.batches import binary_array, hash_columns, joined_bytes, offsets_of, one_row, run_starts
+from wickwork.llm.batches import (
+    binary_array,
+    hash_columns,
+    joined_bytes,
+    offsets_of,
+    one_row,
+    row_order,
+    rows_of,
+    run_starts,
+)
 from wickwork.llm.packing import pack_integers, read_messages, unpack_integers, write_messages
 from wickwork.llm.staging import write_once
-from wickwork.llm.token_blocks import block_ngrams
 
 SHARD_TOKENS = 2**20
 LOW_COUNTS = 6
 
+# A block's number is that of the task that made it, followed by so many bits of serial number.
+SERIAL_BITS = 32
+
 Grams = Sequence[np.ndarray]
 
 MESSAGES = "shard bigint, block bigint, size bigint, content binary"
@@ -41,7 +53,7 @@ COUNT_SHARDS = pa.schema(
 
 
 def gram_hashes(grams: Grams) -> np.ndarray:
-    """Signed 64-bit hashes of n-grams. They only have to tell apart the n-grams that meet in one task."""
+    """Signed 64-bit hashes of n-grams, which choose shards and tell apart the n-grams of one block."""
     return hash_columns(grams).view(np.int64)
 
 
@@ -50,6 +62,33 @@ def stored_grams(block: pa.StructScalar) -> list[np.ndarray]:
     return [unpack_integers(column) for column in block["grams"].as_py()]
 
 
+def _positions(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    found = np.searchsorted(keys, probes)
+    return np.where(keys.take(found, mode="clip") == probes, found, -1)
+
+
+def search(held: Grams, asked: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find n-grams among sorted ones.
+
+    Returns the number of each held n-gram's context, and for each asked one the number of its context and its
+    own position, which are -1 if absent. Words are folded into one key, and keys are renumbered whenever the
+    next word would not fit, and before the last word.
+    """
+    order = row_order(asked[:2])
+    keys, probes, bound = 0, 0, 1
+    for column, wanted in zip(held, asked):
+        radix = int(column.max()) + 2
+        if bound * radix >= 2**63 or column is held[-1]:
+            opens = run_starts(keys)
+            probes, keys, bound = _positions(np.compress(opens, keys), probes), np.cumsum(opens) - 1, len(keys)
+        contexts, in_context = keys, probes
+        keys, probes = keys * radix + column, probes * radix + np.minimum(wanted[order], radix - 1)
+        bound *= radix
+    found = np.empty((2, len(order)), np.int64)
+    found[0, order], found[1, order] = in_context, _positions(keys, probes)
+    return contexts, *found
+
+
 @dataclass(frozen=True)
 class Layout:
     """Which shard holds an n-gram: its context's, or for a ``crowded`` context one of several, by the last word."""
@@ -62,60 +101,67 @@ class Layout:
         """For each context hash, its index in ``crowded``, or -1."""
         return pd.Index(self.crowded).get_indexer(contexts)
 
-    def route(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
-        """An order that groups n-grams by shard, and their shards in that order."""
-        places = gram_hashes(grams[:-1])
-        crowd = self.crowd_of(places)
+    def shard_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram, given the hash of its context and its last word."""
+        shards = (contexts.view(np.uint64) >> np.uint64(32)).view(np.int64) * self.n_shards >> 32
+        crowd = self.crowd_of(contexts)
         split = np.flatnonzero(crowd >= 0)
-        places[split] += grams[-1][split] % self.pieces[crowd[split]]
-        shards = (places % self.n_shards).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        return order, shards[order].astype(np.int64)
-
+        shards[split] = (shards[split] + words[split] % self.pieces[crowd[split]]) % self.n_shards
+        return shards
 
-def _distinct(grams: Grams) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct n-grams in order of first appearance, and each given one's index among them."""
-    codes, hashes = pd.factorize(gram_hashes(grams))
-    example = np.empty(len(hashes), np.int64)
-    example[codes] = np.arange(len(codes))
-    return [column[example] for column in grams], codes
+    def arrange(self, grams: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram's shard, an order by shard that brings equal n-grams together, and where their runs start."""
+        contexts = gram_hashes(grams[:-1])
+        shards, hashes = self.shard_of(contexts, grams[-1]), hash_columns([contexts, grams[-1]])
+        order = row_order([shards, (hashes >> np.uint64(36)).view(np.int64)])
+        return shards, order, np.flatnonzero(run_starts(hashes[order]))
 
 
-def _dealt(block: pa.StructScalar, layout: Layout, grams: Grams, *more: np.ndarray) -> pa.RecordBatch:
-    """One message for each shard that any of the n-grams belongs to."""
-    order, shards = layout.route(grams)
+def _messages(block: pa.StructScalar, rows: np.ndarray, shards: np.ndarray, grams: Grams, *more) -> pa.RecordBatch:
+    """The n-grams at ``rows``, which are in order of shard, and any ``more`` columns, as one message per shard."""
+    shards, columns = shards[rows], [*(column[rows] for column in grams), *more]
     firsts = np.flatnonzero(run_starts(shards))
     sizes = np.diff(firsts, append=len(shards))
-    content = write_messages([column[order] for column in (*grams, *more)], sizes)
-    senders = np.full(len(sizes), block["block"].as_py())
+    senders, content = np.full(len(sizes), block["block"].as_py()), write_messages(columns, sizes)
     return pa.record_batch({"shard": shards[firsts], "block": senders, "size": sizes, "content": content})
 
 
-def count_ngrams(blocks: DataFrame, order: int, layout: Layout, frequent: int) -> DataFrame:
-    """Count the n-grams of the training documents, into one row per shard, sorted by context.
+def count_ngrams(
+    blocks: DataFrame,
+    weighted_grams: Callable[[pa.StructScalar], tuple[Grams, np.ndarray]],
+    order: int,
+    layout: Layout,
+    frequent: float = math.inf,
+) -> DataFrame:
+    """Add up the weights of the blocks' n-grams, into one sorted row per shard.
 
     A shard's number is its ``block``. It also tells how many of its n-grams occur 0 to ``LOW_COUNTS`` times,
     and which occur more than ``frequent`` times.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_struct_array()):
-            rows, grams = block_ngrams(block, order)
-            trains = block["documents"].values.field("trains").to_numpy(zero_copy_only=False)[rows]
-            grams, codes = _distinct([column[trains] for column in grams])
-            yield _dealt(block, layout, grams, np.bincount(codes))
+        for block in rows_of(batches):
+            grams, weights = weighted_grams(block)
+            counted = np.flatnonzero(weights)
+            grams = [column[counted] for column in grams]
+            shards, ordered, firsts = layout.arrange(grams)
+            totals = np.diff(offsets_of(weights[counted][ordered])[np.append(firsts, len(ordered))])
+            yield _messages(block, ordered[firsts], shards, grams, totals)
 
     def merge(messages: pa.Table) -> pa.Table:
         *grams, partial = read_messages(messages["content"], order + 1)
-        grams, codes = _distinct(grams)
-        counts = np.bincount(codes, partial).astype(np.int64)
-        by_context, is_frequent = np.lexsort(grams[:-1]), counts > frequent
+        ordered = row_order(grams)
+        grams = [column[ordered] for column in grams]
+        firsts = np.flatnonzero(reduce(np.logical_or, map(run_starts, grams)))
+        grams = [column[firsts] for column in grams]
+        counts = np.diff(offsets_of(partial[ordered])[np.append(firsts, len(ordered))])
+        is_frequent = counts > frequent
         shard = one_row(
             COUNT_SHARDS,
             block=messages["shard"][0].as_py(),
             size=len(counts),
-            grams=[pack_integers(column[by_context]) for column in grams],
-            counts=pack_integers(counts[by_context]),
+            grams=[pack_integers(column) for column in grams],
+            counts=pack_integers(counts),
             low_counts=np.bincount(counts[counts <= LOW_COUNTS], minlength=LOW_COUNTS + 1),
             frequent_hashes=gram_hashes([column[is_frequent] for column in grams]),
             frequent_counts=counts[is_frequent],
@@ -142,8 +188,10 @@ class Lookup:
 
     def _join(self, blocks: DataFrame, shards: DataFrame, copies: int) -> DataFrame:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in batch.to_struct_array()):
-                yield _dealt(block, self.layout, _distinct(self.grams_of(block))[0])
+            for block in rows_of(batches):
+                grams = self.grams_of(block)
+                homes, ordered, firsts = self.layout.arrange(grams)
+                yield _messages(block, ordered[firsts], homes, grams)
 
         def reply(questions: pa.Table, shard: pa.Table) -> pa.Table:
             questions = questions.drop_columns("copy")
@@ -157,11 +205,12 @@ class Lookup:
         def gather(asker: pa.Table, replies: pa.Table) -> pa.Table:
             block = asker.to_struct_array()[0]
             grams = self.grams_of(block)
-            distinct, codes = _distinct(grams)
-            answers = np.empty(len(distinct[0]))
+            _, ordered, firsts = self.layout.arrange(grams)
+            answers = np.empty(len(ordered))
             if len(replies):
-                answers[self.layout.route(distinct)[0]] = joined_bytes(replies.sort_by("shard")["content"]).view("<f8")
-            return pa.table(self.finish(block, grams, answers[codes]))
+                distinct = joined_bytes(replies.sort_by("shard")["content"]).view("<f8")
+                answers[ordered] = np.repeat(distinct, np.diff(firsts, append=len(ordered)))
+            return pa.table(self.finish(block, grams, answers))
 
         questions = blocks.mapInArrow(ask, MESSAGES).withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
         every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
@@ -179,7 +228,8 @@ class Lookup:
         n_blocks, size = blocks.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
         waves = max(1, min(n_blocks, math.ceil(size / wave_size)))
         copies = max(1, math.ceil(size / waves / self.layout.n_shards / SHARD_TOKENS))
+        turn = F.shiftright("block", SERIAL_BITS) + F.col("block").bitwiseAND(2**SERIAL_BITS - 1)
         for wave in range(waves):
-            part = blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)
+            part = blocks.where(turn % waves == wave)
             write_once(self._join(part, shards, copies), f"{path}/wave={wave}")
-        return blocks.sparkSession.read.parquet(path).drop("wave")
+        return blocks.sparkSession.read.schema(from_arrow_schema(self.schema)).parquet(path).drop("wave")

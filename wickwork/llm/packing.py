@@ -8,7 +8,7 @@ import zstandard
 
 from wickwork.llm.batches import binary_array, joined_bytes, offsets_of
 
-VARINT_BITS = 7
+VARINT_BITS = 15
 CONTINUES = 1 << VARINT_BITS
 
 
@@ -36,32 +36,34 @@ def unpack_floats(packed: bytes) -> np.ndarray:
 
 
 def write_messages(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
-    """Rows of non-negative integers as messages of ``sizes`` rows each, in variable-length bytes.
+    """Rows of non-negative integers as messages of ``sizes`` rows each, each number in as few byte pairs as it needs.
 
     A message has no header and costs no Python call, so even one row per message stays cheap.
     """
-    values = np.stack(columns, axis=1).ravel()
-    values = values.astype(np.promote_types(np.min_scalar_type(values.max(initial=0)), np.uint16))
-    width = max(1, -(-int(values.max(initial=0)).bit_length() // VARINT_BITS))
-    digits, used = np.empty((len(values), width), np.uint8), np.ones((len(values), width), bool)
-    for place in range(width):
-        more = values >= CONTINUES
-        digits[:, place] = values.astype(np.uint8) | more.view(np.uint8) << VARINT_BITS
-        used[:, place + 1 : place + 2] = more[:, None]
+    greatest = max(int(column.max(initial=0)) for column in columns)
+    values = np.stack(columns, axis=1, dtype=np.min_scalar_type(greatest | CONTINUES), casting="unsafe").ravel()
+    width = max(1, -(-greatest.bit_length() // VARINT_BITS))
+    digits, used = np.empty((len(values), width), "<u2"), np.ones((len(values), width), bool)
+    for place in range(width - 1):
+        used[:, place + 1] = more = values >= CONTINUES
+        digits[:, place] = values.astype(np.uint16) | more * np.uint16(CONTINUES)
         values >>= VARINT_BITS
-    lengths = np.add.reduceat(used.ravel(), offsets_of(sizes)[:-1] * len(columns) * width, dtype=np.int32)
-    return binary_array(np.compress(used.ravel(), digits.ravel()), offsets_of(lengths))
+    digits[:, -1] = values
+    places = np.flatnonzero(used)
+    bounds = np.searchsorted(places, offsets_of(sizes) * len(columns) * width)
+    return binary_array(digits.take(places), bounds * digits.itemsize)
 
 
 def read_messages(messages: pa.Array | pa.ChunkedArray, n_columns: int) -> list[np.ndarray]:
     """The columns of the rows of all messages, in order."""
-    digits = joined_bytes(messages)
-    lasts = np.flatnonzero(digits < CONTINUES)
-    values = digits[lasts].astype(np.int64)
-    longer = np.flatnonzero(digits[lasts - 1] >= CONTINUES)
-    places = lasts[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << VARINT_BITS | digits[places] & (CONTINUES - 1)
-        going_on = np.flatnonzero(digits[places - 1] >= CONTINUES)
-        longer, places = longer[going_on], places[going_on] - 1
-    return list(np.ascontiguousarray(values.reshape(-1, n_columns).T))
+    digits = joined_bytes(messages).view("<u2")
+    continued = digits >= CONTINUES
+    values = np.compress(~continued, digits).astype(np.int64)
+    places = np.flatnonzero(continued)
+    owners, low_bits = places - np.arange(len(places)), digits[places] - np.uint16(CONTINUES)
+    while len(owners):
+        is_last = np.append(owners[1:] != owners[:-1], True)
+        growing = owners[is_last]
+        values[growing] = values[growing] << VARINT_BITS | low_bits[is_last]
+        owners, low_bits = owners[~is_last], low_bits[~is_last]
+    return list(values.reshape(-1, n_columns).T)

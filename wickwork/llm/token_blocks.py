@@ -1,25 +1,38 @@
 """A corpus as blocks of token ids, which are several times smaller than its text.
 
-The vocabulary is a table and is never broadcast: each block's distinct words are joined with it. Ids are ranks
-by frequency, so common words get short ids, and a word's count is a step function of its id. N tokens have
-fewer than sqrt(2N) distinct counts, so that function is small enough for every task to hold.
+The vocabulary is a partitioned table and is never broadcast: each block looks its distinct words up in it. A word
+is known by its 64-bit hash, whose halves are counted and found like a bigram. Ids are ranks by frequency, so
+common words get short ids, and a word's count is a step function of its id. N tokens have fewer than sqrt(2N)
+distinct counts, so that function is small enough for every task to hold.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickwork.llm.batches import offsets_of, one_row, split_words, text_chunks
+from wickwork.llm.batches import offsets_of, one_row, ranges, row_order, rows_of, run_starts, split_words, text_chunks
 from wickwork.llm.documents import whole_text
+from wickwork.llm.ngram_shards import (
+    SERIAL_BITS,
+    SHARD_TOKENS,
+    Grams,
+    Layout,
+    Lookup,
+    count_ngrams,
+    search,
+    stored_grams,
+)
 from wickwork.llm.packing import pack_integers, unpack_integers
 from wickwork.llm.staging import Staging, stored
-from wickwork.operators.ordering import number_rows
+from wickwork.sources.scratch import work_folder
 
 # One token ends each text and pads the history of the next. All unseen words share another.
 BOUNDARY, UNKNOWN = 0, 1
@@ -39,12 +52,13 @@ DOCUMENTS = pa.list_(
 WORD_BLOCKS = pa.schema(
     {
         "block": pa.int64(),
+        "size": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "trains": pa.list_(pa.bool_()),
         "sizes": pa.binary(),
         "codes": pa.binary(),
-        "words": pa.list_(pa.string()),
-        "counts": pa.list_(pa.int64()),
+        "grams": pa.list_(pa.binary()),
+        "counts": pa.binary(),
     }
 )
 TOKEN_BLOCKS = pa.schema({"block": pa.int64(), "size": pa.int64(), "documents": DOCUMENTS, "tokens": pa.binary()})
@@ -74,9 +88,10 @@ class TokenCounts:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of ``word`` and ``id``, and the counts of those ids."""
+    """The shards that give words their ids, and the counts of those ids."""
 
     table: DataFrame
+    n_shards: int
     counts: TokenCounts
 
 
@@ -88,22 +103,33 @@ class TokenCorpus:
     vocabulary: Vocabulary
 
 
+def _dictionary(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A list of the hashes and each one's index in it. Sorting by their top bits may leave a harmless repeat."""
+    order = row_order([(hashes >> np.uint64(32)).view(np.int64)])
+    ordered, codes = hashes[order], np.empty(len(hashes), np.int32)
+    opens = run_starts(ordered)
+    codes[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return np.compress(opens, ordered), codes
+
+
 def _word_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
-    """Blocks whose ``codes`` index their own distinct ``words``, with those words' training ``counts``."""
+    """Blocks whose ``codes`` index their own distinct words in ``grams``, with those words' training ``counts``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for serial, chunk in enumerate(text_chunks(batches, block_bytes)):
             words = split_words(chunk["text"])
+            distinct, codes = _dictionary(words.hashes)
             counted = np.repeat(chunk["trains"].to_numpy(zero_copy_only=False), words.sizes)
             yield one_row(
                 WORD_BLOCKS,
-                block=TaskContext.get().partitionId() << 32 | serial,
+                block=TaskContext.get().partitionId() << SERIAL_BITS | serial,
+                size=len(distinct),
                 doc_ids=chunk["doc_id"],
                 trains=chunk["trains"],
                 sizes=pack_integers(words.sizes),
-                codes=pack_integers(words.codes),
-                words=words.distinct,
-                counts=np.bincount(words.codes[counted], minlength=len(words.distinct)),
+                codes=pack_integers(codes),
+                grams=[pack_integers(half) for half in np.divmod(distinct, 2**32)],
+                counts=pack_integers(np.bincount(codes[counted], minlength=len(distinct))),
             )
 
     trains = F.coalesce(training, F.lit(False)).alias("trains")
@@ -111,23 +137,49 @@ def _word_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFra
     return texts.mapInArrow(cut, from_arrow_schema(WORD_BLOCKS))
 
 
+def _word_layout(n_shards: int) -> Layout:
+    return Layout(n_shards, *np.empty((2, 0), np.int64))
+
+
 def _count_vocabulary(blocks: DataFrame, staging: Staging) -> Vocabulary:
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "n").where("n > 0")
-    totals = staging.store(entries.groupBy("word").agg(F.sum("n").alias("n")))
-    ranked = number_rows(totals, [F.desc("n"), "word"], "id").withColumn("id", F.col("id") + UNKNOWN)
-    table = stored(ranked, "vocabulary")
-    n_texts = blocks.select(F.explode("trains").alias("trains")).where("trains").count()
-    steps = [(n_texts, 1), (0, 1), *sorted(table.groupBy("n").count().collect(), reverse=True)]
+    """Count the words, and give each shard the ``first_ids`` of its words of each count, least count first."""
+    n_training = F.size(F.array_remove("trains", False))
+    n_entries, n_texts = (total or 0 for total in blocks.agg(F.sum("size"), F.sum(n_training)).first())
+    layout = _word_layout(1 + n_entries // SHARD_TOKENS)
+
+    def counted_words(block: pa.StructScalar) -> tuple[Grams, np.ndarray]:
+        return stored_grams(block), unpack_integers(block["counts"].as_py())
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in rows_of(batches):
+            counts, widths = np.unique(unpack_integers(shard["counts"].as_py()), return_counts=True)
+            yield pa.record_batch({"block": np.full(len(counts), shard["block"].as_py()), "n": counts, "width": widths})
+
+    shards = staging.store(count_ngrams(blocks, counted_words, 2, layout).select("block", "grams", "counts"))
+    tallies = staging.store(shards.drop("grams").mapInArrow(tally, "block bigint, n bigint, width bigint"))
+    steps = [(n_texts, 1), (0, 1), *sorted(tallies.groupBy("n").sum("width").collect(), reverse=True)]
     counts, widths = np.array(steps, np.int64).T
-    return Vocabulary(table.select("word", "id"), TokenCounts(widths, counts))
+
+    starts = blocks.sparkSession.createDataFrame(pa.table({"n": counts, "start": offsets_of(widths)[:-1]})[UNKNOWN:])
+    first_id = F.col("start") + F.sum("width").over(Window.partitionBy("n").orderBy("block")) - F.col("width")
+    placed = tallies.join(F.broadcast(starts), "n").select("block", first_id.alias("id"))
+    first_ids = placed.groupBy("block").agg(F.sort_array(F.collect_list("id"), asc=False).alias("first_ids"))
+    table = stored(shards.join(first_ids, "block"), "vocabulary")
+    return Vocabulary(table, layout.n_shards, TokenCounts(widths, counts))
 
 
-def _token_block(block: pa.StructScalar, counts: TokenCounts) -> pa.RecordBatch:
-    ids = np.full(block["n_words"].as_py(), UNKNOWN)
-    if block["ids"].is_valid:
-        ids[block["places"].values.to_numpy()] = block["ids"].values.to_numpy()
+def _word_ids(shard: pa.StructScalar | None, asked: Grams) -> np.ndarray:
+    if shard is None:
+        return np.full(len(asked[0]), UNKNOWN)
+    counts = unpack_integers(shard["counts"].as_py())
+    ids = np.full(len(counts) + 1, UNKNOWN)
+    ids[row_order([counts])] = ranges(shard["first_ids"].values.to_numpy(), np.unique(counts, return_counts=True)[1])
+    return ids[search(stored_grams(shard), asked)[-1]]
+
+
+def _token_block(block: pa.StructScalar, _: Grams, ids: np.ndarray, counts: TokenCounts) -> pa.RecordBatch:
     sizes, codes = (unpack_integers(block[name].as_py()) for name in ("sizes", "codes"))
-    ids, codes = np.append(ids, BOUNDARY), np.insert(codes, np.cumsum(sizes), len(ids))
+    ids, codes = np.append(ids, BOUNDARY).astype(np.int64), np.insert(codes, np.cumsum(sizes), len(ids))
 
     seen, starts = counts.counts[counts.step_of(ids)], offsets_of(sizes + 1)[:-1]
     smoothed = np.log10((seen + 0.5) / (counts.total + 0.5 * (counts.distinct + 1)))
@@ -153,23 +205,22 @@ def encode_corpus(
     with Staging(docs.sparkSession, "tokenising") as staging:
         local = staging.store(_word_blocks(docs, F.lit(True) if training is None else training, block_bytes))
         vocabulary = vocabulary or _count_vocabulary(local, staging)
-        known = local.select("block", F.posexplode("words").alias("place", "word")).join(vocabulary.table, "word")
-        lists = [F.collect_list("place").alias("places"), F.collect_list("id").alias("ids")]
-        ids = staging.store(known.groupBy("block").agg(*lists))
-        joined = local.withColumn("n_words", F.size("counts")).drop("words", "counts").join(ids, "block", "left")
-        counts = vocabulary.counts
-
-        def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_token_block(block, counts) for batch in batches for block in batch.to_struct_array())
+        finish = partial(_token_block, counts=vocabulary.counts)
+        lookup = Lookup(_word_layout(vocabulary.n_shards), 2, stored_grams, _word_ids, finish, TOKEN_BLOCKS)
+        blocks = lookup.write(local, vocabulary.table, math.inf, work_folder(docs.sparkSession, "tokens"))
+    return TokenCorpus(blocks, vocabulary)
 
-        return TokenCorpus(stored(joined.mapInArrow(translate, from_arrow_schema(TOKEN_BLOCKS)), "tokens"), vocabulary)
 
-
-def block_ngrams(block: pa.StructScalar, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For each token of a block, the row of its document and the n-gram that it ends, oldest word first."""
+def block_ngrams(block: pa.StructScalar, order: int) -> Grams:
+    """The n-gram that each token of a block ends, oldest word first."""
     grams = [unpack_integers(block["tokens"].as_py())]
     for reach in range(1, order):
         earlier = np.roll(grams[0], 1)
         grams.insert(0, earlier if reach == 1 else np.where(grams[0] == BOUNDARY, BOUNDARY, earlier))
-    sizes = block["documents"].values.field("n_tokens").to_numpy()
-    return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), grams
+    return grams
+
+
+def training_ngrams(block: pa.StructScalar, order: int) -> tuple[Grams, np.ndarray]:
+    """:func:`block_ngrams`, and whether each belongs to a training document."""
+    trains, sizes = (np.asarray(block["documents"].values.field(name)) for name in ("trains", "n_tokens"))
+    return block_ngrams(block, order), np.repeat(trains, sizes)
