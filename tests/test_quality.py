@@ -41,6 +41,25 @@ def test_gaps_and_duplicates_equal_a_sorted_walk_over_ragged_times(spark):
     assert tuples(counts, "bar_interval", "duplicates") == sorted(expected_duplicates)
 
 
+@pytest.mark.parametrize("label", ["1m", "30m", "1w"])
+def test_a_file_report_equals_a_sorted_walk_over_ragged_times(spark, label):
+    dice, step = random.Random(label), timedelta(microseconds=step_micros(label))
+    slots = [slot + phase for slot in range(-200, 200) for phase in (0, 0.25) if dice.random() < 0.7 - 2 * phase]
+    slots += [*range(300, 500), *(dice.uniform(-200, 600) for _ in range(100))]
+    keys = [(at("1970-01-01") + slot * step, dice.choice("ab")) for slot in slots + slots[::9]]
+    times = sorted(time for time, _ in keys)
+    rows = [candle(*key) for key in [*keys, (None, "a"), (None, "a"), (None, "a", 2)]]
+    files = frame(spark, "candle_files", map(listed, (1, 2, 3)))
+    ragged, timeless, empty = sorted(quality.file_report(files, frame(spark, "candles", rows), label).collect())
+
+    holes = [(start, end, (end - start) // step - 1) for start, end in zip(times, times[1:]) if end - start > step]
+    assert list(map(tuple, ragged.gaps)) == holes
+    assert (ragged.first_open, ragged.last_open) == (times[0], times[-1])
+    assert (ragged.row_count, ragged.duplicates) == (len(keys) + 2, len(keys) - len(set(keys)) + 1)
+    assert (timeless.row_count, timeless.missing_values, timeless.first_open, timeless.gaps) == (1, 1, None, [])
+    assert (empty.row_count, empty.last_open, empty.gaps, empty.passed) == (0, None, [], True)
+
+
 def test_an_outage_counts_only_symbols_that_traded_on_both_sides(spark):
     days = {"a": (1, 2, 9), "b": (2, 9, 10), "through": (1, 5, 12), "inside": (4, 5), "early": (1, 5), "late": (5, 12)}
     rows = [candle(f"2024-01-{day:02} 06:00", symbol) for symbol, traded in days.items() for day in traded]

@@ -58,14 +58,27 @@ def covered_spans(candles: DataFrame, series: Sequence[str], step_us: Column | i
     )
 
 
+def _gap(covered_to: Column, resumes: Column, step_us: Column | int) -> list[Column]:
+    values = from_epoch_micros(covered_to), from_epoch_micros(resumes), quotient(resumes - covered_to, step_us) - 1
+    return [value.alias(name) for name, value in zip(GAP_COLUMNS, values)]
+
+
 def _gaps_after(spans: DataFrame, series: Sequence[str], covered_to: Column, step_us: Column | int) -> DataFrame:
-    distance = F.col("from_us") - covered_to
-    return spans.where(distance > step_us).select(
-        *series,
-        from_epoch_micros(covered_to).alias("gap_start"),
-        from_epoch_micros(F.col("from_us")).alias("gap_end"),
-        (quotient(distance, step_us) - 1).alias("missing_candles"),
-    )
+    start = F.col("from_us")
+    return spans.where(start - covered_to > step_us).select(*series, *_gap(covered_to, start, step_us))
+
+
+def gap_list(starts: Column, ends: Column, step_us: int) -> Column:
+    """The gaps between spans, in time order, from the array of their starts and that of their ends.
+
+    Spans may overlap. With both arrays sorted, a gap lies wherever a start is over a step past the end before it.
+    """
+
+    def gap_before(start: Column, at: Column) -> Column:
+        covered_to = F.get(ends, at - 1)
+        return F.when(start - covered_to > step_us, F.struct(*_gap(covered_to, start, step_us)))
+
+    return F.array_compact(F.transform(starts, gap_before))
 
 
 def stretch_of(at: Column, step_us: Column | int) -> Column:

@@ -17,9 +17,10 @@ from wickwork.functions.faults import (
     overflows_warehouse,
 )
 from wickwork.functions.names import configured_symbol
-from wickwork.functions.slots import BASE_STEP_US, MASK_SLOTS, mask_bit, mask_origin
-from wickwork.functions.times import epoch_micros, from_epoch_micros
-from wickwork.operators.gaps import GAP_COLUMNS, find_gaps
+from wickwork.functions.numbers import round_down
+from wickwork.functions.slots import BASE_STEP_US, MASK_SLOTS, mask_bit, mask_origin, run_length
+from wickwork.functions.times import epoch_micros, from_epoch_micros, step_micros
+from wickwork.operators.gaps import gap_list
 from wickwork.operators.joins import keep_listed
 from wickwork.operators.panel import union_cell_types
 from wickwork.operators.text import parse_cells
@@ -46,28 +47,31 @@ def row_faults() -> dict[str, Column]:
     }
 
 
-def _count_in_blocks(candles: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
+def _count_in_blocks(candles: DataFrame, group: Sequence[str], *totals: Column, step: int = BASE_STEP_US) -> DataFrame:
     """``row_count``, ``duplicates`` of an open time, the ``mask`` of times and further totals, per group and block.
 
     A time belongs to one block, so duplicates add up over blocks. Null times form a block and are equal.
     """
     at = F.col("at")
-    mask = F.bit_or(mask_bit(at))
+    mask = F.bit_or(mask_bit(at, step))
     duplicates = F.count("*") - F.greatest(F.bit_count(mask), F.lit(1))
     return (
         candles.withColumn("at", epoch_micros(F.col("open_time")))
-        .groupBy(*group, mask_origin(at).alias("block"))
+        .groupBy(*group, mask_origin(at, step).alias("block"))
         .agg(F.count("*").alias("row_count"), duplicates.alias("duplicates"), mask.alias("mask"), *totals)
     )
 
 
-def _fault_blocks(candles: DataFrame, group: Sequence[str], counters: Mapping[str, Column]) -> DataFrame:
+def _fault_blocks(
+    candles: DataFrame, group: Sequence[str], counters: Mapping[str, Column], step: int = BASE_STEP_US
+) -> DataFrame:
     return _count_in_blocks(
         candles,
         list(dict.fromkeys([*group, "symbol"])),
         F.min("open_time").alias("first_open"),
         F.max("open_time").alias("last_open"),
         *[F.sum(amount.cast("int")).alias(name) for name, amount in counters.items()],
+        step=step,
     )
 
 
@@ -108,32 +112,50 @@ def missing_columns(files: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name", lacking_columns().alias("missing")).where(F.size("missing") > 0)
 
 
+def _counted_spans(blocks: DataFrame, counts: Sequence[str], step: int) -> DataFrame:
+    """Turn each file's blocks into spans without a gap, at most one starting in each step, that carry ``counts``.
+
+    Every run in a mask is a span. A block's counts go with its first slot, whether or not a run starts there.
+    """
+    slot, length, stride = F.col("slot"), F.col("length"), F.lit(step).cast("bigint")
+    start = F.when(length.isNotNull(), F.col("block") + slot * stride)
+    return (
+        blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(MASK_SLOTS - 1))))
+        .withColumn("length", run_length(F.col("mask"), slot))
+        .where((slot == 0) | length.isNotNull())
+        .groupBy("file_id", round_down(start, stride))
+        .agg(
+            F.min(start).alias("from_us"),
+            F.max(start + (length - 1) * stride).alias("to_us"),
+            *[F.sum(F.when(slot == 0, F.col(name))).alias(name) for name in counts],
+        )
+    )
+
+
 def file_report(files: DataFrame, candles: DataFrame, interval: str = BASE_INTERVAL) -> DataFrame:
     """One row per listed file: coverage, faults, gaps and whether it passed. Gaps never fail a file.
 
     Only the listed files' candles are aggregated, and only once: the gaps come from the masks of open times that
-    counting duplicates leaves. A gap is longer than a step, so a file's list cannot outgrow the steps in its span.
+    counting duplicates leaves. However many rows a file has, its lists cannot outgrow the steps in its time span.
     """
-    counters = row_faults()
-    blocks = pin(_fault_blocks(keep_listed(candles, files, "file_id"), ["file_id"], counters))
-    slots = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(MASK_SLOTS - 1))))
-    open_time = from_epoch_micros(F.col("block") + F.col("slot").cast("bigint") * BASE_STEP_US)
-    times = slots.where(F.getbit("mask", "slot") == 1).select("file_id", open_time.alias("open_time"))
-    gap_lists = (
-        find_gaps(times, ["file_id"], interval)
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*GAP_COLUMNS))).alias("gaps"))
+    counts, step = ["row_count", *FAULTS], step_micros(interval)
+    blocks = _fault_blocks(keep_listed(candles, files, "file_id"), ["file_id"], row_faults(), step)
+    totals = _counted_spans(blocks, counts, step).groupBy("file_id").agg(
+        F.sort_array(F.collect_list("from_us")).alias("starts"),
+        F.sort_array(F.collect_list("to_us")).alias("ends"),
+        *[F.sum(name).alias(name) for name in counts],
     )
     return (
-        files.join(_add_up(blocks, "file_id", counters), "file_id", "left")
-        .join(gap_lists, "file_id", "left")
-        .fillna(0, ["row_count", *FAULTS])
+        files.join(totals, "file_id", "left")
+        .fillna(0, counts)
         .select(
             "file_id",
             "file_name",
-            *COVERAGE,
+            "row_count",
+            from_epoch_micros(F.array_min("starts")).alias("first_open"),
+            from_epoch_micros(F.array_max("ends")).alias("last_open"),
             *FAULTS,
-            F.coalesce("gaps", F.array()).alias("gaps"),
+            F.coalesce(gap_list(F.col("starts"), F.col("ends"), step), F.array()).alias("gaps"),
             (~_any_fault() & (F.size(lacking_columns()) == 0)).alias("passed"),
         )
     )
