@@ -18,9 +18,12 @@ def test_size_bounds_lose_no_match(spark):
         words = mutated(wording, seed, seed % 3).split()
         texts.append(" ".join(words[: round(len(words) * rng.uniform(0.6, 1.3))] + prose(seed, seed % 4 * 3).split()))
     found, wordings = by_id(scan_licenses(documents(spark, numbered(texts)))), [bigrams(text) for _, text in TEMPLATES]
-    for doc_id, own in enumerate(map(bigrams, texts)):
-        ranks = [-2 * len(own & wording) / (len(own) + len(wording)) for wording in wordings]
-        rank, name = min(zip(ranks, (name for name, _ in TEMPLATES)))
+    for doc_id, text in enumerate(texts):
+        rank, name = min(
+            (-2 * len(own & wording) / (len(own) + len(wording)), name)
+            for own in map(bigrams, [text, *text.split(". ")])
+            for (name, _), wording in zip(TEMPLATES, wordings)
+        )
         assert (found[doc_id]["license"], found[doc_id]["dice"]) == ((name, -rank) if -rank >= 0.8 else (None, None))
     assert 30 < sum(row["license"] is not None for row in found.values()) < len(texts)
 
@@ -41,6 +44,20 @@ def test_lines_paragraphs_and_whole_texts_are_recognised(spark):
     assert {row["doc_id"]: row["licenses"] for row in found} == dict(enumerate(cases.values())) | {None: ["CC0-1.0"]}
 
 
+def test_notices_inside_a_line_and_identifier_tags_are_recognised(spark):
+    cases = {
+        "Copyright 2020 Nobody Ltd. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        f"{prose(1, 400)}. Licensed under the Apache License, Version 2.0. {prose(2, 400)}": ["Apache-2.0"],
+        "Home | About us | Licensed under CC BY-SA 4.0 · Write to us": ["CC-BY-SA-4.0"],
+        f"// SPDX-License-Identifier: GPL-2.0-or-later\n{prose(3, 50)}": ["GPL-2.0"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "# SPDX-License-Identifier: BSD-4-Clause": [],
+        "They know all rights. Reserved seats are released under the stairs.": [],
+    }
+    found = by_id(scan_licenses(documents(spark, numbered(cases))))
+    assert [found[doc_id]["licenses"] for doc_id in range(len(cases))] == list(cases.values())
+
+
 def test_ties_and_empty_inputs(spark):
     docs = documents(spark, [(1, "do as you like")])
     templates = [("B", "Do as you like"), ("A", "do as you like!"), ("C", None)]

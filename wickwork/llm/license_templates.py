@@ -117,6 +117,7 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, GNU_GRANT.format(*gnu)) for spdx, gnu in GNU_LICENSES.items()),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in (*NOTICE_NAMES, "Unlicense")),
     *(
         (spdx, f"{opening} {name}.")
         for spdx, names in NOTICE_NAMES.items()

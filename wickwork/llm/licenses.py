@@ -1,7 +1,7 @@
 """Recognise licences by the Dice coefficient of word bigrams, with built-in Spark functions only.
 
-Each line, each paragraph and the whole of a text is a passage. Two sets can reach a coefficient t only if the
-smaller has t / (2 - t) of the larger's size, so a passage meets only the templates of a fitting size.
+Each sentence, line and paragraph, and the whole of a text, is a passage. Two sets can reach a coefficient t only
+if the smaller has t / (2 - t) of the larger's size, so a passage meets only the templates of a fitting size.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,9 @@ ROUNDING_SLACK = 1e-9
 # A line that holds nothing but white space and comment marks separates paragraphs.
 PARAGRAPH_BREAK = r"\n[\t\r\x20#*/;-]*\n"
 
+# A sentence ends with its line, at a stop before white space, or at a mark that divides a page's footer.
+SENTENCE_BREAK = r"[.!?]\s|[\n|·•]"
+
 
 def _bigrams(text: Column) -> Column:
     """The distinct hashed word bigrams, ignoring case, punctuation, comment marks and British spelling."""
@@ -54,7 +57,8 @@ def _plausible_passages(docs: DataFrame, wordings: DataFrame, ratio: float) -> D
     size = F.size("bigrams")
     plausible = size.between(1, largest / ratio) & (shared >= size * ratio)
 
-    passages = F.array_distinct(F.concat(F.array("text"), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n")))
+    pieces = [F.split("text", separator) for separator in (PARAGRAPH_BREAK, "\n", SENTENCE_BREAK)]
+    passages = F.array_distinct(F.concat(F.array("text"), *pieces))
     cut = keyed_texts(docs).select("key", F.posexplode(passages).alias("place", "passage"))
     sets = cut.select("key", "place", once(_bigrams(F.col("passage"))).alias("bigrams"))
     judged = sets.select("key", "place", once(F.when(plausible, F.col("bigrams"))).alias("bigrams"))
