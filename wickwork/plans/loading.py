@@ -69,20 +69,27 @@ def read_ledger(star: Warehouse) -> DataFrame:
 def _add_candles(star: Warehouse, candles: DataFrame, symbols: DataFrame, source: str, order: str) -> DataFrame:
     """Merge valid candles into dimensions and facts; the greatest ``source``, then ``order``, wins a key.
 
-    Returns the rewritten partitions of facts. One narrow pass finds the times and partitions, so the measures
-    are read only once.
+    Returns the rewritten partitions of facts. One narrow pass finds the times and each symbol's days, which tell
+    those partitions, so the measures are read only once. It needs no ids, and runs while the symbols get theirs.
     """
-    star.add_symbols(symbols)
-    keyed = facts.with_fact_keys(candles, star.table("dim_symbol"))
-    times = pin(keyed.select("open_time", star.partition("fact_ohlcv").alias("partition")).distinct())
-    latest = latest_rows(keyed, MERGE_KEY, [source, order], MEASURES, {INSERTED_BY: F.min(source)}).drop(order)
-    rewritten, *_ = run_together(
-        star.spark,
-        lambda: star.merge_facts(latest, source, partitions_of(times, F.col("partition"))),
-        partial(star.add_dates, times),
-        partial(star.add_datetimes, times),
-    )
-    return rewritten
+    narrow = candles.select("open_time", "symbol", F.col("open_time").cast("date").alias("d"))
+    outline = narrow.groupingSets([["open_time"], ["symbol", "d"]], *narrow.columns).count()
+    outline, _ = run_together(star.spark, partial(pin, outline), partial(star.add_symbols, symbols))
+    times, dim_symbol = outline.where(F.isnull("d")).select("open_time"), star.table("dim_symbol")
+
+    def touched() -> list[int]:
+        days = outline.select("symbol", F.col("d").cast("timestamp_ntz").alias("open_time")).dropna()
+        return partitions_of(facts.with_fact_keys(days, dim_symbol), star.partition("fact_ohlcv"))
+
+    def latest() -> DataFrame:
+        keyed = facts.with_fact_keys(candles, dim_symbol)
+        return latest_rows(keyed, MERGE_KEY, [source, order], MEASURES, {INSERTED_BY: F.min(source)}).drop(order)
+
+    def merge() -> DataFrame:
+        winners, partitions = run_together(star.spark, latest, touched)
+        return star.merge_facts(winners, source, partitions)
+
+    return run_together(star.spark, merge, partial(star.add_dates, times), partial(star.add_datetimes, times))[0]
 
 
 def _add_judged(star: Warehouse, candles: DataFrame, verdicts: DataFrame, source: str, interval: str) -> DataFrame:
