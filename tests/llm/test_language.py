@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -64,6 +65,18 @@ def test_filtering_keeps_repeats_of_wanted_languages(spark, model):
     assert [row["doc_id"] for row in records(keep_identified(docs, model, wanted=["bb"]))] == [2]
 
 
+def test_executors_need_no_copy_of_the_package_to_load_the_broadcast(spark, model, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def noted(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    assert by_id(identify_languages(documents(spark, [(1, speech("bb", 200))]), model))[1]["lang_pred"] == "bb"
+    assert [b"wickwork" in value for value in sent] == [False]
+
+
 def test_a_tie_goes_to_the_first_name_and_is_not_confident(spark):
     docs = documents(spark, [(1, "same", "y"), (2, "same", "x")])
     model = fit_languages(docs)

@@ -5,7 +5,7 @@ size that does not depend on the corpus; it is broadcast, and texts are scored a
 """
 
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -128,11 +128,13 @@ def fit_languages(docs: DataFrame, grams: CharacterGrams = CharacterGrams(), smo
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A broadcast names classes instead of carrying them, and executors need not have this package.
+    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    without_matrix = replace(model, log_probabilities=np.empty(0))
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+        return replace(without_matrix, log_probabilities=matrix.value).predict(texts)
 
     return predict(whole_text())
 
