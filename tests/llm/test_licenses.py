@@ -1,5 +1,7 @@
 import random
 import re
+import textwrap
+from itertools import combinations
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, mutated, numbered, prose, records
 from wickwork.llm.license_templates import BSD_GRANT, BSD_TERMS, BSD_THIRD_CLAUSE, MIT_GRANT, MIT_TERMS, TEMPLATES
@@ -11,17 +13,27 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+def sentence_runs(text):
+    sentences = re.split(r"\.\s|\n", text)
+    return [" ".join(sentences[start:end]) for start, end in combinations(range(len(sentences) + 1), 2)]
+
+
+def buried(text):
+    return "\n".join([textwrap.fill(prose(1, 500), 78), text, textwrap.fill(prose(2, 500), 78)])
+
+
 def test_size_bounds_lose_no_match(spark):
     rng = random.Random(1)
     texts = []
     for seed, (_, wording) in enumerate([*TEMPLATES[:20]] * 8 + [*TEMPLATES]):
         words = mutated(wording, seed, seed % 3).split()
         texts.append(" ".join(words[: round(len(words) * rng.uniform(0.6, 1.3))] + prose(seed, seed % 4 * 3).split()))
+    texts += [textwrap.fill(f"{prose(1, 20)} {text} {prose(2, 20)}", 78) for text in texts[:40]]
     found, wordings = by_id(scan_licenses(documents(spark, numbered(texts)))), [bigrams(text) for _, text in TEMPLATES]
     for doc_id, text in enumerate(texts):
         rank, name = min(
             (-2 * len(own & wording) / (len(own) + len(wording)), name)
-            for own in map(bigrams, [text, *text.split(". ")])
+            for own in map(bigrams, sentence_runs(text))
             for (name, _), wording in zip(TEMPLATES, wordings)
         )
         assert (found[doc_id]["license"], found[doc_id]["dice"]) == ((name, -rank) if -rank >= 0.8 else (None, None))
@@ -58,6 +70,27 @@ def test_notices_inside_a_line_and_identifier_tags_are_recognised(spark):
     assert [found[doc_id]["licenses"] for doc_id in range(len(cases))] == list(cases.values())
 
 
+def test_licences_of_several_paragraphs_or_wrapped_lines_are_found_in_long_texts(spark):
+    clauses = re.sub(r" (?=\d\. )", "\n\n", BSD_GRANT)
+    cases = [("BSD-2-Clause", clauses + BSD_TERMS), ("BSD-3-Clause", clauses + BSD_THIRD_CLAUSE + BSD_TERMS)]
+    for width in (78, 12):
+        cases += [(name, textwrap.fill(text, width, break_long_words=False)) for name, text in TEMPLATES[:17]]
+    found = by_id(scan_licenses(documents(spark, numbered(buried(text) for _, text in cases))))
+    for doc_id, (name, _) in enumerate(cases):
+        assert found[doc_id] == {"doc_id": doc_id, "license": name, "dice": 1, "licenses": [name]}
+
+
+def test_the_same_words_count_for_one_licence_and_neighbours_keep_theirs(spark):
+    cases = {
+        "This work is licensed under the GNU General Public License,\nversion 3.": ["GPL-3.0"],
+        "Now licensed under CC BY 4.0 too.\nLicensed under CC BY-SA 4.0.": ["CC-BY-4.0", "CC-BY-SA-4.0"],
+        f"{MIT_GRANT}Icons licensed under CC0 1.0{MIT_TERMS}": ["CC0-1.0", "MIT"],
+        "Released under\nthe MIT License.\n" * 2000: ["MIT"],
+    }
+    found = by_id(scan_licenses(documents(spark, numbered(map(buried, cases)))))
+    assert [found[doc_id]["licenses"] for doc_id in range(len(cases))] == list(cases.values())
+
+
 def test_ties_and_empty_inputs(spark):
     docs = documents(spark, [(1, "do as you like")])
     templates = [("B", "Do as you like"), ("A", "do as you like!"), ("C", None)]

@@ -1,9 +1,11 @@
 """Recognise licences by the Dice coefficient of word bigrams, with built-in Spark functions only.
 
-Each sentence, line and paragraph, and the whole of a text, is a passage. Two sets can reach a coefficient t only
-if the smaller has t / (2 - t) of the larger's size, so a passage meets only the templates of a fitting size.
+Each run of consecutive sentences is a passage, and so is any run of lines or paragraphs. Two sets can reach a
+coefficient t only if the smaller has t / (2 - t) of the larger's size, so a passage meets only the templates of a
+fitting size.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,22 +19,39 @@ TEMPLATE_CHARS = 4 * 2**20
 SIZE_CLASSES_PER_OCTAVE = 4
 ROUNDING_SLACK = 1e-9
 
-# A line that holds nothing but white space and comment marks separates paragraphs.
-PARAGRAPH_BREAK = r"\n[\t\r\x20#*/;-]*\n"
-
 # A sentence ends with its line, at a stop before white space, or at a mark that divides a page's footer.
 SENTENCE_BREAK = r"[.!?]\s|[\n|·•]"
 
+# The words read so far, the runs that may yet become a match, and the spans of words that are worth comparing.
+SWEEP_TYPE = """struct<
+    words: int,
+    runs: array<struct<start: int, bigrams: array<bigint>, known: array<bigint>, known_before: int>>,
+    spans: array<array<struct<start: int, end: int>>>
+>"""
+
+
+def _words(text: Column) -> Column:
+    """The words of a text, ignoring case, punctuation, comment marks and British spelling."""
+    return plain_words(F.replace(F.replace(text, F.lit("icenc"), F.lit("icens")), F.lit("ICENC"), F.lit("ICENS")))
+
+
+def _bigrams(words: Column, before: Column) -> Column:
+    """For each word, the hashed bigram that ends in it. ``before`` is the word that precedes them all."""
+    return F.transform(words, lambda word, at: F.xxhash64(F.coalesce(F.get(words, at - 1), before), word))
+
 
-def _bigrams(text: Column) -> Column:
-    """The distinct hashed word bigrams, ignoring case, punctuation, comment marks and British spelling."""
+def _inner(bigrams: Column) -> Column:
+    """The distinct bigrams within some words: all but the one that leads into the first."""
+    return F.array_distinct(F.slice(bigrams, 2, F.size(bigrams)))
 
-    def pairs(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.transform(followers, lambda word, at: F.xxhash64(F.get(words, at), word))
 
-    spelt = F.replace(F.replace(text, F.lit("icenc"), F.lit("icens")), F.lit("ICENC"), F.lit("ICENS"))
-    return F.array_distinct(let(plain_words(spelt), pairs))
+def _sentence_bigrams(text: Column) -> Column:
+    """The bigrams of each sentence that has words, beginning with the one that joins it to the sentence before."""
+
+    def paired(sentences: Column) -> Column:
+        return F.transform(sentences, lambda words, at: _bigrams(words, F.element_at(F.get(sentences, at - 1), -1)))
+
+    return let(F.filter(F.transform(F.split(text, SENTENCE_BREAK), _words), lambda words: F.size(words) > 0), paired)
 
 
 def _size_class(size: Column) -> Column:
@@ -42,27 +61,84 @@ def _size_class(size: Column) -> Column:
 def _template_sets(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if sum(len(text or "") for _, text in templates) > TEMPLATE_CHARS:
         raise ValueError(f"Templates are broadcast: scan for at most {TEMPLATE_CHARS} characters of them at a time")
-    table = small_table(spark, {"license": "string", "text": "string"}, [pair for pair in templates if all(pair)])
-    return table.select("license", _bigrams(F.col("text")).alias("wording")).where(F.size("wording") > 0)
+    rows = [(at, *pair) for at, pair in enumerate(filter(all, templates))]
+    table = small_table(spark, {"template": "int", "license": "string", "text": "string"}, rows)
+    wording = let(_words(F.col("text")), lambda words: _inner(_bigrams(words, F.lit(""))))
+    return table.select("template", "license", wording.alias("wording"))
 
 
-def _plausible_passages(docs: DataFrame, wordings: DataFrame, ratio: float) -> DataFrame:
-    """The ``bigrams`` of passages that could match some template, and at least one row for every document.
+def _plausible_spans(sentences: Column, largest: int, ratio: float) -> Column:
+    """The ``start`` and ``end``, in words, of the runs of sentences that could match, found in one sweep.
 
-    A match needs ``ratio`` of the passage's bigrams in one template, and so at least as many in all together.
+    A bigram is ``known`` if any template has it, and a match needs ``ratio`` of its bigrams known. A run is given
+    up when it has too many bigrams, or too many unknown ones, for the ``largest`` template. It is passed over
+    where a shorter run within it has the same known bigrams, because that one scores at least as well.
     """
-    known = [row[0] for row in wordings.select(F.explode("wording")).distinct().collect()]
-    largest = wordings.agg(F.max(F.size("wording"))).first()[0] or 0
-    shared = F.expr(f"size(filter(bigrams, bigram -> bigram IN ({', '.join(f'{value}L' for value in known or [0])})))")
-    size = F.size("bigrams")
-    plausible = size.between(1, largest / ratio) & (shared >= size * ratio)
 
-    pieces = [F.split("text", separator) for separator in (PARAGRAPH_BREAK, "\n", SENTENCE_BREAK)]
-    passages = F.array_distinct(F.concat(F.array("text"), *pieces))
-    cut = keyed_texts(docs).select("key", F.posexplode(passages).alias("place", "passage"))
-    sets = cut.select("key", "place", once(_bigrams(F.col("passage"))).alias("bigrams"))
-    judged = sets.select("key", "place", once(F.when(plausible, F.col("bigrams"))).alias("bigrams"))
-    return judged.where(F.isnotnull("bigrams") | (F.col("place") == 0))
+    def run_of(start: Column, bigrams: Column, known: Column, known_before: Column) -> Column:
+        fields = {"start": start, "bigrams": bigrams, "known": known, "known_before": known_before}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def viable(run: Column, later: Column) -> Column:
+        size = F.size(run["bigrams"])
+        fits = size - F.least(F.size(run["known"]), F.lit(largest)) <= largest / ratio - largest
+        return fits & ~size.eqNullSafe(F.array_size(later["bigrams"]))
+
+    def plausible(run: Column) -> Column:
+        shared = F.size(run["known"])
+        return (shared > run["known_before"]) & (shared >= F.size(run["bigrams"]) * ratio)
+
+    def step(state: Column, sentence: Column) -> Column:
+        bigrams, known = sentence["bigrams"], sentence["known"]
+        end = state["words"] + F.size(bigrams)
+
+        def extended(run: Column) -> Column:
+            sets = F.array_union(run["bigrams"], bigrams), F.array_union(run["known"], known)
+            return run_of(run["start"], *sets, F.size(run["known"]))
+
+        def advanced(runs: Column) -> Column:
+            starts = F.filter(runs, plausible)["start"]
+            new = F.transform(starts, lambda start: F.struct(start.alias("start"), end.alias("end")))
+            spans = F.when(F.exists(runs, plausible), F.concat(state["spans"], F.array(new))).otherwise(state["spans"])
+            return F.struct(end.alias("words"), runs.alias("runs"), spans.alias("spans"))
+
+        begun = F.filter(state["runs"], lambda run: (F.size(run["known"]) > 0) | F.array_contains(known, bigrams[0]))
+        fresh = let(_inner(bigrams), lambda own: run_of(state["words"], own, F.array_intersect(own, known), F.lit(0)))
+        nested = F.concat(F.transform(begun, extended), F.array(fresh))
+        return let(let(nested, lambda runs: F.filter(runs, lambda run, at: viable(run, F.get(runs, at + 1)))), advanced)
+
+    empty = F.struct(F.lit(0), F.array(), F.array()).cast(SWEEP_TYPE)
+    return F.aggregate(sentences, empty, step, lambda state: F.flatten(state["spans"]))
+
+
+def _plausible_passages(docs: DataFrame, wordings: list[list[int]], ratio: float) -> DataFrame:
+    """The span and ``bigrams`` of passages that could match some template, and at least one row for every document."""
+    known = ", ".join(f"{value}L" for value in set().union(*wordings) or [0])
+    marked = F.expr(f"transform(sentences, own -> struct(own AS bigrams, filter(own, b -> b IN ({known})) AS known))")
+    spans = _plausible_spans(marked, max(map(len, wordings), default=0), ratio)
+
+    cut = keyed_texts(docs).select("key", once(_sentence_bigrams(F.col("text"))).alias("sentences"))
+    swept = cut.select("key", F.flatten("sentences").alias("chain"), once(spans).alias("spans"))
+    bigrams = _inner(F.slice("chain", F.col("start") + 1, F.col("end") - F.col("start")))
+    passages = swept.select("key", "chain", F.inline_outer("spans"))
+    return passages.select("key", "start", "end", once(bigrams).alias("bigrams"))
+
+
+def _stated_licenses(matches: Column, wordings: list[list[int]]) -> Column:
+    """The sorted licences of ``matches``, which come best first, without second readings of the same words."""
+    sets = F.from_json(F.lit(json.dumps(wordings)), "array<array<bigint>>")
+
+    def admit(kept: Column, match: Column) -> Column:
+        def explains(better: Column) -> Column:
+            own, other = sets[match["template"]], sets[better["template"]]
+            overlaps = (better["start"] < match["end"]) & (match["start"] < better["end"])
+            return overlaps & (2 * F.size(F.array_intersect(own, other)) > F.size(own))
+
+        return F.when(F.exists(kept, explains), kept).otherwise(F.concat(F.array(match), kept))
+
+    names = F.array_distinct(matches["license"])
+    readings = F.aggregate(matches, F.slice(matches, 1, 0), admit)
+    return F.when(F.size(names) > 1, F.sort_array(F.array_distinct(readings["license"]))).otherwise(names)
 
 
 def scan_licenses(
@@ -71,24 +147,29 @@ def scan_licenses(
     """Per document: ``doc_id``, its best ``license`` and ``dice``, and all its ``licenses``, sorted.
 
     ``templates`` are (licence, wording) pairs. A passage counts for its likest template only, if their
-    coefficient reaches ``threshold``; of equally good licences the first by name wins. Documents without a
-    match, which includes null, empty and one-word texts, have nulls and an empty list. Repeated rows are
-    reported once.
+    coefficient reaches ``threshold``; of equally good licences the first by name wins. A match yields to a better
+    one that overlaps it and whose template holds most of its own, so a part of one licence is not taken for a
+    related one. Documents without a match, which includes null, empty and one-word texts, have nulls and an empty
+    list. Repeated rows are reported once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = threshold / (2 - threshold) * (1 - ROUNDING_SLACK)
-    wordings = _template_sets(docs.sparkSession, templates)
+    sets = _template_sets(docs.sparkSession, templates)
+    wordings = [row["wording"] for row in sorted(sets.collect())]
     least, most = F.size("wording") * ratio, F.size("wording") / ratio
-    by_size = wordings.withColumn("size_class", F.explode(F.sequence(_size_class(least), _size_class(most))))
+    size_classes = F.explode(F.sequence(_size_class(least), _size_class(most)))
+    by_size = sets.where(F.size("wording") > 0).withColumn("size_class", size_classes)
 
     size = F.array_size("bigrams")
     fits = (_size_class(size) == F.col("size_class")) & size.between(least, most)
     compared = _plausible_passages(docs, wordings, ratio).join(F.broadcast(by_size), fits, "left")
     dice = 2 * F.array_size(F.array_intersect("bigrams", "wording")) / (size + F.array_size("wording"))
-    match = let(dice, lambda value: F.when(value >= threshold, F.struct((-value).alias("rank"), "license")))
-    per_passage = compared.groupBy("key", "place").agg(F.min(match).alias("match"))
-    found = per_passage.groupBy("key").agg(
-        F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("licenses")
+    about = ["license", (-size).alias("brevity"), "start", "end", "template"]
+    match = let(dice, lambda value: F.when(value >= threshold, F.struct((-value).alias("rank"), *about)))
+    per_passage = compared.groupBy("key", "start", "end").agg(F.min(match).alias("match"))
+    found = per_passage.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    best, stated = F.get("matches", 0), _stated_licenses(F.col("matches"), wordings)
+    return found.select(
+        "key.doc_id", best["license"].alias("license"), (-best["rank"]).alias("dice"), stated.alias("licenses")
     )
-    return found.select("key.doc_id", "best.license", (-F.col("best.rank")).alias("dice"), "licenses")
