@@ -65,6 +65,30 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(linked, doc_id, text
     assert [(part["kind"], text[part["start"] : part["end"]]) for part in linked[doc_id]["findings"]] == LINKED[text]
 
 
+def test_sections_and_blocks_of_settings_link_parts_at_any_distance(spark):
+    settings, words = "".join(f"option_{at} = {at}\n" for at in range(3000)), prose(1, 100)
+    cases = {
+        f"user=alice\n{settings}password=hunter2": ["alice", "hunter2"],
+        f"{ACCESS_ID}\n{settings}{KEY}": [ACCESS_ID, KEY],
+        f"{words}\nexport PASSWD=abc\r\n# {words}\r\nexport HOST=db.example\r\n{words}": ["abc", "db.example"],
+        f'{{\n  "login": "alice",\n  "note": "{words}",\n  "passwd": "abc"\n}}': ["alice", "abc"],
+        f"user=alice;note={words};passwd=abc": ["alice", "abc"],
+        f"[one]\nask 10.1.2.3\n{words}\nand then give it passwd=abc": ["10.1.2.3", "abc"],
+        f"{words}\n---\nask 10.1.2.3\n{words}\nand then give it passwd=abc": ["10.1.2.3", "abc"],
+        f"[one]\nuser=alice\n{settings}[two]\npassword=hunter2": [],
+        f"user=alice\n{settings}\npassword=hunter2": [],
+        f"user=alice\n{settings}host=db.example": [],
+        f"user=alice\n{settings}{words} password=hunter2": [],
+        f"Note: ask 10.1.2.3 {words}\n{words} password=hunter2": [],
+    }
+    docs = documents(spark, numbered(cases))
+    found, masked = by_id(find_credentials(docs)), by_id(redact_credentials(docs))
+    for doc_id, (text, parts) in enumerate(cases.items()):
+        assert [text[part["start"] : part["end"]] for part in found[doc_id]["findings"]] == parts
+        assert masked[doc_id]["text"].count("[REDACTED]") == len(parts)
+        assert not any(part in masked[doc_id]["text"] for part in parts)
+
+
 def test_overlapping_findings_are_masked_once(spark):
     leak = f'𝒳 token = "{HEX}" and {ACCESS_ID}'
     docs = documents(spark, [(1, leak), (1, leak), (2, "password=short"), (3, None)])

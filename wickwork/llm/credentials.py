@@ -2,7 +2,8 @@
 
 A credential has parts: an identifier, a secret and an endpoint. Some parts are telling by themselves. Others,
 such as a short password, a user name or an address, are only candidates. An interval join confirms a
-candidate when a complementary part lies close by in the same scope.
+candidate when a complementary part lies in the same scope: anywhere in the same section or block of settings, or
+close by in running prose.
 """
 
 from typing import NamedTuple
@@ -65,6 +66,15 @@ RULES = (
 # A blank line, a section header or a document separator ends a scope.
 SCOPE_BREAK = Rule("break", None, r"\n(?=[\t\r\x20]*\n|\[[^\]\n]+\]\r?\n|---)")
 
+# A block is a scope under a header or separator, or settings with the comments and continued values among them.
+SECTION = rf"(?:\[[^\]\n]+\]\r?|---[^\n]*+)(?:(?!{SCOPE_BREAK.pattern})\n[^\n]*+)++"
+SETTING_NAME = r"""[\t\x20{]*+(?:["']?[\w\p{L}.$/\[\]-]++["']?[\t\x20]*+){1,3}+"""
+CONTINUATION = r"[\t\x20]++\S|[#;{}\]]|//|-\x20|\S++[\t\r\x20]*+(?![^\n])"
+NEXT_SETTING = rf"(?:(?!{SCOPE_BREAK.pattern})\n(?:{SETTING_NAME}[:=]|{CONTINUATION})[^\n]*+)"
+# Prose has colons too, so a lone line with a colon is a setting only if its name is quoted.
+SETTINGS = rf"""{SETTING_NAME}(?:(?:=|(?<=["']):)[^\n]*+|:[^\n]*+{NEXT_SETTING}){NEXT_SETTING}*+"""
+BLOCK = Rule("block", None, rf"(?md)^(?:{SECTION}|{SETTINGS})")
+
 
 def _matches_of(rule: Rule, rank: int) -> Column:
     """A rule's matches in ``text``, each with its part's ``size`` and its ``step`` from the end of the last."""
@@ -91,32 +101,45 @@ def _matches_of(rule: Rule, rank: int) -> Column:
 
 
 def _parts(docs: DataFrame) -> DataFrame:
-    """Every part with its ``start``, ``end`` and ``scope``. No text is shuffled, and a window is one document."""
+    """Every part with its ``start``, ``end`` and ``scope``. No text is shuffled, and a window is one document.
+
+    A part's ``extent`` is the span of the block that holds it, and in prose its own.
+    """
     found = F.concat(*[_matches_of(rule, rank) for rank, rule in enumerate(RULES)])
-    with_breaks = let(found, lambda parts: F.when(F.size(parts) > 0, F.concat(parts, _matches_of(SCOPE_BREAK, -1))))
-    parts = keyed_texts(docs).select("key", F.inline(with_breaks)).distinct().repartition("key")
+    layout = [_matches_of(SCOPE_BREAK, -1), _matches_of(BLOCK, -2)]
+    with_layout = let(found, lambda parts: F.when(F.size(parts) > 0, F.concat(parts, *layout)))
+    parts = keyed_texts(docs).select("key", F.inline(with_layout)).distinct().repartition("key")
     end = F.sum("step").over(Window.partitionBy("key", "rank").orderBy("serial"))
     located = parts.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
-    scope = F.count_if(F.isnull("role")).over(Window.partitionBy("key").orderBy("start"))
-    return located.withColumn("scope", scope).where(F.isnotnull("role")).drop("serial", "step", "size")
+    so_far, span = Window.partitionBy("key").orderBy("start"), F.struct("start", "end")
+    scope = F.count_if(F.col("kind") == SCOPE_BREAK.kind).over(so_far)
+    block = F.max(F.when(F.col("kind") == BLOCK.kind, span)).over(so_far)
+    extent = F.when(F.col("end") <= block["end"], block).otherwise(span)
+    placed = located.withColumns({"scope": scope, "extent": extent})
+    return placed.where(F.isnotnull("role")).drop("serial", "step", "size")
 
 
 def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts within ``reach`` of a complement: a secret for the others, any other part for a secret.
 
-    Intervals meet in the cells of a grid. Matches of one rule do not overlap, so a cell holds only a few.
+    Distances are those between extents, which meet in the cells of a grid. Matches of one rule do not overlap, and
+    a block stands for all its parts of one side, so a cell holds only a few.
     """
 
-    def cells(margin: int) -> Column:
-        first, last = (F.floor(edge / (reach + 1)) for edge in (F.col("start") - margin, F.col("end") + margin))
-        return F.explode(F.sequence(first, last)).alias("cell")
+    def cells(extents: DataFrame, margin: int) -> DataFrame:
+        edges = F.col("extent.start") - margin, F.col("extent.end") + margin
+        covered = F.sequence(*(F.floor(edge / (reach + 1)) for edge in edges))
+        return extents.select(*place).distinct().withColumn("cell", F.explode(covered))
 
-    is_secret = F.col("role") == SECRET
-    weak = parts.where(~F.col("alone")).select("*", (~is_secret).alias("side"), cells(reach)).alias("weak")
-    other = parts.select("key", "scope", "start", "end", is_secret.alias("side"), cells(0)).alias("other")
+    place, is_secret = ["key", "scope", "side", "extent"], F.col("role") == SECRET
+    candidates = parts.where(~F.col("alone")).withColumn("side", ~is_secret)
+    weak, other = cells(candidates, reach).alias("weak"), cells(parts.withColumn("side", is_secret), 0).alias("other")
     meet = [F.col(f"weak.{name}") == F.col(f"other.{name}") for name in ("key", "scope", "cell", "side")]
-    near = [F.col("other.start") - F.col("weak.end") <= reach, F.col("weak.start") - F.col("other.end") <= reach]
-    return weak.join(other, meet + near, "left_semi").select(*parts.columns).distinct()
+    near = [
+        F.col("other.extent.start") - F.col("weak.extent.end") <= reach,
+        F.col("weak.extent.start") - F.col("other.extent.end") <= reach,
+    ]
+    return candidates.join(weak.join(other, meet + near, "left_semi"), place, "left_semi").select(*parts.columns)
 
 
 def _findings(docs: DataFrame, reach: int) -> DataFrame:
@@ -131,6 +154,7 @@ def find_credentials(docs: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
 
     A finding has a ``kind``, a ``role``, ``start`` and ``end`` in code points from 0 (end exclusive), and
     ``alone``, which is false if it is reported only for a complement at most ``reach`` characters away.
+    A section or a block of settings counts as one place, however long it is.
     Of an assignment, the finding is the value. Findings of different kinds may overlap. Null and empty texts have
     none, and repeated rows are reported once.
     """
