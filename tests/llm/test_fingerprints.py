@@ -51,6 +51,17 @@ def test_likeness_falls_as_edits_grow(spark, lexicon):
     assert values[0] == 1 > values[1] > values[2] > values[3] > values[4] == 0
 
 
+def test_a_much_copied_text_stays_like_its_near_copies(spark):
+    corpus = [prose(seed, 150, 20_000) for seed in range(100)]
+    copies = [corpus[0]] * 50 + [corpus[0].upper() + "!" * marks for marks in range(50)]
+    texts = [corpus[0], f"{corpus[0]} {corpus[1].split()[0]}"]
+    plain, copied = (
+        fingerprints(spark, fit_lexicon(documents(spark, numbered(rows))), texts) for rows in (corpus, corpus + copies)
+    )
+    assert 0.9 < spark.range(1).select(likeness(*map(F.lit, copied))).first()[0] < 1
+    assert copied == plain
+
+
 def test_texts_outside_the_lexicon_match_only_their_like(spark, lexicon):
     rows = [*numbered(ODD_TEXTS), (4, "One"), (None, "one!")]
     found = records(fingerprint_texts(documents(spark, rows), lexicon))

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.documents import document_key, let, once, plain_words, whole_text
-from wickwork.llm.staging import stored
+from wickwork.llm.staging import Staging, stored
 from wickwork.operators.joins import lookup_join
 
-# Terms in at most one document of 20, and in at least one of 10,000.
+# Terms in at most one distinct text of 20, and in at least one of 10,000.
 IDF_BAND = (math.log(20), math.log(10_000))
 SEPARATOR = "-"
 
@@ -57,14 +57,20 @@ def _terms() -> Column:
 
 
 def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The hashed ``term`` and ``idf`` of terms with ln(rows / rows holding the term) in the closed band.
+    """The hashed ``term`` and ``idf`` of terms with ln(texts / texts holding the term) in the closed band.
 
-    Every row counts, repeated and empty ones too. The upper end bounds the lexicon whatever the size of the
-    corpus: it has at most exp(upper end) times the mean number of terms in a text.
+    Texts with the same set of terms count once, so that copying a text does not turn its terms into filler. The
+    upper end bounds the lexicon whatever the size of the corpus: it has at most exp(upper end) times the mean
+    number of terms in a text.
     """
-    frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    weighted = frequencies.select("term", F.log(docs.count() / F.col("count")).alias("idf"))
-    return stored(weighted.where(F.col("idf").between(*idf_band)), "lexicon")
+    texts = docs.select(F.sort_array(_terms()).alias("terms")).distinct()
+    # Every text gets a null term, whose frequency is then the number of texts.
+    terms = texts.select(F.explode(F.array_append("terms", F.lit(None).cast("bigint"))).alias("term"))
+    with Staging(docs.sparkSession, "term-frequencies") as staging:
+        frequencies = staging.store(terms.groupBy("term").count())
+        n_texts = frequencies.where(F.isnull("term")).agg(F.sum("count")).first()[0] or 0
+        weighted = frequencies.where(F.isnotnull("term")).select("term", F.log(n_texts / F.col("count")).alias("idf"))
+        return stored(weighted.where(F.col("idf").between(*idf_band)), "lexicon")
 
 
 def fingerprint_texts(
