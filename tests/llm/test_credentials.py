@@ -1,5 +1,6 @@
 """Every credential, host and account here is made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, assert_keeps_columns, by_id, documents, numbered, prose, records
 from wickwork.llm.credentials import find_credentials, redact_credentials
+from wickwork.llm.queries import secret_scan
 
 ACCESS_ID, KEY, HEX = "AKIA" + "MADEUP" * 2 + "0000", "Made/Up9" * 5, "0123456789abcdef"
 
@@ -96,5 +98,21 @@ def test_overlapping_findings_are_masked_once(spark):
     assert texts == [(1, '𝒳 token = "[REDACTED]" and [REDACTED]')] * 2 + [(2, "password=short"), (3, None)]
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = {
+        f'𝒳 Token = "{HEX}"': ((1, 0, 1), "assign:2:27,hex:11:27", ""),
+        f"{ACCESS_ID}TOKEN=made-up-value": ((1, 1, 0), "access:0:25,assign:20:39", ""),
+        f"{HEX}api_key:{ACCESS_ID}": ((1, 1, 1), "hex:0:17,assign:16:44,access:24:44", ""),
+        "secret=made-up-value user=alice": ((1, 0, 0), "assign:0:20", ",account:26:31"),
+        "password=short": ((0, 0, 0), "", ""),
+        None: ((0, 0, 0), "", ""),
+    }
+    documents(spark, numbered(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(map(tuple, secret_scan(spark, str(tmp_path)).collect())) == [
+        (doc_id, *counts, hashlib.sha256(telling.encode()).hexdigest(), telling + weak)
+        for doc_id, (counts, telling, weak) in enumerate(cases.values())
+    ]
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert records(find_credentials(documents(spark, []))) == []

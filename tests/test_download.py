@@ -112,6 +112,18 @@ def test_a_backfill_pages_on_after_short_pages_and_names_each_failure(spark, tmp
     assert called.count("UNKNOWN") == 2 and "MONTHLY" not in called
 
 
+def test_slices_keep_their_own_answers_among_unanswered_ones(spark):
+    def answer(query: dict) -> Answer:
+        return Answer(200, f"[[{query['startTime']}]]") if query["startTime"] // HALF_HOUR_MS % 2 else Answer(None)
+
+    windows = downloads.download_windows(frame(spark, "fetch_requests", [request(2**60 + 1, end=3)]))
+    endpoint = Endpoint(answer, calls_per_second=10_000, connections=1, attempts=1, first_backoff_seconds=0)
+    fetched = fetch_slices(downloads.page_slices(windows, 1), endpoint)
+    assert tuples(fetched, "request_id", "from_ms", "http_status", "payload") == [
+        (2**60 + 1, at, *answer({"startTime": at})[:2]) for at in range(START, START + 144 * HALF_HOUR_MS, HALF_HOUR_MS)
+    ]
+
+
 def test_all_connections_together_keep_the_rate_limit(spark, tmp_path):
     windows = downloads.download_windows(frame(spark, "fetch_requests", [request(1, end=10)]))
     transport = made_up_venue(tmp_path / "calls").transport

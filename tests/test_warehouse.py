@@ -1,6 +1,8 @@
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import (
     HALF_HOUR_MS,
@@ -190,6 +192,31 @@ def test_one_more_candle_writes_one_partition_of_each_fact_table_and_one_time(sp
     assert all(spark.read.parquet(*written[table]).select("symbol_id").distinct().count() < 8 for table in FACTS)
 
 
+def test_a_load_shuffles_the_measures_once(spark, source, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explaining(writer: DataFrameWriter, path: str) -> None:
+        if "/fact_ohlcv/" in path:
+            writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    loading.add_files(Warehouse.create(spark, str(tmp_path)), read_table(spark, source, "candles"))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\b(close|change)#", columns)]) == 1
+
+
+def test_a_merge_updates_every_stored_copy_of_a_key_and_matches_no_null(spark, tmp_path):
+    stored = [fact(symbol_id, "2024-01-01", close=9) for symbol_id in (1, 1, None)]
+    changes = [fact(symbol_id, "2024-01-01", close=close) for symbol_id, close in ((1, 12), (2, 12), (None, 11))]
+    star = Warehouse.create(spark, str(tmp_path))
+    star.take_over({"fact_ohlcv": frame(spark, "fact_ohlcv", stored)})
+    merged = star.merge_facts(frame(spark, "staged_facts", changes).drop("staged_at"), "change_id")
+    by_id = {row.ohlcv_id: (row.symbol_id, row.close) for row in merged.collect()}
+    assert [by_id.pop(row["ohlcv_id"]) for row in stored] == [(1, 12), (1, 12), (None, 9)]
+    assert set(by_id.values()) == {(2, 12), (None, 11)} and None not in by_id and merged.count() == 5
+
+
 def test_a_repeated_old_change_does_not_undo_a_later_file(spark, tmp_path):
     noon = "2024-01-01 12:00"
     tables = {"dim_symbol": [symbol_row(1, "ABCVELD")], "dim_datetime": [datetime_row(noon)]}

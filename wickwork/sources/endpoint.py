@@ -14,6 +14,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 PAGE_ROWS = 1000
 
+# Handing a batch over to Spark costs more than a short page does. This many full pages are about 12 MB.
+SLICES_PER_BATCH = 64
+
 # Statuses that ask the caller to come back later, as do timeouts and all server errors.
 TRY_LATER = (408, 429)
 
@@ -113,10 +116,14 @@ def fetch_slices(slices: DataFrame, endpoint: Endpoint) -> DataFrame:
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         connection = _Connection(endpoint)
+
+        def fetched(part: dict) -> tuple:
+            series = (part["symbol"].upper(), part["bar_interval"])
+            return *part.values(), *connection.fetch(*series, part["from_ms"], part["until_ms"], part["step_ms"])
+
         for batch in batches:
-            for part in batch.to_dict("records"):
-                series = (part["symbol"].upper(), part["bar_interval"])
-                outcome = connection.fetch(*series, part["from_ms"], part["until_ms"], part["step_ms"])
-                yield pd.DataFrame([(*part.values(), *outcome)], columns=schema.names)
+            parts = batch.to_dict("records")
+            for first in range(0, len(parts), SLICES_PER_BATCH):
+                yield pd.DataFrame(map(fetched, parts[first : first + SLICES_PER_BATCH]), columns=schema.names)
 
     return slices.repartition(endpoint.connections).mapInPandas(fetch, schema)
