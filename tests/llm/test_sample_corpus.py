@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import re
 
 import duckdb
 import pytest
 
 from tests.comparing import assert_same_table
 from tests.llm.corpora import by_id, records
+from tests.llm.test_credentials import TELLING
 from tests.llm.test_near_duplicates import brute_force as components_of
 from tests.llm.test_repeats import brute_force as repeats_of
 from wickwork.llm import queries, queries_sql
@@ -44,6 +46,23 @@ def test_near_duplicate_groups_equal_brute_force(spark, folder, texts):
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found} == components_of(texts)
 
 
+def telling_summary(text: str | None) -> tuple:
+    found = sorted(
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        for rank, (kind, (pattern, group, least)) in enumerate(TELLING.items())
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    )
+    ranks, spans = [rank for _, rank, _ in found], ",".join(span for *_, span in found)
+    return *map(ranks.count, range(len(TELLING))), hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_secret_counts_and_digests_equal_brute_force(spark, folder, texts):
+    expected = [(doc_id, *telling_summary(text)) for doc_id, text in texts]
+    assert any(n_assign for _, n_assign, *_ in expected)
+    assert sorted(map(tuple, queries.secret_scan(spark, folder).drop("spans").collect())) == sorted(expected)
+
+
 def test_repeated_passages_equal_brute_force(spark, folder, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
