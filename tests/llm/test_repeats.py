@@ -14,9 +14,11 @@ from tests.llm.corpora import (
     prose,
     records,
     runs,
+    spaced_words,
 )
 from wickwork.llm.batches import offsets_of
 from wickwork.llm.prefix_free import corpus_order, parse
+from wickwork.llm.queries import repeated_passages
 from wickwork.llm.repeats import cut_repeats, repeat_report
 
 
@@ -49,6 +51,14 @@ def brute_force(rows, window):
         yield doc_id, len(text), runs(covered), bytes(byte for at, byte in enumerate(text) if at not in covered)
 
 
+def repeated_words(rows, window):
+    texts = [tuple(spaced_words(text)) for _, text in rows]
+    seen = Counter(hash(text[at : at + window]) for text in texts for at in range(len(text) - window + 1))
+    for text in texts:
+        starts = runs(at for at in range(len(text) - window + 1) if seen[hash(text[at : at + window])] > 1)
+        yield {at for first, end in starts for at in range(first, end + window - 1)}
+
+
 PASSAGE, EDGE = prose(1, 120), prose(2, 100)
 TEXTS = [
     *ODD_TEXTS,
@@ -77,6 +87,23 @@ def test_spans_equal_brute_force_however_buckets_are_split(spark, window, crowd)
     assert sorted(actual, key=repr) == sorted(brute_force(rows, window), key=repr)
 
 
+@pytest.mark.parametrize("words, crowd", [(50, 8), (2, 2048)])
+def test_word_spans_equal_brute_force(spark, words, crowd):
+    rows = ROWS if words == 50 else ROWS[:70]
+    found = records(repeat_report(documents(spark, rows), crowd=crowd, words=words))
+    actual = [(row["doc_id"], as_pairs(row["word_spans"])) for row in found]
+    expected = [(doc_id, runs(covered)) for (doc_id, _), covered in zip(rows, repeated_words(rows, words))]
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
+
+
+def test_passages_of_short_words_are_counted_but_not_cut(spark, tmp_path):
+    enough, too_few, long_word = prose(1, 50), prose(2, 49), "x" * 400
+    texts = [f"a {enough} b", enough.upper().replace(" ", "\n"), f"c {too_few} d", too_few, long_word, long_word, None]
+    documents(spark, numbered(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passages(spark, str(tmp_path)).orderBy("doc_id").select("n_removed", "n_repeated_words")
+    assert list(map(tuple, report.collect())) == [(0, 50), (0, 50), (0, 0), (0, 0), (400, 0), (400, 0), (0, 0)]
+
+
 def test_cutting_leaves_valid_text_and_clean_rows_alone(spark):
     docs = documents(spark, numbered([f"aé{PASSAGE}éb", f"c©{PASSAGE}èd", "� clean", None]))
     texts = {row["doc_id"]: row["text"] for row in assert_keeps_columns(cut_repeats(docs), docs)}
@@ -85,3 +112,8 @@ def test_cutting_leaves_valid_text_and_clean_rows_alone(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert records(repeat_report(documents(spark, []))) == []
+
+
+def test_texts_without_words_have_no_word_spans(spark):
+    found = records(repeat_report(documents(spark, numbered([None, "", " " * 500])), words=50))
+    assert [row["word_spans"] for row in found] == [[], [], []]

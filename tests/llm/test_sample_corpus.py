@@ -12,6 +12,7 @@ from tests.llm.corpora import by_id, records
 from tests.llm.test_credentials import TELLING
 from tests.llm.test_near_duplicates import brute_force as components_of
 from tests.llm.test_repeats import brute_force as repeats_of
+from tests.llm.test_repeats import repeated_words
 from wickwork.llm import queries, queries_sql
 
 
@@ -65,7 +66,7 @@ def test_secret_counts_and_digests_equal_brute_force(spark, folder, texts):
 
 def test_repeated_passages_equal_brute_force(spark, folder, texts):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in repeats_of(texts, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), len(words))
+        for (doc_id, size, spans, kept), words in zip(repeats_of(texts, 400), repeated_words(texts, 50))
     ]
     assert sorted(map(tuple, queries.repeated_passages(spark, folder).collect())) == sorted(expected)

@@ -10,6 +10,8 @@ the corpus-wide suffix array falls apart into one bucket per anchor:
 
 A crowded bucket, such as the edge of a passage that millions of texts share, is split by more of the window
 until its parts are small, so no task's memory grows with the corpus and no repeat is missed.
+
+Passages of short words fall under a window of bytes. The same steps find those in texts recoded as word hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wickwork.llm.batches import byte_sizes, joined_bytes, offsets_of, ranges, run_starts, text_chunks
+from wickwork.llm.batches import (
+    binary_array,
+    byte_sizes,
+    joined_bytes,
+    offsets_of,
+    ranges,
+    run_starts,
+    split_words,
+    text_chunks,
+)
 from wickwork.llm.documents import (
     KEY_TYPE,
     between_spans,
@@ -37,6 +48,8 @@ from wickwork.llm.staging import Staging, stored
 from wickwork.operators.joins import split_crowded
 
 WINDOW_BYTES = 400
+WINDOW_WORDS = 50
+HASH_BYTES = 8
 CROWD_STRETCHES = 2048
 GROUP_BYTES = 2**17
 SLAB_BYTES = 2**16
@@ -90,6 +103,10 @@ def _stretches(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    return (_stretches(chunk, window) for chunk in text_chunks(batches, CHUNK_BYTES))
+
+
 def _mark_group(variants: pa.Table, window: int) -> pa.Table:
     """The runs of repeated windows in some whole buckets, by their ``first`` and ``last`` start in a stretch."""
     content, sizes = joined_bytes(variants["content"]), byte_sizes(variants["content"])
@@ -163,6 +180,19 @@ def _variants(texts: DataFrame, occurrences: DataFrame, staging: Staging) -> Dat
     return fetched.withColumn("content", F.substring("text", F.col("start") + 1, F.col("size"))).drop("text", "start")
 
 
+def _repeated_spans(texts: DataFrame, stretches: DataFrame, window: int, crowd: int) -> DataFrame:
+    """The ``key`` and repeated ``spans`` of binary texts, given the stretches that they are cut into."""
+    with Staging(texts.sparkSession, "repeats") as staging:
+        stretches = staging.store(stretches)
+        shared = staging.store(stretches.groupBy("bucket").count().where("count > 1").select("bucket"))
+        occurrences = staging.store(stretches.join(shared, "bucket", "left_semi"))
+        staging.release(stretches, shared)
+        marks = _marks(_variants(texts, occurrences, staging), window, window, crowd, staging)
+        start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + window
+        spans = merged_spans(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
+        return stored(occurrences.join(marks, list(STRETCH)).groupBy("key").agg(spans.alias("spans")), "repeats")
+
+
 def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD_STRETCHES) -> DataFrame:
     """The ``key`` and byte ``spans`` of documents with a ``window``-byte string that also starts anywhere else.
 
@@ -173,19 +203,33 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD
     if not 1 <= window <= SLAB_BYTES:
         raise ValueError(f"A window has 1 to {SLAB_BYTES} bytes")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary")).where(F.length("text") >= window)
+    return _repeated_spans(texts, texts.mapInArrow(lambda batches: _cut(batches, window), STRETCHES), window, crowd)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stretches(chunk, window) for chunk in text_chunks(batches, CHUNK_BYTES))
 
-    with Staging(docs.sparkSession, "repeats") as staging:
-        stretches = staging.store(texts.mapInArrow(cut, STRETCHES))
-        shared = staging.store(stretches.groupBy("bucket").count().where("count > 1").select("bucket"))
-        occurrences = staging.store(stretches.join(shared, "bucket", "left_semi"))
-        staging.release(stretches, shared)
-        marks = _marks(_variants(texts, occurrences, staging), window, window, crowd, staging)
-        start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + window
-        spans = merged_spans(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
-        return stored(occurrences.join(marks, list(STRETCH)).groupBy("key").agg(spans.alias("spans")), "repeats")
+def find_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, crowd: int = CROWD_STRETCHES) -> DataFrame:
+    """:func:`find_repeats` for ``window`` consecutive words of any length, with ``word_spans`` that count words.
+
+    Words lie between ASCII white space. They are compared by their 64-bit hashes, with A to Z lower-cased.
+    """
+    if not 1 <= window <= SLAB_BYTES // HASH_BYTES:
+        raise ValueError(f"A window has 1 to {SLAB_BYTES // HASH_BYTES} words")
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            words = split_words(chunk["text"])
+            text = binary_array(words.hashes.view(np.uint8), offsets_of(words.sizes) * HASH_BYTES)
+            yield pa.record_batch({"key": chunk["key"], "text": text}).filter(words.sizes >= window)
+
+    def whole_words(span: Column) -> Column:
+        # The hashes of different words may begin or end alike, so a span can reach into the words beside it.
+        edges = {"start": F.ceil(span["start"] / HASH_BYTES), "end": F.floor(span["end"] / HASH_BYTES)}
+        return F.struct(*[edge.cast("int").alias(name) for name, edge in edges.items()])
+
+    texts, window_bytes = keyed_texts(docs), window * HASH_BYTES
+    # Recoding and cutting share one step, because each step of a task takes a Python process of its own.
+    stretches = texts.mapInArrow(lambda batches: _cut(recode(batches), window_bytes), STRETCHES)
+    found = _repeated_spans(texts.mapInArrow(recode, f"key {KEY_TYPE}, text binary"), stretches, window_bytes, crowd)
+    return found.select("key", F.transform("spans", whole_words).alias("word_spans"))
 
 
 def _outside_spans(as_piece: Callable[[Column], Column]) -> Column:
@@ -197,12 +241,22 @@ def _outside_spans(as_piece: Callable[[Column], Column]) -> Column:
     return F.array_join(let(F.coalesce("row.text", F.lit("")).cast("binary"), pieces), "")
 
 
-def repeat_report(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD_STRETCHES) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes``, the ``spans`` of :func:`find_repeats`, and the ``kept`` bytes."""
-    joined = with_findings(docs, find_repeats(docs, window, crowd)).withColumn("spans", F.coalesce("spans", F.array()))
+def repeat_report(
+    docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD_STRETCHES, words: int | None = None
+) -> DataFrame:
+    """For every row: ``doc_id``, ``n_bytes``, the ``spans`` of :func:`find_repeats`, and the ``kept`` bytes.
+
+    With a number of ``words``, a second search adds the ``word_spans`` of :func:`find_repeated_words`, which are
+    reported but not cut.
+    """
+    found = find_repeats(docs, window, crowd)
+    if words is not None:
+        found = stored(found.join(find_repeated_words(docs, words, crowd), "key", "full"), "repeats")
+    spans = {name: F.coalesce(name, F.array()) for name in found.drop("key").columns}
+    joined = with_findings(docs, found).withColumns(spans)
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint")
     kept = _outside_spans(lambda content: content.cast("string")).cast("binary")
-    return joined.select("row.doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
+    return joined.select("row.doc_id", n_bytes.alias("n_bytes"), *spans, kept.alias("kept"))
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
