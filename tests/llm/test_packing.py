@@ -1,12 +1,14 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import spaced_words
-from wickwork.llm.batches import row_order, slices, split_words
-from wickwork.llm.ngram_shards import search
-from wickwork.llm.packing import pack_integers, read_messages, unpack_integers, write_messages
+from wickwork.llm.batches import last_occurrences, row_order, slices, split_words
+from wickwork.llm.ngram_shards import Layout, gram_hashes, search
+from wickwork.llm.packing import pack_integers, read_messages, unpack_ids, unpack_integers, write_messages
 
 NUMBERS = st.integers(0, 300) | st.integers(0, 2**63 - 1)
 examples = settings(deadline=None, database=None, derandomize=True)
@@ -59,3 +61,42 @@ def test_ngrams_and_their_contexts_are_found_whatever_the_size_of_their_ids(held
     assert contexts.tolist() == [prefixes.index(gram[:-1]) for gram in held]
     assert in_context.tolist() == [prefixes.index(gram[:-1]) if gram[:-1] in prefixes else -1 for gram in asked]
     assert found.tolist() == [held.index(gram) if gram in held else -1 for gram in asked]
+
+
+@examples
+@given(*[st.lists(st.tuples(*[st.sampled_from([0, 5, 2**24, 2**31 - 1, 2**31])] * 3), min_size=1)] * 2)
+def test_ngrams_are_found_among_ids_of_another_width(held, asked):
+    held = sorted(set(held))
+    unpacked = [[unpack_ids(pack_integers(column)) for column in np.array(grams).T] for grams in (held, asked)]
+    assert search(*unpacked)[-1].tolist() == [held.index(gram) if gram in held else -1 for gram in asked]
+
+
+@examples
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_last_occurrences_are_found_although_hashes_begin_alike(hashes):
+    last = {value: at for at, value in enumerate(hashes)}
+    assert last_occurrences(np.array(hashes, np.uint64)).tolist() == [last[value] for value in hashes]
+
+
+def test_a_block_sends_each_distinct_ngram_exactly_once():
+    grams = list(np.random.default_rng(1).integers(0, 50, (3, 400_000)))
+    for n_shards in (1, 255, 256, 70_000):
+        layout = Layout(n_shards, gram_hashes([np.array([7])] * 2), np.array([3]))
+        shards, rows, stand_ins = layout.arrange(grams)
+        assert len(rows) == len(np.unique(gram_hashes(grams)))
+        assert np.array_equal(np.sort(rows), np.unique(stand_ins))
+        assert all(np.array_equal(column[stand_ins], column) for column in grams)
+        assert np.array_equal(shards, layout.shard_of(gram_hashes(grams[:-1]), grams[-1]))
+        assert np.array_equal(shards[rows], np.sort(shards[rows]))
+
+
+def test_messages_need_little_more_memory_than_their_rows():
+    columns = np.random.default_rng(1).integers(0, 2**16, (3, 10**6))
+    tracemalloc.start()
+    try:
+        read = read_messages(write_messages(list(columns), np.full(100, 10**4)), 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(read, columns)
+    assert peak < 1.5 * columns.nbytes

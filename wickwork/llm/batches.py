@@ -1,14 +1,15 @@
 """NumPy and Arrow helpers for work inside tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text is worked on in pieces whose temporary arrays stay in the processor's cache.
+# Text and numbers are worked on in pieces whose temporary arrays stay in the processor's cache.
 CACHED_BYTES = 2**18
+CACHED_ROWS = 2**15
 
 # The multipliers of the SplitMix64 finaliser.
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -34,8 +35,31 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def in_pieces(step: Callable[..., Sequence[np.ndarray]], columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """``step(*columns)`` for ``CACHED_ROWS`` rows at a time, with the columns that it returns joined again."""
+    starts = range(0, len(columns[0]) or 1, CACHED_ROWS)
+    pieces = [step(*(column[start : start + CACHED_ROWS] for column in columns)) for start in starts]
+    return list(map(np.concatenate, zip(*pieces)))
+
+
+def last_occurrences(hashes: np.ndarray) -> np.ndarray:
+    """Where each unsigned 64-bit hash occurs last, found in linear time.
+
+    The top bits of a hash choose a slot, which keeps the last row. Hashes that lose theirs try again among themselves.
+    """
+    bits = len(hashes).bit_length() + 1
+    slots, table = (hashes >> np.uint64(64 - bits)).view(np.int64), np.empty(2**bits, np.int32)
+    table[slots] = rows = np.arange(len(hashes), dtype=np.int32)
+    found = table.take(slots)
+    earlier = np.flatnonzero(found != rows)
+    lost = np.compress(hashes.take(found.take(earlier)) != hashes.take(earlier), earlier)
+    if len(lost):
+        found[lost] = lost.take(last_occurrences(hashes.take(lost) * MIXERS[0]))
+    return found
+
+
 def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """The order that sorts rows of non-negative 64-bit integers, first column first.
+    """The order that sorts rows of non-negative integers, first column first.
 
     A radix sort whose digits are as many columns as fit into one word beside the row number. NumPy sorts plain
     words many times faster than it sorts by keys.
@@ -50,12 +74,15 @@ def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
         if used + bits > 64:
             digits.append(0)
             used = row_bits
-        digits[-1] |= column.view(np.uint64) << np.uint64(used)
+        digits[-1] |= np.left_shift(column, used, dtype=np.uint64, casting="unsafe")
         used += bits
     order = slice(None)
     for digit in digits:
-        step = (np.sort(digit[order] | numbers) & np.uint64(2**row_bits - 1)).view(np.int64)
-        order = step if digit is digits[0] else order[step]
+        step = digit[order]
+        step |= numbers
+        step.sort()
+        step &= np.uint64(2**row_bits - 1)
+        order = step.view(np.int64) if digit is digits[0] else order.take(step.view(np.int64))
     return order
 
 

@@ -86,7 +86,7 @@ def good_turing_discounts(low_counts: np.ndarray) -> np.ndarray:
 
 
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    return counts * discounts[np.minimum(counts, LOW_COUNTS)]
+    return counts * discounts.take(counts, mode="clip")
 
 
 def _denominator(total: np.ndarray, freed: np.ndarray) -> np.ndarray:
@@ -123,7 +123,7 @@ class Level:
     def _discount(self, shard: pa.StructScalar, context: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each n-gram's discounted count, and the total and freed count of each of their numbered contexts."""
         counts = unpack_integers(shard["counts"].as_py())
-        kept = _discounted(counts, self.discounts)
+        kept, counts = _discounted(counts, self.discounts), counts.astype(float)
         return kept, np.bincount(context, counts), np.bincount(context, counts - kept)
 
     def normalise(self, shard: pa.StructScalar, grams: Grams, lower: np.ndarray) -> pa.RecordBatch:
@@ -151,10 +151,10 @@ class Level:
         backs_off = np.flatnonzero((found < 0) & (in_context >= 0) & (crowd < 0))
         if len(backs_off):
             answers[backs_off] = -unpack_floats(shard["backoffs"].as_py())[in_context[backs_off]]
-        seen, (kept, total, freed) = np.flatnonzero(found >= 0), self._discount(shard, context)
-        own, shared = _denominator(total, freed)[in_context[seen]], _denominator(*self.crowd_sums[:2])[crowd[seen]]
-        answers[seen] = kept[found[seen]] / np.where(crowd[seen] < 0, own, shared)
-        return answers
+        kept, total, freed = self._discount(shard, context)
+        denominators, shared = _denominator(total, freed).take(in_context), np.flatnonzero(crowd >= 0)
+        denominators[shared] = _denominator(*self.crowd_sums[:2]).take(crowd.take(shared))
+        return np.where(found >= 0, kept.take(found) / denominators, answers)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ shuffle carries one packed message per block and shard. Blocks collapse their re
 that makes up a third of the corpus travels once per block.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,14 +21,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wickwork.llm.batches import (
     binary_array,
     hash_columns,
+    in_pieces,
     joined_bytes,
+    last_occurrences,
     offsets_of,
     one_row,
     row_order,
     rows_of,
     run_starts,
 )
-from wickwork.llm.packing import pack_integers, read_messages, unpack_integers, write_messages
+from wickwork.llm.packing import pack_integers, read_messages, unpack_ids, write_messages
 from wickwork.llm.staging import write_once
 
 SHARD_TOKENS = 2**20
@@ -54,12 +57,12 @@ COUNT_SHARDS = pa.schema(
 
 def gram_hashes(grams: Grams) -> np.ndarray:
     """Signed 64-bit hashes of n-grams, which choose shards and tell apart the n-grams of one block."""
-    return hash_columns(grams).view(np.int64)
+    return hash_columns(column.astype(np.int64, copy=False) for column in grams).view(np.int64)
 
 
 def stored_grams(block: pa.StructScalar) -> list[np.ndarray]:
     """The n-grams that a row keeps in ``grams``, one packed column per word."""
-    return [unpack_integers(column) for column in block["grams"].as_py()]
+    return [unpack_ids(column) for column in block["grams"].as_py()]
 
 
 def _positions(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
@@ -75,17 +78,20 @@ def search(held: Grams, asked: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarra
     next word would not fit, and before the last word.
     """
     order = row_order(asked[:2])
-    keys, probes, bound = 0, 0, 1
+    keys, probes, bound = np.zeros(len(held[0]), np.int64), np.zeros(len(order), np.int64), 1
     for column, wanted in zip(held, asked):
         radix = int(column.max()) + 2
         if bound * radix >= 2**63 or column is held[-1]:
             opens = run_starts(keys)
-            probes, keys, bound = _positions(np.compress(opens, keys), probes), np.cumsum(opens) - 1, len(keys)
-        contexts, in_context = keys, probes
-        keys, probes = keys * radix + column, probes * radix + np.minimum(wanted[order], radix - 1)
+            probes = in_context = _positions(np.compress(opens, keys), probes)
+            keys[:] = contexts = np.cumsum(opens) - 1
+            bound = len(keys)
+        keys *= radix
+        keys += column
+        probes = probes * radix + np.minimum(wanted.take(order), np.int64(radix - 1))
         bound *= radix
-    found = np.empty((2, len(order)), np.int64)
-    found[0, order], found[1, order] = in_context, _positions(keys, probes)
+    found = np.empty_like(order), np.empty_like(order)
+    found[0][order], found[1][order] = in_context, _positions(keys, probes)
     return contexts, *found
 
 
@@ -97,9 +103,20 @@ class Layout:
     crowded: np.ndarray
     pieces: np.ndarray
 
+    def _crowds(self) -> tuple[pd.Index, np.ndarray]:
+        """The crowded hashes, and which last 16 bits occur among them. Those rule out most contexts cheaply."""
+        # A cached_property holds a lock in Python 3.11, and the class could then not be sent to workers.
+        if "crowds" not in vars(self):
+            vars(self)["crowds"] = pd.Index(self.crowded), np.bincount(self.crowded & 0xFFFF, minlength=2**16) > 0
+        return vars(self)["crowds"]
+
     def crowd_of(self, contexts: np.ndarray) -> np.ndarray:
         """For each context hash, its index in ``crowded``, or -1."""
-        return pd.Index(self.crowded).get_indexer(contexts)
+        (index, endings), crowd = self._crowds(), np.full(len(contexts), -1)
+        possible = np.flatnonzero(endings.take(contexts & 0xFFFF))
+        if len(possible):
+            crowd[possible] = index.get_indexer(contexts.take(possible))
+        return crowd
 
     def shard_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The shard of each n-gram, given the hash of its context and its last word."""
@@ -110,20 +127,29 @@ class Layout:
         return shards
 
     def arrange(self, grams: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each n-gram's shard, an order by shard that brings equal n-grams together, and where their runs start."""
-        contexts = gram_hashes(grams[:-1])
-        shards, hashes = self.shard_of(contexts, grams[-1]), hash_columns([contexts, grams[-1]])
-        order = row_order([shards, (hashes >> np.uint64(36)).view(np.int64)])
-        return shards, order, np.flatnonzero(run_starts(hashes[order]))
+        """Each n-gram's shard, one row per distinct n-gram in order of shard, and the row that stands for each."""
+
+        def place(*words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            contexts = gram_hashes(words[:-1])
+            # NumPy's stable sort takes linear time for integers of up to 16 bits.
+            shards = self.shard_of(contexts, words[-1]).astype(np.min_scalar_type(self.n_shards))
+            return shards, gram_hashes([contexts + words[-1]]).view(np.uint64)
+
+        shards, hashes = in_pieces(place, grams)
+        stand_ins = last_occurrences(hashes)
+        is_sent = stand_ins == np.arange(len(stand_ins), dtype=stand_ins.dtype)
+        repeats_last = np.argsort(np.where(is_sent, shards, shards.dtype.type(self.n_shards)), kind="stable")
+        return shards, repeats_last[: np.count_nonzero(is_sent)], stand_ins
 
 
 def _messages(block: pa.StructScalar, rows: np.ndarray, shards: np.ndarray, grams: Grams, *more) -> pa.RecordBatch:
     """The n-grams at ``rows``, which are in order of shard, and any ``more`` columns, as one message per shard."""
-    shards, columns = shards[rows], [*(column[rows] for column in grams), *more]
+    shards, columns = shards.take(rows), [*(column.take(rows) for column in grams), *more]
     firsts = np.flatnonzero(run_starts(shards))
     sizes = np.diff(firsts, append=len(shards))
     senders, content = np.full(len(sizes), block["block"].as_py()), write_messages(columns, sizes)
-    return pa.record_batch({"shard": shards[firsts], "block": senders, "size": sizes, "content": content})
+    homes = shards[firsts].astype(np.int64)
+    return pa.record_batch({"shard": homes, "block": senders, "size": sizes, "content": content})
 
 
 def count_ngrams(
@@ -143,18 +169,18 @@ def count_ngrams(
         for block in rows_of(batches):
             grams, weights = weighted_grams(block)
             counted = np.flatnonzero(weights)
-            grams = [column[counted] for column in grams]
-            shards, ordered, firsts = layout.arrange(grams)
-            totals = np.diff(offsets_of(weights[counted][ordered])[np.append(firsts, len(ordered))])
-            yield _messages(block, ordered[firsts], shards, grams, totals)
+            grams = [column.take(counted) for column in grams]
+            shards, rows, stand_ins = layout.arrange(grams)
+            totals = np.bincount(stand_ins, weights.take(counted)).take(rows).astype(np.int64)
+            yield _messages(block, rows, shards, grams, totals)
 
     def merge(messages: pa.Table) -> pa.Table:
         *grams, partial = read_messages(messages["content"], order + 1)
         ordered = row_order(grams)
-        grams = [column[ordered] for column in grams]
+        grams = [column.take(ordered) for column in grams]
         firsts = np.flatnonzero(reduce(np.logical_or, map(run_starts, grams)))
-        grams = [column[firsts] for column in grams]
-        counts = np.diff(offsets_of(partial[ordered])[np.append(firsts, len(ordered))])
+        grams = [column.take(firsts) for column in grams]
+        counts = np.diff(offsets_of(partial.take(ordered))[np.append(firsts, len(ordered))])
         is_frequent = counts > frequent
         shard = one_row(
             COUNT_SHARDS,
@@ -171,6 +197,12 @@ def count_ngrams(
     return blocks.mapInArrow(count, MESSAGES).groupBy("shard").applyInArrow(merge, from_arrow_schema(COUNT_SHARDS))
 
 
+def _freeze_libraries() -> None:
+    """Take what a worker has loaded out of the garbage collection after each of its short tasks, unless most is out."""
+    if gc.get_freeze_count() < len(gc.get_objects()):
+        gc.freeze()
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A join of blocks with shards.
@@ -188,10 +220,11 @@ class Lookup:
 
     def _join(self, blocks: DataFrame, shards: DataFrame, copies: int) -> DataFrame:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _freeze_libraries()
             for block in rows_of(batches):
                 grams = self.grams_of(block)
-                homes, ordered, firsts = self.layout.arrange(grams)
-                yield _messages(block, ordered[firsts], homes, grams)
+                homes, rows, _ = self.layout.arrange(grams)
+                yield _messages(block, rows, homes, grams)
 
         def reply(questions: pa.Table, shard: pa.Table) -> pa.Table:
             questions = questions.drop_columns("copy")
@@ -205,12 +238,11 @@ class Lookup:
         def gather(asker: pa.Table, replies: pa.Table) -> pa.Table:
             block = asker.to_struct_array()[0]
             grams = self.grams_of(block)
-            _, ordered, firsts = self.layout.arrange(grams)
-            answers = np.empty(len(ordered))
+            _, rows, stand_ins = self.layout.arrange(grams)
+            answers = np.empty(len(stand_ins))
             if len(replies):
-                distinct = joined_bytes(replies.sort_by("shard")["content"]).view("<f8")
-                answers[ordered] = np.repeat(distinct, np.diff(firsts, append=len(ordered)))
-            return pa.table(self.finish(block, grams, answers))
+                answers[rows] = joined_bytes(replies.sort_by("shard")["content"]).view("<f8")
+            return pa.table(self.finish(block, grams, answers.take(stand_ins)))
 
         questions = blocks.mapInArrow(ask, MESSAGES).withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
         every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))

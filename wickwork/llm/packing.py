@@ -6,23 +6,36 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from wickwork.llm.batches import binary_array, joined_bytes, offsets_of
+from wickwork.llm.batches import CACHED_BYTES, CACHED_ROWS, binary_array, byte_sizes, joined_bytes, offsets_of, slices
 
 VARINT_BITS = 15
 CONTINUES = 1 << VARINT_BITS
 
 
+def _signed_type(bits: int) -> type:
+    return np.int32 if bits < 32 else np.int64
+
+
 def pack_integers(values: np.ndarray) -> bytes:
     """Compress non-negative integers, with bytes of equal significance side by side."""
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+    bits = int(values.max(initial=1)).bit_length()
+    planes = [(values >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
+    return bytes([len(planes)]) + zstandard.compress(b"".join(planes), 1)
+
+
+def unpack_ids(packed: bytes) -> np.ndarray:
+    """The inverse of :func:`pack_integers`, in 32 bits if all values fit, for numbers that are only looked up."""
+    top, *lower = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)[::-1]
+    values = top.astype(_signed_type(8 * len(lower) + int(top.max(initial=0)).bit_length()))
+    for plane in lower:
+        values <<= 8
+        values |= plane
+    return values
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack_integers`."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(np.int64)
+    """The inverse of :func:`pack_integers`, in 64 bits."""
+    return unpack_ids(packed).astype(np.int64, copy=False)
 
 
 def pack_floats(values: np.ndarray) -> bytes:
@@ -35,11 +48,7 @@ def unpack_floats(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), "<f8")
 
 
-def write_messages(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
-    """Rows of non-negative integers as messages of ``sizes`` rows each, each number in as few byte pairs as it needs.
-
-    A message has no header and costs no Python call, so even one row per message stays cheap.
-    """
+def _encoded(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
     greatest = max(int(column.max(initial=0)) for column in columns)
     values = np.stack(columns, axis=1, dtype=np.min_scalar_type(greatest | CONTINUES), casting="unsafe").ravel()
     width = max(1, -(-greatest.bit_length() // VARINT_BITS))
@@ -54,16 +63,35 @@ def write_messages(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array
     return binary_array(digits.take(places), bounds * digits.itemsize)
 
 
-def read_messages(messages: pa.Array | pa.ChunkedArray, n_columns: int) -> list[np.ndarray]:
-    """The columns of the rows of all messages, in order."""
+def write_messages(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
+    """Rows of non-negative integers as messages of ``sizes`` rows each, each number in as few byte pairs as it needs.
+
+    A message has no header and costs no Python call, so even one row per message stays cheap.
+    """
+    bounds = offsets_of(sizes)
+    pieces = [
+        _encoded([column[bounds[some.start] : bounds[some.stop]] for column in columns], sizes[some])
+        for some in slices(sizes, CACHED_ROWS)
+    ]
+    return pa.chunked_array(pieces, pa.binary()).combine_chunks()
+
+
+def _decoded(messages: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Every digit takes in the earlier ones of its number, so that the last one holds all of it."""
     digits = joined_bytes(messages).view("<u2")
-    continued = digits >= CONTINUES
-    values = np.compress(~continued, digits).astype(np.int64)
-    places = np.flatnonzero(continued)
-    owners, low_bits = places - np.arange(len(places)), digits[places] - np.uint16(CONTINUES)
-    while len(owners):
-        is_last = np.append(owners[1:] != owners[:-1], True)
-        growing = owners[is_last]
-        values[growing] = values[growing] << VARINT_BITS | low_bits[is_last]
-        owners, low_bits = owners[~is_last], low_bits[~is_last]
-    return list(values.reshape(-1, n_columns).T)
+    continued, low_bits = digits >= CONTINUES, digits & np.uint16(CONTINUES - 1)
+    reaches = [continued[:-1]]
+    while reaches[-1].any():
+        reaches.append(reaches[-1][1:] & reaches[-1][:-1])
+    values = digits.astype(_signed_type(VARINT_BITS * len(reaches)))
+    for back, belongs in enumerate(reaches[:-1], 1):
+        values[back:] <<= belongs * np.uint8(VARINT_BITS)
+        values[back:] |= belongs * low_bits[:-back]
+    return np.compress(~continued, values)
+
+
+def read_messages(messages: pa.Array | pa.ChunkedArray, n_columns: int) -> list[np.ndarray]:
+    """The columns of the rows of all messages, in order. Small numbers come in 32 bits."""
+    pieces = [messages[some] for some in slices(byte_sizes(messages), CACHED_BYTES)] or [messages]
+    values = list(map(_decoded, pieces))
+    return [np.concatenate([piece[at::n_columns] for piece in values]) for at in range(n_columns)]

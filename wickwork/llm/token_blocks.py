@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickwork.llm.batches import offsets_of, one_row, ranges, row_order, rows_of, run_starts, split_words, text_chunks
+from wickwork.llm.batches import offsets_of, one_row, ranges, row_order, rows_of, split_words, text_chunks
 from wickwork.llm.documents import whole_text
 from wickwork.llm.ngram_shards import (
     SERIAL_BITS,
@@ -30,7 +31,7 @@ from wickwork.llm.ngram_shards import (
     search,
     stored_grams,
 )
-from wickwork.llm.packing import pack_integers, unpack_integers
+from wickwork.llm.packing import pack_integers, unpack_ids, unpack_integers
 from wickwork.llm.staging import Staging, stored
 from wickwork.sources.scratch import work_folder
 
@@ -103,22 +104,13 @@ class TokenCorpus:
     vocabulary: Vocabulary
 
 
-def _dictionary(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A list of the hashes and each one's index in it. Sorting by their top bits may leave a harmless repeat."""
-    order = row_order([(hashes >> np.uint64(32)).view(np.int64)])
-    ordered, codes = hashes[order], np.empty(len(hashes), np.int32)
-    opens = run_starts(ordered)
-    codes[order] = np.cumsum(opens, dtype=np.int32) - 1
-    return np.compress(opens, ordered), codes
-
-
 def _word_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
     """Blocks whose ``codes`` index their own distinct words in ``grams``, with those words' training ``counts``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for serial, chunk in enumerate(text_chunks(batches, block_bytes)):
             words = split_words(chunk["text"])
-            distinct, codes = _dictionary(words.hashes)
+            codes, distinct = pd.factorize(words.hashes, size_hint=len(words.hashes) // 8)
             counted = np.repeat(chunk["trains"].to_numpy(zero_copy_only=False), words.sizes)
             yield one_row(
                 WORD_BLOCKS,
@@ -213,7 +205,7 @@ def encode_corpus(
 
 def block_ngrams(block: pa.StructScalar, order: int) -> Grams:
     """The n-gram that each token of a block ends, oldest word first."""
-    grams = [unpack_integers(block["tokens"].as_py())]
+    grams = [unpack_ids(block["tokens"].as_py())]
     for reach in range(1, order):
         earlier = np.roll(grams[0], 1)
         grams.insert(0, earlier if reach == 1 else np.where(grams[0] == BOUNDARY, BOUNDARY, earlier))
