@@ -211,6 +211,35 @@ def test_a_long_series_is_written_by_several_tasks_in_time_order(spark, tmp_path
     assert len(list(tmp_path.glob("series=qiv_30m.parquet/part-*"))) == 1
 
 
+def test_a_new_folder_gets_one_file_a_series_in_the_place_that_a_later_write_replaces(spark, tmp_path):
+    symbols, folder = ["abc", "", " a/b=c*+%_~", "öta", "x" * 300, "..", None], tmp_path / "a b%ö" / "series"
+
+    def write(file_id: int) -> list[Path]:
+        candles = frame(spark, "candles", [candle(START, symbol, file_id, close=None) for symbol in symbols])
+        write_series(candles, str(folder))
+        saved = spark.read.parquet(str(folder)).drop("series")
+        assert saved.dtypes == candles.dtypes and sorted(saved.collect(), key=str) == sorted(candles.collect(), key=str)
+        return sorted(folder.glob("series=*"))
+
+    places = write(1)
+    assert sorted(file.parent for file in tmp_path.rglob("*") if file.is_file()) == places
+    assert len(places) == len(symbols) and write(2) == places
+
+
+def test_a_new_folder_keeps_time_order_across_tasks_and_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wickwork.sources.series_files.ROWS_PER_FILE", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    times = [START + slot * HALF_HOUR for slot in range(200)]
+    series = {"abcveld": times} | {f"qiv{size}": times[:size] for size in range(1, 20)}
+    rows = [candle(time, symbol) for symbol, opens in series.items() for time in reversed(opens)]
+    write_series(frame(session, "candles", rows), f"{tmp_path}/new")
+    for symbol, opens in series.items():
+        parts = sorted(tmp_path.glob(f"new/series={symbol}_30m.parquet/part-*"))
+        assert [time for part in parts for time in pq.read_table(part)["open_time"].to_pylist()] == opens
+        assert (len(parts) > 1) == (symbol == "abcveld")
+
+
 def test_the_sorted_panel_lies_in_its_files_in_order(spark, data_dirs, tmp_path):
     archive.sort_panel(spark, data_dirs["sf0.1"], str(tmp_path))
     parts = sorted(Path(tmp_path, "sorted_panel.parquet").glob("part-*"))

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 from tests.building import HALF_HOUR_MS, frame, millis, page, page_row, request, tuples
 from wickwork.operators import downloads
+from wickwork.operators.ordering import latest_rows
 from wickwork.plans.download import backfill, decode_page_log, download, plan_resumption, series_folder
 from wickwork.sources.endpoint import Answer, Endpoint, HttpTransport, fetch_slices
 from wickwork.sources.series_files import read_series
@@ -93,6 +94,20 @@ def test_a_backfill_resumes_with_only_the_slices_that_failed(spark, tmp_path):
     assert read_series(spark, series_folder(output), "30m").count() == 2448
 
 
+def test_only_the_pages_of_slices_that_were_answered_again_are_compared(spark, tmp_path, monkeypatch):
+    compare, output = Mock(wraps=latest_rows), str(tmp_path / "output")
+    monkeypatch.setattr("wickwork.plans.download.latest_rows", compare)
+    late = request(2, "qiv", start=5, end=6)
+    flaky = made_up_venue(tmp_path / "first", down_from=START + 1)
+    backfill(frame(spark, "fetch_requests", [request(1), late, request(3, "zol")]), flaky, output)
+    assert compare.call_args.args[0].isEmpty()
+
+    requests = frame(spark, "fetch_requests", [request(1), late, request(3, "zol", end=1)])
+    report = backfill(requests, made_up_venue(tmp_path / "second"), output)["download_report"]
+    assert tuples(compare.call_args.args[0], "request_id") == [(2,), (2,)]
+    assert tuples(report, "request_id", "status", "row_count") == [(1, "ok", 96), (2, "ok", 48), (3, "ok", 48)]
+
+
 def test_a_slice_that_had_not_ended_is_fetched_again(spark, tmp_path):
     far_future = frame(spark, "fetch_requests", [request(1, start=50_000, end=50_001)])
     for call_log in (tmp_path / "first", tmp_path / "second"):

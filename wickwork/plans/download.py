@@ -9,7 +9,7 @@ from wickwork.functions.faults import first_reason
 from wickwork.functions.times import interval_micros
 from wickwork.operators import downloads
 from wickwork.operators.gaps import find_gaps, gap_warnings
-from wickwork.operators.joins import keep_listed
+from wickwork.operators.joins import keep_listed, lookup_join
 from wickwork.operators.ordering import latest_rows
 from wickwork.schemas import PAGE_FIELDS, SERIES_KEY
 from wickwork.session import run_together
@@ -94,6 +94,18 @@ def _fetch_missing(slices: DataFrame, endpoint: Endpoint, log: TableSet, slices_
         log.publish()
 
 
+def _last_answers(logged: DataFrame, slices: DataFrame) -> DataFrame:
+    """The last logged answer for each slice.
+
+    Keys alone tell which slices were answered again or are no longer asked for. Only their pages are compared.
+    """
+    key = downloads.SLICE_KEY
+    surplus = pin(logged.select(*key).exceptAll(slices.select(*key).distinct()).distinct())
+    repeated = keep_listed(logged, surplus, *key).join(slices, key, "left_semi")
+    last = latest_rows(repeated, key, ["attempt"], ["failure", "rows"])
+    return lookup_join(logged.select(*last.columns), surplus, key, "left_anti").unionByName(last)
+
+
 def backfill(
     requests: DataFrame, endpoint: Endpoint, output: str, slices_per_wave: int = SLICES_PER_WAVE
 ) -> dict[str, DataFrame]:
@@ -107,8 +119,7 @@ def backfill(
     log = TableSet(requests.sparkSession, f"{output}/fetch_log")
     _fetch_missing(slices, endpoint, log, slices_per_wave)
 
-    logged = log.read("slices").join(slices, downloads.SLICE_KEY, "left_semi")
-    answers = latest_rows(logged, downloads.SLICE_KEY, ["attempt"], ["failure", "rows"])
+    answers = _last_answers(log.read("slices"), slices)
     failed = answers.where(F.isnotnull("failure"))
     failures = failed.groupBy("request_id").agg(F.min_by("failure", "from_ms").alias("failure"))
     unsupported = F.when(interval_micros(F.col("bar_interval")).isNull(), "interval")

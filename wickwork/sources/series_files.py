@@ -1,7 +1,15 @@
 """A folder of candle series with one place, ``series={symbol}_{interval}.parquet``, for each."""
 
-from urllib.parse import quote_plus
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from urllib.parse import quote, quote_plus
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +18,7 @@ from wickwork.functions.names import file_suffix
 from wickwork.operators.joins import split_crowded
 from wickwork.schemas import CANDLE_KEY, SERIES_KEY, TABLES, ddl
 from wickwork.session import shuffle_partitions
+from wickwork.sources import folders
 
 SERIES = "series"
 ROWS_PER_FILE = 100_000
@@ -23,21 +32,61 @@ def _safe_name(text: str) -> Column:
     return F.when(F.length(encoded) <= LONGEST_NAME, encoded).otherwise(F.sha2(text, 256))
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut batches where the series changes. Each run comes with its place, spelt as Spark's writer spells it."""
+    for batch in batches:
+        rows = batch.select([name for name in batch.schema.names if name != SERIES])
+        runs = pc.run_end_encode(batch[SERIES])
+        ends = runs.run_ends.to_pylist()
+        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield f"{SERIES}={quote(name or '__HIVE_DEFAULT_PARTITION__', safe='+')}", rows[start:end]
+
+
+def _fill_new_folder(arranged: DataFrame, folder: str) -> None:
+    """Write rows that are sorted by series to a new folder on a mounted disk, which appears whole or not at all.
+
+    Tasks write with Arrow, because without its native library Hadoop starts a process for the permissions of every
+    such file and folder, which takes far longer than writing a short series. A retried task replaces its own parts.
+    """
+    spark, draft = arranged.sparkSession, f"{folder.rpartition('/')[0]}/.{uuid4().hex}.draft"
+    file_system, root = folders.with_arrow(draft)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        for place, runs in groupby(_runs(batches), itemgetter(0)):
+            pieces, attempt = map(itemgetter(1), runs), f"{root}/{place}/.attempt-{task.taskAttemptId()}"
+            first = next(pieces)
+            file_system.create_dir(f"{root}/{place}", recursive=False)
+            with pq.ParquetWriter(attempt, first.schema, file_system, write_page_checksum=True) as file:
+                for piece in chain([first], pieces):
+                    file.write_batch(piece)
+            file_system.move(attempt, f"{root}/{place}/part-{task.partitionId():05d}.parquet")
+        yield from ()
+
+    folders.create_folder(spark, draft)
+    arranged.mapInArrow(write, arranged.schema).write.format("noop").mode("append").save()
+    folders.reveal(spark, draft, folder)
+
+
 def write_series(candles: DataFrame, folder: str) -> None:
     """Replace the series that the candles belong to, and leave all others.
 
     An ordinary series becomes one part file. A very long one is cut into consecutive stretches for several
     tasks. Either way, part files and their rows are in time order.
     """
-    tasks = shuffle_partitions(candles.sparkSession)
+    spark = candles.sparkSession
+    tasks, location = shuffle_partitions(spark), folders.qualified(spark, folder)
     ordinary, long = split_crowded(candles, SERIES_KEY, ROWS_PER_FILE)
     spread = ordinary.repartition(tasks, *SERIES_KEY)
     if long is not None:
         spread = spread.unionByName(long.repartitionByRange(tasks, *CANDLE_KEY, F.xxhash64(*candles.columns)))
     interval = F.replace(_safe_name("bar_interval"), F.lit("_"), F.lit("%5F"))
     named = spread.withColumn(SERIES, F.concat(_safe_name("symbol"), F.lit("_"), interval, F.lit(".parquet")))
-    writer = named.sortWithinPartitions(SERIES, "open_time").write.partitionBy(SERIES)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    arranged = named.sortWithinPartitions(SERIES, "open_time")
+    if location.startswith("file:") and not folders.exists(spark, folder):
+        _fill_new_folder(arranged, location)
+    else:
+        arranged.write.partitionBy(SERIES).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
 def read_series(spark: SparkSession, folder: str, interval: str) -> DataFrame:
